@@ -4,20 +4,26 @@ import json
 import math
 from datetime import UTC, datetime
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from twinframe.sources.landing import SCHEMAS
+
 
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, with JSON text columns parsed."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        [json.loads(text, parse_int=float) for text in column.to_pylist()]
-        if name.endswith("_json")
-        else column.to_pylist()
-        for name, column in zip(table.column_names, table.columns)
-    ]
-    return list(zip(*columns))
+    return list(zip(*map(_values, table.column_names, table.columns)))
+
+
+def run_sql(statement, folder):
+    """The result of a DuckDB statement over the tables of a landing folder."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual, expected):
@@ -32,6 +38,14 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)}, such as {surplus}"
 
 
+def _values(name, column):
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us", "UTC"))
+    if name.endswith("_json"):
+        return [json.loads(text, parse_int=float) for text in column.to_pylist()]
+    return column.to_pylist()
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -44,6 +44,8 @@ def cast_sql(document: str, path: str, sql_type: str) -> str:
         else:
             members = f"try_variant_get({source}, '{steps}', 'map<string,variant>')"
             source, steps = f"try_element_at({members}, {text_sql(key)})", "$"
+    if (steps, sql_type) == ("$", "variant"):
+        return source
     return f"try_variant_get({source}, '{steps}', '{sql_type}')"
 
 

@@ -4,13 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The parts of an ISO date-time. Whether the date exists is left to the cast.
-_TO_MINUTE = r"\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d"
+_DATE = r"\d{4}-\d\d-\d\d"
+_TO_MINUTE = r"T(?:[01]\d|2[0-3]):[0-5]\d"
 _SECONDS = r":[0-5]\d(?:\.\d{1,9})?"
 _OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d(?::[0-5]\d)?|18:00(?::00)?))"
 _ZONE = r"\[[^\]]+\]"
 
-_FULL_FORM = rf"^{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"
-_ANY_FORM = rf"(?i)^{_TO_MINUTE}(?:{_SECONDS})?(?:{_OFFSET}(?:{_ZONE})?)?\z"
+_FULL_FORM = rf"^{_DATE}{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"
+_ANY_FORM = rf"(?i)^{_DATE}{_TO_MINUTE}(?:{_SECONDS})?(?:{_OFFSET}(?:{_ZONE})?)?\z"
+
+# The months and days that every year has.
+_DAY_OF_ANY_YEAR = (
+    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+
+# Text that matches this is a date-time without any further check. Not every date-time matches.
+CERTAIN_DATE_TIME = (
+    rf"\d{{4}}-{_DAY_OF_ANY_YEAR}(?i:{_TO_MINUTE}(?:{_SECONDS})?(?:{_OFFSET}(?:\[[\w/]+\])?)?)"
+)
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_MINUTE = 60_000_000

@@ -59,7 +59,8 @@ def cycle_groups(links: DataFrame) -> DataFrame:
             "name", "source_id AS twin_id", "string(NULL) AS leader"
         )
     ]
-    arcs, n_arcs = save_step(_layered_arcs(_without_dead_ends(links.where("source_id <> target_id"))))
+    edges = links.where("source_id <> target_id")
+    arcs, n_arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
     while n_arcs:
         labels = _least_ahead_and_behind(arcs, seed=len(found))
         found.append(labels.where("ahead = behind").select("name", "twin_id", "ahead"))
@@ -70,7 +71,7 @@ def cycle_groups(links: DataFrame) -> DataFrame:
         )
         edges = lookup(edges, at_source, ["name", "source_id"])
         edges = lookup(edges, at_target, ["name", "target_id", "ahead", "behind"], "left_semi")
-        arcs, n_arcs = save_step(_layered_arcs(edges))
+        arcs, n_arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
     members = (
         reduce(DataFrame.union, found)
         .groupBy("name", "twin_id")

@@ -1,11 +1,14 @@
 """Publishing typed tables whose schemas are inferred from all of their records."""
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinframe.operators.conform import cells, conform
+from twinframe.operators.documents import with_values
 from twinframe.operators.inference import (
     collect_census,
     infer_schemas,
@@ -19,6 +22,7 @@ from twinframe.operators.pages import (
     complete_pages,
     incomplete_scans,
     index_scans,
+    scan_position,
     unnest_bodies,
     with_bodies,
 )
@@ -28,6 +32,9 @@ from twinframe.storage import StoredTable, checkpoint, save_step
 
 _EXPORT_KEYS = ["twin_id", "model", "model_folder"]
 
+# Datasets differ much in size, and a small one alone would leave most of the cluster idle.
+_WRITES_AT_ONCE = 8
+
 
 def publish_datasets(fetches: DataFrame, requests: DataFrame, folder: str) -> dict[str, StoredTable]:
     """Store the records of each dataset's complete scans as one typed table, replacing the last.
@@ -41,14 +48,18 @@ def publish_datasets(fetches: DataFrame, requests: DataFrame, folder: str) -> di
     # Sorted by dataset, so that each of the writes below skips the row groups of the others.
     pages = with_bodies(lookup(complete_pages(index), scans, ["scan_id"]), fetches)
     pages, _ = save_step(pages.select("dataset", *PAGE_KEY, "body").sortWithinPartitions("dataset"))
-    schemas = infer_schemas(unnest_bodies(pages), "dataset", SCAN_ORDER, reserved=SCAN_ORDER)
-
-    tables = {}
-    for dataset, schema in schemas.items():
-        records = unnest_bodies(pages.where(F.col("dataset") == dataset))
-        tables[dataset] = StoredTable(spark, f"{folder}/datasets/of_{quote(dataset, safe='')}")
-        tables[dataset].replace(conform(records, storable(schema), keep=SCAN_ORDER))
-    return tables
+    records = with_values(unnest_bodies(pages), position=scan_position())
+    schemas = infer_schemas(records, "dataset", ["position"], reserved=SCAN_ORDER)
+
+    def publish(dataset: str) -> StoredTable:
+        table = StoredTable(spark, f"{folder}/datasets/of_{quote(dataset, safe='')}")
+        own_records = unnest_bodies(pages.where(F.col("dataset") == dataset))
+        table.replace(conform(own_records, storable(schemas[dataset]), keep=SCAN_ORDER))
+        return table
+
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in schemas]
+    return {dataset: write.result() for dataset, write in zip(schemas, writes)}
 
 
 class ModelExport:

@@ -1,6 +1,5 @@
 """Stored tables of sensor readings: validated under a fixed schema, or under one that grows."""
 
-from datetime import date
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from twinframe.functions.pointers import ROOT, child_path
 from twinframe.functions.strict import DOCUMENT, cast_sql
 from twinframe.operators.conform import fill_counts, typed_columns
 from twinframe.operators.documents import distinct_documents, parse_documents, with_values
-from twinframe.operators.inference import collect_census, type_census
+from twinframe.operators.inference import collect_census, record_census
 from twinframe.operators.keyed import drop_copies
 from twinframe.operators.readings import DATA_PATH, reading_columns
 from twinframe.operators.schemas import Field, extend_schema, fields_of, storable
@@ -117,21 +116,20 @@ class EvolvingReadings:
         return counts.selectExpr("path", "kind", "date(added_on) AS added_on", "sibling", "n_filled")
 
     def _append(self, records: DataFrame, number: int) -> None:
-        documents = distinct_documents(records).withColumn("fetch_day", utc_day("fetched_at"))
-        documents = checkpoint(documents.drop("doc"))
+        dated = records.withColumn("fetch_day", utc_day("fetched_at"))
+        first_sightings = (
+            record_census(dated, by=["fetch_day"])
+            .groupBy("path", "kind")
+            .agg(F.expr("min(struct(fetch_day, first_seen)) AS first_seen"))
+        )
         found = [
             Field(row.path, row.kind, metadata={"added_on": str(row.first_seen.fetch_day)})
-            for row in collect_census(_first_sightings(documents))
+            for row in collect_census(first_sightings)
         ]
         schema = storable(extend_schema(self.schema(), found, reserved=self._KEYS))
         existed = {
             (field.path, field.kind): f"fetch_day >= DATE '{field.metadata['added_on']}'"
             for field in fields_of(schema)
         }
-        self.table.append(documents.select(*self._KEYS, *typed_columns(schema, existed)), number)
-
-
-def _first_sightings(documents: DataFrame) -> DataFrame:
-    daily = type_census(documents, by=["fetch_day"])
-    first = F.min(F.struct("fetch_day", "first_seen")).alias("first_seen")
-    return daily.groupBy("path", "kind").agg(first)
+        typed = distinct_documents(dated).select(*self._KEYS, *typed_columns(schema, existed))
+        self.table.append(typed, number)

@@ -17,8 +17,13 @@ from twinframe.functions.strict import (
     strict_sql,
     text_sql,
 )
+from twinframe.operators.documents import with_values
 from twinframe.operators.schemas import Field, as_schema, fields_of, kind_of, source_key
 
+# Reads of more fields than this make generated methods that are slow to compile and too long for
+# the JVM to optimize. They run faster as a tree of expressions.
+_MAX_COMPILED_FIELDS = 12
+
 
 def conform(
     documents: DataFrame, schema: T.StructType | str, keep: Sequence[str] = ()
@@ -36,9 +41,12 @@ def typed_columns(
     schema: T.StructType | str, only_if: Mapping[tuple[str, str], str] | None = None
 ) -> list[Column]:
     """The columns of `conform`. `only_if` maps a path and kind to a SQL condition for filling it."""
+    schema = as_schema(schema)
+    is_wide = len(list(fields_of(schema))) > _MAX_COMPILED_FIELDS
     columns = []
-    for field in as_schema(schema):
-        column = F.expr(_column_sql(field, ROOT, only_if or {}))
+    for field in schema:
+        sql = _column_sql(field, ROOT, only_if or {})
+        column = F.expr(_interpreted_sql(sql) if is_wide else sql)
         if isinstance(field.dataType, T.StructType):
             column = column.cast(field.dataType.toNullable())
         columns.append(column.alias(field.name, metadata=field.metadata))
@@ -58,16 +66,18 @@ def cells(table: DataFrame, keep: Sequence[str]) -> DataFrame:
     packed, fields = _pack(table, keep)
     by_kind = {kind: [field for field in fields if field.kind == kind] for kind in SCALAR_KINDS}
     slots = [(field, slot) for group in by_kind.values() for slot, field in enumerate(group)]
-    arrays = [
-        f"CAST(array({', '.join(map(_field_sql, group))}) AS ARRAY<{kind}>) AS _{kind}s"
+    arrays = {
+        f"_{kind}s": F.expr(
+            _interpreted_sql(f"CAST(array({', '.join(map(_field_sql, group))}) AS ARRAY<{kind}>)")
+        )
         for kind, group in by_kind.items()
-    ]
+    }
     values = [
         f"CASE WHEN kind = '{kind}' THEN get(_{kind}s, _slot) END AS {column}"
         for kind, column in VALUE_COLUMNS.items()
     ]
     return (
-        packed.selectExpr(*keep, *arrays)
+        with_values(packed, **arrays)
         .selectExpr("*", _field_rows_sql(slots))
         .selectExpr(*keep, "path", "kind", "sibling", *values)
         .dropna(how="all", subset=list(VALUE_COLUMNS.values()))
@@ -89,6 +99,11 @@ def fill_counts(table: DataFrame, skip: Sequence[str] = (), notes: Sequence[str]
     )
 
 
+def _interpreted_sql(sql: str) -> str:
+    """The same value with no code generated for it: Spark interprets what is inside a lambda."""
+    return f"transform(array(0), _ -> {sql})[0]"
+
+
 def _column_sql(column: T.StructField, parent: str, only_if: Mapping[tuple[str, str], str]) -> str:
     key, kind, data_type = source_key(column), kind_of(column), column.dataType
     if key is None:

@@ -1,10 +1,11 @@
 """From JSON text to documents, the VARIANT column that the other operators read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinframe.functions.shapes import shape_of
 from twinframe.functions.strict import DOCUMENT
 from twinframe.operators.keyed import drop_copies
 from twinframe.storage import checkpoint
@@ -57,21 +58,38 @@ def distinct_documents(records: DataFrame) -> DataFrame:
     return readable(drop_copies(records))
 
 
+def distinct_shapes(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per `by`, one `document` for all readable records of one shape, with blank values.
+
+    `n_records` counts them, copies once, and `record_id` is their lowest. Questions about paths
+    and kinds can be asked of these few rows, and no record's values enter a shuffle.
+    """
+    shapes = records.select("record_id", *by, shape_of("doc").alias("doc")).distinct()
+    counted = shapes.groupBy(*by, "doc").agg(
+        F.count("*").alias("n_records"), F.min("record_id").alias("record_id")
+    )
+    return readable(counted).drop("doc")
+
+
 def first_records(
     records: DataFrame, n: int, candidates: Callable[[DataFrame], DataFrame] = drop_copies
 ) -> DataFrame:
-    """The `n` rows of `candidates(records)` with the lowest `record_id`.
+    """The `n` rows of `candidates(records)` with the lowest `record_id`, numbered in `row_no`.
 
     They are nearly always among the first rows, which a scan of the ids alone finds and a pushed
     filter then reads. Only if copies or unfit rows crowd them out is the whole table examined.
     """
     if n < 1:
         raise ValueError(f"The number of records must be at least 1; got {n}")
+
+    def first_of(rows: DataFrame) -> DataFrame:
+        lowest = candidates(rows).orderBy("record_id").limit(n)
+        return lowest.selectExpr("*", "row_number() OVER (ORDER BY record_id) AS row_no")
+
     lowest_ids = records.select("record_id").orderBy("record_id").limit(n * _SPARE_ROWS)
     cutoff = lowest_ids.agg(F.max("record_id")).first()[0]
-    start = records.where(F.col("record_id") <= cutoff)
-    first = checkpoint(candidates(start).orderBy("record_id").limit(n))
-    return first if first.count() == n else candidates(records).orderBy("record_id").limit(n)
+    first = checkpoint(first_of(records.where(F.col("record_id") <= cutoff)))
+    return first if first.count() == n else first_of(records)
 
 
 def first_documents(records: DataFrame, n: int) -> DataFrame:

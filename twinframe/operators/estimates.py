@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from twinframe.functions import double_at, members_at, utc_day
 from twinframe.functions.pointers import ROOT
 from twinframe.functions.strict import SCALAR_KINDS, VALUE_COLUMNS
-from twinframe.operators.documents import distinct_documents, readable
+from twinframe.operators.documents import readable
 from twinframe.operators.flatten import flatten
-from twinframe.operators.inference import type_census
+from twinframe.operators.inference import record_census
 from twinframe.operators.keyed import lookup
 from twinframe.operators.readings import DATA_PATH, metric_values
 
@@ -30,7 +30,7 @@ def sampled_census(records: DataFrame, fraction: float, seed: int = 0) -> DataFr
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1; got {fraction}")
     uniform = f"shiftrightunsigned(xxhash64({seed}, record_id), 11) / {2**53}"
-    census = type_census(distinct_documents(records.where(f"{uniform} < {fraction}")))
+    census = record_census(records.where(f"{uniform} < {fraction}"))
     return census.selectExpr("path", "kind", f"bigint(rint(n_records / {fraction}D)) AS n_estimate")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from twinframe.functions.pointers import last_key, parent_path, path_depth
 from twinframe.functions.strict import DOCUMENT, FIELD_KINDS, UNSUPPORTED_KINDS
+from twinframe.operators.documents import distinct_shapes
 from twinframe.operators.flatten import flatten
 from twinframe.operators.schemas import Field, extend_schema
 from twinframe.storage import checkpoint
@@ -35,16 +36,25 @@ def type_census(
     documents: DataFrame,
     order: Sequence[str] = ("record_id",),
     by: Sequence[str] = (),
-    **flatten_options: bool,
+    with_root: bool = False,
 ) -> DataFrame:
     """Per `by`, `path` and `kind`: `n_records`, and `first_seen`, the least `order` among them."""
-    values = flatten(documents, list(dict.fromkeys([*by, *order])), **flatten_options)
+    values = flatten(documents, list(dict.fromkeys([*by, *order])), with_root=with_root)
     position = order[0] if len(order) == 1 else F.struct(*order)
     return values.groupBy(*by, "path", "kind").agg(
         F.count("*").alias("n_records"), F.min(position).alias("first_seen")
     )
 
 
+def record_census(records: DataFrame, by: Sequence[str] = (), with_root: bool = False) -> DataFrame:
+    """The `type_census` of a table of raw records by `record_id`, with copies counted once."""
+    shapes = distinct_shapes(records, by)
+    values = flatten(shapes, [*by, "n_records", "record_id"], with_root=with_root)
+    return values.groupBy(*by, "path", "kind").agg(
+        F.sum("n_records").alias("n_records"), F.min("record_id").alias("first_seen")
+    )
+
+
 def infer_schema(
     documents: DataFrame,
     order: Sequence[str] = ("record_id",),

@@ -8,7 +8,7 @@ Decisions about scans are made on a narrow index of pages, which is then joined
 fetch. No step needs a whole scan in one task, so a very long one is spread like any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinframe.functions import array_length_at, elements_at, string_at, utc_day
@@ -64,6 +64,13 @@ def unnest_bodies(pages: DataFrame) -> DataFrame:
     return parse_documents(pages, "body").select(*others, records)
 
 
+def scan_position() -> Column:
+    """`SCAN_ORDER` as one number, whose minimum Spark can aggregate without sorting."""
+    return F.expr(
+        f"CAST(scan_id AS DECIMAL(19)) * {2**63} + (bigint(page_no) * {2**31} + pos)"
+    )
+
+
 def page_errors(fetches: DataFrame, fail_fast: bool = False) -> DataFrame:
     """The fetches that aren't good, with their `cause` and whether a later one `recovered`.
 

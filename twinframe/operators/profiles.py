@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from twinframe.functions import utc_day
 from twinframe.functions.strict import FIELD_KINDS, SCALAR_KINDS, UNSUPPORTED_KINDS, text_sql
-from twinframe.operators.documents import distinct_documents, first_documents, readable
+from twinframe.operators.documents import distinct_shapes, first_documents
 from twinframe.operators.flatten import flatten
-from twinframe.operators.inference import DEFAULT_SAMPLE, type_census
+from twinframe.operators.inference import DEFAULT_SAMPLE, record_census, type_census
 from twinframe.operators.keyed import lookup
 from twinframe.operators.schemas import as_schema, fields_of
 from twinframe.storage import checkpoint
@@ -23,9 +23,13 @@ _ACCEPTED_KINDS = "if(kind = 'string', array('string', 'timestamp'), array(kind)
 
 def unsupported_paths(records: DataFrame, sample: int = DEFAULT_SAMPLE) -> DataFrame:
     """The paths that hold arrays or nulls, and whether a fail-fast inference would meet them."""
-    values = flatten(readable(records), ["record_id"]).where(f"kind IN {UNSUPPORTED_KINDS}")
     last_sampled = first_documents(records, sample).agg(F.max("record_id")).scalar()
-    return _count_records(values).withColumn("in_sample", F.col("first_record_id") <= last_sampled)
+    return (
+        record_census(records)
+        .where(f"kind IN {UNSUPPORTED_KINDS}")
+        .withColumn("in_sample", F.col("first_seen") <= last_sampled)
+        .withColumnRenamed("first_seen", "first_record_id")
+    )
 
 
 def loss_report(records: DataFrame, schema: StructType | str) -> DataFrame:
@@ -33,24 +37,24 @@ def loss_report(records: DataFrame, schema: StructType | str) -> DataFrame:
 
     JSON null is never a loss, and neither is anything that a VARIANT column keeps.
     """
-    accepted, declared = ["kind = 'null'"], ["false"]
-    paths_by_kind: dict[str, list[str]] = {}
-    for field in fields_of(as_schema(schema)):
-        if field.kind == "variant":
-            accepted.append(f"startswith(path || '/', {text_sql(field.path + '/')})")
-        else:
-            paths_by_kind.setdefault(field.kind, []).append(text_sql(field.path))
-    for kind, paths in paths_by_kind.items():
-        kinds = "'string', 'timestamp'" if kind == "string" else f"'{kind}'"
-        declared.append(f"path IN ({', '.join(paths)})")
-        accepted.append(f"(kind IN ({kinds}) AND {declared[-1]})")
-    lost = flatten(readable(records), ["record_id"]).where(f"NOT ({' OR '.join(accepted)})")
-    return _count_records(lost).selectExpr(
-        "path",
-        "kind",
-        f"if({' OR '.join(declared)}, 'wrong_type', 'unknown_key') AS cause",
-        "n_records",
-        "first_record_id",
+    fields = ", ".join(
+        f"struct({text_sql(field.path)}, '{field.kind}')" for field in fields_of(as_schema(schema))
+    )
+    declared = f"CAST(array({fields}) AS ARRAY<STRUCT<path: STRING, kind: STRING>>)"
+    takes_value = """
+        CASE field.kind WHEN 'variant' THEN startswith(path || '/', field.path || '/')
+                        WHEN 'string' THEN path = field.path AND kind IN ('string', 'timestamp')
+                        ELSE path = field.path AND kind = field.kind END"""
+    return (
+        record_census(records)
+        .where(f"kind <> 'null' AND NOT exists({declared}, field -> {takes_value})")
+        .selectExpr(
+            "path",
+            "kind",
+            f"if(array_contains({declared}.path, path), 'wrong_type', 'unknown_key') AS cause",
+            "n_records",
+            "first_seen AS first_record_id",
+        )
     )
 
 
@@ -59,41 +63,39 @@ def sample_coverage(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
     Every value is given the smallest sample that covers it, so all sizes take one pass.
     """
-    sample = first_documents(records, max(sizes)).orderBy("record_id").limit(max(sizes))
-    ranked = sample.selectExpr("row_number() OVER (ORDER BY record_id) AS place", "document")
-    fields = checkpoint(type_census(ranked, ["place"]).where(f"kind IN {FIELD_KINDS}"))
+    sample = first_documents(records, max(sizes))
+    fields = checkpoint(type_census(sample, ["row_no"]).where(f"kind IN {FIELD_KINDS}"))
     covered_from = (
         fields.selectExpr("path", f"explode({_ACCEPTED_KINDS}) AS kind", "first_seen")
         .groupBy("path", "kind")
         .agg(F.min("first_seen").alias("needs"))
     )
-    values = flatten(distinct_documents(records), ["record_id"]).where(f"kind IN {SCALAR_KINDS}")
-    # The broadcast side has the keys of `max(sizes)` documents, whatever the size of the table.
-    per_record = (
-        values.join(F.broadcast(covered_from), ["path", "kind"], "left")
-        .groupBy("record_id")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.array(*(F.expr(f"count(*) - count_if(needs <= {n})") for n in sizes)).alias("lost"),
-        )
+    values = flatten(distinct_shapes(records), ["record_id", "n_records"])
+    lost = ", ".join(f"count(*) - count_if(needs <= {size})" for size in sizes)
+    per_shape = (
+        lookup(values.where(f"kind IN {SCALAR_KINDS}"), covered_from, ["path", "kind"], "left")
+        .groupBy("record_id", "n_records")
+        .agg(F.count("*").alias("n_values"), F.expr(f"array({lost}) AS lost"))
     )
     reports = ", ".join(
-        f"""struct({size} AS sample_size, count_if(first_seen <= {size}) AS n_fields,
-                   coalesce(sum(n_values), 0) AS n_values, coalesce(sum(lost[{i}]), 0) AS n_lost,
-                   count_if(lost[{i}] > 0) AS n_records_hit)"""
+        f"""struct({size} AS sample_size,
+                   count_if(first_seen <= {size}) AS n_fields,
+                   coalesce(sum(n_records * n_values), 0) AS n_values,
+                   coalesce(sum(n_records * lost[{i}]), 0) AS n_lost,
+                   coalesce(sum(n_records) FILTER (WHERE lost[{i}] > 0), 0) AS n_records_hit)"""
         for i, size in enumerate(sizes)
     )
-    both = per_record.unionByName(fields.select("first_seen"), allowMissingColumns=True)
+    both = per_shape.unionByName(fields.select("first_seen"), allowMissingColumns=True)
     return both.selectExpr(f"array({reports}) AS reports").selectExpr("inline(reports)")
 
 
-def daily_drift(documents: DataFrame) -> DataFrame:
+def daily_drift(records: DataFrame) -> DataFrame:
     """The days on which a path and kind `appeared`, `vanished` or `returned`.
 
     Each UTC day of `fetched_at` is compared with the last earlier day that has documents.
     """
-    dated = documents.withColumn("fetch_day", utc_day("fetched_at"))
-    census = checkpoint(type_census(dated, by=["fetch_day"], with_root=True))
+    dated = records.withColumn("fetch_day", utc_day("fetched_at"))
+    census = checkpoint(record_census(dated, by=["fetch_day"], with_root=True))
 
     def with_neighbours(rows: DataFrame, before: str, after: str) -> DataFrame:
         by_day = "OVER (PARTITION BY path, kind ORDER BY fetch_day)"
@@ -234,11 +236,3 @@ def validate_twins(twins: DataFrame, model_fields: DataFrame) -> DataFrame:
 def _property_census(twins: DataFrame) -> DataFrame:
     values = flatten(twins, ["model"], properties_only=True, with_root=True)
     return checkpoint(values.groupBy("model", "path", "kind").agg(F.count("*").alias("n_twins")))
-
-
-def _count_records(values: DataFrame) -> DataFrame:
-    """Copies are removed here, among the few values reported, and not among whole documents."""
-    return values.groupBy("path", "kind").agg(
-        F.count_distinct("record_id").alias("n_records"),
-        F.min("record_id").alias("first_record_id"),
-    )

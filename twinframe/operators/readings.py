@@ -39,9 +39,7 @@ def metric_values(records: DataFrame, **columns: Column) -> DataFrame:
 
 def preview(records: DataFrame, n: int, **columns: Column) -> DataFrame:
     """The first `n` records by `record_id`, with `row_no` and reads from their documents."""
-    first = first_records(records, n).orderBy("record_id").limit(n)
-    numbered = first.selectExpr("*", "row_number() OVER (ORDER BY record_id) AS row_no")
-    return extract(numbered, **columns)
+    return extract(first_records(records, n), **columns)
 
 
 def last_known_values(records: DataFrame) -> DataFrame:

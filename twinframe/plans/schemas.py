@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinframe.operators import inference, profiles
-from twinframe.operators.documents import distinct_documents, first_documents
+from twinframe.operators.documents import first_documents
 from twinframe.operators.inference import DEFAULT_SAMPLE, SchemaError, type_census
 from twinframe.operators.schemas import save_schema
 from twinframe.operators.twins import latest_twin_documents, typed_twins
@@ -75,7 +75,7 @@ def schema_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which days keys and kinds appear in, vanish from or return to the readings."""
-    return profiles.daily_drift(distinct_documents(read_table(spark, data_dir, "reading_records")))
+    return profiles.daily_drift(read_table(spark, data_dir, "reading_records"))
 
 
 def schema_sample_coverage(
@@ -97,7 +97,7 @@ def twins_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _twin_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_census(distinct_documents(read_table(spark, data_dir, "twin_records")))
+    return inference.record_census(read_table(spark, data_dir, "twin_records"))
 
 
 def _latest_twins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Sketches per field stay in a hash table, where the default of 128 groups would force a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Loops and micro-batches run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
