@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests are many short jobs, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

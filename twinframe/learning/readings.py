@@ -13,27 +13,28 @@ from twinframe.storage import checkpoint
 # No head count or concentration comes near this. Larger numbers would overflow the sums of a fit.
 _LARGEST_NUMBER = 1e9
 
+# Head counts this many times the typical one of an occupied room are taken for faults.
+_PLAUSIBLE_CROWD = 20
+
 
 def estimate_co2(records: DataFrame) -> DataFrame:
     """`predicted_co2` for readings that count people and lack a co2 number or are held out.
 
-    The line runs through the median co2 of each head count, weighted by its readings, so that
-    spikes don't tilt it.
+    The line runs through the median co2 of each plausible head count, weighted by its readings,
+    so that spikes in either number don't tilt it.
     """
     readings = extract(records.drop("fetched_at"), **metric_columns("people", "co2"))
     readings = checkpoint(drop_copies(readings.where("people IS NOT NULL")))
     people, co2 = _bounded_sql("people"), _bounded_sql("co2")
     levels = (
         readings.where(trains_sql("co2"))
-        .groupBy(F.expr(f"rint({people})"))
-        .agg(
-            F.expr(f"avg({people}) AS x"),
-            F.expr(f"percentile_approx({co2}, 0.5) AS y"),
-            F.count("*").alias("n"),
-        )
+        .groupBy(F.expr(people).alias("x"))
+        .agg(F.expr(f"percentile_approx({co2}, 0.5) AS y"), F.count("*").alias("n"))
     )
+    typical = levels.where("x > 0").selectExpr("exp(sum(n * ln(x)) / sum(n))").scalar()
+    plausible = levels.where(F.col("x") <= _PLAUSIBLE_CROWD * F.zeroifnull(typical))
     means = [f"sum(n * {term}) / sum(n)" for term in ("x", "y", "x * x", "x * y")]
-    x, y, xx, xy = levels.selectExpr(*means).first()
+    x, y, xx, xy = plausible.selectExpr(*means).first()
     if y is None:
         prediction = F.lit(None).cast("double")
     else:
@@ -71,4 +72,4 @@ def fit_trends(records: DataFrame, metric: str, min_points: int, min_days: int)
 
 
 def _bounded_sql(column: str) -> str:
-    return f"greatest(least({column}, {_LARGEST_NUMBER}D), -{_LARGEST_NUMBER}D)"
+    return f"greatest(least({column}, {_LARGEST_NUMBER}D), 0D)"

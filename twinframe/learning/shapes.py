@@ -33,22 +33,24 @@ def suggest_models(twins: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_list(kind || path)) AS shape")
         )
     )
-    asked = shaped.where("NOT trains")
-    fields = asked.select("shape").distinct().selectExpr("shape", "explode(shape) AS field")
+    asked = shaped.where("NOT trains").withColumn("shape_id", F.xxhash64("shape"))
+    fields = asked.dropDuplicates(["shape_id"]).selectExpr(
+        "shape_id", "size(shape) - 1 AS n_fields", "explode(shape) AS field"
+    )
     scores = (
         lookup(fields, _field_weights(shaped.where("trains")), ["field"])
-        .groupBy("shape", "model")
-        .agg(F.expr("sum(weight) + (size(shape) - 1) * max(unseen_weight) AS score"))
+        .groupBy("shape_id", "model")
+        .agg(F.expr("sum(weight) + max(n_fields * unseen_weight) AS score"))
     )
     predictions = (
-        scores.withColumn("best", F.max("score").over(Window.partitionBy("shape")))
-        .groupBy("shape")
+        scores.withColumn("best", F.max("score").over(Window.partitionBy("shape_id")))
+        .groupBy("shape_id")
         .agg(
             F.expr("min(model) FILTER (WHERE best - score < 1e-9) AS predicted_model"),
             F.expr("1 / sum(exp(score - best)) AS confidence"),
         )
     )
-    return lookup(asked, predictions, ["shape"], "left").select(
+    return lookup(asked, predictions, ["shape_id"], "left").select(
         "twin_id", "model", "predicted_model", "confidence"
     )
 

@@ -8,17 +8,22 @@ from pyspark.sql.types import StructType
 
 from twinframe.functions.strict import FIELD_KINDS, SCALAR_KINDS, UNSUPPORTED_KINDS
 from twinframe.operators.conform import conform
+from twinframe.operators.documents import with_values
 from twinframe.operators.flatten import flatten
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported, infer_schema
 from twinframe.operators.keyed import lookup
 from twinframe.operators.pages import (
+    FETCH_KEY,
     PAGE_KEY,
     SCAN_ORDER,
     complete_pages,
     incomplete_scans,
     index_scans,
+    of_scans,
     page_records,
+    scan_position,
     scan_totals,
+    unnest_bodies,
     with_record_offsets,
 )
 from twinframe.operators.requests import sample_size
@@ -59,20 +64,20 @@ def load_pages(
     Without a `schema`, one is inferred from the first `sample` records in scan order, or from all
     if that is None. Keys and kinds that the sample lacks are dropped from later records.
     """
-    index = checkpoint(index_scans(fetches, scans))
+    if scans is None:
+        scans = fetches.select("scan_id").distinct()
+    else:
+        fetches = checkpoint(of_scans(fetches, scans))
+    index = checkpoint(index_scans(fetches))
     pages = complete_pages(index)
     if schema is None:
-        sampled = pages
-        if sample is not None and sample > 0:
-            sampled = pages.where("n_records > 0").orderBy(*PAGE_KEY).limit(sample)
-        records = page_records(sampled, fetches)
-        schema = infer_schema(records, SCAN_ORDER, sample, unsupported, reserved=SCAN_ORDER)
+        sampled = _first_pages(pages, fetches, sample)
+        schema = infer_schema(sampled, ["position"], sample, unsupported, reserved=SCAN_ORDER)
     schema = as_schema(schema)
-    asked_for = (fetches if scans is None else scans).select("scan_id").distinct()
     return Load(
         schema=schema,
         records=conform(page_records(pages, fetches), schema, keep=SCAN_ORDER),
-        left_out=incomplete_scans(asked_for, index),
+        left_out=incomplete_scans(scans.select("scan_id"), index),
     )
 
 
@@ -117,3 +122,15 @@ def assess_loads(fetches: DataFrame, requests: DataFrame) -> DataFrame:
         .selectExpr("*", f"{outcome} AS outcome")
         .selectExpr("scan_id", "outcome", *counts)
     )
+
+
+def _first_pages(pages: DataFrame, fetches: DataFrame, n_records: int | None) -> DataFrame:
+    """The records of just enough pages to hold the first `n_records`, with their `position`."""
+    if n_records is not None:
+        pages = pages.where("n_records > 0").orderBy(*PAGE_KEY).limit(max(n_records, 0))
+        # No more rows than the sample has records, and no other body is shuffled or parsed.
+        fetches = fetches.join(F.broadcast(pages), FETCH_KEY, "left_semi")
+        records = unnest_bodies(fetches.select(*FETCH_KEY, "body").distinct())
+    else:
+        records = page_records(pages, fetches)
+    return with_values(records, position=scan_position())

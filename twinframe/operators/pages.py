@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from twinframe.functions import array_length_at, elements_at, string_at, utc_day
 from twinframe.functions.strict import DOCUMENT, cast_sql
 from twinframe.operators.documents import parse_documents, with_values
-from twinframe.operators.keyed import lookup, with_running
+from twinframe.operators.keyed import lookup, newest, with_running
 from twinframe.storage import checkpoint
 
 PAGE_KEY = ["scan_id", "page_no"]
@@ -26,7 +26,7 @@ _PAGES_PER_BLOCK = 4096
 
 def inspect_fetches(fetches: DataFrame) -> DataFrame:
     """Add the parsed `document`, `n_records`, `next_token`, and a `cause` unless it is good."""
-    parsed = parse_documents(fetches, "CASE WHEN status = 200 THEN body END")
+    parsed = parse_documents(fetches.drop("n_records"), "CASE WHEN status = 200 THEN body END")
     measured = with_values(
         parsed, n_records=array_length_at("/value"), next_token=string_at("/continuationToken")
     )
@@ -89,6 +89,12 @@ def page_errors(fetches: DataFrame, fail_fast: bool = False) -> DataFrame:
     return _abort_on(errors, "NOT recovered") if fail_fast else errors
 
 
+def newest_pages(fetches: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per page, complete scan or not, with `columns` of `inspect_fetches`."""
+    good = inspect_fetches(fetches.where("status = 200")).where("n_records IS NOT NULL")
+    return newest(good.select(*FETCH_KEY, *columns), PAGE_KEY, ["fetch_id"])
+
+
 def page_index(inspected: DataFrame) -> DataFrame:
     """One narrow row per page: `fetch_id`, `n_records`, `next_token` and `chain_state`.
 
@@ -119,10 +125,13 @@ def page_index(inspected: DataFrame) -> DataFrame:
     )
 
 
-def index_scans(fetches: DataFrame, scans: DataFrame | None = None) -> DataFrame:
-    """The `page_index` of all scans, or of those whose `scan_id` is in `scans`."""
-    if scans is not None:
-        fetches = lookup(fetches, scans.select("scan_id"), ["scan_id"], "left_semi")
+def of_scans(fetches: DataFrame, scans: DataFrame) -> DataFrame:
+    """The fetches whose `scan_id` is in `scans`."""
+    return lookup(fetches, scans.select("scan_id"), ["scan_id"], "left_semi")
+
+
+def index_scans(fetches: DataFrame) -> DataFrame:
+    """The `page_index` of raw fetches."""
     return page_index(inspect_fetches(fetches.where("status = 200")))
 
 
@@ -228,10 +237,12 @@ def resume_points(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def repeated_twins(records: DataFrame) -> DataFrame:
-    """The twins that one scan delivered more than once, from the output of `page_records`."""
+def repeated_twins(fetches: DataFrame) -> DataFrame:
+    """The twins that the pages of one scan deliver more than once. Only their ids are shuffled."""
+    ids = cast_sql(DOCUMENT, "/value", "array<struct<`$dtId`: binary>>")
     return (
-        with_values(records, twin_id=string_at("/$dtId"))
+        newest_pages(fetches, F.expr(f"{ids}.`$dtId`").alias("ids"))
+        .selectExpr(*PAGE_KEY, "explode(CAST(ids AS ARRAY<STRING>)) AS twin_id")
         .where("twin_id IS NOT NULL")
         .groupBy("scan_id", "twin_id")
         .agg(

@@ -10,7 +10,7 @@ from twinframe.graph.links import LINK_PATHS, latest_links, named, typed_sources
 from twinframe.operators.conform import cells
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
 from twinframe.operators.loads import Load, assess_loads, load_pages
-from twinframe.operators.pages import SCAN_ORDER, index_scans, unnest_bodies, with_bodies
+from twinframe.operators.pages import SCAN_ORDER, newest_pages, of_scans, unnest_bodies
 from twinframe.operators.requests import of_datasets
 from twinframe.operators.twins import latest_twin_documents
 from twinframe.sources.landing import read_table
@@ -106,9 +106,9 @@ def read_saved_page_files(
 ) -> DataFrame:
     """Archive the pages of relationship scans in a new folder, and load links from those files."""
     folder = output_dir or new_folder(spark, "page-files")
-    fetches = read_table(spark, data_dir, "result_pages")
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "relationships")
-    write_page_files(with_bodies(index_scans(fetches, scans), fetches), folder)
+    fetches = of_scans(read_table(spark, data_dir, "result_pages"), scans)
+    write_page_files(newest_pages(fetches, "body"), folder)
     return unnest_bodies(read_page_files(spark, folder)).select(
         *SCAN_ORDER,
         *(string_at(path).alias(name) for name, path in LINK_PATHS.items()),

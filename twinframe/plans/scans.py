@@ -60,9 +60,8 @@ def scan_resume_points(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def scan_repeated_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find twins that one scan of the twins or of the directory delivered more than once."""
-    fetches = read_table(spark, data_dir, "result_pages")
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "twins", "directory")
-    return pages.repeated_twins(pages.page_records(pages.index_scans(fetches, scans), fetches))
+    return pages.repeated_twins(pages.of_scans(read_table(spark, data_dir, "result_pages"), scans))
 
 
 def scan_service_health(spark: SparkSession, data_dir: str) -> DataFrame:

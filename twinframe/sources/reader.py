@@ -1,6 +1,9 @@
 """Reader helpers around the `twinquery` format."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
@@ -44,9 +47,7 @@ def load_query(
     given = {name.lower(): str(value) for name, value in options.items() if value is not None}
     sample = whole_number(given, "limit", default=DEFAULT_SAMPLE, least=1)
     fetches, _ = save_step(read_pages(spark, **options))
-    return load_pages(
-        fetches.drop("n_records", "outcome"), schema, sample=sample, unsupported=unsupported
-    )
+    return load_pages(fetches, schema, sample=sample, unsupported=unsupported)
 
 
 def run_scans(scans: DataFrame, tasks: int | None = None, **options: object) -> DataFrame:
@@ -62,8 +63,15 @@ def run_scans(scans: DataFrame, tasks: int | None = None, **options: object) ->
     return read_pages(spark, scans=folder, **options)
 
 
-def scans_to_run(requests: DataFrame, resume_points: DataFrame | None = None) -> DataFrame:
-    """The valid requests as input for `run_scans`; with `resume_points`, the unfinished ones."""
+def scans_to_run(
+    requests: DataFrame, endpoint: str, resume_points: DataFrame | None = None
+) -> DataFrame:
+    """The valid requests to one service as input for `run_scans`.
+
+    With `resume_points`, only the unfinished ones remain, each set to go on where it broke off.
+    """
+    host = F.try_parse_url(option_value("endpoint"), F.lit("AUTHORITY"))
+    requests = requests.where(F.lower(host) == urlsplit(endpoint).netloc.lower())
     valid = validate_requests(requests).where("verdict = 'ok'").select("scan_id")
     scans = requests.select("scan_id", option_value("query").alias("query")).join(valid, "scan_id")
     if resume_points is None:

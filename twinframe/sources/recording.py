@@ -16,7 +16,6 @@ from twinframe.operators.keyed import newest
 from twinframe.sources.service import SCAN_HEADER, Answer, Request
 from twinframe.sources.task_files import ParquetFolder
 
-_ROW_GROUP_BYTES = 4 * 1024**2
 _KEPT_OPEN = 8
 
 # A recording checks no credentials, and grants this to every sign-in.
@@ -28,14 +27,14 @@ def scan_key() -> Column:
     return F.expr("lpad(hex(scan_id), 16, '0')")
 
 
-def write_recording(fetches: DataFrame, folder: str) -> None:
+def write_recording(fetches: DataFrame, folder: str, row_group_bytes: int = 1024**2) -> None:
     """Store the newest answer to every request of every scan."""
     key = F.concat_ws(":", scan_key(), F.sha2("request_token", 256))
     answers = fetches.select(key.alias("key"), "fetch_id", "status", "reason", "body")
     (
         newest(answers, ["key"], ["fetch_id"])
         .orderBy("key")
-        .write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        .write.option("parquet.block.size", row_group_bytes)
         .parquet(folder)
     )
 

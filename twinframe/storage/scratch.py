@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +12,27 @@ from twinframe.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this application has made for itself in each shared folder.
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not context.getCheckpointDir():
+        if not (named or context.master.startswith("local")):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="twinframe-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-@cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return Files(spark, shared).temporary_folder(shared, "twinframe")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="twinframe-"))
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for data that is needed until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Files(spark, shared).temporary_folder(shared, "twinframe")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,6 +41,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep one batch on the executors while it is written to several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def save_step(rows: DataFrame, pending: str = "true") -> tuple[DataFrame, int]:
     """Store one step of a loop; return it with the number of rows that match `pending`.
 

@@ -107,7 +107,8 @@ class MergedTable(StoredTable):
 
     `merge` reduces rows to their current state, for example the newest row of each key, and must
     give the same answer whether it sees rows at once or its own earlier results. Batches are
-    stored side by side and merged when read; after `max_folders` of them they become one.
+    stored side by side and merged when read. They are rewritten as one when there are at least
+    `compact_after` and together they outweigh the oldest folder, so a row is rewritten rarely.
     """
 
     def __init__(
@@ -115,22 +116,26 @@ class MergedTable(StoredTable):
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_folders: int = 16,
+        compact_after: int = 16,
     ):
         super().__init__(spark, path)
         self._merge = merge
-        self._max_folders = max_folders
+        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Merge a batch into the table."""
         folders = self.folders()
-        if len(folders) < self._max_folders:
-            self.append(self._merge(rows), number)
-        else:
+        if len(folders) > self._compact_after and self._outweigh_oldest(folders):
             self.replace(self._merge(self._scan(folders).unionByName(rows)), number)
+        else:
+            self.append(self._merge(rows), number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The merged state as it is now, or as it was after the write `as_of`."""
         folders = self.folders(as_of)
         rows = self._scan(folders)
         return self._merge(rows) if len(folders) > 1 else rows
+
+    def _outweigh_oldest(self, folders: list[str]) -> bool:
+        oldest, *later = map(self._files.size, folders)
+        return sum(later) >= oldest

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twinframe.operators.keyed import drop_copies
-from twinframe.storage import StoredTable, checkpoint
+from twinframe.storage import StoredTable, cached
 
 
 class StreamJob(ABC):
@@ -52,11 +52,12 @@ class StreamJob(ABC):
 
 def append_unseen(table: StoredTable, batch: DataFrame, number: int) -> DataFrame:
     """Append the records of a batch that `table` doesn't hold yet, and return them as stored."""
-    fresh = drop_copies(batch)
-    if table.folders(as_of=number - 1) and not table.has(number):
-        fresh = checkpoint(fresh)
-        fresh = fresh.join(within_range_of(table.read(), fresh, "record_id"), "record_id", "left_anti")
-    table.append(fresh, number)
+    if table.last_number() is None:
+        table.append(drop_copies(batch), number)
+    elif not table.has(number):
+        with cached(drop_copies(batch)) as records:
+            seen = within_range_of(table.read(), records, "record_id")
+            table.append(records.join(seen, "record_id", "left_anti"), number)
     return table.read_write(number)
 
 

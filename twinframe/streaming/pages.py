@@ -7,15 +7,16 @@ from pyspark.sql.types import StructType
 from twinframe.functions import elements_at
 from twinframe.functions.strict import DOCUMENT
 from twinframe.operators.conform import conform
-from twinframe.operators.keyed import lookup, newest
+from twinframe.operators.keyed import newest
 from twinframe.operators.pages import (
     FETCH_KEY,
     PAGE_KEY,
     SCAN_ORDER,
     inspect_fetches,
+    of_scans,
     scan_progress,
 )
-from twinframe.storage import MergedTable, checkpoint
+from twinframe.storage import MergedTable, cached
 from twinframe.streaming.job import StreamJob, within_range_of
 
 
@@ -34,20 +35,21 @@ class TypedPages(StreamJob):
         super().__init__(spark, folder)
         self.table = MergedTable(spark, f"{folder}/records", self._newest_fetches)
         self.quarantine = MergedTable(spark, f"{folder}/quarantine", _one_row_per_fetch)
-        self._scans = scans.select("scan_id")
+        self._scans = scans
         self._schema = schema
 
     def store(self, batch: DataFrame, number: int) -> None:
-        wanted = lookup(batch, self._scans, ["scan_id"], "left_semi")
-        inspected = inspect_fetches(wanted).withColumn("body", F.expr("nvl2(cause, body, NULL)"))
-        inspected = checkpoint(inspected)
-        failed = inspected.where("cause IS NOT NULL")
-        self.quarantine.upsert(failed.select(*batch.columns, "cause"), number)
-        # An empty page leaves a row without a position, so that it too replaces earlier fetches.
-        records = inspected.where("cause IS NULL").select(
-            *FETCH_KEY, F.posexplode_outer(elements_at("/value")).alias("pos", DOCUMENT)
-        )
-        self.table.upsert(conform(records, self._schema, keep=[*SCAN_ORDER, "fetch_id"]), number)
+        wanted = of_scans(batch, self._scans)
+        # Only the quarantine needs the raw text.
+        only_if_bad = F.expr("if(cause IS NULL, NULL, body)")
+        with cached(inspect_fetches(wanted).withColumn("body", only_if_bad)) as fetches:
+            failed = fetches.where("cause IS NOT NULL")
+            self.quarantine.upsert(failed.select(*batch.columns, "cause"), number)
+            # An empty page leaves a row without a position, so that it replaces earlier ones too.
+            records = fetches.where("cause IS NULL").select(
+                *FETCH_KEY, F.posexplode_outer(elements_at("/value")).alias("pos", DOCUMENT)
+            )
+            self.table.upsert(conform(records, self._schema, [*SCAN_ORDER, "fetch_id"]), number)
 
     def read(self) -> DataFrame:
         return self.table.read().where("pos IS NOT NULL")
@@ -77,7 +79,7 @@ class ScanProgress(StreamJob):
         self.fetches.upsert(batch, number)
         touched = self.fetches.read_write(number).select("scan_id")
         candidates = within_range_of(self.fetches.read(), touched, "scan_id")
-        fetches = lookup(candidates, touched.distinct(), ["scan_id"], "left_semi")
+        fetches = of_scans(candidates, touched.distinct())
         self.table.upsert(scan_progress(fetches), number)
 
     def read(self) -> DataFrame:
