@@ -1,4 +1,6 @@
-from tests.brute_force.documents import read, reads
+import re
+
+from tests.brute_force.documents import grouped, read, reads
 from tests.brute_force.schemas import census
 
 
@@ -61,3 +63,11 @@ def conform_loss_report(data):
     for (path, kind), ids in census(data.readable("reading_records")).items():
         if kind != "null" and kind not in accepted.get(path, []):
             yield path, kind, "wrong_type" if path in accepted else "unknown_key", len(ids), ids[0]
+
+
+def conform_timestamp_rejects(data):
+    texts = [(r.record_id, read(r.json, "/at")) for r in data.readings if r.at is None]
+    forms = grouped(
+        (re.sub("[0-9]", "9", text), (n, text)) for n, text in texts if text is not None
+    )
+    return [(form, len(found), *found[0]) for form, found in forms.items()]

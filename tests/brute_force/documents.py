@@ -49,7 +49,8 @@ def instant(text):
 def kind(value):
     if isinstance(value, str):
         return "timestamp" if instant(value) else "string"
-    return {float: "double", bool: "boolean", dict: "object", list: "array"}.get(type(value), "null")
+    kinds = {float: "double", bool: "boolean", dict: "object", list: "array"}
+    return kinds.get(type(value), "null")
 
 
 def unescape(step):

@@ -58,7 +58,8 @@ def relationships_dangling(data):
         if "target" in missing and link.target is not None:
             suggestion = min(lookalikes.get(plain(link.target), []), default=None)
         if missing:
-            yield *link.key, link.name, link.target, missing[0] if len(missing) == 1 else "both", suggestion
+            end = missing[0] if len(missing) == 1 else "both"
+            yield *link.key, link.name, link.target, end, suggestion
 
 
 def _neighbours(data):

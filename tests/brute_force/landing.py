@@ -93,7 +93,12 @@ class Landing:
         records = self.distinct("relationship_records")
         for row in records:
             row.source, row.id, row.target, row.name, row.etag = reads(
-                row.json, "/$sourceId", "/$relationshipId", "/$targetId", "/$relationshipName", "/$etag"
+                row.json,
+                "/$sourceId",
+                "/$relationshipId",
+                "/$targetId",
+                "/$relationshipName",
+                "/$etag",
             )
             row.key = None if None in (row.source, row.id) else (row.source, row.id)
         return sorted(records, key=lambda row: row.export_no)

@@ -1,4 +1,6 @@
-from tests.brute_force.documents import cells, grouped, infer, read, reads, walk
+from collections import Counter
+
+from tests.brute_force.documents import SCALARS, cells, grouped, infer, read, reads, walk
 from tests.brute_force.scans import limit_of
 
 
@@ -55,3 +57,17 @@ def read_saved_page_files(data):
     columns = "/$sourceId", "/$relationshipId", "/$targetId", "/$relationshipName", "/share:double"
     for page, pos, record in data.scan_records("relationships", complete=False):
         yield page.scan_id, page.page_no, pos, *reads(record, *columns)
+
+
+def read_sample_losses(data):
+    for dataset in {request.dataset for request in data.requests.values()}:
+        records = [record for _, _, record in data.scan_records(dataset)]
+        sampled = grouped(infer(records[:30]))
+        lost = Counter(
+            (path, kind)
+            for record in records
+            for path, kind, _ in walk(record)
+            if kind in SCALARS and all(read(record, path, k) is None for k in sampled.get(path, []))
+        )
+        for (path, kind), n in lost.items():
+            yield dataset, path, kind, "wrong_type" if path in sampled else "unknown_key", n

@@ -20,7 +20,9 @@ def census(records):
 
 
 def schema_type_census(data):
-    return [(*field, len(ids), ids[0]) for field, ids in census(data.readable("twin_records")).items()]
+    return [
+        (*field, len(ids), ids[0]) for field, ids in census(data.readable("twin_records")).items()
+    ]
 
 
 def schema_sampled(data):
@@ -38,8 +40,8 @@ def schema_union_models(data):
         if kind in FIELDS
     )
     for field, models in uses.items():
-        known = set(present(models))
-        yield *field, len(models), len(known), min(known, default=None), len(data.twins) - len(models)
+        known, n_lacking = set(present(models)), len(data.twins) - len(models)
+        yield *field, len(models), len(known), min(known, default=None), n_lacking
 
 
 def schema_merge_nested(data):
@@ -64,6 +66,19 @@ def schema_split_conflicts(data):
             yield path, kind, sibling, name, len(seen[path, kind]), seen[path, kind][0]
 
 
+def schema_case_clashes(data):
+    seen = census(data.readable("twin_records"))
+    ids = grouped(
+        (path, n) for (path, kind), found in seen.items() if kind in FIELDS for n in found
+    )
+    for path, found in ids.items():
+        parent = path.rpartition("/")[0]
+        alike = [p for p in ids if p.rpartition("/")[0] == parent and p.upper() == path.upper()]
+        if len(alike) > 1:
+            first = min(alike, key=lambda other: (min(ids[other]), other))
+            yield path, len(found), min(found), first, len(alike)
+
+
 def schema_unsupported_report(data):
     for table in ("twin_records", "relationship_records", "reading_records"):
         records = data.readable(table)
@@ -86,7 +101,9 @@ def schema_per_model(data):
 
 
 def schema_drift_daily(data):
-    days = grouped((record.fetched_at.date(), record) for record in data.readable("reading_records"))
+    days = grouped(
+        (record.fetched_at.date(), record) for record in data.readable("reading_records")
+    )
     ever, before = set(), set()
     for day in sorted(days):
         shape = census(days[day])
@@ -132,7 +149,9 @@ def twins_validate_models(data):
             yield twin.id, twin.model, verdict, None, None, None
             continue
         held = {path: kind for path, kind, _ in walk(properties(twin.json)) if kind != "null"}
-        faults = [p for p, kind in held.items() if kind not in data.declared.get((twin.model, p), [])]
+        faults = [
+            p for p, kind in held.items() if kind not in data.declared.get((twin.model, p), [])
+        ]
         n_mistyped = sum((twin.model, path) in data.declared for path in faults)
         counts = len(faults) - n_mistyped, n_mistyped, min(faults, default=None)
         yield twin.id, twin.model, "invalid" if faults else "valid", *counts

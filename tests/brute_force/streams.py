@@ -39,7 +39,9 @@ def stream_twin_state(data):
             if record.id is not None and kind(value) in SCALARS:
                 time = read(metadata.get(key), "/lastUpdateTime", "timestamp") or record.fetched_at
                 typed = spread(kind(value), instant(value) if kind(value) == "timestamp" else value)
-                observations.append(((record.id, key), (time, record.record_id, kind(value), *typed)))
+                observations.append(
+                    ((record.id, key), (time, record.record_id, kind(value), *typed))
+                )
     return [(*key, *max(found)) for key, found in grouped(observations).items()]
 
 

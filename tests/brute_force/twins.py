@@ -30,7 +30,9 @@ def select_property_updated(data):
 
 def filter_by_id(data):
     ids = "building-main", "room-main", "sensor-main", "Gateway-Main", "no-such-twin"
-    return [(t.id, t.record_id, t.etag, t.model, t.name) for t in data.twins.values() if t.id in ids]
+    return [
+        (t.id, t.record_id, t.etag, t.model, t.name) for t in data.twins.values() if t.id in ids
+    ]
 
 
 def filter_by_model(data):

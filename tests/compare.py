@@ -35,7 +35,7 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     surplus = (actual[len(expected) :] + expected[len(actual) :])[:3]
-    assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)}, such as {surplus}"
+    assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)}: {surplus}"
 
 
 def _values(name, column):

@@ -44,7 +44,11 @@ LAYOUTS = {
 ODD_VALUES = [
     *(0, 1, -7, 2.5, 1e21, 2**53 + 1, 10**30, True, False, None, [], [{"a": 1}], {}),
     *("", "12", "NaN", "true", "null", "fault", "FAULT", " two\nlines ", "é", "é", "😀"),
-    *("2024-03-05T10:00:00Z", "2024-03-05t11:00+01:00[Europe/Paris]", "1969-12-31T23:59:59.9999999"),
+    *(
+        "2024-03-05T10:00:00Z",
+        "2024-03-05t11:00+01:00[Europe/Paris]",
+        "1969-12-31T23:59:59.9999999",
+    ),
     *("2024-03-05", "2024-02-30T00:00:00Z", "2024-03-05T24:00:00Z", "2024-03-05T10:00:00+0100"),
 ]
 ODD_KEYS = [
@@ -78,7 +82,9 @@ def write_table(folder, name, rows, part="0"):
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(LAYOUTS[name], row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(LAYOUTS[name])), table / f"{part}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(records, pa.schema(LAYOUTS[name])), table / f"{part}.parquet"
+    )
 
 
 def write_landing(folder, tables):
@@ -127,7 +133,14 @@ class OddTables:
             text = text.replace("-main", "-m\\u0061in")
         if not self.chance(0.05):
             return text
-        corrupted = [text[:-1], text + "}", f"{text},{text}", text + "]", '{"a":1,"a":2}', '{"a":NaN}']
+        corrupted = [
+            text[:-1],
+            text + "}",
+            f"{text},{text}",
+            text + "]",
+            '{"a":1,"a":2}',
+            '{"a":NaN}',
+        ]
         return self.random.choice([None, "", "null", "{}", f"[{text}]", *corrupted])
 
     def twin(self, twin_id):
@@ -171,7 +184,10 @@ class OddTables:
             *((pick(SENSORS + ring), "locatedIn", pick(rooms)) for _ in range(25)),
             *((pick(SENSORS + ring), "reportsTo", pick(rooms[:3])) for _ in range(25)),
             *((pick(chain[:4]), "leases", pick(rooms)) for _ in range(10)),
-            *((pick(ends), pick(["isPartOf", "feeds", "FEEDS", None]), pick(ends)) for _ in range(40)),
+            *(
+                (pick(ends), pick(["isPartOf", "feeds", "FEEDS", None]), pick(ends))
+                for _ in range(40)
+            ),
         ]
         links = [self.link(a, number % 97, name, b) for number, (a, name, b) in enumerate(edges)]
         return [[link] * 3 + [self.vary(link)] for link in links]
@@ -189,7 +205,9 @@ class OddTables:
 
     def reading(self, twin_id, fetched_at):
         lag = timedelta(minutes=self.random.choice([0, 0, 0, 30, 60, 120, 121, -10, -11, 2000]))
-        at = (fetched_at - lag).isoformat().replace("+00:00", self.random.choice(["Z", "", "-00:00"]))
+        at = (fetched_at - lag).isoformat().replace(
+            "+00:00", self.random.choice(["Z", "", "-00:00"])
+        )
         people = self.random.randint(0, 12)
         data = {"temperature": self.random.randint(150, 250) / 10, "humidity": 40, "people": people}
         data |= {"co2": 430 + 60 * people, "occupied": people > 0, "pressure": self.vary(1008, 0.5)}
@@ -205,7 +223,9 @@ class OddTables:
             twin_id = self.random.choice([*SENSORS, *["sensor-main"] * 4, "nobody", None])
             day, half_hour = self.random.choice([0, 1, 2, 5, 13]), self.random.randrange(12)
             fetched_at = START + timedelta(days=day, minutes=30 * half_hour)
-            rows.append((record_id, twin_id, fetched_at, self.text(self.reading(twin_id, fetched_at))))
+            rows.append(
+                (record_id, twin_id, fetched_at, self.text(self.reading(twin_id, fetched_at)))
+            )
         return rows
 
     def record(self, dataset):
@@ -223,7 +243,9 @@ class OddTables:
     def pages(self):
         fetches = []
         for scan_id in range(-2, 70):
-            tokens = [None, *(f'{{"at": "\\"{n}ü"}}' for n in range(self.random.randrange(4))), None]
+            tokens = [
+                None, *(f'{{"at": "\\"{n}ü"}}' for n in range(self.random.randrange(4))), None
+            ]
             for page_no, pair in enumerate(pairwise(tokens)):
                 for _ in range(self.random.choices([0, 1, 2, 3], [1, 20, 4, 1])[0]):
                     sent, following = (
@@ -234,10 +256,14 @@ class OddTables:
                     value = [self.record(DATASETS[scan_id % 5]) for _ in range(size)]
                     body = {"value": self.vary(value, 0.03), "continuationToken": following}
                     if self.chance(0.04):
-                        body = self.random.choice([{"Value": []}, {"value": [], "continuationToken": 5}])
+                        body = self.random.choice(
+                            [{"Value": []}, {"value": [], "continuationToken": 5}]
+                        )
                     status = self.random.choices([200, 429, 500, None], [40, 1, 1, 1])[0]
                     time = START + timedelta(hours=self.random.randrange(30))
-                    fetches.append((scan_id, page_no, sent, time, status, str(status), self.text(body)))
+                    fetches.append(
+                        (scan_id, page_no, sent, time, status, str(status), self.text(body))
+                    )
         return [(fetch_id, *fetch) for fetch_id, fetch in enumerate(fetches)]
 
     def requests(self):
@@ -245,8 +271,19 @@ class OddTables:
             "tenantId": ["tenant"],
             "clientId": ["client", ""],
             "clientSecret": ["made-up-secret"],
-            "endpoint": ["https://a.example:8443/x", "http://a.example", "https://a", "https://a.b\n"],
-            "query": ["\tSelect *\r\n FROM  twins ", " \n", "TOP", "select 1", "\xa0select from twins"],
+            "endpoint": [
+                "https://a.example:8443/x",
+                "http://a.example",
+                "https://a",
+                "https://a.b\n",
+            ],
+            "query": [
+                "\tSelect *\r\n FROM  twins ",
+                " \n",
+                "TOP",
+                "select 1",
+                "\xa0select from twins",
+            ],
             "limit": ["+002", "1", "100", "0", "101", " 3", "2.5", "9" * 30],
         }
         rows = [(-1, "empty", START, None)]
@@ -263,7 +300,15 @@ class OddTables:
 
     def catalogue(self):
         parents = [[MODELS[3]], [MODELS[0], None], [MODELS[1]], MODELS[1:3], None, []]
-        paths = ["/name", "/area", "/installed", "/address", "/address/town", "/flow kg~1h", "/state"]
+        paths = [
+            "/name",
+            "/area",
+            "/installed",
+            "/address",
+            "/address/town",
+            "/flow kg~1h",
+            "/state",
+        ]
         fields = [
             (model, path, kind)
             for model in MODELS[:-1]

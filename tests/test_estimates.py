@@ -63,7 +63,9 @@ def test_metric_quantiles(spark, data):
 
 def test_active_twins(spark, data):
     active = grouped(
-        (r.fetched_at.date(), r.twin_id) for r in data.readings if r.metrics and r.twin_id is not None
+        (r.fetched_at.date(), r.twin_id)
+        for r in data.readings
+        if r.metrics and r.twin_id is not None
     )
     rows = rows_of(estimates.approx_active_twins(spark, data.folder))
     assert sorted(day for day, _, _ in rows) == sorted(active)
@@ -79,7 +81,9 @@ def test_suggested_models(spark, data, tmp_path):
     assert_same_rows([row[:2] for row in rows], [(twin.id, twin.model) for twin in asked.values()])
     assert all(predicted in trained and 0 <= confidence <= 1 for *_, predicted, confidence in rows)
 
-    shapes = {t.id: frozenset(entry[:2] for entry in walk(properties(t.json))) for t in asked.values()}
+    shapes = {
+        t.id: frozenset(entry[:2] for entry in walk(properties(t.json))) for t in asked.values()
+    }
     assert len({(shapes[row[0]], row[2]) for row in rows}) == len(set(shapes.values()))
 
     hits = [model == predicted for _, model, predicted, _ in rows if model is not None]
@@ -101,12 +105,18 @@ def test_shape_clusters_are_much_denser_than_the_whole(spark, estate, tmp_path):
     assert sum(map(scatter, clusters.values())) <= 0.6 * scatter(list(keys.values()))
 
     listed = StoredTable(spark, str(tmp_path)).read().select("cluster_id", "property")
-    assert_same_rows(listed, {(n, key) for n, members in clusters.items() for k in members for key in k})
+    assert_same_rows(
+        listed, {(n, key) for n, members in clusters.items() for k in members for key in k}
+    )
 
 
 def test_co2_estimates_halve_the_error_of_the_mean(spark, estate, tmp_path):
     rows = rows_of(estimates.learn_co2_fill(spark, estate.folder, str(tmp_path)))
-    counted = [(r.record_id, r.twin_id, r.metrics.get("co2")) for r in estate.readings if "people" in r.metrics]
+    counted = [
+        (r.record_id, r.twin_id, r.metrics.get("co2"))
+        for r in estate.readings
+        if "people" in r.metrics
+    ]
     training = {row for row in counted if row[2] is not None and row[0] % 5}
     assert_same_rows([row[:3] for row in rows], set(counted) - training)
 

@@ -34,11 +34,15 @@ def as_on_a_cluster(settings):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS v")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS v"
+    )
     table = spark.range(30_000).groupBy(F.expr("id DIV 2").alias("key")).count().where("count > 1")
 
     def plan(joined):
-        return final_plan(joined.groupBy("key").agg(F.max(F.struct("*")).alias("v")).agg(F.min("v")))
+        return final_plan(
+            joined.groupBy("key").agg(F.max(F.struct("*")).alias("v")).agg(F.min("v"))
+        )
 
     assert "skew=true" in plan(lookup(rows, table, ["key"], how))
     assert "skew=true" not in plan(rows.join(table, "key", how))
@@ -69,13 +73,20 @@ def test_offsets_carry_over_from_block_to_block(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_sighting_carries_over_blocks_that_have_none(spark):
     readings = spark.range(900).selectExpr(
-        "id AS record_id", "if(id < 850, 'hot', 'other') AS twin_id", "timestamp_seconds(id) AS observed_at"
+        "id AS record_id",
+        "if(id < 850, 'hot', 'other') AS twin_id",
+        "timestamp_seconds(id) AS observed_at",
     )
     sightings = spark.range(100, 900, 600).selectExpr(
-        "id AS record_id", "'hot' AS twin_id", "string(id) AS room_id", "timestamp_seconds(id) AS seen_at"
+        "id AS record_id",
+        "'hot' AS twin_id",
+        "string(id) AS room_id",
+        "timestamp_seconds(id) AS seen_at",
     )
     rooms = [None] * 100 + ["100"] * 600 + ["700"] * 150 + [None] * 50
-    assert_same_rows(locate_as_of(readings, sightings).select("record_id", "room_id"), enumerate(rooms))
+    assert_same_rows(
+        locate_as_of(readings, sightings).select("record_id", "room_id"), enumerate(rooms)
+    )
 
 
 def test_a_lookup_by_id_parses_once_and_filters_in_the_scan(spark, odd):

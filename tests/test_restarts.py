@@ -1,4 +1,4 @@
-"""Jobs that store tables end with the same rows however their input was cut or they were stopped."""
+"""Stored tables end with the same rows however the input was cut or the job was stopped."""
 
 from contextlib import contextmanager
 
@@ -94,7 +94,8 @@ def test_streams_keep_what_they_set_aside(spark, odd, tmp_path):
 
 
 def test_records_applied_again_change_no_twin(spark, odd, tmp_path):
-    twins, records = CurrentTwins(spark, str(tmp_path)), read_table(spark, odd.folder, "twin_records")
+    twins = CurrentTwins(spark, str(tmp_path))
+    records = read_table(spark, odd.folder, "twin_records")
     twins.apply(records, 1)
     twins.apply(records.where("export_no < 4"), 2)
     assert_same_rows(twins.read(), expected_tables.twins_upsert(odd))
@@ -113,7 +114,8 @@ def test_a_rerun_adds_no_readings_and_the_quarantine_keeps_the_text(spark, odd,
 
 
 def test_later_days_leave_existing_columns_alone(spark, odd, tmp_path):
-    table, records = EvolvingReadings(spark, str(tmp_path)), read_table(spark, odd.folder, "reading_records")
+    table = EvolvingReadings(spark, str(tmp_path))
+    records = read_table(spark, odd.folder, "reading_records")
     table.catch_up(records.where("fetched_at < '2024-03-06 00:00:00Z'"), days_per_append=1)
     before = list(fields_of(table.schema()))
     table.catch_up(records, days_per_append=30)
@@ -126,7 +128,9 @@ def test_publishing_again_replaces_the_datasets(spark, odd, tmp_path):
     for _ in range(2):
         result = ingest.datasets_publish(spark, odd.folder, str(tmp_path))
     assert_same_rows(result, expected_tables.datasets_publish(odd))
-    left_out = [(n, request.dataset) for n, request in odd.requests.items() if not odd.is_complete(n)]
+    left_out = [
+        (n, request.dataset) for n, request in odd.requests.items() if not odd.is_complete(n)
+    ]
     assert_same_rows(StoredTable(spark, str(tmp_path / "left_out")).read(), left_out)
 
 

@@ -7,13 +7,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
+from tests.brute_force import documents as plain
 from tests.compare import assert_same_rows
 from twinframe import SchemaError, conform, infer_schema, load_schema, type_census
+from twinframe.operators.conform import cells
 from twinframe.operators.documents import distinct_documents
 from twinframe.operators.inference import collect_census, split_conflicts, union_documents
 from twinframe.operators.profiles import loss_report
 from twinframe.operators.schemas import Field, extend_schema, fields_of, storable
 from twinframe.plans import schemas as jobs
+from twinframe.plans.typed import typed_twins
 from twinframe.sources.landing import read_table
 
 VARYING = (
@@ -32,7 +35,9 @@ def typed(documents, schema):
 def test_every_kind_gets_its_type(documents):
     table = documents('{"a": "x", "b": "2024-01-02T03:04:05Z", "c": 7, "d": 0.5, "e": {"f": true}}')
     schema = infer_schema(table)
-    assert schema.simpleString() == "struct<a:string,b:timestamp,c:double,d:double,e:struct<f:boolean>>"
+    assert schema.simpleString() == (
+        "struct<a:string,b:timestamp,c:double,d:double,e:struct<f:boolean>>"
+    )
     assert schema == schema.toNullable()
     time = datetime(2024, 1, 2, 3, 4, 5, tzinfo=UTC)
     assert typed(table, schema) == [{"a": "x", "b": time, "c": 7.0, "d": 0.5, "e": {"f": True}}]
@@ -118,7 +123,8 @@ def test_an_empty_object_differs_from_a_missing_one(documents):
 
 def test_other_numeric_types_take_only_numbers_that_fit(documents):
     table = documents(*(f'{{"n": {value}}}' for value in (2**53 + 1, 2.5, "3.0", '"4"', "true")))
-    assert [tuple(row.values()) for row in typed(table, "n BIGINT, n__1 INT, n__2 DECIMAL(3,1)")] == [
+    rows = typed(table, "n BIGINT, n__1 INT, n__2 DECIMAL(3,1)")
+    assert [tuple(row.values()) for row in rows] == [
         (2**53 + 1, None, None),
         (None, None, Decimal("2.5")),
         (3, 3, Decimal("3.0")),
@@ -145,7 +151,8 @@ def test_a_saved_schema_has_the_reported_fields(spark, odd, tmp_path, job):
     assert_same_rows(report, [field[:2] for field in fields_of(load_schema(spark, path))])
 
 
-def test_all_twins_can_be_queried_as_one_typed_view(spark, odd):
-    jobs.schema_union_models(spark, odd.folder, view="all_twins")
-    models = spark.sql("SELECT twin_id, `$dtId` FROM all_twins")
-    assert_same_rows(models, [(twin_id, twin_id) for twin_id in odd.twins])
+def test_twins_of_all_models_share_one_typed_table(spark, odd):
+    twins = sorted(odd.twins.values(), key=lambda twin: twin.record_id)
+    schema = plain.infer(twin.json for twin in twins)
+    expected = [(twin.id, *cell) for twin in twins for cell in plain.cells(twin.json, schema)]
+    assert_same_rows(cells(typed_twins(spark, odd.folder), ["twin_id"]), expected)

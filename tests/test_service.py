@@ -96,7 +96,10 @@ def test_an_expired_access_token_is_renewed():
 @pytest.mark.parametrize(
     ("answer", "message"),
     [
-        (Answer(400, "Bad Request", f"bad secret {SECRET}"), r"400 \(Bad Request\), body bad secret"),
+        (
+            Answer(400, "Bad Request", f"bad secret {SECRET}"),
+            r"400 \(Bad Request\), body bad secret",
+        ),
         (grant(), "no access token with an expiry"),
         (Answer(200, "OK", "[]"), "no access token"),
     ],

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.fake_service import ACCESS_TOKEN, OPTIONS, SECRET, token_for
-from tests.odd_landing import START, write_landing
+from tests.odd_landing import START, write_landing, write_table
 from twinframe import OptionsError, SchemaError, load_pages, load_query, read_pages, register_source
 from twinframe.operators.pages import newest_pages, resume_points
 from twinframe.plans import scans as jobs
@@ -21,7 +21,7 @@ def test_a_query_loads_as_a_typed_table(spark):
     load = load_query(spark, query="all", limit=3, **OPTIONS)
     assert load.table.columns == ["n", "on_page_0", "query", "on_page_1"]
     assert load.table.schema == load.schema
-    load.create_view("loaded")
+    load.records.createOrReplaceTempView("loaded")
     rows = spark.sql("SELECT page_no, pos, n FROM loaded")
     assert_same_rows(rows, [(n // 2, n % 2, float(n)) for n in range(6)])
 
@@ -83,12 +83,13 @@ def test_unfinished_scans_go_on_from_their_resume_points(spark, tmp_path):
     assert_same_rows(load_pages(begun.union(rest), "n INT").table, [(n,) for n in range(6)])
 
 
-def test_a_recording_finds_answers_across_files_and_row_groups(spark, settings, tmp_path):
+def test_a_recording_finds_answers_whatever_their_file_and_page(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     fetches = spark.range(3000).selectExpr(
         "id AS fetch_id",
         "id % 3 - 1 AS scan_id",
         "string(nullif(id DIV 3, 0)) AS request_token",
+        "int(if(id % 100 = 7, 5, id DIV 3)) AS page_no",
         "200 AS status",
         "'OK' AS reason",
         "string(id) AS body",
@@ -100,7 +101,8 @@ def test_a_recording_finds_answers_across_files_and_row_groups(spark, settings,
         body = json.dumps({"continuationToken": token})
         return recording(Request("", {SCAN_HEADER: str(scan_id)}, body, 1)).recorded_id
 
-    assert [answer(n % 3 - 1, str(n // 3) if n > 2 else None) for n in range(3000)] == [*range(3000)]
+    found = [answer(n % 3 - 1, str(n // 3) if n > 2 else None) for n in range(3000)]
+    assert found == list(range(3000))
     assert [answer(-1, ""), answer(0, "0"), answer(9, None)] == [None] * 3
 
 
@@ -117,8 +119,12 @@ def test_page_files_hold_their_bodies_unchanged(spark, odd, tmp_path):
 
 @pytest.mark.parametrize("job", [jobs.pages_unnest, jobs.pages_errors])
 def test_fail_fast_names_the_bad_answer(spark, tmp_path, job):
-    fetches = [(1, 5, 0, None, START, 429, "Busy", ""), (2, 5, 0, None, START, 200, "OK", '{"value":[]}')]
-    job(spark, write_landing(tmp_path / "sound", {"result_pages": fetches}), fail_fast=True).collect()
-    fetches.append((3, 6, 0, None, START, 200, "OK", '{"value": null}'))
+    fetches = [
+        (1, 5, 0, None, START, 429, "Busy", ""),
+        (2, 5, 0, None, START, 200, "OK", '{"value":[]}'),
+    ]
+    folder = write_landing(tmp_path, {"result_pages": fetches})
+    job(spark, folder, fail_fast=True).collect()
+    write_table(folder, "result_pages", [(3, 6, 0, None, START, 200, "OK", '{"value": null}')], "1")
     with pytest.raises(Exception, match=r"Fetch 3 of scan 6, page 0 failed \(value_not_array\)"):
-        job(spark, write_landing(tmp_path / "bad", {"result_pages": fetches}), fail_fast=True).collect()
+        job(spark, folder, fail_fast=True).collect()

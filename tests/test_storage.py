@@ -33,7 +33,9 @@ def test_a_write_that_stopped_half_way_never_shows(spark, tmp_path):
 
 
 def test_upserts_are_merged_before_and_after_compaction(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), lambda rows: newest(rows, ["id"], ["n"]), compact_after=2)
+    table = MergedTable(
+        spark, str(tmp_path), lambda rows: newest(rows, ["id"], ["n"]), compact_after=2
+    )
     for n in range(5):
         table.upsert(spark.range(n, n + 2).selectExpr("id", f"{n} AS n"), n)
     assert len(table.folders()) == 2

@@ -15,7 +15,9 @@ _ANY_FORM = rf"(?i)^{_DATE}{_TO_MINUTE}(?:{_SECONDS})?(?:{_OFFSET}(?:{_ZONE})?)?
 
 # The months and days that every year has.
 _DAY_OF_ANY_YEAR = (
-    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
+    r"|(?:0[13578]|1[02])-31)"
 )
 
 # Text that matches this is a date-time without any further check. Not every date-time matches.

@@ -114,12 +114,11 @@ def _undirected_arcs(edges: DataFrame) -> DataFrame:
 
 
 def _layered_arcs(edges: DataFrame) -> DataFrame:
+    senders = "array(twin_id, if(forward, source_id, target_id))"
     return (
         edges.selectExpr("name", *ENDS, "explode(array(true, false)) AS forward")
         .selectExpr("*", "explode(array(source_id, target_id)) AS twin_id")
-        .selectExpr(
-            *_LAYERS, "twin_id", "explode(array(twin_id, if(forward, source_id, target_id))) AS sender"
-        )
+        .selectExpr(*_LAYERS, "twin_id", f"explode({senders}) AS sender")
         .distinct()
     )
 

@@ -40,7 +40,8 @@ LINK_PATHS = {
 
 def as_links(records: DataFrame, **columns: Column) -> DataFrame:
     """Link records as edges, row for row. `columns` add reads or replace those of `LINK_PATHS`."""
-    return extract(records, **{name: string_at(path) for name, path in LINK_PATHS.items()} | columns)
+    defaults = {name: string_at(path) for name, path in LINK_PATHS.items()}
+    return extract(records, **(defaults | columns))
 
 
 def latest_links(records: DataFrame, **columns: Column) -> DataFrame:
@@ -84,15 +85,14 @@ def related_typed(
 ) -> DataFrame:
     """Like `related`, with each whole twin document as a typed struct.
 
-    Each alias gets the schema of the twins that stand at its end of the resolved links, added to
-    the `declared` columns, on whose names and types a caller can therefore rely. A twin is typed
-    once per end, however many links it has.
+    Each alias gets the schema of the twins that stand at its end of the links, added to the
+    `declared` columns, on whose names and types a caller can therefore rely. A twin is typed once
+    per end, however many links it has.
     """
     base = as_schema(declared or StructType())
-    twins = checkpoint(twins)
-    links = checkpoint(resolved(links, twins))
+    links = checkpoint(links)
     ends = links.selectExpr("explode(map('source_id', source_id, 'target_id', target_id))")
-    members = twins.join(ends.toDF("end", "twin_id").distinct(), "twin_id")
+    members = checkpoint(twins.join(ends.toDF("end", "twin_id").distinct(), "twin_id"))
     schemas = infer_schemas(members, "end", ["record_id"], base)
     for end, alias in zip(("source_id", "target_id"), aliases):
         whole_twin = F.struct(*typed_columns(schemas.get(end, base))).alias(alias)
@@ -102,14 +102,13 @@ def related_typed(
 
 
 def typed_sources(twins: DataFrame, links: DataFrame) -> DataFrame:
-    """Per resolved link: `twin_id`, `relationship_id` and the typed columns of its source twin.
+    """Per link from a known twin: `twin_id`, `relationship_id` and that twin's typed columns.
 
     The schema is inferred from these twins and no others, and has the fields of all their models.
     """
     keys = ["twin_id", "relationship_id"]
-    twins = checkpoint(twins.select("twin_id", DOCUMENT))
-    links = lookup(links, twins.selectExpr("twin_id AS target_id"), ["target_id"], "left_semi")
-    records = checkpoint(lookup(links.select(*LINK_KEY).toDF(*keys), twins, ["twin_id"]))
+    sources = links.select(*LINK_KEY).toDF(*keys)
+    records = checkpoint(lookup(sources, twins.select("twin_id", DOCUMENT), ["twin_id"]))
     census = collect_census(type_census(records, order=["twin_id"]))
     return conform(records, schema_from_census(census, reserved=keys), keep=keys)
 

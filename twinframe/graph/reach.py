@@ -65,13 +65,14 @@ def roll_up(twins: DataFrame, links: DataFrame) -> DataFrame:
     leaves, inner_edges = _split_off_leaves(simple_edges(links), "source_id", "target_id")
     homes = twins.join(leaves.withColumnRenamed("source_id", "twin_id"), "twin_id", "left")
     subtotals = homes.groupBy(F.coalesce("target_id", "twin_id").alias("source_id")).agg(*totals)
+    passed_up = lookup(closure(inner_edges), subtotals, ["source_id"])
     shares = [
-        lookup(closure(inner_edges), subtotals, ["source_id"]).withColumnRenamed("target_id", "twin_id"),
+        passed_up.withColumnRenamed("target_id", "twin_id"),
         subtotals.withColumnRenamed("source_id", "twin_id"),
         homes.where("target_id IS NOT NULL"),
     ]
-    shares = [share.select(*twins.columns) for share in shares]
-    return reduce(DataFrame.union, shares).groupBy("twin_id").agg(*totals)
+    all_shares = reduce(DataFrame.union, (share.select(*twins.columns) for share in shares))
+    return all_shares.groupBy("twin_id").agg(*totals)
 
 
 def downstream(causes: DataFrame, links: DataFrame) -> DataFrame:

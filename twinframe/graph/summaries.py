@@ -9,10 +9,10 @@ from twinframe.storage import checkpoint
 
 
 def degrees(twins: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each twin `n_out`, `n_in` and `n_neighbours`, the distinct other twins linked to it."""
+    """Add to each twin `n_out`, `n_in` and `n_neighbours`, the other twins linked to it."""
     ends = links.selectExpr(
-        """inline(array(struct(source_id AS twin_id, target_id AS other_id, 1 AS n_out, 0 AS n_in),
-                        struct(target_id AS twin_id, source_id AS other_id, 0 AS n_out, 1 AS n_in)))"""
+        "stack(2, source_id, target_id, 1, 0, target_id, source_id, 0, 1)"
+        " AS (twin_id, other_id, n_out, n_in)"
     )
     totals = [F.sum("n_out").alias("n_out"), F.sum("n_in").alias("n_in")]
     counts = (
@@ -65,7 +65,8 @@ def tenant_gateways(links: DataFrame) -> DataFrame:
         F.expr("if(count(*) = 1, 'room ' || min(room_id), 'device ' || device_id) AS batch")
     )
     served = lookup(hop("reportsTo", "device_id", "gateway_id"), batch_of_device, ["device_id"])
-    batches = lookup(placed, served, ["device_id"]).groupBy("room_id", "gateway_id", "batch").count()
+    devices = lookup(placed, served, ["device_id"])
+    batches = devices.groupBy("room_id", "gateway_id", "batch").count()
     matches = lookup(hop("leases", "tenant_id", "room_id"), batches, ["room_id"])
     counted = matches.selectExpr(
         "tenant_id",

@@ -36,7 +36,9 @@ _EXPORT_KEYS = ["twin_id", "model", "model_folder"]
 _WRITES_AT_ONCE = 8
 
 
-def publish_datasets(fetches: DataFrame, requests: DataFrame, folder: str) -> dict[str, StoredTable]:
+def publish_datasets(
+    fetches: DataFrame, requests: DataFrame, folder: str
+) -> dict[str, StoredTable]:
     """Store the records of each dataset's complete scans as one typed table, replacing the last.
 
     The tables go to `<folder>/datasets`, and the incomplete scans to `<folder>/left_out`.

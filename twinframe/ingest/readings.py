@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinframe.functions import is_object_at, string_at, utc_day
-from twinframe.functions.pointers import ROOT, child_path
+from twinframe.functions.pointers import ROOT
 from twinframe.functions.strict import DOCUMENT, cast_sql
 from twinframe.operators.conform import fill_counts, typed_columns
 from twinframe.operators.documents import distinct_documents, parse_documents, with_values
@@ -36,7 +36,7 @@ def validate_readings(records: DataFrame) -> DataFrame:
     )
     # Every JSON value but null casts to a string.
     mistyped = " OR ".join(
-        f"({name} IS NULL AND {cast_sql(DOCUMENT, child_path(DATA_PATH, name), 'string')} IS NOT NULL)"
+        f"(isnull({name}) AND isnotnull({cast_sql(DOCUMENT, f'{DATA_PATH}/{name}', 'string')}))"
         for name in _CHECKED_METRICS
     )
     verdict = f"""
@@ -113,7 +113,9 @@ class EvolvingReadings:
     def account(self) -> DataFrame:
         """Per scalar field: the day it was added, its sibling number and how many rows fill it."""
         counts = fill_counts(self.table.read(), skip=self._KEYS, notes=["added_on"])
-        return counts.selectExpr("path", "kind", "date(added_on) AS added_on", "sibling", "n_filled")
+        return counts.selectExpr(
+            "path", "kind", "date(added_on) AS added_on", "sibling", "n_filled"
+        )
 
     def _append(self, records: DataFrame, number: int) -> None:
         dated = records.withColumn("fetch_day", utc_day("fetched_at"))

@@ -123,14 +123,12 @@ class VersionHistory:
         """A twin has at most one row per export here, so no window grows with the data."""
         by_export = "OVER (PARTITION BY twin_id ORDER BY export_no)"
         starts = f"row_number() {by_export} = 1 OR etag IS DISTINCT FROM lag(etag) {by_export}"
+        described = "struct(etag, model, name, fetched_at AS valid_from)"
         return (
             sightings.selectExpr("*", f"{starts} AS starts_version")
             .selectExpr("*", f"int(count_if(starts_version) {by_export}) AS version_no")
             .groupBy("twin_id", "version_no")
-            .agg(
-                F.expr("min_by(struct(etag, model, name, fetched_at AS valid_from), export_no) AS v"),
-                F.count("*").alias("n_exports"),
-            )
+            .agg(F.expr(f"min_by({described}, export_no) AS v"), F.count("*").alias("n_exports"))
             .selectExpr(
                 "twin_id",
                 "version_no",

@@ -68,9 +68,13 @@ def cluster_shapes(twins: DataFrame, n_clusters: int, seed: int = 0) -> DataFram
     shapes, n_shapes = save_step(twins.groupBy("properties").count())
     if min(n_shapes, n_clusters) < 2:
         return twins.withColumn("cluster_id", F.lit(0))
-    encoder = HashingTF(inputCol="properties", outputCol="features", numFeatures=_KEY_SLOTS, binary=True)
+    encoder = HashingTF(
+        inputCol="properties", outputCol="features", numFeatures=_KEY_SLOTS, binary=True
+    )
     vectors = encoder.transform(shapes)
-    k_means = KMeans(k=n_clusters, weightCol="count", predictionCol="cluster_id", maxIter=10, seed=seed)
+    k_means = KMeans(
+        k=n_clusters, weightCol="count", predictionCol="cluster_id", maxIter=10, seed=seed
+    )
     assigned = k_means.fit(vectors).transform(vectors).select("properties", "cluster_id")
     return lookup(twins, assigned, ["properties"])
 

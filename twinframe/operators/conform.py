@@ -40,7 +40,7 @@ def conform(
 def typed_columns(
     schema: T.StructType | str, only_if: Mapping[tuple[str, str], str] | None = None
 ) -> list[Column]:
-    """The columns of `conform`. `only_if` maps a path and kind to a SQL condition for filling it."""
+    """The columns of `conform`. `only_if` maps a path and kind to a condition for filling it."""
     schema = as_schema(schema)
     is_wide = len(list(fields_of(schema))) > _MAX_COMPILED_FIELDS
     columns = []
@@ -131,7 +131,8 @@ def _number_sql(path: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.DoubleType):
         return double
     fits = "% 1 = 0" if isinstance(data_type, T.IntegralType) else "IS NOT NULL"
-    return f"CASE WHEN {double} {fits} THEN {cast_sql(DOCUMENT, path, data_type.simpleString())} END"
+    exact = cast_sql(DOCUMENT, path, data_type.simpleString())
+    return f"CASE WHEN {double} {fits} THEN {exact} END"
 
 
 def _pack(table: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, list[Field]]:

@@ -177,6 +177,19 @@ def split_conflicts(census: DataFrame) -> DataFrame:
     )
 
 
+def case_clashes(census: DataFrame) -> DataFrame:
+    """The keys of one object that Spark takes for one name, each with the `first_path` of them."""
+    keys = _fields(census).groupBy("path").agg(
+        F.sum("n_records").alias("n_records"), F.min("first_seen").alias("first_seen")
+    )
+    alike = Window.partitionBy(parent_path(), F.lower(F.upper(last_key())))
+    return (
+        keys.withColumn("first_path", F.min_by("path", F.struct("first_seen", "path")).over(alike))
+        .withColumn("n_spellings", F.count("*").over(alike))
+        .where("n_spellings > 1")
+    )
+
+
 def nested_layout(census: DataFrame) -> DataFrame:
     """The merged structure as a table: each field with its parent, place and number of children."""
     fields = checkpoint(_fields(census)).withColumns(

@@ -10,7 +10,7 @@ from twinframe.functions.strict import FIELD_KINDS, SCALAR_KINDS, UNSUPPORTED_KI
 from twinframe.operators.conform import conform
 from twinframe.operators.documents import with_values
 from twinframe.operators.flatten import flatten
-from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported, infer_schema
+from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported, infer_schema, type_census
 from twinframe.operators.keyed import lookup
 from twinframe.operators.pages import (
     FETCH_KEY,
@@ -30,6 +30,9 @@ from twinframe.operators.requests import sample_size
 from twinframe.operators.schemas import as_schema
 from twinframe.storage import checkpoint
 
+# The kinds of field that a value fills: a date-time string fills a string field as well.
+_FITTING_KINDS = "if(kind = 'timestamp', array('timestamp', 'string'), array(kind))"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -46,10 +49,6 @@ class Load:
         """The records with exactly the columns of the schema."""
         return self.records.drop(*SCAN_ORDER)
 
-    def create_view(self, name: str) -> None:
-        """Let SQL text query `records` under a name."""
-        self.records.createOrReplaceTempView(name)
-
 
 def load_pages(
     fetches: DataFrame,
@@ -93,13 +92,13 @@ def assess_loads(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     records = page_records(pages, fetches).selectExpr(
         "scan_id", "record_offset + pos < sample_size AS in_sample", "document"
     )
-    # A date-time string fills a string field too, but does not bring one into the schema.
-    fitting = "if(kind = 'timestamp', array('timestamp', 'string'), array(kind))"
     fields = (
         flatten(records, ["scan_id", "in_sample"])
-        .selectExpr("*", f"explode({fitting}) AS field_kind")
+        .selectExpr("*", f"explode({_FITTING_KINDS}) AS field_kind")
         .groupBy("scan_id", "path", "field_kind")
-        .agg(F.expr("count(*) AS n_fitting"), F.expr("some(in_sample AND kind = field_kind) AS seen"))
+        .agg(
+            F.expr("count(*) AS n_fitting"), F.expr("some(in_sample AND kind = field_kind) AS seen")
+        )
         .where("seen")
     )
     schemas = fields.groupBy("scan_id").agg(
@@ -124,6 +123,40 @@ def assess_loads(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def sample_losses(fetches: DataFrame, requests: DataFrame, sample: int) -> DataFrame:
+    """Per dataset, the scalar fields that its first `sample` records lack, and their records.
+
+    The `cause` is `wrong_type` if the sample has the path with other kinds, else `unknown_key`.
+    """
+    complete = complete_pages(checkpoint(index_scans(fetches))).where("n_records > 0")
+    pages = checkpoint(lookup(complete, requests.select("scan_id", "dataset"), ["scan_id"]))
+    # Spark applies such a limit on the rank in every task before it shuffles.
+    in_order = "OVER (PARTITION BY dataset ORDER BY scan_id, page_no)"
+    sample_ends = (
+        pages.selectExpr("*", f"row_number() {in_order} AS place")
+        .where(f"place <= {sample}")
+        .selectExpr("*", f"{sample} - 1 - (sum(n_records) {in_order} - n_records) AS pos")
+        .where("pos >= 0")
+        .groupBy("dataset")
+        .agg(F.max(scan_position()).alias("sample_end"))
+    )
+    records = with_values(page_records(pages, fetches), position=scan_position())
+    census = type_census(records, ["position"], ["dataset"]).where(f"kind IN {FIELD_KINDS}")
+    sampled = "collect_set(if(first_seen <= sample_end, kind, NULL))"
+    return (
+        lookup(census, sample_ends, ["dataset"])
+        .selectExpr("*", f"{sampled} OVER (PARTITION BY dataset, path) AS sampled")
+        .where(f"kind IN {SCALAR_KINDS} AND NOT arrays_overlap(sampled, {_FITTING_KINDS})")
+        .selectExpr(
+            "dataset",
+            "path",
+            "kind",
+            "if(size(sampled) = 0, 'unknown_key', 'wrong_type') AS cause",
+            "n_records",
+        )
+    )
+
+
 def _first_pages(pages: DataFrame, fetches: DataFrame, n_records: int | None) -> DataFrame:
     """The records of just enough pages to hold the first `n_records`, with their `position`."""
     if n_records is not None:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinframe.functions import utc_day
+from twinframe.functions import parse_timestamp, string_at, utc_day
 from twinframe.functions.strict import FIELD_KINDS, SCALAR_KINDS, UNSUPPORTED_KINDS, text_sql
-from twinframe.operators.documents import distinct_shapes, first_documents
+from twinframe.operators.documents import distinct_shapes, extract, first_documents
 from twinframe.operators.flatten import flatten
 from twinframe.operators.inference import DEFAULT_SAMPLE, record_census, type_census
-from twinframe.operators.keyed import lookup
+from twinframe.operators.keyed import drop_copies, lookup
 from twinframe.operators.schemas import as_schema, fields_of
 from twinframe.storage import checkpoint
 
@@ -58,6 +58,21 @@ def loss_report(records: DataFrame, schema: StructType | str) -> DataFrame:
     )
 
 
+def rejected_times(records: DataFrame, path: str) -> DataFrame:
+    """The strings at `path` that are no date-times, by their `form`: the text with digits as 9."""
+    read = extract(records.select("record_id", "doc"), text=string_at(path))
+    rejected = read.where(F.col("text").isNotNull() & parse_timestamp("text").isNull())
+    return (
+        drop_copies(rejected)
+        .groupBy(F.regexp_replace("text", "[0-9]", "9").alias("form"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.min("record_id").alias("first_record_id"),
+            F.min_by("text", "record_id").alias("example"),
+        )
+    )
+
+
 def sample_coverage(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """For each sample size, how much of all records a schema from the first ones would lose.
 
@@ -112,7 +127,7 @@ def daily_drift(records: DataFrame) -> DataFrame:
                         WHEN seen_before < day_before THEN 'returned' END AS change_type,
                    n_records),
             struct(day_after AS fetch_day,
-                   CASE WHEN seen_after IS DISTINCT FROM day_after THEN 'vanished' END AS change_type,
+                   if(seen_after <=> day_after, NULL, 'vanished') AS change_type,
                    0L AS n_records)))"""
     return (
         sightings.join(days.select("fetch_day", "day_before", "day_after"), "fetch_day")
@@ -124,7 +139,8 @@ def daily_drift(records: DataFrame) -> DataFrame:
 
 def model_profiles(twins: DataFrame) -> DataFrame:
     """Per model, property path and kind: how many twins hold it, and the range of its numbers."""
-    values = flatten(twins.where("model IS NOT NULL"), ["model"], properties_only=True, with_root=True)
+    modelled = twins.where("model IS NOT NULL")
+    values = flatten(modelled, ["model"], properties_only=True, with_root=True)
     profile = checkpoint(
         values.groupBy("model", "path", "kind").agg(
             F.count("*").alias("n_twins"),
@@ -166,13 +182,8 @@ def model_version_changes(twins: DataFrame) -> DataFrame:
         .where("old_model IS NOT NULL")
         .selectExpr("*", "explode(array(old_model, new_model)) AS model")
     )
-    kinds = [
-        F.expr(
-            f"nullif(concat_ws(',', sort_array(collect_set(kind) FILTER (WHERE model = {side}_model))),"
-            f" '') AS {side}_kinds"
-        )
-        for side in ("old", "new")
-    ]
+    listed = "nullif(concat_ws(',', sort_array(collect_set(if(model = {}, kind, NULL)))), '') AS {}"
+    kinds = [F.expr(listed.format(f"{side}_model", f"{side}_kinds")) for side in ("old", "new")]
     change_type = """
         CASE WHEN old_kinds IS NULL THEN 'added'
              WHEN new_kinds IS NULL THEN 'removed'
@@ -186,13 +197,11 @@ def model_version_changes(twins: DataFrame) -> DataFrame:
     )
 
 
-def check_against_models(
-    twins: DataFrame, model_fields: DataFrame, keep: Sequence[str]
-) -> DataFrame:
-    """Each non-null property value with `covered`: whether its twin's model declares its kind.
+def with_coverage(values: DataFrame, model_fields: DataFrame) -> DataFrame:
+    """Add `covered` to rows with `model`, `path` and `kind`: whether the model declares that.
 
-    `covered` is null where the model lacks the path altogether. Each twin also has a row with an
-    empty path, which is covered if its model is declared at all.
+    It is null where the model lacks the path altogether. The empty path, which stands for the
+    document itself, is covered if the model is declared at all. Rows of JSON nulls are dropped.
     """
     fields = model_fields.selectExpr("model_id AS model", "path", "kind")
     declared = (
@@ -201,17 +210,17 @@ def check_against_models(
         .groupBy("model", "path")
         .agg(F.collect_set("kind").alias("accepted"))
     )
-    values = flatten(twins, [*keep, "model"], properties_only=True, with_root=True)
     return lookup(values.where("kind <> 'null'"), declared, ["model", "path"], "left").selectExpr(
-        *keep, "model", "path", "kind", "array_contains(accepted, kind) AS covered"
+        *values.columns, "array_contains(accepted, kind) AS covered"
     )
 
 
 def validate_twins(twins: DataFrame, model_fields: DataFrame) -> DataFrame:
     """Per twin a `verdict`: `no_model`, `unknown_model`, `invalid` with its faults, or `valid`."""
-    checked = check_against_models(twins, model_fields, ["twin_id"])
+    values = flatten(twins, ["twin_id", "model"], properties_only=True, with_root=True)
     return (
-        checked.groupBy("twin_id", "model")
+        with_coverage(values, model_fields)
+        .groupBy("twin_id", "model")
         .agg(
             F.expr("count_if(path = '' AND covered) > 0 AS known"),
             F.expr("count_if(covered IS NULL) AS n_undeclared"),

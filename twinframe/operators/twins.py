@@ -7,16 +7,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from twinframe.functions import members_at, string_at, timestamp_at
 from twinframe.functions.pointers import ROOT
 from twinframe.functions.strict import DOCUMENT, SCALAR_KINDS, VALUE_COLUMNS, cast_sql
 from twinframe.functions.times import MICROS_PER_DAY
-from twinframe.operators.conform import conform, picked_columns
+from twinframe.operators.conform import picked_columns
 from twinframe.operators.documents import parse_documents, with_values
 from twinframe.operators.flatten import describe_values, flatten
-from twinframe.operators.inference import infer_schema
 from twinframe.operators.keyed import newest
 
 # Where every twin document keeps its id, its version tag and its model.
@@ -34,7 +32,11 @@ _MAX_IDS_TO_SEARCH = 32
 
 def identity_columns() -> dict[str, Column]:
     """The reads that describe any twin: `etag`, `model` and `name`."""
-    return {"etag": string_at(ETAG_PATH), "model": string_at(MODEL_PATH), "name": string_at("/name")}
+    return {
+        "etag": string_at(ETAG_PATH),
+        "model": string_at(MODEL_PATH),
+        "name": string_at("/name"),
+    }
 
 
 def property_keys() -> Column:
@@ -63,13 +65,6 @@ def latest_twin_documents(records: DataFrame) -> DataFrame:
     return newest(identified.drop("doc"), ["twin_id"], EXPORT_ORDER)
 
 
-def typed_twins(twins: DataFrame, schema: StructType | str | None = None) -> DataFrame:
-    """Twin documents of any models as one typed table, null where a model lacks a field."""
-    if schema is None:
-        schema = infer_schema(twins, sample=None, reserved=["twin_id"])
-    return conform(twins, schema, keep=["twin_id"])
-
-
 def pick_properties(records: DataFrame, picks: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Chosen properties of the latest twins as flat columns, from `{alias: (path, kind)}`."""
     return latest_twins(records, **picked_columns(picks)).select("twin_id", *picks)
@@ -97,7 +92,8 @@ def twins_of_model(records: DataFrame, model: str, **columns: Column) -> DataFra
 def property_updates(records: DataFrame) -> DataFrame:
     """When each property of each latest twin was last updated, according to its metadata."""
     twins = latest_twins(records, metadata=members_at(METADATA_PATH))
-    return _update_times(twins).where("property IS NOT NULL").select("twin_id", "property", "updated_at")
+    updates = _update_times(twins).where("property IS NOT NULL")
+    return updates.select("twin_id", "property", "updated_at")
 
 
 def freshness(records: DataFrame, stale_after_days: int) -> DataFrame:

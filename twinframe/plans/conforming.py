@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from twinframe.operators.conform import conform
-from twinframe.operators.documents import parse_documents
-from twinframe.operators.profiles import loss_report
+from twinframe.operators.profiles import loss_report, rejected_times
+from twinframe.plans.typed import typed_records
 from twinframe.sources.landing import read_table
 
 READING_SCHEMA = """
@@ -34,14 +33,14 @@ MIXED_KINDS_SCHEMA = """
 
 def conform_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw sensor documents into typed rows."""
-    typed = _typed(spark, data_dir, "reading_records", READING_SCHEMA)
+    typed = typed_records(spark, data_dir, "reading_records", READING_SCHEMA)
     return typed.selectExpr("record_id", "`$dtId` AS dt_id", "at AS observed_at", "dt.data.*")
 
 
 def conform_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type setpoints as nested structs, telling an empty object from a missing or mistyped one."""
     schema = "setpoint STRUCT<value DOUBLE, unit STRING, range STRUCT<low DOUBLE, high DOUBLE>>"
-    return _typed(spark, data_dir, "twin_records", schema).selectExpr(
+    return typed_records(spark, data_dir, "twin_records", schema).selectExpr(
         "record_id",
         "setpoint IS NOT NULL AS has_setpoint",
         "setpoint.value AS setpoint_value",
@@ -55,14 +54,15 @@ def conform_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the twins' numeric properties as doubles, without converting strings or booleans."""
     schema = "area DOUBLE, capacity DOUBLE, floor DOUBLE, serial DOUBLE, total DOUBLE"
-    typed = _typed(spark, data_dir, "twin_records", schema)
+    typed = typed_records(spark, data_dir, "twin_records", schema)
     return typed.withColumnsRenamed({"floor": "floor_number", "serial": "serial_number"})
 
 
 def conform_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sensors' flags as booleans, without converting numbers or strings."""
     schema = "alarm BOOLEAN, dt STRUCT<data STRUCT<occupied BOOLEAN, calibrated BOOLEAN>>"
-    return _typed(spark, data_dir, "reading_records", schema).select("record_id", "alarm", "dt.data.*")
+    typed = typed_records(spark, data_dir, "reading_records", schema)
+    return typed.select("record_id", "alarm", "dt.data.*")
 
 
 def conform_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +75,20 @@ def conform_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         .add("installed", StringType())
         .add("notes", StringType())
     )
-    return _typed(spark, data_dir, "twin_records", schema)
+    return typed_records(spark, data_dir, "twin_records", schema)
 
 
 def conform_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the sensors' ISO date-times into instants, and everything else into null."""
     schema = "at TIMESTAMP, dt STRUCT<data STRUCT<calibrated TIMESTAMP>>"
-    return _typed(spark, data_dir, "reading_records", schema).selectExpr(
+    return typed_records(spark, data_dir, "reading_records", schema).selectExpr(
         "record_id", "at AS observed_at", "dt.data.calibrated AS calibrated_at"
     )
 
 
 def conform_route_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each value of a key with mixed kinds into the sibling columns that fit it."""
-    return _typed(spark, data_dir, "reading_records", MIXED_KINDS_SCHEMA).selectExpr(
+    return typed_records(spark, data_dir, "reading_records", MIXED_KINDS_SCHEMA).selectExpr(
         "record_id", "dt.data.*", "dt.battery", "dt.battery__1.level AS battery__1_level"
     )
 
@@ -100,5 +100,6 @@ def conform_loss_report(
     return loss_report(read_table(spark, data_dir, "reading_records"), schema)
 
 
-def _typed(spark: SparkSession, data_dir: str, table: str, schema: StructType | str) -> DataFrame:
-    return conform(parse_documents(read_table(spark, data_dir, table)), schema, keep=["record_id"])
+def conform_timestamp_rejects(spark: SparkSession, data_dir: str, path: str = "/at") -> DataFrame:
+    """Group the readings' times that give no instant by their form, to see which clocks to fix."""
+    return rejected_times(read_table(spark, data_dir, "reading_records"), path)

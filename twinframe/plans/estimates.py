@@ -32,7 +32,9 @@ def approx_active_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.active_twins(read_table(spark, data_dir, "reading_records"))
 
 
-def learn_twin_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_twin_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Suggest a model for twins that lack one, and store the accuracy on held-out twins."""
     twins = latest_twin_documents(read_table(spark, data_dir, "twin_records"))
     suggestions = checkpoint(shapes.suggest_models(twins))
@@ -57,7 +59,9 @@ def learn_co2_fill(spark: SparkSession, data_dir: str, output_dir: str | None =
     return filled
 
 
-def learn_sensor_drift(spark: SparkSession, data_dir: str, metric: str = "temperature") -> DataFrame:
+def learn_sensor_drift(
+    spark: SparkSession, data_dir: str, metric: str = "temperature"
+) -> DataFrame:
     """Fit a trend for every sensor, to find those that drift and need calibration."""
     records = read_table(spark, data_dir, "reading_records")
     return readings.fit_trends(records, metric, min_points=10, min_days=1)

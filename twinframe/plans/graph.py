@@ -5,17 +5,10 @@ from pyspark.sql import functions as F
 
 from twinframe.functions import boolean_at, double_at, string_at, timestamp_at
 from twinframe.graph import components, reach, summaries
-from twinframe.graph.links import (
-    LINK_KEY,
-    dangling_links,
-    latest_links,
-    named,
-    related,
-    related_typed,
-    resolved,
-)
+from twinframe.graph.links import LINK_KEY, dangling_links, latest_links, named, related, resolved
 from twinframe.operators.keyed import lookup
-from twinframe.operators.twins import MODEL_PATH, latest_twin_documents, latest_twins
+from twinframe.operators.twins import MODEL_PATH, latest_twins
+from twinframe.plans.typed import typed_pairs
 from twinframe.sources.landing import read_table
 from twinframe.storage import checkpoint
 
@@ -51,9 +44,8 @@ def join_related(spark: SparkSession, data_dir: str, relationship: str = "isPart
 
 def select_twin_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each whole device next to its whole room as typed structs, and read from both."""
-    twins = latest_twin_documents(read_table(spark, data_dir, "twin_records"))
-    links = named(_links(spark, data_dir), "locatedIn").select(*LINK_KEY, "target_id")
-    return related_typed(twins, links, ("dt", "room"), _PLACED_TWIN_COLUMNS).selectExpr(
+    pairs = typed_pairs(spark, data_dir, "locatedIn", ("dt", "room"), _PLACED_TWIN_COLUMNS)
+    return pairs.selectExpr(
         "source_id AS twin_id",
         "relationship_id",
         "dt.`$metadata`.`$model` AS dt_model",
@@ -97,11 +89,14 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(twins, resolved(_links(spark, data_dir), twins))
 
 
-def hierarchy_closure(spark: SparkSession, data_dir: str, relationship: str = "isPartOf") -> DataFrame:
+def hierarchy_closure(
+    spark: SparkSession, data_dir: str, relationship: str = "isPartOf"
+) -> DataFrame:
     """List everything each twin is part of, at any depth, so that later queries need one join."""
     twins = _twins(spark, data_dir, model=string_at(MODEL_PATH))
     routes = reach.closure(resolved(named(_links(spark, data_dir), relationship), twins))
-    return lookup(routes, twins.withColumnRenamed("twin_id", "target_id"), ["target_id"]).selectExpr(
+    ancestors = twins.withColumnRenamed("twin_id", "target_id")
+    return lookup(routes, ancestors, ["target_id"]).selectExpr(
         "source_id AS twin_id", "target_id AS ancestor_id", "hops", "model AS ancestor_model"
     )
 
@@ -129,7 +124,8 @@ def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_fault_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which plant and rooms lie downstream of faulty equipment."""
-    twins = _twins(spark, data_dir, model=string_at(MODEL_PATH), faulty=string_at("/state") == "fault")
+    faulty = string_at("/state") == "fault"
+    twins = _twins(spark, data_dir, model=string_at(MODEL_PATH), faulty=faulty)
     feeds = resolved(named(_links(spark, data_dir), "feeds"), twins)
     return twins.join(reach.downstream(twins.where("faulty"), feeds), "twin_id").selectExpr(
         "twin_id", "model", "n_causes AS n_faults", "hops", "nearest_cause AS nearest_fault"

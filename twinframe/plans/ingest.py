@@ -14,10 +14,14 @@ from twinframe.operators.pages import SCAN_ORDER
 from twinframe.sources.landing import read_table
 from twinframe.storage import new_folder
 
-_DATASET_FIELDS = "dataset STRING, path STRING, kind STRING, sibling INT, n_rows BIGINT, n_filled BIGINT"
+_DATASET_FIELDS = (
+    "dataset STRING, path STRING, kind STRING, sibling INT, n_rows BIGINT, n_filled BIGINT"
+)
 
 
-def datasets_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def datasets_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each dataset as its own typed table, and count how its fields are filled."""
     tables = publish_datasets(
         read_table(spark, data_dir, "result_pages"),

@@ -1,24 +1,19 @@
-"""Jobs that load query results as typed tables."""
-
-import logging
+"""Jobs that load query results and report on them in flat, fixed columns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinframe.functions import double_at, string_at
-from twinframe.graph.links import LINK_PATHS, latest_links, named, typed_sources
+from twinframe.graph.links import LINK_PATHS
 from twinframe.operators.conform import cells
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
-from twinframe.operators.loads import Load, assess_loads, load_pages
+from twinframe.operators.loads import assess_loads, sample_losses
 from twinframe.operators.pages import SCAN_ORDER, newest_pages, of_scans, unnest_bodies
 from twinframe.operators.requests import of_datasets
-from twinframe.operators.twins import latest_twin_documents
+from twinframe.plans.typed import typed_dataset, typed_parts
 from twinframe.sources.landing import read_table
 from twinframe.sources.page_files import read_page_files, write_page_files
 from twinframe.storage import new_folder
 
-_log = logging.getLogger(__name__)
-
 PLACEMENT_SCHEMA = """
     `$dtId` STRING,
     dt STRUCT<
@@ -27,7 +22,9 @@ PLACEMENT_SCHEMA = """
     parent STRUCT<`$dtId` STRING>
 """
 
-DIRECTORY_SCHEMA = "`$dtId` STRING, name STRING, area DOUBLE, bookable BOOLEAN, nameUpdated TIMESTAMP"
+DIRECTORY_SCHEMA = """
+    `$dtId` STRING, name STRING, area DOUBLE, bookable BOOLEAN, nameUpdated TIMESTAMP
+"""
 
 _NEWEST_DIRECTORY_ENTRIES = """
     SELECT twin_id, n_records, entry.*
@@ -53,9 +50,7 @@ def read_related_inferred(
 
     The typed table depends on the data, so it is returned with one row per filled field.
     """
-    twins = latest_twin_documents(read_table(spark, data_dir, "twin_records"))
-    links = named(latest_links(read_table(spark, data_dir, "relationship_records")), relationship)
-    table = typed_sources(twins, links.where(F.col("target_id") == target_id))
+    table = typed_parts(spark, data_dir, target_id, relationship)
     return cells(table, ["twin_id", "relationship_id"])
 
 
@@ -67,14 +62,13 @@ def read_inferred(
     unsupported: Unsupported = "skip",
 ) -> DataFrame:
     """Load a dataset under a schema inferred from its first records; one row per filled field."""
-    load = _load_dataset(spark, data_dir, dataset, sample=sample, unsupported=unsupported)
-    return cells(load.records, SCAN_ORDER)
+    table = typed_dataset(spark, data_dir, dataset, sample=sample, unsupported=unsupported)
+    return cells(table, SCAN_ORDER)
 
 
 def read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the placements, twins joined to their parents, under a declared nested schema."""
-    load = _load_dataset(spark, data_dir, "placements", schema=PLACEMENT_SCHEMA)
-    return load.records.selectExpr(
+    return typed_dataset(spark, data_dir, "placements", PLACEMENT_SCHEMA).selectExpr(
         *SCAN_ORDER,
         "`$dtId` AS twin_id",
         "dt.name",
@@ -91,7 +85,7 @@ def read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sql_view(spark: SparkSession, data_dir: str, view: str = "twin_directory") -> DataFrame:
     """Expose the directory as a view, and ask it in SQL for the newest entry of each twin."""
-    _load_dataset(spark, data_dir, "directory", schema=DIRECTORY_SCHEMA).create_view(view)
+    typed_dataset(spark, data_dir, "directory", DIRECTORY_SCHEMA).createOrReplaceTempView(view)
     return spark.sql(_NEWEST_DIRECTORY_ENTRIES, args={"view": view})
 
 
@@ -101,6 +95,14 @@ def read_each_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_loads(fetches, read_table(spark, data_dir, "scan_requests"))
 
 
+def read_sample_losses(
+    spark: SparkSession, data_dir: str, sample: int = DEFAULT_SAMPLE
+) -> DataFrame:
+    """Show for each dataset which values a load with a sampled schema would silently drop."""
+    fetches = read_table(spark, data_dir, "result_pages")
+    return sample_losses(fetches, read_table(spark, data_dir, "scan_requests"), sample)
+
+
 def read_saved_page_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -114,12 +116,3 @@ def read_saved_page_files(
         *(string_at(path).alias(name) for name, path in LINK_PATHS.items()),
         double_at("/share").alias("share"),
     )
-
-
-def _load_dataset(spark: SparkSession, data_dir: str, dataset: str, **options: object) -> Load:
-    scans = of_datasets(read_table(spark, data_dir, "scan_requests"), dataset)
-    load = load_pages(read_table(spark, data_dir, "result_pages"), scans=scans, **options)
-    n_left_out, example = load.left_out.agg(F.count("*"), F.min("scan_id")).first()
-    if n_left_out:
-        _log.warning("Left out %d incomplete scans of %s, such as %d", n_left_out, dataset, example)
-    return load

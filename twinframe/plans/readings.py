@@ -30,9 +30,16 @@ def readings_by_room_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     twins = checkpoint(twins.select("twin_id", "name"))
     links = named(latest_links(read_table(spark, data_dir, "relationship_records")), "locatedIn")
     placements = resolved(links, twins).selectExpr("source_id AS twin_id", "target_id AS room_id")
-    climate = readings.daily_room_climate(read_table(spark, data_dir, "reading_records"), placements)
+    records = read_table(spark, data_dir, "reading_records")
+    climate = readings.daily_room_climate(records, placements)
     return lookup(climate, twins.toDF("room_id", "room_name"), ["room_id"]).select(
-        "room_id", "observed_day", "room_name", "n_readings", "n_sensors", "avg_temperature", "max_co2"
+        "room_id",
+        "observed_day",
+        "room_name",
+        "n_readings",
+        "n_sensors",
+        "avg_temperature",
+        "max_co2",
     )
 
 

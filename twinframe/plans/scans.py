@@ -50,7 +50,9 @@ def pages_errors(spark: SparkSession, data_dir: str, fail_fast: bool = False) ->
     return pages.page_errors(read_table(spark, data_dir, "result_pages"), fail_fast)
 
 
-def scan_resume_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_resume_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the token from which each unfinished scan goes on, for `scans_to_run` to pick up."""
     fetches = read_table(spark, data_dir, "result_pages")
     table = StoredTable(spark, output_dir or new_folder(spark, "resume-points"))

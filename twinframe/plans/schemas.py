@@ -10,7 +10,7 @@ from twinframe.operators import inference, profiles
 from twinframe.operators.documents import first_documents
 from twinframe.operators.inference import DEFAULT_SAMPLE, SchemaError, type_census
 from twinframe.operators.schemas import save_schema
-from twinframe.operators.twins import latest_twin_documents, typed_twins
+from twinframe.operators.twins import latest_twin_documents
 from twinframe.sources.landing import read_table
 from twinframe.storage import checkpoint
 
@@ -33,19 +33,15 @@ def schema_sampled(
     )
 
 
-def schema_union_models(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
-    """Combine the properties of all models, and expose all twins as one typed `view` if named."""
-    twins = _latest_twins(spark, data_dir)
-    if view:
-        twins = checkpoint(twins)
-        typed_twins(twins).createOrReplaceTempView(view)
-    return profiles.shared_fields(twins)
+def schema_union_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how widely each property column of `typed_twins` is shared among twins and models."""
+    return profiles.shared_fields(_latest_twins(spark, data_dir))
 
 
 def schema_merge_nested(
     spark: SparkSession, data_dir: str, schema_file: str | None = None
 ) -> DataFrame:
-    """Merge the objects under each key into one structure, and save it to `schema_file` if given."""
+    """Merge the objects under each key into one schema, and save it to `schema_file` if given."""
     return inference.nested_layout(_saving_schema(_twin_census(spark, data_dir), schema_file))
 
 
@@ -55,6 +51,12 @@ def schema_split_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.withColumnRenamed("first_seen", "first_record_id")
 
 
+def schema_case_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the twins' keys that differ only in case, of which only the first keeps its name."""
+    clashes = inference.case_clashes(_twin_census(spark, data_dir))
+    return clashes.withColumnRenamed("first_seen", "first_record_id")
+
+
 def schema_unsupported_report(
     spark: SparkSession, data_dir: str, sample: int = DEFAULT_SAMPLE
 ) -> DataFrame:

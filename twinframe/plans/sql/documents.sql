@@ -1,4 +1,4 @@
--- The readable texts. DuckDB tolerates NaN, trailing commas and repeated keys, so those are checked.
+-- The readable texts. DuckDB tolerates NaN, trailing commas and repeated keys; this does not.
 ${source}_objects AS MATERIALIZED (
     SELECT id, text
     FROM ${source}_texts
@@ -30,7 +30,8 @@ ${source}_walk AS (
 -- One row per key at any depth, with its kind and its strict reads.
 ${source}_values AS MATERIALIZED (
     SELECT id, path, parent, key, raw, text,
-           CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN raw::VARCHAR::DOUBLE END AS number,
+           CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN raw::VARCHAR::DOUBLE
+           END AS number,
            CASE WHEN type = 'BOOLEAN' THEN raw::VARCHAR = 'true' END AS flag,
            CASE WHEN shift <= INTERVAL 18 HOURS THEN local_time - if(iso.sign = '-', -shift, shift)
            END AS instant,
@@ -43,8 +44,8 @@ ${source}_values AS MATERIALIZED (
            NOT starts_with(path, '/$') AS is_property
     FROM (
         SELECT *,
-               try_cast(iso.date || ' ' || iso.minute || coalesce(nullif(iso.second[:10], ''), ':00')
-                        AS TIMESTAMP) AS local_time,
+               try_cast(iso.date || ' ' || iso.minute
+                        || coalesce(nullif(iso.second[:10], ''), ':00') AS TIMESTAMP) AS local_time,
                coalesce(try_cast((iso.shift || ':00')[:8] AS INTERVAL), INTERVAL 0 HOURS) AS shift
         FROM (
             SELECT *,

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT id, dataset, count(*) OVER (PARTITION BY dataset) AS n_rows FROM items WHERE scan_complete
+    SELECT id, dataset, count(*) OVER (PARTITION BY dataset) AS n_rows
+    FROM items WHERE scan_complete
 )
 SELECT dataset, path, kind,
        (row_number() OVER (PARTITION BY dataset, path ORDER BY min(id)) - 1)::INTEGER AS sibling,

@@ -7,7 +7,8 @@ carried AS (
     FROM exported_links AS l JOIN exports AS e ON e.previous = l.export_no
 )
 SELECT export_no, source_id, relationship_id,
-       CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS action,
+       CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END
+           AS action,
        o.target_id AS old_target, n.target_id AS new_target
 FROM carried AS o FULL JOIN exported_links AS n USING (export_no, source_id, relationship_id)
 WHERE action <> 'update'

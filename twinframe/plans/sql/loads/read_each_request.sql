@@ -20,5 +20,6 @@ SELECT scan_id,
 FROM scan_requests
 LEFT JOIN scans USING (scan_id)
 LEFT JOIN cells USING (scan_id)
-LEFT JOIN (SELECT scan_id, count(*) AS width, bool_and(is_field) AS supported FROM fields GROUP BY ALL)
-    USING (scan_id)
+LEFT JOIN (
+    SELECT scan_id, count(*) AS width, bool_and(is_field) AS supported FROM fields GROUP BY ALL
+) USING (scan_id)

@@ -1,5 +1,6 @@
 WITH RECURSIVE answers AS (
-    SELECT * FROM fetches QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY scan_id, request_token)
+    SELECT * FROM fetches
+    QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY scan_id, request_token)
 ),
 requests AS (
     SELECT DISTINCT scan_id, []::VARCHAR[] AS sent FROM fetches

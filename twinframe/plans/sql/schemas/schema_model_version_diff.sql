@@ -14,5 +14,6 @@ SELECT new_model, path, old_model,
            AS change_type,
        o.kinds AS old_kinds, n.kinds AS new_kinds
 FROM (SELECT * FROM pairs JOIN held ON model = old_model) AS o
-FULL JOIN (SELECT * FROM pairs JOIN held ON model = new_model) AS n USING (new_model, old_model, path)
+FULL JOIN (SELECT * FROM pairs JOIN held ON model = new_model) AS n
+    USING (new_model, old_model, path)
 WHERE o.kinds IS DISTINCT FROM n.kinds

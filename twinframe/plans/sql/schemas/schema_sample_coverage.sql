@@ -7,7 +7,9 @@ fields AS (
 ),
 lost AS (
     SELECT s.sample_size, id
-    FROM (SELECT *, unnest([1, 10, 30, 100]) AS sample_size FROM reading_values WHERE is_scalar) AS s
+    FROM (
+        SELECT *, unnest([1, 10, 30, 100]) AS sample_size FROM reading_values WHERE is_scalar
+    ) AS s
     ANTI JOIN fields AS f ON f.sample_size = s.sample_size AND f.path = s.path
         AND (f.kind = s.kind OR f.kind = 'string' AND s.kind = 'timestamp')
 )

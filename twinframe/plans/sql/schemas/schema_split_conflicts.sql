@@ -1,5 +1,6 @@
 WITH conflicts AS (
-    SELECT *, (row_number() OVER (PARTITION BY path ORDER BY first_record_id) - 1)::INTEGER AS sibling
+    SELECT *,
+           (row_number() OVER (PARTITION BY path ORDER BY first_record_id) - 1)::INTEGER AS sibling
     FROM twin_census WHERE is_field
     QUALIFY count(*) OVER (PARTITION BY path) > 1
 ),

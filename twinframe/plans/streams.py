@@ -24,7 +24,9 @@ _PAGED_READING_SCHEMA = (
 )
 
 
-def stream_pages_typed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pages_typed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the answers of reading scans into typed rows as they land, each page exactly once."""
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "readings")
     folder = output_dir or new_folder(spark, "typed-pages")
@@ -34,40 +36,54 @@ def stream_pages_typed(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def stream_scan_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_scan_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow running scans, and tell which are complete, failed or still open."""
     job = ScanProgress(spark, output_dir or new_folder(spark, "scan-progress"))
     return job.catch_up(stream_table(spark, data_dir, "result_pages"))
 
 
-def stream_twin_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_twin_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the newest value of every twin property from documents that arrive out of order."""
     job = TwinState(spark, output_dir or new_folder(spark, "twin-state"))
     return job.catch_up(stream_table(spark, data_dir, "twin_records"))
 
 
-def stream_schema_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_schema_watch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch arriving twins for keys and kinds that their model's schema doesn't cover."""
     declared = read_table(spark, data_dir, "model_fields")
     job = SchemaWatch(spark, output_dir or new_folder(spark, "schema-watch"), declared)
     return job.catch_up(stream_table(spark, data_dir, "twin_records"))
 
 
-def stream_readings_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_readings_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Reduce polls to one reading per sensor and moment; later polls correct earlier ones."""
     job = CorrectedReadings(spark, output_dir or new_folder(spark, "corrected-readings"))
     return job.catch_up(stream_table(spark, data_dir, "reading_records"))
 
 
-def stream_reading_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_reading_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep hourly statistics per sensor, setting aside readings whose time is far off."""
     job = HourlyStatistics(spark, output_dir or new_folder(spark, "hourly-statistics"))
     return job.catch_up(stream_table(spark, data_dir, "reading_records"))
 
 
-def stream_room_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_room_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise an alert, naming the room, whenever co2 passes the threshold on the sensor's twin."""
-    twins = latest_twins(read_table(spark, data_dir, "twin_records"), threshold=double_at("/threshold"))
+    twins = latest_twins(
+        read_table(spark, data_dir, "twin_records"), threshold=double_at("/threshold")
+    )
     twins = checkpoint(twins.select("twin_id", "threshold"))
     links = named(latest_links(read_table(spark, data_dir, "relationship_records")), "locatedIn")
     rooms = (
@@ -80,7 +96,9 @@ def stream_room_alerts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return job.catch_up(stream_table(spark, data_dir, "reading_records"))
 
 
-def stream_reporting_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_reporting_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find each sensor's unbroken periods of reporting, and so its outages."""
     job = ReportingSessions(spark, output_dir or new_folder(spark, "reporting-sessions"))
     return job.catch_up(stream_table(spark, data_dir, "reading_records"))

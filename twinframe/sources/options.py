@@ -70,7 +70,9 @@ class SourceOptions:
         )
 
 
-def whole_number(given: Mapping[str, str], name: str, default: int | None, least: int) -> int | None:
+def whole_number(
+    given: Mapping[str, str], name: str, default: int | None, least: int
+) -> int | None:
     """An integer option from options with lower-case names."""
     text = given.get(name.lower())
     if text is None:

@@ -118,7 +118,9 @@ class PageReader(DataSourceReader):
             for batch in file.iter_batches(columns=columns):
                 yield from (Scan(**row) for row in batch.to_pylist())
 
-    def _follow(self, scan: Scan, connection: Connection, fetch_ids: Iterator[int]) -> Iterator[dict]:
+    def _follow(
+        self, scan: Scan, connection: Connection, fetch_ids: Iterator[int]
+    ) -> Iterator[dict]:
         token, sent = scan.resume_token, set()
         for page_no in count(scan.n_pages_kept or 0):
             sent.add(_digest(token))

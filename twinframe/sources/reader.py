@@ -11,7 +11,7 @@ from twinframe.operators.loads import Load, load_pages
 from twinframe.operators.requests import option_value, validate_requests
 from twinframe.sources.options import SourceOptions, whole_number
 from twinframe.sources.paged import FORMAT_NAME, register_source
-from twinframe.sources.recording import scan_key, write_recording
+from twinframe.sources.recording import scan_order, write_recording
 from twinframe.storage import new_folder, save_step
 
 # A recording checks no credentials and opens no connection, so these only fill the required places.
@@ -58,8 +58,8 @@ def run_scans(scans: DataFrame, tasks: int | None = None, **options: object) ->
     """
     spark = scans.sparkSession
     folder = new_folder(spark, "scans")
-    shares = scans.repartitionByRange(tasks or spark.sparkContext.defaultParallelism, scan_key())
-    shares.sortWithinPartitions(scan_key()).write.parquet(folder)
+    shares = scans.repartitionByRange(tasks or spark.sparkContext.defaultParallelism, scan_order())
+    shares.sortWithinPartitions(scan_order()).write.parquet(folder)
     return read_pages(spark, scans=folder, **options)
 
 

@@ -110,7 +110,10 @@ class Connection:
             "client_secret": self._options.client_secret,
             "resource": self._options.resource,
         }
-        headers = {"Content-Type": "application/x-www-form-urlencoded", "Accept": "application/json"}
+        headers = {
+            "Content-Type": "application/x-www-form-urlencoded",
+            "Accept": "application/json",
+        }
         answer = self._send(self._options.token_url, lambda: headers, urlencode(form))
         if answer.status != 200:
             raise self.error("Signing in failed", answer)

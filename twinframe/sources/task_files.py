@@ -6,6 +6,8 @@ import re
 import pyarrow.parquet as pq
 from pyarrow import fs
 
+_DATA_FILE = re.compile(r"[^._].*\.parquet")
+
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location as Spark spells it."""
@@ -23,7 +25,7 @@ class ParquetFolder:
     def names(self) -> list[str]:
         """The file names. Shorter ones come first, as partition numbers outgrow their padding."""
         listing = self._system.get_file_info(fs.FileSelector(self._path))
-        names = [file.base_name for file in listing if re.match(r"[^._].*\.parquet$", file.base_name)]
+        names = filter(_DATA_FILE.fullmatch, (file.base_name for file in listing))
         return sorted(names, key=lambda name: (len(name), name))
 
     def open(self, name: str) -> pq.ParquetFile:

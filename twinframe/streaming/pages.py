@@ -31,7 +31,9 @@ class TypedPages(StreamJob):
     nothing and go to a quarantine.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, scans: DataFrame, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, folder: str, scans: DataFrame, schema: StructType | str
+    ):
         super().__init__(spark, folder)
         self.table = MergedTable(spark, f"{folder}/records", self._newest_fetches)
         self.quarantine = MergedTable(spark, f"{folder}/quarantine", _one_row_per_fetch)

@@ -12,7 +12,7 @@ from twinframe.streaming.job import StreamJob, append_unseen
 
 
 class CorrectedReadings(StreamJob):
-    """One reading per sensor and moment. A later poll of the same moment corrects an earlier one."""
+    """One reading per sensor and moment. A later poll of a moment corrects an earlier one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -75,7 +75,8 @@ class HourlyStatistics(StreamJob):
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_readings", "n_temperatures", "sum_temperature")]
+        totals = ["n_readings", "n_temperatures", "sum_temperature"]
+        sums = [F.sum(name).alias(name) for name in totals]
         return rows.groupBy("twin_id", "window_start").agg(*sums, F.max("max_co2").alias("max_co2"))
 
 

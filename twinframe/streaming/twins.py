@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from twinframe.functions import string_at
 from twinframe.operators.documents import parse_documents, with_values
+from twinframe.operators.flatten import flatten
 from twinframe.operators.keyed import newest
-from twinframe.operators.profiles import check_against_models
+from twinframe.operators.profiles import with_coverage
 from twinframe.operators.twins import MODEL_PATH, property_observations
 from twinframe.storage import MergedTable
 from twinframe.streaming.job import StreamJob
@@ -36,7 +37,7 @@ class TwinState(StreamJob):
 class SchemaWatch(StreamJob):
     """The paths and kinds that twins hold but their model doesn't declare, and when they were seen.
 
-    There are only as many findings as fields, so they fit Spark's own state store.
+    The state is one row per field of each model, which fits Spark's own state store.
     """
 
     output_mode = "update"
@@ -48,20 +49,22 @@ class SchemaWatch(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         twins = with_values(parse_documents(stream), model=string_at(MODEL_PATH))
-        checked = check_against_models(
-            twins.where("model IS NOT NULL"), self._model_fields, ["record_id", "fetched_at"]
-        )
-        return self._widest_spans(
-            checked.where("path <> '' AND covered IS NOT TRUE").selectExpr(
-                "*", "fetched_at AS first_seen", "fetched_at AS last_seen", "record_id AS first_record_id"
-            )
+        modelled = twins.where("model IS NOT NULL")
+        values = flatten(modelled, ["model", "record_id", "fetched_at"], properties_only=True)
+        spans = values.selectExpr(
+            "*",
+            "fetched_at AS first_seen",
+            "fetched_at AS last_seen",
+            "record_id AS first_record_id",
         )
+        return self._widest_spans(spans)
 
     def store(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             # Spark commits its state only for batches that were read to the end.
             batch.write.format("noop").mode("append").save()
-        self.table.upsert(batch, number)
+        findings = with_coverage(batch, self._model_fields).where("covered IS NOT TRUE")
+        self.table.upsert(findings.drop("covered"), number)
 
     def read(self) -> DataFrame:
         return self.table.read()
