@@ -1,6 +1,7 @@
 """Stored tables end with the same rows however the input was cut or the job was stopped."""
 
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
@@ -34,7 +35,7 @@ def stopping_after_one_write():
 
 @pytest.fixture
 def run_interrupted(spark, odd_tables, tmp_path):
-    """Runs a job on part of a table, stops it on the rest, and returns what a restart gives."""
+    """Runs a job on part of a table, stops it on the rest, restarts it and runs it once more."""
 
     def run(job, table, comes_first):
         data, output = tmp_path / "data", str(tmp_path / "output")
@@ -44,6 +45,7 @@ def run_interrupted(spark, odd_tables, tmp_path):
         write_table(data, table, [row for n, row in rows if not comes_first(n, row)], part="1")
         with stopping_after_one_write():
             job(spark, str(data), output)
+        job(spark, str(data), output)
         return job(spark, str(data), output)
 
     return run
@@ -116,7 +118,7 @@ def test_a_rerun_adds_no_readings_and_the_quarantine_keeps_the_text(spark, odd,
 def test_later_days_leave_existing_columns_alone(spark, odd, tmp_path):
     table = EvolvingReadings(spark, str(tmp_path))
     records = read_table(spark, odd.folder, "reading_records")
-    table.catch_up(records.where("fetched_at < '2024-03-06 00:00:00Z'"), days_per_append=1)
+    table.catch_up(records, days_per_append=1, last_day=date(2024, 3, 5))
     before = list(fields_of(table.schema()))
     table.catch_up(records, days_per_append=30)
     after = list(fields_of(table.schema()))

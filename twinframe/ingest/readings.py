@@ -1,6 +1,6 @@
 """Stored tables of sensor readings: validated under a fixed schema, or under one that grows."""
 
-from itertools import islice
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,19 +96,23 @@ class EvolvingReadings:
             return StructType()
         return self.table.read().drop(*self._KEYS).schema
 
-    def catch_up(self, records: DataFrame, days_per_append: int = 1) -> None:
+    def catch_up(
+        self, records: DataFrame, days_per_append: int = 1, last_day: date = date.max
+    ) -> None:
         """Append the days after the last stored one, oldest first.
 
-        Several days in one append take one pass instead of one each, and give the same table.
+        Set `last_day` to hold back days whose rows are still arriving. Several days in one append
+        take one pass instead of one each, and give the same table.
         """
-        last = self.table.last_number() or 0
+        stored = self.table.last_number() or 0
         all_days = records.select(utc_day("fetched_at")).distinct().collect()
-        pending = iter(sorted(day for (day,) in all_days if day.toordinal() > last))
-        while days := list(islice(pending, days_per_append)):
+        pending = sorted(day for (day,) in all_days if day.toordinal() > stored and day <= last_day)
+        for start in range(0, len(pending), days_per_append):
+            days = pending[start : start + days_per_append]
             period = f"'{days[0]} 00:00:00Z' AND '{days[-1]} 23:59:59.999999Z'"
             self._append(records.where(f"fetched_at BETWEEN {period}"), days[-1].toordinal())
-        if not all_days:
-            self._append(records, 0)
+        if self.table.last_number() is None:
+            self._append(records.where("false"), 0)
 
     def account(self) -> DataFrame:
         """Per scalar field: the day it was added, its sibling number and how many rows fill it."""

@@ -21,11 +21,13 @@ class RelationshipMirror:
         self.links = StoredTable(spark, f"{folder}/links")
         self.log = StoredTable(spark, f"{folder}/changes")
 
-    def catch_up(self, records: DataFrame) -> None:
-        """Apply every export that the log doesn't have yet."""
-        last = self.log.last_number()
-        pending = records if last is None else records.where(F.col("export_no") > last)
-        exports = sorted(row.export_no for row in pending.select("export_no").distinct().collect())
+    def catch_up(self, records: DataFrame, last_export: int | None = None) -> None:
+        """Apply the exports after the last logged one. `last_export` holds back unfinished ones."""
+        if (logged := self.log.last_number()) is not None:
+            records = records.where(F.col("export_no") > logged)
+        if last_export is not None:
+            records = records.where(F.col("export_no") <= last_export)
+        exports = sorted(row.export_no for row in records.select("export_no").distinct().collect())
         for export_no in exports or [_BEFORE_ANY_EXPORT]:
             self.apply(records.where(F.col("export_no") == export_no), export_no)
 
@@ -34,6 +36,8 @@ class RelationshipMirror:
 
         The log is written last and from stored states, so a stop in between loses nothing.
         """
+        if self.log.has(export_no):
+            return
         last = self.log.last_number()
         state = latest_links(export, etag=string_at(ETAG_PATH)).select(*LINK_KEY, *_MIRRORED)
         self.links.replace(state, export_no)

@@ -33,22 +33,22 @@ from twinframe.storage import checkpoint
 # The kinds of field that a value fills: a date-time string fills a string field as well.
 _FITTING_KINDS = "if(kind = 'timestamp', array('timestamp', 'string'), array(kind))"
 
+# Spark applies a limit on a rank of up to this size in every task, before it shuffles.
+_MAX_RANK_LIMIT = 1000
+
 
 @dataclass(frozen=True)
 class Load:
     """The typed records of all complete scans, and the scans that had to be left out."""
 
     schema: StructType
+    table: DataFrame
+    """Exactly the columns of the schema."""
     records: DataFrame
-    """`scan_id`, `page_no` and `pos`, followed by the columns of the schema."""
+    """The same rows with `scan_id`, `page_no` and `pos` in front."""
     left_out: DataFrame
     """The `scan_id` of every scan that is broken, unfinished or was never answered."""
 
-    @property
-    def table(self) -> DataFrame:
-        """The records with exactly the columns of the schema."""
-        return self.records.drop(*SCAN_ORDER)
-
 
 def load_pages(
     fetches: DataFrame,
@@ -72,10 +72,11 @@ def load_pages(
     if schema is None:
         sampled = _first_pages(pages, fetches, sample)
         schema = infer_schema(sampled, ["position"], sample, unsupported, reserved=SCAN_ORDER)
-    schema = as_schema(schema)
+    schema, documents = as_schema(schema), page_records(pages, fetches)
     return Load(
         schema=schema,
-        records=conform(page_records(pages, fetches), schema, keep=SCAN_ORDER),
+        table=conform(documents, schema),
+        records=conform(documents, schema, keep=SCAN_ORDER),
         left_out=incomplete_scans(scans.select("scan_id"), index),
     )
 
@@ -128,9 +129,10 @@ def sample_losses(fetches: DataFrame, requests: DataFrame, sample: int) -> DataF
 
     The `cause` is `wrong_type` if the sample has the path with other kinds, else `unknown_key`.
     """
+    if not 1 <= sample <= _MAX_RANK_LIMIT:
+        raise ValueError(f"The sample must hold 1 to {_MAX_RANK_LIMIT} records; got {sample}")
     complete = complete_pages(checkpoint(index_scans(fetches))).where("n_records > 0")
     pages = checkpoint(lookup(complete, requests.select("scan_id", "dataset"), ["scan_id"]))
-    # Spark applies such a limit on the rank in every task before it shuffles.
     in_order = "OVER (PARTITION BY dataset ORDER BY scan_id, page_no)"
     sample_ends = (
         pages.selectExpr("*", f"row_number() {in_order} AS place")

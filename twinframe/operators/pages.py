@@ -201,7 +201,9 @@ def chain_pages(fetches: DataFrame) -> DataFrame:
 def with_bodies(index: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add to each row of a page index the `body` of its fetch."""
     answered = fetches.where("status = 200").select(*FETCH_KEY, "body")
-    return answered.dropDuplicates(FETCH_KEY).join(index, FETCH_KEY)
+    # Removing copies leaves the bodies sorted for this join. Without the hint Spark may broadcast
+    # them, judging by their compressed size, and then parse them in the few tasks of the index.
+    return answered.dropDuplicates(FETCH_KEY).join(index.hint("merge"), FETCH_KEY)
 
 
 def page_records(index: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def latest_twin_documents(records: DataFrame) -> DataFrame:
 
 def pick_properties(records: DataFrame, picks: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Chosen properties of the latest twins as flat columns, from `{alias: (path, kind)}`."""
-    return latest_twins(records, **picked_columns(picks)).select("twin_id", *picks)
+    picked = F.struct(*(column.alias(name) for name, column in picked_columns(picks).items()))
+    return latest_twins(records, picked=picked).select("twin_id", "picked.*")
 
 
 def twins_with_ids(records: DataFrame, ids: Sequence[str], **columns: Column) -> DataFrame:

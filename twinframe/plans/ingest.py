@@ -1,5 +1,6 @@
 """Jobs that store tables, and return what the stored tables hold."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,14 @@ def twins_version_history(
 
 
 def relationships_mirror(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_export: int | None = None,
 ) -> DataFrame:
     """Mirror each export of links into a stored table, and return the log of changes."""
     mirror = RelationshipMirror(spark, output_dir or new_folder(spark, "link-mirror"))
-    mirror.catch_up(read_table(spark, data_dir, "relationship_records"))
+    mirror.catch_up(read_table(spark, data_dir, "relationship_records"), last_export)
     return mirror.log.read()
 
 
@@ -83,9 +87,14 @@ def readings_ingest_quarantine(
 
 
 def readings_append_evolving(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_per_append: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days_per_append: int = 14,
+    last_day: str = "9999-12-31",
 ) -> DataFrame:
     """Append readings by day to a typed table whose schema grows, and list its fields."""
     readings = EvolvingReadings(spark, output_dir or new_folder(spark, "evolving-readings"))
-    readings.catch_up(read_table(spark, data_dir, "reading_records"), days_per_append)
+    records = read_table(spark, data_dir, "reading_records")
+    readings.catch_up(records, days_per_append, date.fromisoformat(last_day))
     return readings.account()

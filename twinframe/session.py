@@ -8,6 +8,7 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 layout, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

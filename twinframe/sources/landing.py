@@ -22,13 +22,7 @@ SCHEMAS = {
     "model_fields": "model_id STRING, path STRING, kind STRING",
 }
 
-# The tables that hold JSON, each with the column that identifies a row and its copies.
-_ROW_IDS = {
-    "result_pages": "fetch_id",
-    "twin_records": "record_id",
-    "relationship_records": "record_id",
-    "reading_records": "record_id",
-}
+_JSON_TABLES = ("result_pages", "twin_records", "relationship_records", "reading_records")
 
 # Tables of this size on disk are worth parsing on every core, but have too few row groups for it.
 _BYTES_TO_SPREAD = range(256 * 1024, 1024**3)
@@ -55,6 +49,7 @@ def stream_table(
 def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Share a small table of JSON among all cores. A large one is parsed where it is read."""
     spark = rows.sparkSession
-    if name in _ROW_IDS and Files(spark, path).size(path) in _BYTES_TO_SPREAD:
-        return rows.repartition(spark.sparkContext.defaultParallelism, _ROW_IDS[name])
+    if name in _JSON_TABLES and Files(spark, path).size(path) in _BYTES_TO_SPREAD:
+        # Unlike an id, a row's place in its file is spread evenly even if most rows are copies.
+        return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
     return rows
