@@ -16,7 +16,7 @@ from twinframe.operators.keyed import lookup
 from twinframe.storage import checkpoint, save_step
 
 # Joins that pass labels on between two stored steps.
-_STRIDE = 2
+_STRIDE = 3
 
 # The search for cycles treats each link name and direction as a graph of its own.
 _LAYERS = ["name", "forward"]

@@ -139,7 +139,8 @@ def _pack(table: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, list[Field]
     """Put the typed columns in one struct, where fields with any name can be looked up."""
     typed = T.StructType([column for column in table.schema if column.name not in keep])
     fields = [field for field in fields_of(typed) if field.kind in SCALAR_KINDS]
-    return table.selectExpr(*keep, "struct(*) AS _row"), fields
+    packed = table.selectExpr(*keep, "struct(*) AS _columns")
+    return with_values(packed, _row=F.col("_columns")), fields
 
 
 def _field_sql(field: Field) -> str:

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinframe.functions import double_at, string_at
-from twinframe.graph.links import LINK_PATHS
-from twinframe.operators.conform import cells
+from twinframe.operators.conform import cells, conform
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
 from twinframe.operators.loads import assess_loads, sample_losses
 from twinframe.operators.pages import SCAN_ORDER, newest_pages, of_scans, unnest_bodies
@@ -26,6 +24,11 @@ DIRECTORY_SCHEMA = """
     `$dtId` STRING, name STRING, area DOUBLE, bookable BOOLEAN, nameUpdated TIMESTAMP
 """
 
+LINK_SCHEMA = """
+    `$sourceId` STRING, `$relationshipId` STRING, `$targetId` STRING, `$relationshipName` STRING,
+    share DOUBLE
+"""
+
 _NEWEST_DIRECTORY_ENTRIES = """
     SELECT twin_id, n_records, entry.*
     FROM (
@@ -111,8 +114,5 @@ def read_saved_page_files(
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "relationships")
     fetches = of_scans(read_table(spark, data_dir, "result_pages"), scans)
     write_page_files(newest_pages(fetches, "body"), folder)
-    return unnest_bodies(read_page_files(spark, folder)).select(
-        *SCAN_ORDER,
-        *(string_at(path).alias(name) for name, path in LINK_PATHS.items()),
-        double_at("/share").alias("share"),
-    )
+    links = conform(unnest_bodies(read_page_files(spark, folder)), LINK_SCHEMA, keep=SCAN_ORDER)
+    return links.toDF(*SCAN_ORDER, "source_id", "relationship_id", "target_id", "name", "share")
