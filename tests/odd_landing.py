@@ -109,6 +109,8 @@ class OddTables:
         for rows in tables.values():
             rows += self.random.choices(rows, k=len(rows) // 10)
             self.random.shuffle(rows)
+        three_spellings = '{"$dtId": "cased", "name": "a", "Name": 1, "NAME": {"x": 1, "X": 2}}'
+        tables["twin_records"].append((9_999, 8, START, three_spellings))
         return tables | {"scan_requests": self.requests(), **self.catalogue()}
 
     def chance(self, probability):

@@ -83,6 +83,21 @@ def test_batch_jobs_go_on_after_a_stop(run_interrupted, odd, name, table, comes_
     assert_same_rows(result, getattr(expected_tables, name)(odd))
 
 
+@pytest.mark.parametrize("name", ["twins_upsert", "twins_version_history"])
+def test_a_restart_may_cut_its_batches_differently(spark, odd, tmp_path, name):
+    job = getattr(ingest, name)
+    with stopping_after_one_write():
+        job(spark, odd.folder, str(tmp_path), n_batches=1)
+    result = job(spark, odd.folder, str(tmp_path), n_batches=2)
+    assert_same_rows(result, getattr(expected_tables, name)(odd))
+
+
+def test_a_stream_refuses_tables_that_are_ahead_of_its_checkpoint(spark, odd, tmp_path):
+    StoredTable(spark, str(tmp_path / "readings")).append(spark.range(1), 3)
+    with pytest.raises(Exception, match="behind its tables"):
+        streams.stream_readings_dedup(spark, odd.folder, str(tmp_path))
+
+
 def test_streams_keep_what_they_set_aside(spark, odd, tmp_path):
     hours = streams.stream_reading_windows(spark, odd.folder, str(tmp_path / "hours"))
     n_set_aside = StoredTable(spark, str(tmp_path / "hours/set_aside")).read().count()

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from tests.brute_force import documents as plain
 from tests.compare import assert_same_rows
 from twinframe import SchemaError, conform, infer_schema, load_schema, type_census
-from twinframe.operators.conform import cells
 from twinframe.operators.documents import distinct_documents
+from twinframe.operators.fields import cells
 from twinframe.operators.inference import collect_census, split_conflicts, union_documents
 from twinframe.operators.profiles import loss_report
 from twinframe.operators.schemas import Field, extend_schema, fields_of, storable

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from twinframe.functions.times import CERTAIN_DATE_TIME
 
-# A quote after a letter or digit can only close a string, so this always ends a key.
-_AFTER_KEY = r'"(?<=\w"): ?'
+# A quote after a letter or digit can only close a string, so this colon always ends a key.
+_AFTER_KEY = r':(?<=\w":) ?'
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}\s])"
 _MAY_BE_A_TIME = r"[\d-]{10}[Tt]|[\d-]*+\\"
@@ -14,9 +14,9 @@ _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
 # Values whose kind is plain to see, each with the one value that stands for all of them.
 _STAND_INS = {
-    _NUMBER: "0",
     f'"{CERTAIN_DATE_TIME}"': '"2000-01-01T00:00:00Z"',
     f'"(?!{_MAY_BE_A_TIME}){_STRING_BODY}"': '""',
+    _NUMBER: "0",
 }
 
 
@@ -28,5 +28,5 @@ def shape_of(column: str) -> Column:
     """
     shape = F.col(column)
     for value, stand_in in _STAND_INS.items():
-        shape = F.regexp_replace(shape, _AFTER_KEY + value, f'":{stand_in}')
+        shape = F.regexp_replace(shape, _AFTER_KEY + value, f":{stand_in}")
     return shape

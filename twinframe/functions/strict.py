@@ -35,6 +35,11 @@ def text_sql(text: str) -> str:
     return "'" + re.sub(r"[\\'$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"
 
 
+def interpreted_sql(sql: str) -> str:
+    """The same value with no code generated for it: Spark interprets what is inside a lambda."""
+    return f"transform(array(0), _ -> {sql})[0]"
+
+
 def cast_sql(document: str, path: str, sql_type: str) -> str:
     """The value at `path` under Spark's lenient cast, for keys that hold any character."""
     source, steps = document, "$"

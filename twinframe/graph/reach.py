@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinframe.operators.keyed import lookup
+from twinframe.operators.keyed import lookup, newest
 from twinframe.storage import save_step
 
 ENDS = ["source_id", "target_id"]
@@ -17,6 +17,9 @@ ENDS = ["source_id", "target_id"]
 # Hops that `routes_from` takes between two stored steps.
 _STRIDE = 4
 
+# Most searches end within these steps, and leaps would only add work to them.
+_STEPS_WITHOUT_LEAPS = 4
+
 
 def simple_edges(links: DataFrame) -> DataFrame:
     """The distinct pairs of different twins that are linked."""
@@ -42,17 +45,20 @@ def routes_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     """The routes from each `source_id` in `starts` to all it reaches, and to itself at 0 hops.
 
     This is a breadth-first search, whose work follows what the starts reach and not the graph.
+    If it goes deep, each twin also gets ever longer leaps along one of the routes that lead to it,
+    so that a long chain takes few steps.
     """
-    edges, n_open = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
-    routes = starts.selectExpr("source_id", "source_id AS target_id", "0 AS hops")
-    covered = 0
-    while n_open:
-        fronts = [routes.where(f"hops = {covered}")]
-        for _ in range(_STRIDE):
-            fronts.append(_extend(fronts[-1], edges).distinct())
-        covered += _STRIDE
-        routes, n_open = save_step(_shortest(routes, *fronts[1:]), pending=f"hops = {covered}")
-    return routes
+    edges, n_fresh = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
+    leaps = newest(edges, ["target_id"], ["source_id"])
+    routes = starts.selectExpr("source_id", "source_id AS target_id", "0 AS hops", "true AS fresh")
+    n_steps = 0
+    while n_fresh:
+        if n_steps >= _STEPS_WITHOUT_LEAPS:
+            leaps, _ = save_step(reduce(_extend, [leaps] * _STRIDE))
+            edges = edges.unionByName(leaps)
+        routes, n_fresh = save_step(_advance(routes, edges), pending="fresh")
+        n_steps += 1
+    return routes.drop("fresh")
 
 
 def roll_up(twins: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,6 +107,17 @@ def model_family(models: DataFrame, model: str) -> DataFrame:
     return routes_from(start, extensions).selectExpr("target_id AS model", "hops AS distance")
 
 
+def _advance(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Follow the `fresh` routes further, and mark as fresh those that are new or got shorter."""
+    front, found = routes.where("fresh"), routes.selectExpr(*ENDS, "hops", "hops AS known")
+    for _ in range(_STRIDE):
+        front = _shortest(_extend(front, edges))
+        found = found.unionByName(front, allowMissingColumns=True)
+    return found.groupBy(*ENDS).agg(
+        F.min("hops").alias("hops"), F.expr("min(hops) IS DISTINCT FROM min(known) AS fresh")
+    )
+
+
 def _extend(routes: DataFrame, onward: DataFrame) -> DataFrame:
     first = routes.selectExpr("source_id", "target_id AS via", "hops AS hops_before")
     return (

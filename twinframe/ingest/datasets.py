@@ -7,8 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinframe.operators.conform import cells, conform
+from twinframe.operators.conform import conform
 from twinframe.operators.documents import with_values
+from twinframe.operators.fields import field_totals
 from twinframe.operators.inference import (
     collect_census,
     infer_schemas,
@@ -86,27 +87,18 @@ class ModelExport:
 
     def account(self) -> DataFrame:
         """Per model, what the table holds: twins, scalar values, paths and the newest time."""
-        stored = self.table.read()
-        # A date-time string also fills a string sibling, but is one value.
-        per_field = (
-            cells(stored, _EXPORT_KEYS)
-            .groupBy("model", "path")
-            .agg(
-                F.expr(
-                    "count(num_value) + count(bool_value)"
-                    " + greatest(count(time_value), count(text_value)) AS n_values"
-                ),
-                F.max("time_value").alias("newest_time"),
-            )
-        )
+        fields = field_totals(self.table.read(), skip=_EXPORT_KEYS, by=["model"])
+        # A date-time string fills both a timestamp and a string column, but is one value.
+        json_type = F.expr("if(kind = 'timestamp', 'string', kind)")
         return (
-            per_field.unionByName(stored.select("model"), allowMissingColumns=True)
-            .groupBy("model")
+            fields.where("n_filled > 0")
+            .groupBy("model", "n_rows", "path", json_type)
+            .agg(F.max("n_filled").alias("n_values"), F.max("newest_time").alias("newest_time"))
+            .groupBy("model", F.col("n_rows").alias("n_twins"))
             .agg(
-                F.expr("count_if(path IS NULL) AS n_twins"),
-                F.expr("coalesce(sum(n_values), 0) AS n_values"),
-                F.expr("count(path) AS n_paths"),
-                F.expr("max(newest_time) AS newest_time"),
+                F.sum("n_values").alias("n_values"),
+                F.count_distinct("path").alias("n_paths"),
+                F.max("newest_time").alias("newest_time"),
             )
         )
 

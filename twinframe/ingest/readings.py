@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from twinframe.functions import is_object_at, string_at, utc_day
 from twinframe.functions.pointers import ROOT
 from twinframe.functions.strict import DOCUMENT, cast_sql
-from twinframe.operators.conform import fill_counts, typed_columns
+from twinframe.operators.conform import typed_columns
 from twinframe.operators.documents import distinct_documents, parse_documents, with_values
+from twinframe.operators.fields import field_totals
 from twinframe.operators.inference import collect_census, record_census
 from twinframe.operators.keyed import drop_copies
 from twinframe.operators.readings import DATA_PATH, reading_columns
@@ -116,7 +117,7 @@ class EvolvingReadings:
 
     def account(self) -> DataFrame:
         """Per scalar field: the day it was added, its sibling number and how many rows fill it."""
-        counts = fill_counts(self.table.read(), skip=self._KEYS, notes=["added_on"])
+        counts = field_totals(self.table.read(), skip=self._KEYS, notes=["added_on"])
         return counts.selectExpr(
             "path", "kind", "date(added_on) AS added_on", "sibling", "n_filled"
         )

@@ -99,9 +99,11 @@ class VersionHistory:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Add one batch, closing the open versions that it changes."""
+        if self.table.has(number):
+            return
         identified = identify(batch, **identity_columns()).where("twin_id IS NOT NULL")
         self.sightings.upsert(identified.drop("doc", DOCUMENT), number)
-        touched = self.sightings.read_write(number).select("twin_id")
+        touched = self.sightings.read_since(self.table.last_number()).select("twin_id")
         versions = self._versions(self.sightings.read().join(touched, "twin_id", "left_semi"))
         self.table.upsert(versions.withColumn("rebuilt_in", F.lit(number).cast("bigint")), number)
 

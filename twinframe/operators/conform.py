@@ -1,4 +1,4 @@
-"""Typing documents under a schema, and looking at the typed table field by field."""
+"""Typing documents under a schema."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,16 +9,14 @@ from pyspark.sql import types as T
 from twinframe.functions.pointers import ROOT, child_path
 from twinframe.functions.strict import (
     DOCUMENT,
-    SCALAR_KINDS,
-    VALUE_COLUMNS,
     cast_sql,
+    interpreted_sql,
     is_object_sql,
     read_at,
     strict_sql,
     text_sql,
 )
-from twinframe.operators.documents import with_values
-from twinframe.operators.schemas import Field, as_schema, fields_of, kind_of, source_key
+from twinframe.operators.schemas import as_schema, fields_of, kind_of, source_key
 
 # Reads of more fields than this make generated methods that are slow to compile and too long for
 # the JVM to optimize. They run faster as a tree of expressions.
@@ -46,7 +44,7 @@ def typed_columns(
     columns = []
     for field in schema:
         sql = _column_sql(field, ROOT, only_if or {})
-        column = F.expr(_interpreted_sql(sql) if is_wide else sql)
+        column = F.expr(interpreted_sql(sql) if is_wide else sql)
         if isinstance(field.dataType, T.StructType):
             column = column.cast(field.dataType.toNullable())
         columns.append(column.alias(field.name, metadata=field.metadata))
@@ -58,52 +56,6 @@ def picked_columns(picks: Mapping[str, tuple[str, str]]) -> dict[str, Column]:
     return {alias: read_at(path, kind) for alias, (path, kind) in picks.items()}
 
 
-def cells(table: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A typed table with one row per filled scalar field, a layout that fits any schema.
-
-    The columns are `keep`, `path`, `kind`, `sibling` and the four value columns.
-    """
-    packed, fields = _pack(table, keep)
-    by_kind = {kind: [field for field in fields if field.kind == kind] for kind in SCALAR_KINDS}
-    slots = [(field, slot) for group in by_kind.values() for slot, field in enumerate(group)]
-    arrays = {
-        f"_{kind}s": F.expr(
-            _interpreted_sql(f"CAST(array({', '.join(map(_field_sql, group))}) AS ARRAY<{kind}>)")
-        )
-        for kind, group in by_kind.items()
-    }
-    values = [
-        f"CASE WHEN kind = '{kind}' THEN get(_{kind}s, _slot) END AS {column}"
-        for kind, column in VALUE_COLUMNS.items()
-    ]
-    return (
-        with_values(packed, **arrays)
-        .selectExpr("*", _field_rows_sql(slots))
-        .selectExpr(*keep, "path", "kind", "sibling", *values)
-        .dropna(how="all", subset=list(VALUE_COLUMNS.values()))
-    )
-
-
-def fill_counts(table: DataFrame, skip: Sequence[str] = (), notes: Sequence[str] = ()) -> DataFrame:
-    """Per scalar field of a typed table: `path`, `kind`, `sibling`, `n_rows` and `n_filled`.
-
-    `skip` names columns that come from no document; `notes` names metadata to return as text.
-    """
-    packed, fields = _pack(table, skip)
-    counts = ", ".join(f"count({_field_sql(field)})" for field in fields)
-    slots = [(field, slot) for slot, field in enumerate(fields)]
-    return (
-        packed.selectExpr("count(*) AS n_rows", f"CAST(array({counts}) AS ARRAY<BIGINT>) AS counts")
-        .selectExpr("*", _field_rows_sql(slots, notes))
-        .selectExpr("path", "kind", "sibling", "n_rows", "counts[_slot] AS n_filled", *notes)
-    )
-
-
-def _interpreted_sql(sql: str) -> str:
-    """The same value with no code generated for it: Spark interprets what is inside a lambda."""
-    return f"transform(array(0), _ -> {sql})[0]"
-
-
 def _column_sql(column: T.StructField, parent: str, only_if: Mapping[tuple[str, str], str]) -> str:
     key, kind, data_type = source_key(column), kind_of(column), column.dataType
     if key is None:
@@ -111,8 +63,7 @@ def _column_sql(column: T.StructField, parent: str, only_if: Mapping[tuple[str,
     path = child_path(parent, key)
     if kind == "object":
         members = ", ".join(
-            f"{text_sql(member.name)}, {_column_sql(member, path, only_if)}"
-            for member in data_type
+            f"{text_sql(member.name)}, {_column_sql(member, path, only_if)}" for member in data_type
         )
         value = f"CASE WHEN {is_object_sql(DOCUMENT, path)} THEN named_struct({members}) END"
     elif kind == "variant":
@@ -133,26 +84,3 @@ def _number_sql(path: str, data_type: T.DataType) -> str:
     fits = "% 1 = 0" if isinstance(data_type, T.IntegralType) else "IS NOT NULL"
     exact = cast_sql(DOCUMENT, path, data_type.simpleString())
     return f"CASE WHEN {double} {fits} THEN {exact} END"
-
-
-def _pack(table: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, list[Field]]:
-    """Put the typed columns in one struct, where fields with any name can be looked up."""
-    typed = T.StructType([column for column in table.schema if column.name not in keep])
-    fields = [field for field in fields_of(typed) if field.kind in SCALAR_KINDS]
-    packed = table.selectExpr(*keep, "struct(*) AS _columns")
-    return with_values(packed, _row=F.col("_columns")), fields
-
-
-def _field_sql(field: Field) -> str:
-    return "_row" + "".join(f"[{text_sql(name)}]" for name in field.names)
-
-
-def _field_rows_sql(slots: list[tuple[Field, int]], notes: Sequence[str] = ()) -> str:
-    """A generator of one row per field, which describes it and tells where its value is."""
-    names = ["path", "kind", *notes]
-    rows = []
-    for field, slot in slots:
-        texts = [field.path, field.kind, *(field.metadata[note] for note in notes)]
-        rows.append(f"struct({slot}, {field.sibling}, {', '.join(map(text_sql, texts))})")
-    layout = ", ".join(["_slot: INT", "sibling: INT", *(f"{name}: STRING" for name in names)])
-    return f"inline(CAST(array({', '.join(rows)}) AS ARRAY<STRUCT<{layout}>>))"

@@ -23,7 +23,7 @@ from twinframe.storage import checkpoint
 DEFAULT_SAMPLE = 30
 
 # The widest schema that is built. Documents that use ids as keys would give one without end.
-MAX_FIELDS = 20_000
+MAX_FIELDS = 10_000
 
 Unsupported = Literal["skip", "keep", "fail"]
 

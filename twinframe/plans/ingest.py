@@ -10,7 +10,7 @@ from twinframe.ingest.datasets import ModelExport, publish_datasets
 from twinframe.ingest.readings import EvolvingReadings, ValidatedReadings
 from twinframe.ingest.relationships import RelationshipMirror
 from twinframe.ingest.twins import CurrentTwins, VersionHistory
-from twinframe.operators.conform import fill_counts
+from twinframe.operators.fields import field_totals
 from twinframe.operators.pages import SCAN_ORDER
 from twinframe.sources.landing import read_table
 from twinframe.storage import new_folder
@@ -30,10 +30,12 @@ def datasets_publish(
         output_dir or new_folder(spark, "datasets"),
     )
     counts = [
-        fill_counts(table.read(), skip=SCAN_ORDER).select(F.lit(dataset).alias("dataset"), "*")
+        field_totals(table.read(), skip=SCAN_ORDER).select(F.lit(dataset).alias("dataset"), "*")
         for dataset, table in tables.items()
     ]
-    return reduce(DataFrame.union, counts or [spark.createDataFrame([], _DATASET_FIELDS)])
+    if not counts:
+        return spark.createDataFrame([], _DATASET_FIELDS)
+    return reduce(DataFrame.union, counts).drop("newest_time")
 
 
 def twins_export_by_model(

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinframe.operators.conform import cells, conform
+from twinframe.operators.conform import conform
+from twinframe.operators.fields import cells
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
 from twinframe.operators.loads import assess_loads, sample_losses
 from twinframe.operators.pages import SCAN_ORDER, newest_pages, of_scans, unnest_bodies

@@ -33,6 +33,7 @@ class SourceOptions:
     resource: str
     queries: tuple[str, ...]
     scans: str | None
+    sample: int | None
     max_pages: int | None
     fail_fast: bool
     retries: int
@@ -61,16 +62,17 @@ class SourceOptions:
             resource=given.get("resource", urljoin(endpoint, "/")),
             queries=_queries(given),
             scans=given.get("scans"),
-            max_pages=whole_number(given, "maxPages", default=None, least=1),
+            sample=_whole_number(given, "limit", default=None, least=1),
+            max_pages=_whole_number(given, "maxPages", default=None, least=1),
             fail_fast=_flag(given, "failFast", default=True),
-            retries=whole_number(given, "retries", default=4, least=0),
-            timeout=whole_number(given, "timeout", default=60, least=1),
+            retries=_whole_number(given, "retries", default=4, least=0),
+            timeout=_whole_number(given, "timeout", default=60, least=1),
             recording=given.get("recording"),
             transport=given.get("transport"),
         )
 
 
-def whole_number(
+def _whole_number(
     given: Mapping[str, str], name: str, default: int | None, least: int
 ) -> int | None:
     """An integer option from options with lower-case names."""

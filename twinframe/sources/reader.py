@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
 from twinframe.operators.loads import Load, load_pages
 from twinframe.operators.requests import option_value, validate_requests
-from twinframe.sources.options import SourceOptions, whole_number
+from twinframe.sources.options import SourceOptions
 from twinframe.sources.paged import FORMAT_NAME, register_source
 from twinframe.sources.recording import scan_order, write_recording
 from twinframe.storage import new_folder, save_step
@@ -44,8 +44,7 @@ def load_query(
 
     The answers are fetched once and kept, so the sample and the table see the same state.
     """
-    given = {name.lower(): str(value) for name, value in options.items() if value is not None}
-    sample = whole_number(given, "limit", default=DEFAULT_SAMPLE, least=1)
+    sample = SourceOptions.parse(options).sample or DEFAULT_SAMPLE
     fetches, _ = save_step(read_pages(spark, **options))
     return load_pages(fetches, schema, sample=sample, unsupported=unsupported)
 

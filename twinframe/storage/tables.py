@@ -59,9 +59,10 @@ class StoredTable:
         """The table as it is now, or as it was after the write `as_of`."""
         return self._scan(self.folders(as_of))
 
-    def read_write(self, number: int) -> DataFrame:
-        """The rows that came with one write."""
-        return self._scan([write.folder for write in self._writes() if write.number == number])
+    def read_since(self, number: int | None) -> DataFrame:
+        """The rows of the writes after `number`, or of all writes if that is None."""
+        later = [write for write in self._writes() if number is None or write.number > number]
+        return self._scan([write.folder for write in later])
 
     def folders(self, as_of: int | None = None) -> list[str]:
         """The plain Parquet folders that make up the table, for any other reader."""

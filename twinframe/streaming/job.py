@@ -1,8 +1,6 @@
 """What all streaming jobs share: a folder with their tables and their checkpoint."""
 
-from abc import ABC, abstractmethod
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,8 +8,8 @@ from twinframe.operators.keyed import drop_copies
 from twinframe.storage import StoredTable, cached
 
 
-class StreamJob(ABC):
-    """A stream into stored tables.
+class StreamJob:
+    """A stream that is transformed and then merged, batch by batch, into a stored `table`.
 
     No row is ever too late for these jobs, so no watermark could bound a state store. State that
     grows with the data is kept in the tables instead. A table skips a micro-batch that it already
@@ -20,35 +18,40 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, folder: str, table: StoredTable):
+        self.table = table
+        self._checkpoint = f"{folder}/checkpoint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming query."""
         return stream
 
-    @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
         """Write one micro-batch of `transform` to the tables."""
+        self.table.upsert(batch, number)
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"`."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self.store).start()
+        return writer.foreachBatch(self._store_in_order).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has landed since the last run, then stop and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    def _store_in_order(self, batch: DataFrame, number: int) -> None:
+        # Only the last batch is ever replayed. Skipping an older number would lose new rows.
+        if self.table.has(number + 1):
+            raise RuntimeError(f"{self._checkpoint} is behind its tables; use a new folder")
+        self.store(batch, number)
+
 
 def append_unseen(table: StoredTable, batch: DataFrame, number: int) -> DataFrame:
     """Append the records of a batch that `table` doesn't hold yet, and return them as stored."""
@@ -58,7 +61,7 @@ def append_unseen(table: StoredTable, batch: DataFrame, number: int) -> DataFram
         with cached(drop_copies(batch)) as records:
             seen = within_range_of(table.read(), records, "record_id")
             table.append(records.join(seen, "record_id", "left_anti"), number)
-    return table.read_write(number)
+    return table.read_since(number - 1)
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -34,8 +34,7 @@ class TypedPages(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, scans: DataFrame, schema: StructType | str
     ):
-        super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/records", self._newest_fetches)
+        super().__init__(folder, MergedTable(spark, f"{folder}/records", self._newest_fetches))
         self.quarantine = MergedTable(spark, f"{folder}/quarantine", _one_row_per_fetch)
         self._scans = scans
         self._schema = schema
@@ -68,9 +67,8 @@ class ScanProgress(StreamJob):
     """How far each scan has come, and whether it is `complete`, `failed` or still `open`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(folder, MergedTable(spark, f"{folder}/scans", self._furthest))
         self.fetches = MergedTable(spark, f"{folder}/fetches", _one_row_per_fetch)
-        self.table = MergedTable(spark, f"{folder}/scans", self._furthest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return inspect_fetches(stream).select(
@@ -79,14 +77,11 @@ class ScanProgress(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.fetches.upsert(batch, number)
-        touched = self.fetches.read_write(number).select("scan_id")
+        touched = self.fetches.read_since(number - 1).select("scan_id")
         candidates = within_range_of(self.fetches.read(), touched, "scan_id")
         fetches = of_scans(candidates, touched.distinct())
         self.table.upsert(scan_progress(fetches), number)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     @staticmethod
     def _furthest(rows: DataFrame) -> DataFrame:
         return newest(rows, ["scan_id"], ["n_fetches"])

@@ -15,18 +15,11 @@ class CorrectedReadings(StreamJob):
     """One reading per sensor and moment. A later poll of a moment corrects an earlier one."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/readings", self._last_polls)
+        super().__init__(folder, MergedTable(spark, f"{folder}/readings", self._last_polls))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return timed_readings(stream, "temperature", "co2").drop("fetched_at")
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch, number)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     @staticmethod
     def _last_polls(rows: DataFrame) -> DataFrame:
         return newest(rows, ["twin_id", "observed_at"], ["record_id"])
@@ -42,10 +35,9 @@ class HourlyStatistics(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, minutes_behind: int = 120, minutes_ahead: int = 10
     ):
-        super().__init__(spark, folder)
+        super().__init__(folder, MergedTable(spark, f"{folder}/hours", self._add_up))
         self.seen = StoredTable(spark, f"{folder}/seen")
         self.set_aside = StoredTable(spark, f"{folder}/set_aside")
-        self.table = MergedTable(spark, f"{folder}/hours", self._add_up)
         self._counts = (
             "twin_id IS NOT NULL AND unix_micros(observed_at) - unix_micros(fetched_at) BETWEEN"
             f" {-minutes_behind * MICROS_PER_MINUTE} AND {minutes_ahead * MICROS_PER_MINUTE}"
@@ -87,8 +79,7 @@ class RoomAlerts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, sensors: DataFrame):
-        super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/alerts")
+        super().__init__(folder, StoredTable(spark, f"{folder}/alerts"))
         self._sensors, _ = save_step(sensors.where("threshold IS NOT NULL"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -99,9 +90,6 @@ class RoomAlerts(StreamJob):
         columns = ["record_id", "twin_id", "room_id", "observed_at", "co2", "threshold"]
         append_unseen(self.table, alerts.select(*columns), number)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class ReportingSessions(StreamJob):
     """Each sensor's periods without a gap of more than `gap_minutes` between observed times.
@@ -111,9 +99,8 @@ class ReportingSessions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
-        super().__init__(spark, folder)
+        super().__init__(folder, MergedTable(spark, f"{folder}/sessions", self._join_periods))
         self.seen = StoredTable(spark, f"{folder}/seen")
-        self.table = MergedTable(spark, f"{folder}/sessions", self._join_periods)
         self._gap = gap_minutes * MICROS_PER_MINUTE
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -134,9 +121,6 @@ class ReportingSessions(StreamJob):
         )
         self.table.upsert(periods.drop("slot"), number)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _join_periods(self, periods: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("twin_id").orderBy("session_start")
         reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -17,18 +17,11 @@ class TwinState(StreamJob):
     """The most recently updated scalar value of every property of every twin."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/properties", self._newest_values)
+        super().__init__(folder, MergedTable(spark, f"{folder}/properties", self._newest_values))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return property_observations(stream)
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch, number)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     @staticmethod
     def _newest_values(rows: DataFrame) -> DataFrame:
         return newest(rows, ["twin_id", "property"], ["updated_at", "record_id"])
@@ -43,8 +36,7 @@ class SchemaWatch(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, model_fields: DataFrame):
-        super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/findings", self._widest_spans)
+        super().__init__(folder, MergedTable(spark, f"{folder}/findings", self._widest_spans))
         self._model_fields = model_fields
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -66,9 +58,6 @@ class SchemaWatch(StreamJob):
         findings = with_coverage(batch, self._model_fields).where("covered IS NOT TRUE")
         self.table.upsert(findings.drop("covered"), number)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     @staticmethod
     def _widest_spans(rows: DataFrame) -> DataFrame:
         return rows.groupBy("model", "path", "kind").agg(
