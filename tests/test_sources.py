@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from tests.brute_force.landing import Landing
+from tests.brute_force.scans import source_paged_scan
 from tests.compare import assert_same_rows
-from tests.fake_service import ACCESS_TOKEN, OPTIONS, SECRET, token_for
+from tests.fake_service import ACCESS_TOKEN, OPTIONS, SECRET, page, token_for
 from tests.odd_landing import START, write_landing, write_table
 from twinframe import OptionsError, SchemaError, load_pages, load_query, read_pages, register_source
 from twinframe.operators.pages import newest_pages, resume_points
@@ -14,6 +16,7 @@ from twinframe.sources.landing import read_table
 from twinframe.sources.page_files import read_page_files, write_page_files
 from twinframe.sources.reader import run_scans, scans_to_run
 from twinframe.sources.recording import Recording, write_recording
+from twinframe.sources.replay import replay_scans
 from twinframe.sources.service import SCAN_HEADER, Request
 
 
@@ -106,6 +109,26 @@ def test_a_recording_finds_answers_whatever_their_file_and_page(spark, settings,
     assert [answer(-1, ""), answer(0, "0"), answer(9, None)] == [None] * 3
 
 
+def test_a_replay_in_legs_equals_one_page_by_page(spark, odd_tables, tmp_path):
+    def chain(scan_id, length, last_token, page_no):
+        for n in range(length):
+            answer = page([{}], str(n + 1) if n + 1 < length else last_token)
+            token = str(n) if n else None
+            yield scan_id * 100 + n, scan_id, page_no(n), token, START, *answer[:3]
+
+    fetches = [
+        *odd_tables["result_pages"],
+        *chain(100, 9, None, lambda n: n),
+        *chain(101, 8, "1", lambda n: n),
+        *chain(102, 7, "4", lambda n: n),
+        *chain(103, 9, None, lambda n: n + (n > 2)),
+        *chain(104, 6, "lost", lambda n: n),
+    ]
+    data = Landing(write_landing(tmp_path, {"result_pages": fetches}))
+    replayed = replay_scans(read_table(spark, data.folder, "result_pages"), pages_per_leg=2)
+    assert_same_rows(replayed.drop("next_token"), source_paged_scan(data))
+
+
 def test_page_files_hold_their_bodies_unchanged(spark, odd, tmp_path):
     folder = tmp_path / "saved pages"
     pages = newest_pages(read_table(spark, odd.folder, "result_pages"), "body")

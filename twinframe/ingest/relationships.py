@@ -27,6 +27,7 @@ class RelationshipMirror:
             records = records.where(F.col("export_no") > logged)
         if last_export is not None:
             records = records.where(F.col("export_no") <= last_export)
+        # One number per export: their count follows the calendar, not the size of the graph.
         exports = sorted(row.export_no for row in records.select("export_no").distinct().collect())
         for export_no in exports or [_BEFORE_ANY_EXPORT]:
             self.apply(records.where(F.col("export_no") == export_no), export_no)

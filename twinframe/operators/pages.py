@@ -26,7 +26,8 @@ _PAGES_PER_BLOCK = 4096
 
 def inspect_fetches(fetches: DataFrame) -> DataFrame:
     """Add the parsed `document`, `n_records`, `next_token`, and a `cause` unless it is good."""
-    parsed = parse_documents(fetches.drop("n_records"), "CASE WHEN status = 200 THEN body END")
+    raw = fetches.drop("n_records", "next_token")
+    parsed = parse_documents(raw, "CASE WHEN status = 200 THEN body END")
     measured = with_values(
         parsed, n_records=array_length_at("/value"), next_token=string_at("/continuationToken")
     )

@@ -10,7 +10,7 @@ from twinframe.operators import pages
 from twinframe.operators.requests import of_datasets, validate_requests
 from twinframe.operators.twins import ID_PATH
 from twinframe.sources.landing import read_table
-from twinframe.sources.reader import replay_scans
+from twinframe.sources.replay import replay_scans
 from twinframe.storage import StoredTable, new_folder
 
 

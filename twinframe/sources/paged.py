@@ -38,6 +38,7 @@ _COLUMNS = pa.schema(
         "reason": pa.string(),
         "body": pa.string(),
         "n_records": pa.int64(),
+        "next_token": pa.string(),
         "outcome": pa.string(),
     }
 )
@@ -58,7 +59,7 @@ class Scan(NamedTuple):
 
 
 class TwinQuerySource(DataSource):
-    """Rows in the layout of `result_pages`, with `n_records` and the `outcome` of each request.
+    """Rows in the layout of `result_pages`, with `n_records`, `next_token` and `outcome`.
 
     The outcome is `more`, `last`, `failed`, `unanswered`, or `loop` if the next token was already
     sent in this scan. Only `more` continues. The last three abort the job unless `failFast` is off.
@@ -145,6 +146,7 @@ class PageReader(DataSourceReader):
                 "reason": answer.reason,
                 "body": answer.body,
                 "n_records": n_records,
+                "next_token": next_token,
                 "outcome": outcome,
             }
             if outcome != "more":

@@ -11,20 +11,9 @@ from twinframe.operators.loads import Load, load_pages
 from twinframe.operators.requests import option_value, validate_requests
 from twinframe.sources.options import SourceOptions
 from twinframe.sources.paged import FORMAT_NAME, register_source
-from twinframe.sources.recording import scan_order, write_recording
+from twinframe.sources.recording import scan_order
 from twinframe.storage import new_folder, save_step
 
-# A recording checks no credentials and opens no connection, so these only fill the required places.
-_REPLAY_OPTIONS = {
-    "tenantId": "replay",
-    "clientId": "replay",
-    "clientSecret": "unused-by-a-recording",
-    "endpoint": "https://recording.invalid",
-    "tokenUrl": "https://recording.invalid/token",
-    "retries": 0,
-    "failFast": False,
-}
-
 
 def read_pages(spark: SparkSession, **options: object) -> DataFrame:
     """The raw answers to the queries in `options`. Every action on the result fetches anew."""
@@ -76,11 +65,3 @@ def scans_to_run(
     if resume_points is None:
         return scans
     return scans.join(resume_points.select("scan_id", "resume_token", "n_pages_kept"), "scan_id")
-
-
-def replay_scans(fetches: DataFrame, **options: object) -> DataFrame:
-    """Run every scan in `fetches` through the source again, against its recorded answers."""
-    recording = new_folder(fetches.sparkSession, "recording")
-    write_recording(fetches, recording)
-    scans = fetches.select("scan_id").distinct()
-    return run_scans(scans, recording=recording, **{**_REPLAY_OPTIONS, **options})

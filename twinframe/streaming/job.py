@@ -27,7 +27,7 @@ class StreamJob:
         return stream
 
     def store(self, batch: DataFrame, number: int) -> None:
-        """Write one micro-batch of `transform` to the tables."""
+        """Write one micro-batch of `transform`. By default it is upserted into a `MergedTable`."""
         self.table.upsert(batch, number)
 
     def read(self) -> DataFrame:
