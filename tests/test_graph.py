@@ -10,7 +10,8 @@ from tests.brute_force.documents import grouped
 from tests.brute_force.graph import distances
 from tests.compare import assert_same_rows
 from twinframe.graph.components import connected_components, cycle_groups
-from twinframe.graph.reach import closure, downstream, roll_up
+from twinframe.graph.reach import closure
+from twinframe.graph.totals import downstream, roll_up
 
 
 def ids(prefix, n):
@@ -28,6 +29,7 @@ EDGES = [
     *[("chain069", "ring030"), ("ring010", "hub"), ("self", "self"), ("chain050", "chain060")],
     *(("hub", spoke) for spoke in ids("spoke", 40)),
     *((spoke, "hub") for spoke in ids("spoke", 60)[20:]),
+    *((spoke, f"below {spoke}") for spoke in ids("spoke", 10)),
     *tangle(80, 120),
 ]
 TWINS = sorted({"alone", *(end for edge in EDGES for end in edge)})
@@ -51,18 +53,20 @@ def test_closure_has_every_shortest_route(links):
     assert_same_rows(closure(links), routes)
 
 
-def test_roll_up_counts_each_member_once(twins, links):
+@pytest.mark.parametrize("large", [4, 10_000])
+def test_roll_up_counts_each_member_once(twins, links, large):
     totals = [
         (whole, sum(n for n, part in enumerate(TWINS) if part == whole or whole in REACHED[part]))
         for whole in TWINS
     ]
-    assert_same_rows(roll_up(twins, links), totals)
+    assert_same_rows(roll_up(twins, links, large), totals)
 
 
-def test_downstream_follows_chains_and_cycles_to_their_end(twins, links):
+@pytest.mark.parametrize("large", [4, 10_000])
+def test_downstream_follows_chains_and_cycles_to_their_end(twins, links, large):
     causes = ["chain040", "ring005", "spoke025", "spoke001", "self", "alone", *ids("x", 6)]
     found = grouped((b, (hops, a)) for a in causes for b, hops in REACHED[a].items() if a != b)
-    result = downstream(twins.where(twins.twin_id.isin(causes)), links)
+    result = downstream(twins.where(twins.twin_id.isin(causes)), links, large)
     assert_same_rows(result, [(b, len(routes), *min(routes)) for b, routes in found.items()])
 
 

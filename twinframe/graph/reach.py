@@ -41,12 +41,13 @@ def closure(links: DataFrame) -> DataFrame:
     return routes
 
 
-def routes_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+def routes_from(starts: DataFrame, links: DataFrame, nearest: int | None = None) -> DataFrame:
     """The routes from each `source_id` in `starts` to all it reaches, and to itself at 0 hops.
 
     This is a breadth-first search, whose work follows what the starts reach and not the graph.
     If it goes deep, each twin also gets ever longer leaps along one of the routes that lead to it,
-    so that a long chain takes few steps.
+    so that a long chain takes few steps. With `nearest`, the result holds for each twin only the
+    routes from that many starts: the closest, and among those the least ids.
     """
     edges, n_fresh = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
     leaps = newest(edges, ["target_id"], ["source_id"])
@@ -56,50 +57,11 @@ def routes_from(starts: DataFrame, links: DataFrame) -> DataFrame:
         if n_steps >= _STEPS_WITHOUT_LEAPS:
             leaps, _ = save_step(reduce(_extend, [leaps] * _STRIDE))
             edges = edges.unionByName(leaps)
-        routes, n_fresh = save_step(_advance(routes, edges), pending="fresh")
+        routes, n_fresh = save_step(_advance(routes, edges, nearest), pending="fresh")
         n_steps += 1
     return routes.drop("fresh")
 
 
-def roll_up(twins: DataFrame, links: DataFrame) -> DataFrame:
-    """Sum every column of `twins` but `twin_id` over each twin and all twins that reach it.
-
-    A twin counts once however many routes it has. Most twins are leaves with one parent; they are
-    added to that parent first and stay out of the closure.
-    """
-    totals = [F.sum(name).alias(name) for name in twins.columns if name != "twin_id"]
-    leaves, inner_edges = _split_off_leaves(simple_edges(links), "source_id", "target_id")
-    homes = twins.join(leaves.withColumnRenamed("source_id", "twin_id"), "twin_id", "left")
-    subtotals = homes.groupBy(F.coalesce("target_id", "twin_id").alias("source_id")).agg(*totals)
-    passed_up = lookup(closure(inner_edges), subtotals, ["source_id"])
-    shares = [
-        passed_up.withColumnRenamed("target_id", "twin_id"),
-        subtotals.withColumnRenamed("source_id", "twin_id"),
-        homes.where("target_id IS NOT NULL"),
-    ]
-    all_shares = reduce(DataFrame.union, (share.select(*twins.columns) for share in shares))
-    return all_shares.groupBy("twin_id").agg(*totals)
-
-
-def downstream(causes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each twin that another twin in `causes` reaches: `n_causes`, `hops` and `nearest_cause`.
-
-    A leaf with one feeder inherits that feeder's totals, and is not paired with each cause.
-    """
-    leaves, inner_edges = _split_off_leaves(simple_edges(links), "target_id", "source_id")
-    routes = routes_from(causes.selectExpr("twin_id AS source_id"), inner_edges)
-    totals = [F.count("*").alias("n_causes"), F.expr("min(struct(hops, source_id)) AS nearest")]
-    inner = routes.where("hops > 0").groupBy("target_id").agg(*totals)
-    feeders = routes.groupBy("target_id").agg(*totals).withColumnRenamed("target_id", "source_id")
-    return inner.selectExpr(
-        "target_id AS twin_id", "n_causes", "nearest.hops", "nearest.source_id AS nearest_cause"
-    ).union(
-        lookup(leaves, feeders, ["source_id"]).selectExpr(
-            "target_id", "n_causes", "nearest.hops + 1", "nearest.source_id"
-        )
-    )
-
-
 def model_family(models: DataFrame, model: str) -> DataFrame:
     """`model` and every model that extends it, each with its `distance` in the catalogue."""
     extensions = models.selectExpr("explode(parents) AS source_id", "model_id AS target_id")
@@ -107,15 +69,16 @@ def model_family(models: DataFrame, model: str) -> DataFrame:
     return routes_from(start, extensions).selectExpr("target_id AS model", "hops AS distance")
 
 
-def _advance(routes: DataFrame, edges: DataFrame) -> DataFrame:
+def _advance(routes: DataFrame, edges: DataFrame, nearest: int | None) -> DataFrame:
     """Follow the `fresh` routes further, and mark as fresh those that are new or got shorter."""
     front, found = routes.where("fresh"), routes.selectExpr(*ENDS, "hops", "hops AS known")
     for _ in range(_STRIDE):
-        front = _shortest(_extend(front, edges))
+        front = _nearest_only(_shortest(_extend(front, edges)), nearest)
         found = found.unionByName(front, allowMissingColumns=True)
-    return found.groupBy(*ENDS).agg(
+    shortest = found.groupBy(*ENDS).agg(
         F.min("hops").alias("hops"), F.expr("min(hops) IS DISTINCT FROM min(known) AS fresh")
     )
+    return _nearest_only(shortest, nearest)
 
 
 def _extend(routes: DataFrame, onward: DataFrame) -> DataFrame:
@@ -131,8 +94,9 @@ def _shortest(*routes: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, routes).groupBy(*ENDS).agg(F.min("hops").alias("hops"))
 
 
-def _split_off_leaves(edges: DataFrame, end: str, other_end: str) -> tuple[DataFrame, DataFrame]:
-    """The edges whose `end` has no other edge in either direction, and the remaining edges."""
-    touching = edges.selectExpr(f"explode(array({end}, {other_end})) AS {end}").groupBy(end).count()
-    marked, _ = save_step(lookup(edges, touching, [end]))
-    return marked.where("count = 1").select(*ENDS), marked.where("count > 1").select(*ENDS)
+def _nearest_only(routes: DataFrame, n: int | None) -> DataFrame:
+    """Spark applies this limit in every task before it shuffles, so a hub does no harm."""
+    if n is None:
+        return routes
+    place = "row_number() OVER (PARTITION BY target_id ORDER BY hops, source_id) AS place"
+    return routes.selectExpr("*", place).where(f"place <= {n}").drop("place")

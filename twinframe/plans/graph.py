@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinframe.functions import boolean_at, double_at, string_at, timestamp_at
-from twinframe.graph import components, reach, summaries
+from twinframe.graph import components, reach, summaries, totals
 from twinframe.graph.links import LINK_KEY, dangling_links, latest_links, named, related, resolved
 from twinframe.operators.keyed import lookup
 from twinframe.operators.twins import MODEL_PATH, latest_twins
@@ -112,8 +112,8 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         n_offline=boolean_at("/online").eqNullSafe(False).cast("int"),
     )
     links = resolved(named(_links(spark, data_dir), "isPartOf", "locatedIn"), twins)
-    totals = reach.roll_up(twins.drop("model"), links).where("n_members > 1")
-    return twins.select("twin_id", "model").join(totals, "twin_id")
+    sums = totals.roll_up(twins.drop("model"), links).where("n_members > 1")
+    return twins.select("twin_id", "model").join(sums, "twin_id")
 
 
 def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def feeds_fault_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     faulty = string_at("/state") == "fault"
     twins = _twins(spark, data_dir, model=string_at(MODEL_PATH), faulty=faulty)
     feeds = resolved(named(_links(spark, data_dir), "feeds"), twins)
-    return twins.join(reach.downstream(twins.where("faulty"), feeds), "twin_id").selectExpr(
+    return twins.join(totals.downstream(twins.where("faulty"), feeds), "twin_id").selectExpr(
         "twin_id", "model", "n_causes AS n_faults", "hops", "nearest_cause AS nearest_fault"
     )
 
