@@ -34,6 +34,8 @@ def answer(request):
         return grant(expires_in=600)
     body = json.loads(request.body)
     position = json.loads(body.get("continuationToken") or token_for(body["query"], 0))
+    if "query" not in position:
+        return Answer(400, "Bad Request", "Unknown continuation token")
     query, page_no = position["query"], position["page"]
     if query == "nothing":
         return page([])
