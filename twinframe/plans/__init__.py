@@ -1,5 +1,8 @@
 """Ready-made jobs over a landing folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
+The *latest* twin or link is its record with the highest `export_no`, then `record_id`. Copies of an
+input row count once, except in the jobs that type records row for row.
+
 Jobs that store tables also take an `output_dir`, and go on from what they find there. Without one
 they work in a new folder under `spark.checkpoint.dir` that lasts as long as the application.
 """

@@ -32,13 +32,21 @@ MIXED_KINDS_SCHEMA = """
 
 
 def conform_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw sensor documents into typed rows."""
+    """Type the readings under `READING_SCHEMA`: id, observed time and four metrics.
+
+    Every input row gives one output row, even a copy or an unreadable one, so counts can be
+    reconciled. `typed_records` does the same for any schema.
+    """
     typed = typed_records(spark, data_dir, "reading_records", READING_SCHEMA)
     return typed.selectExpr("record_id", "`$dtId` AS dt_id", "at AS observed_at", "dt.data.*")
 
 
 def conform_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type setpoints as nested structs, telling an empty object from a missing or mistyped one."""
+    """Read the setpoint of every twin record through two levels of structs.
+
+    `has_setpoint` and `has_range` are true even for `{}`, which tells a setpoint that was never
+    filled in from one that is missing or is a bare number.
+    """
     schema = "setpoint STRUCT<value DOUBLE, unit STRING, range STRUCT<low DOUBLE, high DOUBLE>>"
     return typed_records(spark, data_dir, "twin_records", schema).selectExpr(
         "record_id",
@@ -52,21 +60,32 @@ def conform_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the twins' numeric properties as doubles, without converting strings or booleans."""
+    """Read area, capacity, floor, serial and total of every twin record as doubles.
+
+    Integers of any size become the nearest double. A quoted number stays null, so that bad input
+    shows.
+    """
     schema = "area DOUBLE, capacity DOUBLE, floor DOUBLE, serial DOUBLE, total DOUBLE"
     typed = typed_records(spark, data_dir, "twin_records", schema)
     return typed.withColumnsRenamed({"floor": "floor_number", "serial": "serial_number"})
 
 
 def conform_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the sensors' flags as booleans, without converting numbers or strings."""
+    """Read the alarm, occupancy and calibration flags of every reading.
+
+    Only JSON true and false count. A 0 or a "false" is unknown, and must not pass for an all-clear.
+    """
     schema = "alarm BOOLEAN, dt STRUCT<data STRUCT<occupied BOOLEAN, calibrated BOOLEAN>>"
     typed = typed_records(spark, data_dir, "reading_records", schema)
     return typed.select("record_id", "alarm", "dt.data.*")
 
 
 def conform_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the twins' text properties unchanged, without turning other values into text."""
+    """Read the names, serial, installation and notes of every twin record as whole, exact text.
+
+    A numeric serial stays null. `capital_name` shows how metadata points a column at a key whose
+    name Spark could not tell from another.
+    """
     schema = (
         StructType()
         .add("name", StringType())
@@ -79,7 +98,11 @@ def conform_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sensors' ISO date-times into instants, and everything else into null."""
+    """Read when each reading was observed and when its sensor was calibrated.
+
+    Sensors write local, offset and zoned times. All become instants that don't depend on the
+    session's time zone, and anything else becomes null.
+    """
     schema = "at TIMESTAMP, dt STRUCT<data STRUCT<calibrated TIMESTAMP>>"
     return typed_records(spark, data_dir, "reading_records", schema).selectExpr(
         "record_id", "at AS observed_at", "dt.data.calibrated AS calibrated_at"
@@ -87,7 +110,11 @@ def conform_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_route_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each value of a key with mixed kinds into the sibling columns that fit it."""
+    """Keep every form of the readings' pressure, calibration and battery in sibling columns.
+
+    Each of these keys has several kinds in the field. A value fills the sibling columns that fit it
+    and leaves the others null.
+    """
     return typed_records(spark, data_dir, "reading_records", MIXED_KINDS_SCHEMA).selectExpr(
         "record_id", "dt.data.*", "dt.battery", "dt.battery__1.level AS battery__1_level"
     )
@@ -96,10 +123,17 @@ def conform_route_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_loss_report(
     spark: SparkSession, data_dir: str, schema: StructType | str = CLIMATE_SCHEMA
 ) -> DataFrame:
-    """Count the values of the readings that a schema would drop, by path and cause."""
+    """Audit a schema against all readings before relying on it.
+
+    A row per path and kind counts the records whose value it would drop, as an `unknown_key` or for
+    its `wrong_type`, and names the first of them.
+    """
     return loss_report(read_table(spark, data_dir, "reading_records"), schema)
 
 
 def conform_timestamp_rejects(spark: SparkSession, data_dir: str, path: str = "/at") -> DataFrame:
-    """Group the readings' times that give no instant by their form, to see which clocks to fix."""
+    """Show in which ways sensors misspell their times, so that the worst can be fixed first.
+
+    A row per form, such as `9999-99-99 99:99:99`, has the number of readings and an example.
+    """
     return rejected_times(read_table(spark, data_dir, "reading_records"), path)

@@ -11,31 +11,50 @@ from twinframe.storage import StoredTable, checkpoint, new_folder
 
 
 def approx_schema_census(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Estimate the readings' keys and kinds from a random sample, which favours no period."""
+    """Take stock of the readings' paths and kinds at a fraction of the cost of a full census.
+
+    Unlike the first records, a random sample also meets keys that came later. Very rare keys may be
+    missed.
+    """
     return estimates.sampled_census(read_table(spark, data_dir, "reading_records"), fraction)
 
 
 def approx_property_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct values each key holds, to tell identifiers from enumerations."""
+    """Approximate the number of distinct values at each path of the twin documents, per kind.
+
+    Few values suggest an enumeration or a partition column, and very many an identifier. The error
+    is about 1%.
+    """
     return estimates.value_cardinalities(read_table(spark, data_dir, "twin_records"))
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tails of every metric for each sensor model."""
+    """Approximate the 5th, 50th and 99th percentile of each metric, per model of sensor.
+
+    These give normal ranges that spikes don't distort. Readings of unknown sensors fall under a
+    null model.
+    """
     twins = latest_twins(read_table(spark, data_dir, "twin_records"), model=string_at(MODEL_PATH))
     records = read_table(spark, data_dir, "reading_records")
     return estimates.metric_quantiles(records, twins, {"p05": 0.05, "p50": 0.5, "p99": 0.99})
 
 
 def approx_active_twins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many sensors delivered data on each day and over the trailing week."""
+    """Approximate the daily and weekly numbers of sensors that delivered a metric.
+
+    A fall in either shows sensors going silent. The error is about 1%.
+    """
     return estimates.active_twins(read_table(spark, data_dir, "reading_records"))
 
 
 def learn_twin_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Suggest a model for twins that lack one, and store the accuracy on held-out twins."""
+    """Guess the missing models of twins from which properties they have.
+
+    Held-out twins are predicted too, and stand beside their true model. Their accuracy, which says
+    how far to trust the guesses, is stored in `output_dir`.
+    """
     twins = latest_twin_documents(read_table(spark, data_dir, "twin_records"))
     suggestions = checkpoint(shapes.suggest_models(twins))
     _store_report(shapes.held_out_accuracy(suggestions), output_dir)
@@ -45,7 +64,10 @@ def learn_twin_model(
 def learn_shape_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_clusters: int = 12
 ) -> DataFrame:
-    """Group twins with similar properties, and store the list of each cluster's properties."""
+    """Cluster the latest twins by their property keys, as a proposal for a few dense tables.
+
+    The columns that each such table would need, with their fill rates, are stored in `output_dir`.
+    """
     twins = latest_twins(read_table(spark, data_dir, "twin_records"), properties=property_keys())
     clustered = shapes.cluster_shapes(twins.select("twin_id", "properties"), n_clusters)
     _store_report(shapes.cluster_properties(clustered), output_dir)
@@ -53,7 +75,11 @@ def learn_shape_clusters(
 
 
 def learn_co2_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate missing co2 values from head counts, and store the error on held-out readings."""
+    """Predict co2 from the head count, for readings whose sensor measured none.
+
+    Held-out readings are predicted too, and stand beside their true value. Their mean absolute
+    error is stored in `output_dir`.
+    """
     filled = readings.estimate_co2(read_table(spark, data_dir, "reading_records"))
     _store_report(readings.held_out_error(filled), output_dir)
     return filled
@@ -62,7 +88,11 @@ def learn_co2_fill(spark: SparkSession, data_dir: str, output_dir: str | None =
 def learn_sensor_drift(
     spark: SparkSession, data_dir: str, metric: str = "temperature"
 ) -> DataFrame:
-    """Fit a trend for every sensor, to find those that drift and need calibration."""
+    """Fit a straight line through each sensor's values of a metric over time.
+
+    A steep `slope_per_day` suggests that the sensor needs calibrating. Sensors with under ten
+    readings or a day of data are left out.
+    """
     records = read_table(spark, data_dir, "reading_records")
     return readings.fit_trends(records, metric, min_points=10, min_days=1)
 

@@ -19,7 +19,11 @@ _PLACED_TWIN_COLUMNS = """
 
 
 def scan_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all links as an edge table with their properties."""
+    """Build the edge table: each latest link with its ends, name, medium, share and start.
+
+    Nothing is checked against the twins, so dangling links, self-links and parallel links are all
+    there.
+    """
     properties = {
         "medium": string_at("/medium"),
         "share": double_at("/share"),
@@ -30,7 +34,11 @@ def scan_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_related(spark: SparkSession, data_dir: str, relationship: str = "isPartOf") -> DataFrame:
-    """Pair all twins that a named relationship links, whatever their models."""
+    """Follow one relationship from source to target, and describe the twins at both ends.
+
+    Each link is a row with both models and names. Links with an unknown end are dropped;
+    `relationships_dangling` lists them.
+    """
     twins = _twins(spark, data_dir, model=string_at(MODEL_PATH), name=string_at("/name"))
     return related(twins, named(_links(spark, data_dir), relationship), twins).selectExpr(
         *LINK_KEY,
@@ -43,7 +51,11 @@ def join_related(spark: SparkSession, data_dir: str, relationship: str = "isPart
 
 
 def select_twin_structs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each whole device next to its whole room as typed structs, and read from both."""
+    """Show each device beside the room it is located in, read from two whole, typed twins.
+
+    `typed_pairs` keeps the twins in structs of their own, so the `name` of one never shadows that
+    of the other.
+    """
     pairs = typed_pairs(spark, data_dir, "locatedIn", ("dt", "room"), _PLACED_TWIN_COLUMNS)
     return pairs.selectExpr(
         "source_id AS twin_id",
@@ -59,7 +71,11 @@ def select_twin_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_related_multi_hop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for every tenant, the gateways that serve devices in the rooms it leases."""
+    """Tell which tenants depend on which gateways, by way of leased rooms and the devices in them.
+
+    A row per tenant and gateway counts those rooms and devices and says whether the gateway is
+    online, which is who to notify of an outage.
+    """
     twins = _twins(spark, data_dir, online=boolean_at("/online"))
     pairs = summaries.tenant_gateways(resolved(_links(spark, data_dir), twins))
     gateways = twins.selectExpr("twin_id AS gateway_id", "online AS gateway_online")
@@ -67,24 +83,40 @@ def join_related_multi_hop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationships_dangling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find links that a join would drop, and suggest the target that was probably meant."""
+    """List the latest links whose source or target is no known twin, as a repair list.
+
+    Where an unknown target differs from a real id only by case or outer spaces, that id is the
+    `suggested_target`.
+    """
     return dangling_links(_links(spark, data_dir), _twins(spark, data_dir))
 
 
 def twins_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each twin's links and neighbours, to find hubs and loners."""
+    """Give each latest twin its numbers of outgoing links, incoming links and neighbours.
+
+    High numbers mark the hubs that skew joins, and zeros the twins that no query along links can
+    find.
+    """
     twins = _twins(spark, data_dir, model=string_at(MODEL_PATH))
     return summaries.degrees(twins, resolved(_links(spark, data_dir), twins))
 
 
 def graph_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which models are linked to which, by what relationship and how many times."""
+    """Condense the graph to its models: one row per source model, link name and target model.
+
+    The counts of links and twins, and the most links at one source or target, show whether a
+    relationship is one-to-one, one-to-many or many-to-many.
+    """
     twins = _twins(spark, data_dir, model=string_at(MODEL_PATH))
     return summaries.model_summary(related(twins, _links(spark, data_dir), twins))
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the islands of twins that are cut off from the main graph."""
+    """Assign each latest twin to the part of the graph that it is connected with.
+
+    A part is named by its least id and has a size. A sound estate is one large part, so small ones
+    point to missing links.
+    """
     twins = _twins(spark, data_dir)
     return components.connected_components(twins, resolved(_links(spark, data_dir), twins))
 
@@ -92,7 +124,11 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_closure(
     spark: SparkSession, data_dir: str, relationship: str = "isPartOf"
 ) -> DataFrame:
-    """List everything each twin is part of, at any depth, so that later queries need one join."""
+    """Pair each twin with all its ancestors along a relationship, and the hops to each.
+
+    With this table, "everything in this building" is a filter instead of a recursion. Several
+    parents and cycles are allowed.
+    """
     twins = _twins(spark, data_dir, model=string_at(MODEL_PATH))
     routes = reach.closure(resolved(named(_links(spark, data_dir), relationship), twins))
     ancestors = twins.withColumnRenamed("twin_id", "target_id")
@@ -102,7 +138,11 @@ def hierarchy_closure(
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll floor area and offline devices up through rooms, zones, levels, buildings and sites."""
+    """Total the members, floor area and offline devices inside every twin that contains others.
+
+    Members are the twin itself and all that are part of it or located in it at any depth, each
+    counted once.
+    """
     twins = _twins(
         spark,
         data_dir,
@@ -117,13 +157,21 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find twins that are, directly or through others, part of themselves or fed by themselves."""
+    """Detect loops among `isPartOf` links and among `feeds` links, which are mostly input errors.
+
+    A row per link name and twin on a loop has the id and size of the group of twins that all reach
+    each other.
+    """
     links = named(_links(spark, data_dir), "isPartOf", "feeds")
     return components.cycle_groups(resolved(links, _twins(spark, data_dir)))
 
 
 def feeds_fault_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which plant and rooms lie downstream of faulty equipment."""
+    """List the twins that are fed, directly or not, by a twin whose state is `fault`.
+
+    Each has the number of faults upstream and the nearest of them, where a technician would look
+    first.
+    """
     faulty = string_at("/state") == "fault"
     twins = _twins(spark, data_dir, model=string_at(MODEL_PATH), faulty=faulty)
     feeds = resolved(named(_links(spark, data_dir), "feeds"), twins)

@@ -23,7 +23,11 @@ _DATASET_FIELDS = (
 def datasets_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each dataset as its own typed table, and count how its fields are filled."""
+    """Turn raw pages into one stored, typed table per dataset, losing no scalar value.
+
+    The result accounts for what was stored: a row per dataset and field with the table's rows and
+    how many of them fill that field.
+    """
     tables = publish_datasets(
         read_table(spark, data_dir, "result_pages"),
         read_table(spark, data_dir, "scan_requests"),
@@ -41,7 +45,11 @@ def datasets_publish(
 def twins_export_by_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all twins as one typed table laid out by model, and account for what was stored."""
+    """Store the latest twins as one typed table, in which each model can be read alone.
+
+    The result is read back from that table: a row per model with its twins, values, paths and
+    newest time.
+    """
     export = ModelExport(spark, output_dir or new_folder(spark, "twins-by-model"))
     export.publish(read_table(spark, data_dir, "twin_records"))
     return export.account()
@@ -50,7 +58,11 @@ def twins_export_by_model(
 def twins_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Keep a table of current twins up to date, and flag twins that the newest export lacks."""
+    """Apply newly arrived twin records to a stored table of current state, and return that table.
+
+    A late row of an old export never undoes a newer one. Twins are not deleted, but marked
+    `is_gone` once the newest export lacks them.
+    """
     twins = CurrentTwins(spark, output_dir or new_folder(spark, "current-twins"))
     twins.catch_up(read_table(spark, data_dir, "twin_records"), n_batches)
     return twins.read()
@@ -59,7 +71,11 @@ def twins_upsert(
 def twins_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 1
 ) -> DataFrame:
-    """Keep a history table with one validity period per version of a twin."""
+    """Extend a stored history of twins by newly arrived records, and return that history.
+
+    A version lasts from `valid_from` until the twin's etag changes, which lets any past state be
+    looked up by time.
+    """
     history = VersionHistory(spark, output_dir or new_folder(spark, "twin-history"))
     history.catch_up(read_table(spark, data_dir, "twin_records"), n_batches)
     return history.read()
@@ -71,7 +87,11 @@ def relationships_mirror(
     output_dir: str | None = None,
     last_export: int | None = None,
 ) -> DataFrame:
-    """Mirror each export of links into a stored table, and return the log of changes."""
+    """Bring a stored copy of the links up to each new export, and return the log of changes.
+
+    The service doesn't announce deletions, so they are found by comparing exports. A row per export
+    and changed link says `insert`, `update` or `delete`.
+    """
     mirror = RelationshipMirror(spark, output_dir or new_folder(spark, "link-mirror"))
     mirror.catch_up(read_table(spark, data_dir, "relationship_records"), last_export)
     return mirror.log.read()
@@ -80,7 +100,11 @@ def relationships_mirror(
 def readings_ingest_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store sound sensor records as a typed table, and quarantine the rest with a reason."""
+    """Sort the readings into a clean typed table and a quarantine that keeps their raw text.
+
+    The result has every distinct record with its `verdict`: `accepted`, `unreadable`, `bad_id`,
+    `bad_time`, `no_data` or `bad_value`.
+    """
     readings = ValidatedReadings(spark, output_dir or new_folder(spark, "validated-readings"))
     readings.publish(read_table(spark, data_dir, "reading_records"))
     return readings.read().select(
@@ -95,7 +119,11 @@ def readings_append_evolving(
     days_per_append: int = 14,
     last_day: str = "9999-12-31",
 ) -> DataFrame:
-    """Append readings by day to a typed table whose schema grows, and list its fields."""
+    """Add new days of readings to a stored table that gains columns but never alters one.
+
+    Queries on the table thus survive new firmware. The result has a row per field with the day that
+    added it and the rows that fill it.
+    """
     readings = EvolvingReadings(spark, output_dir or new_folder(spark, "evolving-readings"))
     records = read_table(spark, data_dir, "reading_records")
     readings.catch_up(records, days_per_append, date.fromisoformat(last_day))

@@ -50,9 +50,10 @@ def read_related_inferred(
     target_id: str = "building-main",
     relationship: str = "isPartOf",
 ) -> DataFrame:
-    """Load all twins that are linked to one target, under one schema for all their models.
+    """Type whatever belongs to one twin, a building by default, however many models that spans.
 
-    The typed table depends on the data, so it is returned with one row per filled field.
+    The columns of `typed_parts` depend on the data. Here that table is listed with one row per link
+    and filled field, so that consumers get the same columns every time.
     """
     table = typed_parts(spark, data_dir, target_id, relationship)
     return cells(table, ["twin_id", "relationship_id"])
@@ -65,13 +66,21 @@ def read_inferred(
     sample: int = DEFAULT_SAMPLE,
     unsupported: Unsupported = "skip",
 ) -> DataFrame:
-    """Load a dataset under a schema inferred from its first records; one row per filled field."""
+    """Load a dataset for which nobody has written a schema, trusting its first records.
+
+    The result lists the table of `typed_dataset` with one row per record and filled field. Fields
+    that first occur after the sample are absent; `read_sample_losses` counts them.
+    """
     table = typed_dataset(spark, data_dir, dataset, sample=sample, unsupported=unsupported)
     return cells(table, SCAN_ORDER)
 
 
 def read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the placements, twins joined to their parents, under a declared nested schema."""
+    """Type the placements, each a twin beside its parent, under `PLACEMENT_SCHEMA`.
+
+    A declared schema gives stable columns and needs no sample, so an empty dataset is no error.
+    Every record of a complete scan is one row, with the nested fields pulled up.
+    """
     return typed_dataset(spark, data_dir, "placements", PLACEMENT_SCHEMA).selectExpr(
         *SCAN_ORDER,
         "`$dtId` AS twin_id",
@@ -88,13 +97,21 @@ def read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sql_view(spark: SparkSession, data_dir: str, view: str = "twin_directory") -> DataFrame:
-    """Expose the directory as a view, and ask it in SQL for the newest entry of each twin."""
+    """Register the typed directory as a view, and reduce it in SQL to one entry per twin.
+
+    The entry is the twin's last record in scan order, beside the number of its records. The view
+    stays in the session for further queries.
+    """
     typed_dataset(spark, data_dir, "directory", DIRECTORY_SCHEMA).createOrReplaceTempView(view)
     return spark.sql(_NEWEST_DIRECTORY_ENTRIES, args={"view": view})
 
 
 def read_each_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every request whether it loads on its own, and what it delivers."""
+    """Predict what each request would give if it were loaded alone, with its own sample size.
+
+    A row per request has the `outcome` and, where that is `loaded`, the number of records, inferred
+    fields and filled cells.
+    """
     fetches = read_table(spark, data_dir, "result_pages")
     return assess_loads(fetches, read_table(spark, data_dir, "scan_requests"))
 
@@ -102,7 +119,11 @@ def read_each_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sample_losses(
     spark: SparkSession, data_dir: str, sample: int = DEFAULT_SAMPLE
 ) -> DataFrame:
-    """Show for each dataset which values a load with a sampled schema would silently drop."""
+    """Count the values that each dataset loses when its schema comes from the first records.
+
+    Such a load raises no error for them. A row per dataset, path and kind tells whether the sample
+    lacked the key or only this kind of it.
+    """
     fetches = read_table(spark, data_dir, "result_pages")
     return sample_losses(fetches, read_table(spark, data_dir, "scan_requests"), sample)
 
@@ -110,7 +131,11 @@ def read_sample_losses(
 def read_saved_page_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive the pages of relationship scans in a new folder, and load links from those files."""
+    """Archive the pages of the relationship scans as JSON files, and load links from the archive.
+
+    The folder alone is enough to load from, so it can be handed on or kept as evidence. Every
+    record in it is one row, whether or not its scan is complete.
+    """
     folder = output_dir or new_folder(spark, "page-files")
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "relationships")
     fetches = of_scans(read_table(spark, data_dir, "result_pages"), scans)

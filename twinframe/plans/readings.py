@@ -13,19 +13,30 @@ from twinframe.storage import checkpoint
 
 
 def top_n(spark: SparkSession, data_dir: str, n: int = DEFAULT_SAMPLE) -> DataFrame:
-    """Preview the readings: their first `n` records, typed."""
+    """Peek at the `n` earliest readings, with their observed time and temperature.
+
+    Only these few documents are parsed. Unreadable ones are shown too, with nulls.
+    """
     columns = readings.reading_columns("temperature")
     first = readings.preview(read_table(spark, data_dir, "reading_records"), n, **columns)
     return first.select("record_id", "row_no", "twin_id", "fetched_at", *columns)
 
 
 def readings_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the last known value of every metric of every sensor."""
+    """Piece together each sensor's current state from polls that carry only some metrics.
+
+    A row per sensor and metric has the number with the latest observed time, its record, and how
+    many readings hold that metric.
+    """
     return readings.last_known_values(read_table(spark, data_dir, "reading_records"))
 
 
 def readings_by_room_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each room's daily climate, with sensors placed by the current graph."""
+    """Aggregate readings to mean temperature and peak co2 per room and UTC day of observation.
+
+    Sensors are placed by their latest `locatedIn` links. Use `readings_location_as_of` where
+    sensors have moved.
+    """
     twins = latest_twins(read_table(spark, data_dir, "twin_records"), name=string_at("/name"))
     twins = checkpoint(twins.select("twin_id", "name"))
     links = named(latest_links(read_table(spark, data_dir, "relationship_records")), "locatedIn")
@@ -44,7 +55,11 @@ def readings_by_room_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each reading in the room where its sensor was last seen at that time."""
+    """Attribute each timed reading to the room that its sensor was known to be in back then.
+
+    The room comes from the last `locatedIn` record fetched up to the observed time, and is null
+    before the first one.
+    """
     links = named(as_links(read_table(spark, data_dir, "relationship_records")), "locatedIn")
     sightings = links.dropna(subset=["source_id", "target_id"]).selectExpr(
         "record_id", "source_id AS twin_id", "target_id AS room_id", "fetched_at AS seen_at"

@@ -15,7 +15,11 @@ from twinframe.storage import StoredTable, new_folder
 
 
 def source_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every scan through the paged source against its recorded answers; one row per request."""
+    """Replay all recorded scans through the `twinquery` source, without a network.
+
+    This shows where a reader that only follows tokens would end up. Each request is a row with its
+    `step`, the token sent, the fetch that answered it and its `outcome`.
+    """
     replayed = replay_scans(read_table(spark, data_dir, "result_pages"))
     return replayed.selectExpr(
         "scan_id", "page_no AS step", "request_token", "fetch_id", "n_records", "outcome"
@@ -23,12 +27,20 @@ def source_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the options of every request, and name the first thing wrong."""
+    """Tell which load requests would be refused, before they cost a call to the service.
+
+    Each request gets a `verdict`: `missing`, `endpoint`, `query_empty`, `query_start`,
+    `query_from`, `limit` or `ok`. Sound ones also show their tidied query and sample size.
+    """
     return validate_requests(read_table(spark, data_dir, "scan_requests"))
 
 
 def pages_unnest(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    """Turn every good answer, superseded or not, into one row per record."""
+    """Take the records out of all good answers, including answers that were fetched again.
+
+    This is the untyped view for tracing a record to its request: one row per fetch and position,
+    with the record's id, number of keys and JSON text.
+    """
     records = pages.unnest_pages(read_table(spark, data_dir, "result_pages"), fail_fast)
     return records.select(
         "fetch_id",
@@ -41,19 +53,31 @@ def pages_unnest(spark: SparkSession, data_dir: str, fail_fast: bool = False) ->
 
 
 def pages_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every page its record offset, and flag broken or unfinished token chains."""
+    """Verify that the pages of each scan follow one another by token.
+
+    A scan with a hole looks like a smaller result, so loads accept only those marked
+    `scan_complete`. Each page also gets the offset of its first record within the scan.
+    """
     return pages.chain_pages(read_table(spark, data_dir, "result_pages"))
 
 
 def pages_errors(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    """List every answer that would abort a load, and whether a retry made up for it."""
+    """Explain each fetch that delivered no page.
+
+    The `cause` is `no_answer`, `status`, `unreadable`, `no_value` or `value_not_array`. Only rows
+    that are not `recovered` by a later attempt need attention.
+    """
     return pages.page_errors(read_table(spark, data_dir, "result_pages"), fail_fast)
 
 
 def scan_resume_points(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the token from which each unfinished scan goes on, for `scans_to_run` to pick up."""
+    """Store where each unfinished scan can be picked up, so that sound pages are kept.
+
+    A row has the token to send next and counts the pages kept and given up. `scans_to_run` turns
+    these rows into work for the source.
+    """
     fetches = read_table(spark, data_dir, "result_pages")
     table = StoredTable(spark, output_dir or new_folder(spark, "resume-points"))
     table.replace(pages.resume_points(fetches, read_table(spark, data_dir, "scan_requests")))
@@ -61,12 +85,20 @@ def scan_resume_points(
 
 
 def scan_repeated_twins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find twins that one scan of the twins or of the directory delivered more than once."""
+    """Report twins that stand more than once in a single scan of twins or of the directory.
+
+    Paging over a changing graph can repeat records, and loads pass them on. A row gives the scan,
+    the twin, its number of records and the pages that they span.
+    """
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "twins", "directory")
     return pages.repeated_twins(pages.of_scans(read_table(spark, data_dir, "result_pages"), scans))
 
 
 def scan_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track requests, throttling, retries and delivered volume per day and dataset."""
+    """Measure how the service behaved, for capacity planning and for spotting throttling.
+
+    A row per UTC day and dataset counts fetches, good ones, status 429, retries, records and bytes.
+    Scans without a request appear under a null dataset.
+    """
     fetches = read_table(spark, data_dir, "result_pages")
     return pages.service_health(fetches, read_table(spark, data_dir, "scan_requests"))

@@ -16,14 +16,22 @@ from twinframe.storage import checkpoint
 
 
 def schema_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every key of the twin documents, at every depth, by the kind of its value."""
+    """Take stock of the twin documents of all exports: which paths exist, and with which kinds.
+
+    All other schema jobs start from such a census. A row per path and kind has the number of
+    records and the first of them.
+    """
     return _twin_census(spark, data_dir).withColumnRenamed("first_seen", "first_record_id")
 
 
 def schema_sampled(
     spark: SparkSession, data_dir: str, sample: int = DEFAULT_SAMPLE, schema_file: str | None = None
 ) -> DataFrame:
-    """Infer the readings' schema from the first records, and save it to `schema_file` if given."""
+    """Show the schema that the first readable readings suggest, without parsing any others.
+
+    A row per field has its sibling number and how many sampled records hold it. `schema_file`
+    receives the schema itself, for `load_schema`.
+    """
     documents = first_documents(read_table(spark, data_dir, "reading_records"), sample)
     if documents.isEmpty():
         raise SchemaError("There are no records to infer a schema from")
@@ -34,25 +42,40 @@ def schema_sampled(
 
 
 def schema_union_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how widely each property column of `typed_twins` is shared among twins and models."""
+    """Show how sparse each property column of `typed_twins` is.
+
+    A row per field counts the latest twins that have and lack it, and the models that use it.
+    """
     return profiles.shared_fields(_latest_twins(spark, data_dir))
 
 
 def schema_merge_nested(
     spark: SparkSession, data_dir: str, schema_file: str | None = None
 ) -> DataFrame:
-    """Merge the objects under each key into one schema, and save it to `schema_file` if given."""
+    """Lay out the one nested schema that covers the twin documents of all exports.
+
+    A row per field has its parent, key, depth, place among its neighbours and number of children.
+    `schema_file` receives the schema itself, for `load_schema`.
+    """
     return inference.nested_layout(_saving_schema(_twin_census(spark, data_dir), schema_file))
 
 
 def schema_split_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the column for each kind of every key that holds several."""
+    """Find the keys that twins use with more than one kind, and the column each kind goes to.
+
+    Whoever reads `floor` needs to know that some floors are in `floor__1`. A row per path and kind
+    has the column's name, its records and the first of them.
+    """
     conflicts = inference.split_conflicts(_twin_census(spark, data_dir))
     return conflicts.withColumnRenamed("first_seen", "first_record_id")
 
 
 def schema_case_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twins' keys that differ only in case, of which only the first keeps its name."""
+    """Find keys of one twin object that differ only in case, such as `name` and `Name`.
+
+    Spark takes them for one name, so all but the `first_path` get a suffix. Most are typing
+    mistakes that are better fixed at the source.
+    """
     clashes = inference.case_clashes(_twin_census(spark, data_dir))
     return clashes.withColumnRenamed("first_seen", "first_record_id")
 
@@ -60,7 +83,11 @@ def schema_case_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_unsupported_report(
     spark: SparkSession, data_dir: str, sample: int = DEFAULT_SAMPLE
 ) -> DataFrame:
-    """List the keys that hold arrays or nulls, which get no typed column."""
+    """Find the arrays and nulls in all three tables of records; by default they get no column.
+
+    A row per table, path and kind counts the records. Those marked `in_sample` would make an
+    inference with `unsupported="fail"` raise.
+    """
     reports = [
         profiles.unsupported_paths(read_table(spark, data_dir, table), sample).select(
             F.lit(table).alias("source_table"), "*"
@@ -71,29 +98,48 @@ def schema_unsupported_report(
 
 
 def schema_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each model's real properties: kinds, fill rates and numeric ranges."""
+    """Describe what the latest twins of each model hold in practice, as a basis for declaring it.
+
+    A row per model, property path and kind has the share of twins that hold it and, for numbers,
+    the least and greatest value.
+    """
     return profiles.model_profiles(_latest_twins(spark, data_dir))
 
 
 def schema_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show on which days keys and kinds appear in, vanish from or return to the readings."""
+    """Log changes in the shape of the readings from day to day, as firmware updates cause them.
+
+    A row says that a path and kind `appeared`, `vanished` or `returned` on a UTC day.
+    """
     return profiles.daily_drift(read_table(spark, data_dir, "reading_records"))
 
 
 def schema_sample_coverage(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1, 10, 30, 100)
 ) -> DataFrame:
-    """Measure how much of the readings a schema from each size of sample would lose."""
+    """Weigh sample sizes against the readings that their schemas would fail to cover.
+
+    A row per size has the fields found, the scalar values of all readings, how many of them are
+    lost, and how many records lose any.
+    """
     return profiles.sample_coverage(read_table(spark, data_dir, "reading_records"), sizes)
 
 
 def schema_model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the properties that twins hold across successive versions of a model."""
+    """Tell what changes for consumers when twins move to the next version of their model.
+
+    A row per version and property path says that it was `added`, `removed` or `retyped`, going by
+    what the latest twins hold rather than by declarations.
+    """
     return profiles.model_version_changes(_latest_twins(spark, data_dir))
 
 
 def twins_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every twin against the schema declared for its own model."""
+    """Hold each latest twin against the fields that `model_fields` declares for its model.
+
+    Beside the `verdict` stand the numbers of undeclared and mistyped paths, and the first of them
+    to start a repair with. A missing property is no fault.
+    """
     declared = read_table(spark, data_dir, "model_fields")
     return profiles.validate_twins(_latest_twins(spark, data_dir), declared)
 

@@ -27,7 +27,11 @@ _PAGED_READING_SCHEMA = (
 def stream_pages_typed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the answers of reading scans into typed rows as they land, each page exactly once."""
+    """Type the records of reading scans while those scans are still running.
+
+    The stored table, which is returned, always holds the newest good fetch of each page. Failed
+    fetches go to a quarantine beside it.
+    """
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "readings")
     folder = output_dir or new_folder(spark, "typed-pages")
     job = TypedPages(spark, folder, scans, _PAGED_READING_SCHEMA)
@@ -39,7 +43,10 @@ def stream_pages_typed(
 def stream_scan_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow running scans, and tell which are complete, failed or still open."""
+    """Maintain a status board of scans from their answers, for deciding when a load can start.
+
+    A row per scan has its fetches, pages, records, last activity and `scan_state`.
+    """
     job = ScanProgress(spark, output_dir or new_folder(spark, "scan-progress"))
     return job.catch_up(stream_table(spark, data_dir, "result_pages"))
 
@@ -47,7 +54,11 @@ def stream_scan_progress(
 def stream_twin_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the newest value of every twin property from documents that arrive out of order."""
+    """Maintain the current value of each scalar property of each twin.
+
+    Values compete by their own update time, so a stale document cannot overwrite a newer value, and
+    a document that lacks a property doesn't erase it.
+    """
     job = TwinState(spark, output_dir or new_folder(spark, "twin-state"))
     return job.catch_up(stream_table(spark, data_dir, "twin_records"))
 
@@ -55,7 +66,11 @@ def stream_twin_state(
 def stream_schema_watch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch arriving twins for keys and kinds that their model's schema doesn't cover."""
+    """Maintain a list of the fields that arriving twins hold beyond their model's declaration.
+
+    A row per model, path and kind says when it was first and last seen and in which record first,
+    as an early warning for loads with declared schemas.
+    """
     declared = read_table(spark, data_dir, "model_fields")
     job = SchemaWatch(spark, output_dir or new_folder(spark, "schema-watch"), declared)
     return job.catch_up(stream_table(spark, data_dir, "twin_records"))
@@ -64,7 +79,10 @@ def stream_schema_watch(
 def stream_readings_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Reduce polls to one reading per sensor and moment; later polls correct earlier ones."""
+    """Maintain a clean time series, although sensors are often polled twice for one measurement.
+
+    A row per sensor and observed instant has the temperature and co2 of the last poll.
+    """
     job = CorrectedReadings(spark, output_dir or new_folder(spark, "corrected-readings"))
     return job.catch_up(stream_table(spark, data_dir, "reading_records"))
 
@@ -72,7 +90,10 @@ def stream_readings_dedup(
 def stream_reading_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly statistics per sensor, setting aside readings whose time is far off."""
+    """Maintain the count, mean temperature and peak co2 of each sensor's readings by the hour.
+
+    Readings from wrong clocks would land in wrong hours. They go to a table `set_aside` instead.
+    """
     job = HourlyStatistics(spark, output_dir or new_folder(spark, "hourly-statistics"))
     return job.catch_up(stream_table(spark, data_dir, "reading_records"))
 
@@ -80,7 +101,11 @@ def stream_reading_windows(
 def stream_room_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert, naming the room, whenever co2 passes the threshold on the sensor's twin."""
+    """Append an alert for every reading whose co2 exceeds its sensor's own `threshold`.
+
+    The alert names the sensor's room if it has one, and is raised once even if the reading arrives
+    again.
+    """
     twins = latest_twins(
         read_table(spark, data_dir, "twin_records"), threshold=double_at("/threshold")
     )
@@ -99,6 +124,10 @@ def stream_room_alerts(
 def stream_reporting_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find each sensor's unbroken periods of reporting, and so its outages."""
+    """Maintain the periods in which each sensor reported at least every 30 minutes.
+
+    A row has a period's first and last observed time and its number of readings. What lies between
+    two rows is an outage.
+    """
     job = ReportingSessions(spark, output_dir or new_folder(spark, "reporting-sessions"))
     return job.catch_up(stream_table(spark, data_dir, "reading_records"))

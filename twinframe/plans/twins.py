@@ -34,7 +34,11 @@ EXAMPLE_IDS = ("building-main", "room-main", "sensor-main", "Gateway-Main", "no-
 
 
 def scan_twins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all twins as a vertex table. `typed_twins` has every key as a typed column instead."""
+    """Build the vertex table: each latest twin with its etag, model, name and number of properties.
+
+    Twins that later exports lack are still listed. `typed_twins` has a column for every key
+    instead.
+    """
     columns = {**twins.identity_columns(), "n_properties": F.array_size(twins.property_keys())}
     latest = twins.latest_twins(read_table(spark, data_dir, "twin_records"), **columns)
     return latest.select("twin_id", "record_id", "export_no", *columns)
@@ -45,17 +49,27 @@ def select_properties(
     data_dir: str,
     picks: Mapping[str, tuple[str, str]] = SITE_AND_PLANT_PROPERTIES,
 ) -> DataFrame:
-    """Pick chosen properties of all twins, nested ones too, as flat named columns."""
+    """Flatten the latest twins to the properties in `picks`, given as `{alias: (path, kind)}`.
+
+    Every twin gives a row whatever its model, with nulls for what it lacks.
+    """
     return twins.pick_properties(read_table(spark, data_dir, "twin_records"), picks)
 
 
 def select_property_updated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List when each property of each twin was last updated."""
+    """Unfold the metadata of the latest twins into one row per twin and property.
+
+    `updated_at` says how old a value is, which the time of an export does not. It is null where the
+    metadata holds no date-time.
+    """
     return twins.property_updates(read_table(spark, data_dir, "twin_records"))
 
 
 def filter_by_id(spark: SparkSession, data_dir: str, ids: Sequence[str] = EXAMPLE_IDS) -> DataFrame:
-    """Look up twins by their exact ids."""
+    """Fetch the newest record of a few twins, without parsing the documents of all others.
+
+    Ids match exactly, case included. An unknown id gives no row.
+    """
     columns = twins.identity_columns()
     found = twins.twins_with_ids(read_table(spark, data_dir, "twin_records"), ids, **columns)
     return found.select("twin_id", "record_id", *columns)
@@ -67,7 +81,11 @@ def filter_by_model(
     model: str = "dtmi:example:estate:ClimateSensor;1",
     picks: Mapping[str, tuple[str, str]] = SENSOR_PROPERTIES,
 ) -> DataFrame:
-    """Select the twins of exactly one model, with that model's properties typed."""
+    """List the twins whose newest record has exactly this model, with the properties in `picks`.
+
+    Other versions and extensions of the model don't match; `filter_by_model_family` includes
+    extensions.
+    """
     records = read_table(spark, data_dir, "twin_records")
     return twins.twins_of_model(records, model, **picked_columns(picks)).select("twin_id", *picks)
 
@@ -75,7 +93,10 @@ def filter_by_model(
 def filter_by_model_family(
     spark: SparkSession, data_dir: str, model: str = "dtmi:example:estate:Asset;1"
 ) -> DataFrame:
-    """Select the twins of a model together with those of every model that extends it."""
+    """List the latest twins that are a kind of `model`, by the inheritance in `twin_models`.
+
+    `distance` is the number of steps from a twin's own model up to that one.
+    """
     family = model_family(read_table(spark, data_dir, "twin_models"), model)
     records = read_table(spark, data_dir, "twin_records")
     latest = twins.latest_twins(records, model=string_at(twins.MODEL_PATH))
@@ -83,10 +104,18 @@ def filter_by_model_family(
 
 
 def twins_freshness(spark: SparkSession, data_dir: str, stale_after_days: int = 90) -> DataFrame:
-    """Find twins whose properties nobody has updated for a long time."""
+    """Rate each latest twin as `fresh`, `stale` or `unknown`, to find the neglected ones.
+
+    Its most recent property update is measured against the time at which the twin was fetched, so
+    the answer doesn't change with the day on which the job runs.
+    """
     return twins.freshness(read_table(spark, data_dir, "twin_records"), stale_after_days)
 
 
 def twins_property_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the properties that were added, removed, retyped or changed between exports."""
+    """Derive a change feed from full exports, in which the service reports only current state.
+
+    A row per twin, export and property path has the `change_type` with the old and new kind. Mere
+    differences of JSON layout are no change.
+    """
     return twins.property_changes(read_table(spark, data_dir, "twin_records"))
