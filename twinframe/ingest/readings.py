@@ -10,7 +10,7 @@ from twinframe.functions import is_object_at, string_at, utc_day
 from twinframe.functions.pointers import ROOT
 from twinframe.functions.strict import DOCUMENT, cast_sql
 from twinframe.operators.conform import typed_columns
-from twinframe.operators.documents import distinct_documents, parse_documents, with_values
+from twinframe.operators.documents import parse_documents, readable, with_values
 from twinframe.operators.fields import field_totals
 from twinframe.operators.inference import collect_census, record_census
 from twinframe.operators.keyed import drop_copies
@@ -138,5 +138,5 @@ class EvolvingReadings:
             (field.path, field.kind): f"fetch_day >= DATE '{field.metadata['added_on']}'"
             for field in fields_of(schema)
         }
-        typed = distinct_documents(dated).select(*self._KEYS, *typed_columns(schema, existed))
-        self.table.append(typed, number)
+        typed = readable(dated).select(*self._KEYS, *typed_columns(schema, existed))
+        self.table.append(drop_copies(typed), number)

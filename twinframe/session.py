@@ -8,6 +8,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON shrinks tenfold in a shuffle, so the default of a megabyte is much work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 layout, this one has statistics that time filters can use.
