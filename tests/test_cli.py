@@ -7,7 +7,7 @@ from twinframe.cli import main
 
 def test_list_describes_jobs_and_their_parameters(capsys):
     main(["list"])
-    assert "top_n [n=...]\n    Preview the readings" in capsys.readouterr().out
+    assert "top_n [n=...]\n    Peek at the `n` earliest readings" in capsys.readouterr().out
 
 
 def test_run_passes_parameters_and_saves_the_result(spark, odd, tmp_path, monkeypatch):

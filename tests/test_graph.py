@@ -12,79 +12,91 @@ from tests.compare import assert_same_rows
 from twinframe.graph.components import connected_components, cycle_groups
 from twinframe.graph.reach import closure
 from twinframe.graph.totals import downstream, roll_up
+from twinframe.storage import save_step
 
 
 def ids(prefix, n):
-    return [f"{prefix}{number:03}" for number in range(n)]
-
-
-def tangle(n_twins, n_links):
-    pick = random.Random(3).choice
-    return [(pick(ids("x", n_twins)), pick(ids("x", n_twins))) for _ in range(n_links)]
-
-
-EDGES = [
-    *pairwise(ids("chain", 70)),
-    *pairwise([*ids("ring", 60), "ring000"]),
-    *[("chain069", "ring030"), ("ring010", "hub"), ("self", "self"), ("chain050", "chain060")],
-    *(("hub", spoke) for spoke in ids("spoke", 40)),
-    *((spoke, "hub") for spoke in ids("spoke", 60)[20:]),
-    *((spoke, f"below {spoke}") for spoke in ids("spoke", 10)),
-    *tangle(80, 120),
-]
-TWINS = sorted({"alone", *(end for edge in EDGES for end in edge)})
-REACHED = {twin_id: distances(grouped(EDGES), twin_id) for twin_id in TWINS}
+    return [f"{prefix}{number:02}" for number in range(n)]
+
+
+class Graph:
+    """A chain that leads into a ring and on to a hub, beside a random tangle and two loners."""
+
+    def __init__(self, spark, depth, n_tangled):
+        chain, ring, spokes = ids("chain", depth), ids("ring", depth), ids("spoke", 60)
+        tangled, pick = ids("x", n_tangled), random.Random(3).choice
+        self.edges = [
+            *pairwise(chain),
+            *pairwise([*ring, ring[0]]),
+            *[(chain[-1], ring[2]), (ring[1], "hub"), ("self", "self"), (chain[-3], chain[-1])],
+            *(("hub", spoke) for spoke in spokes[:40]),
+            *((spoke, "hub") for spoke in spokes[20:]),
+            *((spoke, f"below {spoke}") for spoke in spokes[:10]),
+            *((pick(tangled), pick(tangled)) for _ in range(n_tangled * 3 // 2)),
+        ]
+        self.causes = [chain[0], ring[0], spokes[1], *spokes[38:42], "self", "alone", *tangled[:4]]
+        self.ids = sorted({"alone", *tangled, *(end for edge in self.edges for end in edge)})
+        self.reached = {twin_id: distances(grouped(self.edges), twin_id) for twin_id in self.ids}
+
+        sources, targets = zip(*self.edges, *self.edges[::7])
+        links = {"source_id": sources, "target_id": targets, "name": ["feeds"] * len(sources)}
+        twins = {"twin_id": self.ids, "weight": range(len(self.ids))}
+        self.links = save_step(spark.createDataFrame(pa.table(links)).coalesce(1))
+        self.twins = save_step(spark.createDataFrame(pa.table(twins)).coalesce(1))
 
 
 @pytest.fixture(scope="module")
-def links(spark):
-    sources, targets = zip(*EDGES, *EDGES[::7])
-    table = pa.table({"source_id": sources, "target_id": targets, "name": ["feeds"] * len(sources)})
-    return spark.createDataFrame(table)
+def deep(spark):
+    return Graph(spark, depth=60, n_tangled=80)
 
 
-@pytest.fixture(scope="module")
-def twins(spark):
-    return spark.createDataFrame(pa.table({"twin_id": TWINS, "weight": range(len(TWINS))}))
+@pytest.fixture(params=["deep", "counted as large"])
+def graph_and_limit(request, spark, deep):
+    """A graph with the size from which totals merge cycles and take off several levels."""
+    return (deep, 10_000) if request.param == "deep" else (Graph(spark, depth=4, n_tangled=8), 4)
 
 
-def test_closure_has_every_shortest_route(links):
-    routes = [(a, b, hops) for a in TWINS for b, hops in REACHED[a].items() if a != b]
-    assert_same_rows(closure(links), routes)
+def test_closure_has_every_shortest_route(deep):
+    routes = [(a, b, hops) for a in deep.ids for b, hops in deep.reached[a].items() if a != b]
+    assert_same_rows(closure(deep.links), routes)
 
 
-@pytest.mark.parametrize("large", [4, 10_000])
-def test_roll_up_counts_each_member_once(twins, links, large):
-    totals = [
-        (whole, sum(n for n, part in enumerate(TWINS) if part == whole or whole in REACHED[part]))
-        for whole in TWINS
-    ]
-    assert_same_rows(roll_up(twins, links, large), totals)
+def test_roll_up_counts_each_member_once(graph_and_limit):
+    graph, large = graph_and_limit
+    shares = grouped(
+        (whole, weight)
+        for weight, part in enumerate(graph.ids)
+        for whole in {part, *graph.reached[part]}
+    )
+    expected = [(whole, sum(weights)) for whole, weights in shares.items()]
+    assert_same_rows(roll_up(graph.twins, graph.links, large), expected)
 
 
-@pytest.mark.parametrize("large", [4, 10_000])
-def test_downstream_follows_chains_and_cycles_to_their_end(twins, links, large):
-    causes = ["chain040", "ring005", "spoke025", "spoke001", "self", "alone", *ids("x", 6)]
-    found = grouped((b, (hops, a)) for a in causes for b, hops in REACHED[a].items() if a != b)
-    result = downstream(twins.where(twins.twin_id.isin(causes)), links, large)
-    assert_same_rows(result, [(b, len(routes), *min(routes)) for b, routes in found.items()])
+def test_downstream_follows_chains_and_cycles_to_their_end(graph_and_limit):
+    graph, large = graph_and_limit
+    found = grouped(
+        (b, (hops, a)) for a in graph.causes for b, hops in graph.reached[a].items() if a != b
+    )
+    causes = graph.twins.where(graph.twins.twin_id.isin(graph.causes))
+    expected = [(twin_id, len(routes), *min(routes)) for twin_id, routes in found.items()]
+    assert_same_rows(downstream(causes, graph.links, large), expected)
 
 
-def test_components_ignore_direction(twins, links):
-    neighbours = grouped([*EDGES, *(edge[::-1] for edge in EDGES)])
-    members = {twin_id: {twin_id, *distances(neighbours, twin_id)} for twin_id in TWINS}
+def test_components_ignore_direction(deep):
+    neighbours = grouped([*deep.edges, *(edge[::-1] for edge in deep.edges)])
+    members = {twin_id: {twin_id, *distances(neighbours, twin_id)} for twin_id in deep.ids}
     expected = [(twin_id, min(group), len(group)) for twin_id, group in members.items()]
-    assert_same_rows(connected_components(twins, links), expected)
+    assert_same_rows(connected_components(deep.twins, deep.links), expected)
 
 
-def test_cycle_groups_leave_out_what_only_leads_in_or_out(links):
-    groups = {a: [b for b in REACHED[a] if a in REACHED[b]] for a in TWINS}
+def test_cycle_groups_leave_out_what_only_leads_in_or_out(deep):
+    groups = {a: [b for b in deep.reached[a] if a in deep.reached[b]] for a in deep.ids}
     expected = [("feeds", a, min(group), len(group)) for a, group in groups.items() if group]
-    assert_same_rows(cycle_groups(links), expected)
+    assert_same_rows(cycle_groups(deep.links), expected)
 
 
-def test_a_graph_without_links(twins, links):
-    none = links.where("false")
+def test_a_graph_without_links(deep):
+    none = deep.links.where("false")
     assert closure(none).isEmpty() and cycle_groups(none).isEmpty()
-    assert downstream(twins, none).isEmpty()
-    assert_same_rows(connected_components(twins, none), [(a, a, 1) for a in TWINS])
+    assert downstream(deep.twins, none).isEmpty()
+    assert_same_rows(connected_components(deep.twins, none), [(a, a, 1) for a in deep.ids])

@@ -43,8 +43,8 @@ def test_upserts_are_merged_before_and_after_compaction(spark, tmp_path):
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
-    rows, n_pending = save_step(spark.range(5), pending="id > 2")
-    assert (rows.count(), n_pending) == (5, 2)
+    rows = save_step(spark.range(5))
+    assert rows.count() == 5
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(urlsplit(named).path in file for file in rows.inputFiles())
 

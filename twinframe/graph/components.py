@@ -30,15 +30,15 @@ def connected_components(twins: DataFrame, links: DataFrame) -> DataFrame:
     merges are then followed from the smallest graph back to the whole one.
     """
     merges = []
-    arcs, n_arcs = save_step(_undirected_arcs(links))
-    while n_arcs:
+    arcs = save_step(_undirected_arcs(links))
+    while not arcs.isEmpty():
         labels = _pass_labels(_first_labels(arcs, [], seed=len(merges)), arcs, [])
-        merge, _ = save_step(labels.selectExpr("twin_id", "label.id AS leader"))
+        merge = save_step(labels.selectExpr("twin_id", "label.id AS leader"))
         merges.append(merge)
         merged = arcs.where("twin_id < sender")
         for old_end, new_end in zip(("twin_id", "sender"), ENDS):
             merged = lookup(merged, merge.toDF(old_end, new_end), [old_end])
-        arcs, n_arcs = save_step(_undirected_arcs(merged))
+        arcs = save_step(_undirected_arcs(merged))
     unmerged = twins.selectExpr("twin_id", "twin_id AS leader")
     members = reduce(_follow_merge, [*reversed(merges), unmerged])
     return _with_groups(members, ["leader"]).selectExpr(
@@ -53,15 +53,15 @@ def cycle_groups(links: DataFrame) -> DataFrame:
     the least behind it; those for which both are the same form that label's group. A link whose
     ends disagree on either label lies on no cycle, and the search goes on with the rest.
     """
-    links, _ = save_step(links.select("name", *ENDS).distinct())
+    links = save_step(links.select("name", *ENDS).distinct())
     found = [
         links.where("source_id = target_id").selectExpr(
             "name", "source_id AS twin_id", "string(NULL) AS leader"
         )
     ]
     edges = links.where("source_id <> target_id")
-    arcs, n_arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
-    while n_arcs:
+    arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
+    while not arcs.isEmpty():
         labels = _least_ahead_and_behind(arcs, seed=len(found))
         found.append(labels.where("ahead = behind").select("name", "twin_id", "ahead"))
         undecided = labels.where("ahead <> behind")
@@ -71,7 +71,7 @@ def cycle_groups(links: DataFrame) -> DataFrame:
         )
         edges = lookup(edges, at_source, ["name", "source_id"])
         edges = lookup(edges, at_target, ["name", "target_id", "ahead", "behind"], "left_semi")
-        arcs, n_arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
+        arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
     members = (
         reduce(DataFrame.union, found)
         .groupBy("name", "twin_id")
@@ -94,13 +94,11 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
 
 
 def _least_ahead_and_behind(arcs: DataFrame, seed: int) -> DataFrame:
-    passed = _pass_labels(_first_labels(arcs, _LAYERS, seed), arcs, _LAYERS)
-    labels, n_changed = save_step(passed, pending="changed")
-    while n_changed:
+    labels = save_step(_pass_labels(_first_labels(arcs, _LAYERS, seed), arcs, _LAYERS))
+    while not labels.where("changed").isEmpty():
         # Hearing from the owner of its label as well lets a twin skip ever longer stretches.
         shortcuts = labels.selectExpr(*_LAYERS, "twin_id", "label.id AS sender")
-        passed = _pass_labels(labels, arcs.unionByName(shortcuts), _LAYERS)
-        labels, n_changed = save_step(passed, pending="changed")
+        labels = save_step(_pass_labels(labels, arcs.unionByName(shortcuts), _LAYERS))
     return labels.groupBy("name", "twin_id").agg(
         F.expr("max(label.id) FILTER (WHERE NOT forward) AS ahead"),
         F.expr("max(label.id) FILTER (WHERE forward) AS behind"),

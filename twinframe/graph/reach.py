@@ -32,12 +32,12 @@ def closure(links: DataFrame) -> DataFrame:
     Each step doubles the length covered: a longer route starts with one of exactly the greatest
     length so far. A depth of 1,000 thus takes ten steps.
     """
-    routes, n_longest = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
+    routes = longest = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
     covered = 1
-    while n_longest:
-        longer = _extend(routes.where(f"hops = {covered}"), routes)
+    while not longest.isEmpty():
+        routes = save_step(_shortest(routes.union(_extend(longest, routes))))
         covered *= 2
-        routes, n_longest = save_step(_shortest(routes, longer), pending=f"hops = {covered}")
+        longest = routes.where(f"hops = {covered}")
     return routes
 
 
@@ -49,15 +49,15 @@ def routes_from(starts: DataFrame, links: DataFrame, nearest: int | None = None)
     so that a long chain takes few steps. With `nearest`, the result holds for each twin only the
     routes from that many starts: the closest, and among those the least ids.
     """
-    edges, n_fresh = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
+    edges = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
     leaps = newest(edges, ["target_id"], ["source_id"])
     routes = starts.selectExpr("source_id", "source_id AS target_id", "0 AS hops", "true AS fresh")
     n_steps = 0
-    while n_fresh:
+    while not routes.where("fresh").isEmpty():
         if n_steps >= _STEPS_WITHOUT_LEAPS:
-            leaps, _ = save_step(reduce(_extend, [leaps] * _STRIDE))
+            leaps = save_step(reduce(_extend, [leaps] * _STRIDE))
             edges = edges.unionByName(leaps)
-        routes, n_fresh = save_step(_advance(routes, edges, nearest), pending="fresh")
+        routes = save_step(_advance(routes, edges, nearest))
         n_steps += 1
     return routes.drop("fresh")
 
@@ -70,11 +70,12 @@ def model_family(models: DataFrame, model: str) -> DataFrame:
 
 
 def _advance(routes: DataFrame, edges: DataFrame, nearest: int | None) -> DataFrame:
-    """Follow the `fresh` routes further, and mark as fresh those that are new or got shorter."""
-    front, found = routes.where("fresh"), routes.selectExpr(*ENDS, "hops", "hops AS known")
+    """Follow the `fresh` routes further. Fresh are then those that only the last hop found."""
+    front, followed = routes.where("fresh").drop("fresh"), routes.where("NOT fresh").drop("fresh")
     for _ in range(_STRIDE):
+        followed = followed.union(front)
         front = _nearest_only(_shortest(_extend(front, edges)), nearest)
-        found = found.unionByName(front, allowMissingColumns=True)
+    found = followed.selectExpr("*", "hops AS known").unionByName(front, allowMissingColumns=True)
     shortest = found.groupBy(*ENDS).agg(
         F.min("hops").alias("hops"), F.expr("min(hops) IS DISTINCT FROM min(known) AS fresh")
     )
@@ -90,8 +91,8 @@ def _extend(routes: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _shortest(*routes: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, routes).groupBy(*ENDS).agg(F.min("hops").alias("hops"))
+def _shortest(routes: DataFrame) -> DataFrame:
+    return routes.groupBy(*ENDS).agg(F.min("hops").alias("hops"))
 
 
 def _nearest_only(routes: DataFrame, n: int | None) -> DataFrame:

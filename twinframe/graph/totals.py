@@ -52,12 +52,12 @@ def downstream(causes: DataFrame, links: DataFrame, large: int = _LARGE) -> Data
 
 def _sum_upward(twins: DataFrame, edges: DataFrame, large: int) -> DataFrame:
     """Add each leaf with one parent to that parent, and sum the rest over its closure."""
-    leaves, inner_edges, n_leaves = _split_off_leaves(edges, "source_id")
+    leaves, inner_edges = _split_off_leaves(edges, "source_id")
     homes = twins.join(leaves.toDF("twin_id", "goes_to"), "twin_id", "left")
     receiver = F.coalesce("goes_to", "twin_id").alias("twin_id")
     subtotals = homes.groupBy(receiver).agg(*_sums(twins))
-    if n_leaves > large:
-        inner = _sum_upward(save_step(subtotals)[0], inner_edges, large)
+    if leaves.count() > large:
+        inner = _sum_upward(save_step(subtotals), inner_edges, large)
     else:
         routes = closure(inner_edges).toDF("twin_id", "goes_to", "hops")
         passed_up = lookup(routes, subtotals, ["twin_id"])
@@ -68,9 +68,9 @@ def _sum_upward(twins: DataFrame, edges: DataFrame, large: int) -> DataFrame:
 
 def _trace_downward(causes: DataFrame, edges: DataFrame, large: int) -> DataFrame:
     """Search from the causes among the inner twins; a leaf with one feeder inherits from it."""
-    leaves, inner_edges, n_leaves = _split_off_leaves(edges, "target_id")
-    if n_leaves > large:
-        inner, _ = save_step(_trace_downward(causes, inner_edges, large))
+    leaves, inner_edges = _split_off_leaves(edges, "target_id")
+    if leaves.count() > large:
+        inner = save_step(_trace_downward(causes, inner_edges, large))
     else:
         starts = causes.withColumnRenamed("twin_id", "source_id")
         routes = lookup(routes_from(starts, inner_edges).where("hops > 0"), starts, ["source_id"])
@@ -82,12 +82,12 @@ def _trace_downward(causes: DataFrame, edges: DataFrame, large: int) -> DataFram
 
 def _edges_and_large_cycles(links: DataFrame, large: int) -> tuple[DataFrame, DataFrame | None]:
     """The stored edges, and `twin_id` with `group_id` for the cycles that hold many pairs."""
-    edges, n_edges = save_step(simple_edges(links))
-    if n_edges <= large:
+    edges = save_step(simple_edges(links))
+    if edges.count() <= large:
         return edges, None
     groups = cycle_groups(edges.withColumn("name", F.lit(""))).where(f"group_size > sqrt({large})")
-    cycles, n_members = save_step(groups.select("twin_id", "group_id"))
-    return edges, cycles if n_members else None
+    cycles = save_step(groups.select("twin_id", "group_id"))
+    return edges, None if cycles.isEmpty() else cycles
 
 
 def _with_group(rows: DataFrame, cycles: DataFrame, column: str = "twin_id") -> DataFrame:
@@ -99,15 +99,14 @@ def _with_group(rows: DataFrame, cycles: DataFrame, column: str = "twin_id") ->
 def _between_groups(edges: DataFrame, cycles: DataFrame) -> DataFrame:
     for end in ENDS:
         edges = _with_group(edges, cycles, end).drop(end).withColumnRenamed("group_id", end)
-    return save_step(simple_edges(edges))[0]
+    return save_step(simple_edges(edges))
 
 
-def _split_off_leaves(edges: DataFrame, end: str) -> tuple[DataFrame, DataFrame, int]:
-    """The edges whose `end` has no other edge at all, the other edges, and the number of leaves."""
+def _split_off_leaves(edges: DataFrame, end: str) -> tuple[DataFrame, DataFrame]:
+    """The edges whose `end` has no other edge at all, and the remaining edges."""
     touching = edges.select(F.explode(F.array(*ENDS)).alias(end)).groupBy(end).count()
-    marked, n_leaves = save_step(lookup(edges, touching, [end]), pending="count = 1")
-    leaves, others = marked.where("count = 1"), marked.where("count > 1")
-    return leaves.select(*ENDS), others.select(*ENDS), n_leaves
+    marked = save_step(lookup(edges, touching, [end]))
+    return marked.where("count = 1").select(*ENDS), marked.where("count > 1").select(*ENDS)
 
 
 def _sums(twins: DataFrame) -> list[Column]:

@@ -50,7 +50,7 @@ def publish_datasets(
 
     # Sorted by dataset, so that each of the writes below skips the row groups of the others.
     pages = with_bodies(lookup(complete_pages(index), scans, ["scan_id"]), fetches)
-    pages, _ = save_step(pages.select("dataset", *PAGE_KEY, "body").sortWithinPartitions("dataset"))
+    pages = save_step(pages.select("dataset", *PAGE_KEY, "body").sortWithinPartitions("dataset"))
     records = with_values(unnest_bodies(pages), position=scan_position())
     schemas = infer_schemas(records, "dataset", ["position"], reserved=SCAN_ORDER)
 

@@ -65,8 +65,8 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
 def cluster_shapes(twins: DataFrame, n_clusters: int, seed: int = 0) -> DataFrame:
     """Add a `cluster_id` by k-means over which keys stand in each twin's array `properties`."""
     twins = checkpoint(twins)
-    shapes, n_shapes = save_step(twins.groupBy("properties").count())
-    if min(n_shapes, n_clusters) < 2:
+    shapes = save_step(twins.groupBy("properties").count())
+    if min(shapes.count(), n_clusters) < 2:
         return twins.withColumn("cluster_id", F.lit(0))
     encoder = HashingTF(
         inputCol="properties", outputCol="features", numFeatures=_KEY_SLOTS, binary=True

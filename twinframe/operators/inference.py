@@ -156,6 +156,7 @@ def split_conflicts(census: DataFrame) -> DataFrame:
         .withColumn("n_kinds", F.count("*").over(Window.partitionBy("path")))
         .where("n_kinds > 1")
     )
+    # Sibling n gets the nth free suffix: n plus the real suffixes that have fewer free ones below.
     suffixed = r"(?s)^(.*)__([1-9][0-9]{0,8})\z"
     real_suffixes = (
         census.where(F.col("path").rlike(suffixed))
@@ -179,8 +180,10 @@ def split_conflicts(census: DataFrame) -> DataFrame:
 
 def case_clashes(census: DataFrame) -> DataFrame:
     """The keys of one object that Spark takes for one name, each with the `first_path` of them."""
-    keys = _fields(census).groupBy("path").agg(
-        F.sum("n_records").alias("n_records"), F.min("first_seen").alias("first_seen")
+    keys = (
+        _fields(census)
+        .groupBy("path")
+        .agg(F.sum("n_records").alias("n_records"), F.min("first_seen").alias("first_seen"))
     )
     alike = Window.partitionBy(parent_path(), F.lower(F.upper(last_key())))
     return (

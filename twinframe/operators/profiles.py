@@ -1,8 +1,12 @@
-"""What documents really hold, set against models, days and declared schemas."""
+"""What documents really hold, set against models, days and declared schemas.
+
+Rows with an empty path stand for whole documents, so totals come from the same pass as the details.
+Windows run over the aggregated fields only, never over records.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,8 +186,6 @@ def model_version_changes(twins: DataFrame) -> DataFrame:
         .where("old_model IS NOT NULL")
         .selectExpr("*", "explode(array(old_model, new_model)) AS model")
     )
-    listed = "nullif(concat_ws(',', sort_array(collect_set(if(model = {}, kind, NULL)))), '') AS {}"
-    kinds = [F.expr(listed.format(f"{side}_model", f"{side}_kinds")) for side in ("old", "new")]
     change_type = """
         CASE WHEN old_kinds IS NULL THEN 'added'
              WHEN new_kinds IS NULL THEN 'removed'
@@ -191,7 +193,7 @@ def model_version_changes(twins: DataFrame) -> DataFrame:
     return (
         lookup(census.where(f"path <> '' AND kind IN {FIELD_KINDS}"), pairs, ["model"])
         .groupBy("new_model", "path", "old_model")
-        .agg(*kinds)
+        .agg(_kinds_of("old_model").alias("old_kinds"), _kinds_of("new_model").alias("new_kinds"))
         .where("old_kinds IS DISTINCT FROM new_kinds")
         .selectExpr("new_model", "path", "old_model", change_type, "old_kinds", "new_kinds")
     )
@@ -242,6 +244,12 @@ def validate_twins(twins: DataFrame, model_fields: DataFrame) -> DataFrame:
     )
 
 
+def _kinds_of(model_column: str) -> Column:
+    """The kinds that one model has within a group, as sorted text; null if it has none."""
+    kinds = f"sort_array(collect_set(kind) FILTER (WHERE model = {model_column}))"
+    return F.expr(f"nullif(concat_ws(',', {kinds}), '')")
+
+
 def _property_census(twins: DataFrame) -> DataFrame:
     values = flatten(twins, ["model"], properties_only=True, with_root=True)
     return checkpoint(values.groupBy("model", "path", "kind").agg(F.count("*").alias("n_twins")))

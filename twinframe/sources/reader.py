@@ -34,7 +34,7 @@ def load_query(
     The answers are fetched once and kept, so the sample and the table see the same state.
     """
     sample = SourceOptions.parse(options).sample or DEFAULT_SAMPLE
-    fetches, _ = save_step(read_pages(spark, **options))
+    fetches = save_step(read_pages(spark, **options))
     return load_pages(fetches, schema, sample=sample, unsupported=unsupported)
 
 

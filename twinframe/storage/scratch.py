@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from twinframe.storage.files import Files
 
@@ -50,13 +49,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def save_step(rows: DataFrame, pending: str = "true") -> tuple[DataFrame, int]:
-    """Store one step of a loop; return it with the number of rows that match `pending`.
+def save_step(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, for loops and for rows that are filtered often.
 
-    A checkpoint would inherit the size estimates of its joins, which multiply from step to step.
-    A written table starts again from its true size. The rows are counted while they are written.
+    A checkpoint inherits the size estimates of its joins, which multiply from step to step. A
+    written table starts again from its true size.
     """
-    spark, counted = rows.sparkSession, Observation()
-    folder = new_folder(spark, "step")
-    rows.observe(counted, F.expr(f"count_if({pending}) AS pending")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), counted.get["pending"]
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

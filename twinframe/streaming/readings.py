@@ -80,7 +80,7 @@ class RoomAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, sensors: DataFrame):
         super().__init__(folder, StoredTable(spark, f"{folder}/alerts"))
-        self._sensors, _ = save_step(sensors.where("threshold IS NOT NULL"))
+        self._sensors = save_step(sensors.where("threshold IS NOT NULL"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return extract(stream, **reading_columns("co2")).where("co2 IS NOT NULL")
