@@ -28,8 +28,10 @@ _ACCEPTED_KINDS = "if(kind = 'string', array('string', 'timestamp'), array(kind)
 def unsupported_paths(records: DataFrame, sample: int = DEFAULT_SAMPLE) -> DataFrame:
     """The paths that hold arrays or nulls, and whether a fail-fast inference would meet them."""
     last_sampled = first_documents(records, sample).agg(F.max("record_id")).scalar()
+    # JSON has only one spelling for either, so most texts can be passed over unparsed.
+    suspects = records.where("contains(doc, 'null') OR contains(doc, '[')")
     return (
-        record_census(records)
+        record_census(suspects)
         .where(f"kind IN {UNSUPPORTED_KINDS}")
         .withColumn("in_sample", F.col("first_seen") <= last_sampled)
         .withColumnRenamed("first_seen", "first_record_id")
