@@ -28,9 +28,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aggregation before or after it, which is the usual case here. Joining on a hash of the key as
     well gives the join a partitioning of its own, so that a hot key is always split.
     """
-    key_hash = f"xxhash64(string({keys[0]})) AS _key_hash"
+    name = f"_hash_of_{keys[0]}"
+    key_hash = f"xxhash64(string({keys[0]})) AS {name}"
     left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, [*keys, name], how).drop(name)
 
 
 def in_even_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

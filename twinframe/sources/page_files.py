@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import twinframe.sources
 from twinframe.sources.task_files import resolve
-from twinframe.storage.files import Files, escape_glob
+from twinframe.storage.files import Files, escape_glob, qualify
 
 _FILE_NAME = "scan_%d_page_%d.json"
 _FILE_PATTERN = r"^scan_(-?[0-9]+)_page_(-?[0-9]+)\.json$"
@@ -23,6 +23,7 @@ def write_page_files(pages: DataFrame, folder: str, subfolders: int = 16) -> int
     gets its name only when it is whole, and a task that runs twice writes the same files again.
     Raise `subfolders` where the file system limits the entries of one folder.
     """
+    folder = qualify(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = resolve(folder)

@@ -1,19 +1,26 @@
 """File access inside Python tasks, which cannot use the file systems of the Spark session."""
 
-import os
 import re
+from urllib.parse import quote
 
 import pyarrow.parquet as pq
 from pyarrow import fs
 
+_QUALIFIED = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(/.*)", re.DOTALL)
 _DATA_FILE = re.compile(r"[^._].*\.parquet")
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Spark spells it."""
-    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]+:/", location):
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+    """The Arrow file system and path for a qualified location, as Spark spells it.
+
+    A bare path is refused: a task would take it for its own disk, wherever Spark looks for it.
+    """
+    parts = _QUALIFIED.fullmatch(location)
+    if not parts:
+        raise ValueError(f"Expected a path with its file system, like hdfs://host/a: {location}")
+    scheme, authority, path = parts.groups("")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
 
 class ParquetFolder:

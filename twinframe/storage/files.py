@@ -11,6 +11,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority under which the session resolves it.
+
+    A Python task knows nothing of the session's default file system, so it must get paths this way.
+    """
+    return Files(spark, path).qualify(path)
+
+
 class Files:
     """The Hadoop file system that holds `location`."""
 
@@ -18,6 +26,14 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualify(self, path: str) -> str:
+        """The full address of `path`."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._system.exists(self._path(path))
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths under `folder` that match `pattern`."""
         found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
@@ -37,12 +53,16 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         target, draft = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}")
         if self._system.exists(target):
             raise FileExistsError(path)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, target):

@@ -27,10 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for data that is needed until the application ends."""
+    """An unused, qualified path in the shared folder, kept until the application ends."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = Files(spark, shared).temporary_folder(shared, "twinframe")
+        files = Files(spark, shared)
+        _own_folders[shared] = files.temporary_folder(files.qualify(shared), "twinframe")
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
