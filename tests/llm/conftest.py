@@ -1,0 +1,10 @@
+import os
+from pathlib import Path
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def corpus_dir():
+    """A corpus of a thousand documents with their labels, embeddings and pages."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
