@@ -34,6 +34,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, [*keys, name], how).drop(name)
 
 
+def sift(
+    rows: DataFrame, wanted: DataFrame, key: str, n_words: int = 2**20
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `key` may be in `wanted` and the rest.
+
+    Only the first part then needs to enter a join. The sieve is a bitmap of hashes, broadcast as at
+    most `n_words` rows of 64 bits. With more keys than bits it holds little back, but never errs.
+    """
+    word, bits = f"_word_of_{key}", f"_bits_of_{key}"
+    own_word = F.pmod(F.xxhash64(key), F.lit(n_words)).alias(word)
+    own_bit = F.expr(f"shiftleft(1L, hash({key}))")
+    bitmap = wanted.groupBy(own_word).agg(F.bit_or(own_bit).alias(bits))
+    marked = rows.select("*", own_word).join(F.broadcast(bitmap), word, "left")
+    may_match = own_bit.bitwiseAND(F.zeroifnull(bits)) != 0
+    return marked.where(may_match).drop(word, bits), marked.where(~may_match).drop(word, bits)
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key` is in `wanted`, and few others: the first part of `sift`."""
+    return sift(rows, wanted, key)[0]
+
+
+def set_digest(column: str) -> Column:
+    """An aggregate of 128 bits that tells sets of distinct values apart without collecting them."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), column))) for half in (0, 1))
+    return F.concat_ws(" ", *halves)
+
+
 def in_even_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add a `block` for `with_running` that cuts the sorted rows into pieces of equal size."""
     ranges = rows.repartitionByRange(key, *order)
