@@ -41,18 +41,6 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     return lookup(keyed, findings.withColumnRenamed("key", name), [name], "left").drop(name)
 
 
-def sifted(rows: DataFrame, wanted: DataFrame, key: str, n_words: int = 2**20) -> DataFrame:
-    """All `rows` whose `key` is in `wanted`, and few others, so that a join shuffles less.
-
-    The sieve is a bitmap of hashes, broadcast as at most `n_words` rows of 64 bits each.
-    """
-    word = F.pmod(F.xxhash64(key), F.lit(n_words)).alias("word")
-    bit = F.expr(f"shiftleft(1L, hash({key}))")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    marked = rows.select("*", word).join(F.broadcast(bitmap), "word")
-    return marked.where(bit.bitwiseAND(F.col("bits")) != 0).drop("word", "bits")
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of `struct` as a column. The struct is computed once per row."""
     names = rows.select(struct).schema[0].dataType.names

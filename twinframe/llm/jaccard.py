@@ -16,11 +16,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinframe.llm.columns import WORD, attach, document_key, sifted
+from twinframe.llm.columns import WORD, attach, document_key
 from twinframe.llm.forest import Forest, shared_nodes, signature
 from twinframe.llm.tasks import map_texts, text_slices
 from twinframe.llm.tiles import compare_in_tiles, linked_groups
-from twinframe.operators.keyed import lookup
+from twinframe.operators.keyed import lookup, sifted
 from twinframe.storage import save_step
 
 _SKETCH = pa.struct({"key": pa.binary(), "size": pa.int32(), "signature": pa.binary()})
