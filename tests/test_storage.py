@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from tests.compare import assert_same_rows
+from twinframe.ingest.ledger import Ledger
 from twinframe.operators.keyed import newest
 from twinframe.storage import MergedTable, StoredTable, save_step
 from twinframe.storage.scratch import shared_folder
@@ -42,6 +43,22 @@ def test_upserts_are_merged_before_and_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(), [(n, min(n, 4)) for n in range(6)])
 
 
+def test_a_very_late_row_makes_the_ledger_read_only_its_own_blocks(spark, tmp_path):
+    def ids(*values):
+        return spark.sql(f"SELECT bigint(col) AS record_id FROM explode(array{values})")
+
+    ledger, block = Ledger(spark, str(tmp_path)), 2**20
+    ledger.hold()
+    for number in range(50):
+        ledger.add(ids(number * block, number * block + 63), number)
+    assert len(ledger.folders()) < 40
+
+    batch = ids(-1, 0, 1, 49 * block + 63, 49 * block + 64)
+    assert_same_rows(ledger.unseen(batch), [(-1,), (1,), (49 * block + 64,)])
+    files = ledger.blocks_of(batch).inputFiles()
+    assert sorted(file.split("/")[-2] for file in files) == ["block=0", "block=49"]
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     rows = save_step(spark.range(5))
     assert rows.count() == 5

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from twinframe.functions import is_object_at, string_at, utc_day
 from twinframe.functions.pointers import ROOT
 from twinframe.functions.strict import DOCUMENT, cast_sql
+from twinframe.ingest.ledger import Ledger
 from twinframe.operators.conform import typed_columns
 from twinframe.operators.documents import parse_documents, readable, with_values
 from twinframe.operators.fields import field_totals
@@ -17,7 +18,7 @@ from twinframe.operators.keyed import drop_copies
 from twinframe.operators.readings import DATA_PATH, reading_columns
 from twinframe.operators.schemas import Field, extend_schema, fields_of, storable
 from twinframe.operators.twins import ID_PATH
-from twinframe.storage import StoredTable, checkpoint
+from twinframe.storage import StoredTable, checkpoint, next_number
 
 _CHECKED_METRICS = ("temperature", "co2", "humidity")
 _RECORD_COLUMNS = ["record_id", "twin_id", "fetched_at"]
@@ -82,14 +83,15 @@ class EvolvingReadings:
     """Readings appended by UTC day of `fetched_at`, each day first adding the fields it shows.
 
     Columns are never renamed or retyped, and rows stay null in the columns of later days. The
-    schema is stored with each append, and each column notes the day it was `added_on`. A day is
-    taken to be whole when it is appended.
+    schema is stored with each append, and each column notes the day it was `added_on`. No day is
+    ever closed: a late record is appended by the next run, and fills all columns that fit it.
     """
 
     _KEYS = (*_RECORD_COLUMNS, "fetch_day")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder)
+        self.table = StoredTable(spark, f"{folder}/readings")
+        self.ledger = Ledger(spark, f"{folder}/appended")
 
     def schema(self) -> StructType:
         """The columns that come from the documents."""
@@ -100,20 +102,24 @@ class EvolvingReadings:
     def catch_up(
         self, records: DataFrame, days_per_append: int = 1, last_day: date = date.max
     ) -> None:
-        """Append the days after the last stored one, oldest first.
+        """Append the records that have landed since the last run, oldest day first.
 
-        Set `last_day` to hold back days whose rows are still arriving. Several days in one append
-        take one pass instead of one each, and give the same table.
+        `last_day` holds back later days. Several days in one append take one pass instead of one
+        each, and give the same table.
         """
-        stored = self.table.last_number() or 0
-        all_days = records.select(utc_day("fetched_at")).distinct().collect()
-        pending = sorted(day for (day,) in all_days if day.toordinal() > stored and day <= last_day)
-        for start in range(0, len(pending), days_per_append):
-            days = pending[start : start + days_per_append]
+        appended, noted = self.table.last_number(), self.ledger.last_number()
+        if appended != noted:
+            # The last run stopped between appending records and noting them.
+            self.ledger.add(self.table.read_since(noted), appended)
+        pending = self.ledger.unseen(records)
+        all_days = pending.select(utc_day("fetched_at")).distinct().collect()
+        due = sorted(day for (day,) in all_days if day <= last_day)
+        for start in range(0, len(due), days_per_append):
+            days = due[start : start + days_per_append]
             period = f"'{days[0]} 00:00:00Z' AND '{days[-1]} 23:59:59.999999Z'"
-            self._append(records.where(f"fetched_at BETWEEN {period}"), days[-1].toordinal())
+            self._append(pending.where(f"fetched_at BETWEEN {period}"))
         if self.table.last_number() is None:
-            self._append(records.where("false"), 0)
+            self._append(records.where("false"))
 
     def account(self) -> DataFrame:
         """Per scalar field: the day it was added, its sibling number and how many rows fill it."""
@@ -122,21 +128,21 @@ class EvolvingReadings:
             "path", "kind", "date(added_on) AS added_on", "sibling", "n_filled"
         )
 
-    def _append(self, records: DataFrame, number: int) -> None:
+    def _append(self, records: DataFrame) -> None:
         dated = records.withColumn("fetch_day", utc_day("fetched_at"))
-        first_sightings = (
-            record_census(dated, by=["fetch_day"])
-            .groupBy("path", "kind")
-            .agg(F.expr("min(struct(fetch_day, first_seen)) AS first_seen"))
-        )
-        found = [
-            Field(row.path, row.kind, metadata={"added_on": str(row.first_seen.fetch_day)})
-            for row in collect_census(first_sightings)
-        ]
-        schema = storable(extend_schema(self.schema(), found, reserved=self._KEYS))
+        census = collect_census(record_census(dated, by=["fetch_day"]))
+        schema = self.schema()
+        known = {(field.path, field.kind) for field in fields_of(schema)}
+        for day in sorted({row.fetch_day for row in census}):
+            note = {"added_on": str(day)}
+            shown = [Field(row.path, row.kind, (), note) for row in census if row.fetch_day == day]
+            schema = storable(extend_schema(schema, shown, reserved=self._KEYS))
         existed = {
             (field.path, field.kind): f"fetch_day >= DATE '{field.metadata['added_on']}'"
             for field in fields_of(schema)
+            if (field.path, field.kind) not in known
         }
         typed = readable(dated).select(*self._KEYS, *typed_columns(schema, existed))
+        number = next_number(self.table)
         self.table.append(drop_copies(typed), number)
+        self.ledger.add(records, number)

@@ -1,51 +1,91 @@
 """A stored mirror of the links in the newest full export, with a log of how it got there."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinframe.functions import string_at
-from twinframe.graph.links import LINK_KEY, latest_links
+from twinframe.graph.links import LINK_KEY, as_links
+from twinframe.ingest.ledger import Ledger
+from twinframe.operators.keyed import newest
 from twinframe.operators.twins import ETAG_PATH
-from twinframe.storage import StoredTable
+from twinframe.storage import MergedTable, StoredTable, next_number
+from twinframe.storage.files import Files
 
 _MIRRORED = ["target_id", "name", "etag"]
 
-# Numbers the write that creates the tables when there is no export yet.
-_BEFORE_ANY_EXPORT = -(2**31)
-
 
 class RelationshipMirror:
-    """Exports are applied in rising order, and each is taken to be whole when it is applied."""
+    """Each export has a table of its links, and one of its changes from the export before.
+
+    No export is ever closed. A late row is merged into its export, whose changes are then logged
+    anew, as are those of the export after it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.links = StoredTable(spark, f"{folder}/links")
-        self.log = StoredTable(spark, f"{folder}/changes")
+        self._spark, self._folder = spark, folder
+        self.ledger = Ledger(spark, f"{folder}/applied")
 
     def catch_up(self, records: DataFrame, last_export: int | None = None) -> None:
-        """Apply the exports after the last logged one. `last_export` holds back unfinished ones."""
-        if (logged := self.log.last_number()) is not None:
-            records = records.where(F.col("export_no") > logged)
+        """Apply the records that have landed since the last run, export by export.
+
+        `last_export` holds back exports that are still arriving, whose missing links would be
+        logged as deleted until they land.
+        """
         if last_export is not None:
             records = records.where(F.col("export_no") <= last_export)
+        pending = self.ledger.unseen(records)
         # One number per export: their count follows the calendar, not the size of the graph.
-        exports = sorted(row.export_no for row in records.select("export_no").distinct().collect())
-        for export_no in exports or [_BEFORE_ANY_EXPORT]:
-            self.apply(records.where(F.col("export_no") == export_no), export_no)
+        for (export_no,) in sorted(pending.select("export_no").distinct().collect()):
+            export = pending.where(F.col("export_no") == export_no)
+            self.apply(export, export_no)
+            self.ledger.add(export, next_number(self.ledger))
 
-    def apply(self, export: DataFrame, export_no: int) -> None:
-        """Bring the mirror to the state of one export, and log its inserts, updates and deletes.
+    def apply(self, records: DataFrame, export_no: int) -> None:
+        """Merge records into their export and correct the log. Doing so again changes nothing."""
+        links = as_links(records, etag=string_at(ETAG_PATH)).dropna(subset=LINK_KEY)
+        state = self._state(export_no)
+        state.upsert(links.select(*LINK_KEY, "record_id", *_MIRRORED), next_number(state))
+        logged = self.exports()
+        self._log(max((other for other in logged if other < export_no), default=None), export_no)
+        if later := [other for other in logged if other > export_no]:
+            self._log(export_no, later[0])
 
-        The log is written last and from stored states, so a stop in between loses nothing.
-        """
-        if self.log.has(export_no):
-            return
-        last = self.log.last_number()
-        state = latest_links(export, etag=string_at(ETAG_PATH)).select(*LINK_KEY, *_MIRRORED)
-        self.links.replace(state, export_no)
-        after = self.links.read(as_of=export_no)
-        before = after.where("false") if last is None else self.links.read(as_of=last)
-        changes = link_changes(before, after).select(F.lit(export_no).alias("export_no"), "*")
-        self.log.append(changes, export_no)
+    def exports(self) -> list[int]:
+        """The numbers of the exports in the log, in rising order."""
+        folders = Files(self._spark, self._folder).glob(self._folder, "export_*")
+        begun = sorted(int(folder.rpartition("_")[2]) for folder in folders)
+        return [export_no for export_no in begun if self._changes(export_no).folders()]
+
+    def links(self) -> DataFrame:
+        """The links of the newest export."""
+        return self._links_of(max(self.exports(), default=None))
+
+    def log(self) -> DataFrame:
+        """The inserts, updates and deletes of all exports."""
+        logs = [self._changes(export_no).read() for export_no in self.exports()]
+        return reduce(DataFrame.union, logs or [self._differences(None, None)])
+
+    def _log(self, before: int | None, export_no: int) -> None:
+        self._changes(export_no).replace(self._differences(before, export_no))
+
+    def _differences(self, before: int | None, export_no: int | None) -> DataFrame:
+        changes = link_changes(self._links_of(before), self._links_of(export_no))
+        return changes.select(F.lit(export_no).cast("int").alias("export_no"), "*")
+
+    def _links_of(self, export_no: int | None) -> DataFrame:
+        columns = [*LINK_KEY, *_MIRRORED]
+        if export_no is None:
+            return self._spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in columns))
+        return self._state(export_no).read().select(*columns)
+
+    def _state(self, export_no: int) -> MergedTable:
+        last_record = partial(newest, keys=LINK_KEY, order=["record_id"])
+        return MergedTable(self._spark, f"{self._folder}/export_{export_no}/links", last_record)
+
+    def _changes(self, export_no: int) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder}/export_{export_no}/changes")
 
 
 def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:

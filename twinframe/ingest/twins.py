@@ -6,29 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinframe.functions.strict import DOCUMENT
+from twinframe.ingest.ledger import Ledger
 from twinframe.operators.keyed import drop_copies, newest
 from twinframe.operators.twins import identify, identity_columns
-from twinframe.storage import MergedTable, checkpoint
+from twinframe.storage import MergedTable, checkpoint, next_number
 
 
-def arrival_batches(
-    records: DataFrame, n_batches: int, after: int | None = None
-) -> Iterator[tuple[DataFrame, int]]:
-    """Cut the records with a `record_id` above `after` into ranges; yield each with its last id.
-
-    That id numbers the batch, so a table's last number tells which records it has already seen.
-    """
-    if after is not None:
-        records = records.where(F.col("record_id") > after)
-    lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
+def arrival_batches(records: DataFrame, ledger: Ledger, n_batches: int) -> Iterator[DataFrame]:
+    """Cut the records that the ledger lacks into ranges of `record_id`."""
+    pending = ledger.unseen(records)
+    lowest, highest = pending.agg(F.min("record_id"), F.max("record_id")).first()
     if lowest is None:
-        # An empty batch, so that tables exist even before their first record.
-        yield records, -(2**63)
+        if ledger.last_number() is None:
+            # An empty batch, so that tables exist even before their first record.
+            yield pending
         return
     width = (highest - lowest) // n_batches + 1
     for first in range(lowest, highest + 1, width):
-        last = min(first + width - 1, highest)
-        yield records.where(F.col("record_id").between(first, last)), last
+        yield pending.where(F.col("record_id").between(first, min(first + width - 1, highest)))
 
 
 class CurrentTwins:
@@ -37,11 +32,14 @@ class CurrentTwins:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = MergedTable(spark, f"{folder}/twins", self._merge)
         self.quarantine = MergedTable(spark, f"{folder}/quarantine", drop_copies)
+        self.ledger = Ledger(spark, f"{folder}/applied")
 
     def catch_up(self, records: DataFrame, n_batches: int = 1) -> None:
-        """Apply the records that arrived since the last run."""
-        for batch, number in arrival_batches(records, n_batches, self.table.last_number()):
+        """Apply the records that have landed since the last run, whatever their ids."""
+        for batch in arrival_batches(records, self.ledger, n_batches):
+            number = next_number(self.quarantine, self.table)
             self.apply(batch, number)
+            self.ledger.add(batch, number)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Upsert one batch. Applying records again, under any number, changes nothing."""
@@ -91,11 +89,14 @@ class VersionHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.sightings = MergedTable(spark, f"{folder}/sightings", self._one_per_export)
         self.table = MergedTable(spark, f"{folder}/versions", self._last_rebuilt)
+        self.ledger = Ledger(spark, f"{folder}/applied")
 
     def catch_up(self, records: DataFrame, n_batches: int = 1) -> None:
-        """Apply the records that arrived since the last run."""
-        for batch, number in arrival_batches(records, n_batches, self.table.last_number()):
+        """Apply the records that have landed since the last run, whatever their ids."""
+        for batch in arrival_batches(records, self.ledger, n_batches):
+            number = next_number(self.sightings, self.table)
             self.apply(batch, number)
+            self.ledger.add(batch, number)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Add one batch, closing the open versions that it changes."""

@@ -1,6 +1,14 @@
 """Where results and intermediate tables are kept: Parquet in folders that all executors share."""
 
 from twinframe.storage.scratch import cached, checkpoint, new_folder, save_step
-from twinframe.storage.tables import MergedTable, StoredTable
+from twinframe.storage.tables import MergedTable, StoredTable, next_number
 
-__all__ = ["MergedTable", "StoredTable", "cached", "checkpoint", "new_folder", "save_step"]
+__all__ = [
+    "MergedTable",
+    "StoredTable",
+    "cached",
+    "checkpoint",
+    "new_folder",
+    "next_number",
+    "save_step",
+]

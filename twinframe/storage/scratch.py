@@ -50,12 +50,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def save_step(rows: DataFrame) -> DataFrame:
+def save_step(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, for loops and for rows that are filtered often.
 
     A checkpoint inherits the size estimates of its joins, which multiply from step to step. A
     written table starts again from its true size.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -33,6 +33,11 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
+        self._held: list[_Write] | None = None
+
+    def hold(self) -> None:
+        """List the writes once and remember them, for a long-running writer such as a stream."""
+        self._held = self._listed()
 
     def last_number(self) -> int | None:
         """The number of the newest write, which tells a restarted job where to go on."""
@@ -43,17 +48,15 @@ class StoredTable:
         last = self.last_number()
         return last is not None and last >= number
 
-    def append(self, rows: DataFrame, number: int) -> None:
+    def append(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
         """Add rows. Their schema becomes the table's, so it may add columns but not change any."""
-        self._write(rows, number, _ADDED)
+        self._write(rows, number, _ADDED, partition_by)
 
     def replace(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Make `rows` the whole content. Without a `number` the write always takes place."""
-        if number is None:
-            number = (self.last_number() or 0) + 1
-        self._write(rows, number, _FULL, partition_by)
+        self._write(rows, next_number(self) if number is None else number, _FULL, partition_by)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the write `as_of`."""
@@ -80,6 +83,9 @@ class StoredTable:
         return [write.folder for write in self._writes() if write.folder not in current]
 
     def _writes(self) -> list[_Write]:
+        return self._listed() if self._held is None else self._held
+
+    def _listed(self) -> list[_Write]:
         writes = {}
         for marker in sorted(self._files.glob(self.path, f"*/{_SCHEMA_FILE}")):
             folder = marker.rpartition("/")[0]
@@ -87,13 +93,13 @@ class StoredTable:
             writes.setdefault(number, _Write(int(number), scope, folder))
         return sorted(writes.values())
 
-    def _write(
-        self, rows: DataFrame, number: int, scope: str, partition_by: Sequence[str] = ()
-    ) -> None:
+    def _write(self, rows: DataFrame, number: int, scope: str, partition_by: Sequence[str]) -> None:
         if not self.has(number):
             folder = f"{self.path}/{scope}_{number}_{uuid.uuid4().hex}"
             rows.write.parquet(folder, partitionBy=list(partition_by) or None)
             self._files.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+            if self._held is not None:
+                self._held.append(_Write(number, scope, folder))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -123,13 +129,13 @@ class MergedTable(StoredTable):
         self._merge = merge
         self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
+    def upsert(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
         """Merge a batch into the table."""
         folders = self.folders()
         if len(folders) > self._compact_after and self._outweigh_oldest(folders):
-            self.replace(self._merge(self._scan(folders).unionByName(rows)), number)
+            self.replace(self._merge(self._scan(folders).unionByName(rows)), number, partition_by)
         else:
-            self.append(self._merge(rows), number)
+            self.append(self._merge(rows), number, partition_by)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The merged state as it is now, or as it was after the write `as_of`."""
@@ -140,3 +146,8 @@ class MergedTable(StoredTable):
     def _outweigh_oldest(self, folders: list[str]) -> bool:
         oldest, *later = map(self._files.size, folders)
         return sum(later) >= oldest
+
+
+def next_number(*tables: StoredTable) -> int:
+    """A number that none of the tables has reached."""
+    return max(table.last_number() or 0 for table in tables) + 1

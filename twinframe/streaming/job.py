@@ -1,9 +1,9 @@
 """What all streaming jobs share: a folder with their tables and their checkpoint."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from twinframe.ingest.ledger import Ledger
 from twinframe.operators.keyed import drop_copies
 from twinframe.storage import StoredTable, cached
 
@@ -22,6 +22,10 @@ class StreamJob:
         self.table = table
         self._checkpoint = f"{folder}/checkpoint"
 
+    def tables(self) -> list[StoredTable]:
+        """All tables that the job writes."""
+        return [value for value in vars(self).values() if isinstance(value, StoredTable)]
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming query."""
         return stream
@@ -36,6 +40,8 @@ class StreamJob:
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"`."""
+        for table in self.tables():
+            table.hold()
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -53,21 +59,21 @@ class StreamJob:
         self.store(batch, number)
 
 
-def append_unseen(table: StoredTable, batch: DataFrame, number: int) -> DataFrame:
-    """Append the records of a batch that `table` doesn't hold yet, and return them as stored."""
-    if table.last_number() is None:
-        table.append(drop_copies(batch), number)
-    elif not table.has(number):
-        with cached(drop_copies(batch)) as records:
-            seen = within_range_of(table.read(), records, "record_id")
-            table.append(records.join(seen, "record_id", "left_anti"), number)
-    return table.read_since(number - 1)
+class OncePerRecord(StreamJob):
+    """A job that must count each `record_id` once, in whichever batches its copies come.
+
+    A batch reads only the blocks of the ledger that its own ids fall in, however old they are.
+    """
 
+    def __init__(self, folder: str, table: StoredTable):
+        super().__init__(folder, table)
+        self.ledger = Ledger(table.spark, f"{folder}/seen")
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose `column` lies in the range that it has in a batch.
+    def store(self, batch: DataFrame, number: int) -> None:
+        with cached(drop_copies(batch)) as records:
+            self.store_unseen(self.ledger.unseen(records, as_of=number - 1), number)
+            self.ledger.add(records, number)
 
-    Ids rise with time, so Parquet statistics let this skip nearly all of a long history.
-    """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))
+    def store_unseen(self, records: DataFrame, number: int) -> None:
+        """Write the records of a micro-batch that no earlier one had. By default they are added."""
+        self.table.append(records, number)

@@ -17,7 +17,7 @@ from twinframe.operators.pages import (
     scan_progress,
 )
 from twinframe.storage import MergedTable, cached
-from twinframe.streaming.job import StreamJob, within_range_of
+from twinframe.streaming.job import StreamJob
 
 
 def _one_row_per_fetch(rows: DataFrame) -> DataFrame:
@@ -78,7 +78,9 @@ class ScanProgress(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self.fetches.upsert(batch, number)
         touched = self.fetches.read_since(number - 1).select("scan_id")
-        candidates = within_range_of(self.fetches.read(), touched, "scan_id")
+        # Ids rise with time, so Parquet statistics let this skip most of a long history.
+        id_range = touched.agg(F.min("scan_id"), F.max("scan_id")).first()
+        candidates = self.fetches.read().where(F.col("scan_id").between(*id_range))
         fetches = of_scans(candidates, touched.distinct())
         self.table.upsert(scan_progress(fetches), number)
 

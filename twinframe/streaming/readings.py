@@ -8,7 +8,7 @@ from twinframe.operators.documents import extract
 from twinframe.operators.keyed import lookup, newest
 from twinframe.operators.readings import climate_totals, reading_columns, timed_readings
 from twinframe.storage import MergedTable, StoredTable, save_step
-from twinframe.streaming.job import StreamJob, append_unseen
+from twinframe.streaming.job import OncePerRecord, StreamJob
 
 
 class CorrectedReadings(StreamJob):
@@ -25,7 +25,7 @@ class CorrectedReadings(StreamJob):
         return newest(rows, ["twin_id", "observed_at"], ["record_id"])
 
 
-class HourlyStatistics(StreamJob):
+class HourlyStatistics(OncePerRecord):
     """Readings, mean temperature and highest co2 per sensor and UTC hour of observed time.
 
     A reading is set aside if it has no twin, or if its observed time is missing or too far from
@@ -36,7 +36,6 @@ class HourlyStatistics(StreamJob):
         self, spark: SparkSession, folder: str, minutes_behind: int = 120, minutes_ahead: int = 10
     ):
         super().__init__(folder, MergedTable(spark, f"{folder}/hours", self._add_up))
-        self.seen = StoredTable(spark, f"{folder}/seen")
         self.set_aside = StoredTable(spark, f"{folder}/set_aside")
         self._counts = (
             "twin_id IS NOT NULL AND unix_micros(observed_at) - unix_micros(fetched_at) BETWEEN"
@@ -46,11 +45,10 @@ class HourlyStatistics(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return extract(stream, **reading_columns("temperature", "co2"))
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        readings = append_unseen(self.seen, batch, number)
-        self.set_aside.append(readings.where(f"({self._counts}) IS NOT TRUE"), number)
+    def store_unseen(self, records: DataFrame, number: int) -> None:
+        self.set_aside.append(records.where(f"({self._counts}) IS NOT TRUE"), number)
         hours = (
-            readings.where(self._counts)
+            records.where(self._counts)
             .groupBy("twin_id", F.window("observed_at", "1 hour").start.alias("window_start"))
             .agg(*climate_totals())
         )
@@ -72,7 +70,7 @@ class HourlyStatistics(StreamJob):
         return rows.groupBy("twin_id", "window_start").agg(*sums, F.max("max_co2").alias("max_co2"))
 
 
-class RoomAlerts(StreamJob):
+class RoomAlerts(OncePerRecord):
     """One alert for each reading whose co2 is above the threshold of its sensor.
 
     `sensors` has `twin_id`, `threshold` and `room_id`, and is read once when the job is made.
@@ -88,10 +86,10 @@ class RoomAlerts(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         alerts = lookup(batch, self._sensors, ["twin_id"]).where("co2 > threshold")
         columns = ["record_id", "twin_id", "room_id", "observed_at", "co2", "threshold"]
-        append_unseen(self.table, alerts.select(*columns), number)
+        super().store(alerts.select(*columns), number)
 
 
-class ReportingSessions(StreamJob):
+class ReportingSessions(OncePerRecord):
     """Each sensor's periods without a gap of more than `gap_minutes` between observed times.
 
     The table holds periods, and merging it joins those that come close enough, so a late reading
@@ -100,24 +98,19 @@ class ReportingSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(folder, MergedTable(spark, f"{folder}/sessions", self._join_periods))
-        self.seen = StoredTable(spark, f"{folder}/seen")
         self._gap = gap_minutes * MICROS_PER_MINUTE
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return timed_readings(stream).drop("fetched_at")
 
-    def store(self, batch: DataFrame, number: int) -> None:
+    def store_unseen(self, records: DataFrame, number: int) -> None:
         # Readings within a slot as long as the gap always share a session. So however busy a
         # sensor is, it brings only one row per slot to the window in `_join_periods`.
         slot = F.expr(f"unix_micros(observed_at) - pmod(unix_micros(observed_at), {self._gap})")
-        periods = (
-            append_unseen(self.seen, batch, number)
-            .groupBy("twin_id", slot.alias("slot"))
-            .agg(
-                F.min("observed_at").alias("session_start"),
-                F.max("observed_at").alias("session_end"),
-                F.count("*").alias("n_readings"),
-            )
+        periods = records.groupBy("twin_id", slot.alias("slot")).agg(
+            F.min("observed_at").alias("session_start"),
+            F.max("observed_at").alias("session_end"),
+            F.count("*").alias("n_readings"),
         )
         self.table.upsert(periods.drop("slot"), number)
 
