@@ -17,14 +17,12 @@ from twinframe.functions.pointers import last_key, parent_path, path_depth
 from twinframe.functions.strict import DOCUMENT, FIELD_KINDS, UNSUPPORTED_KINDS
 from twinframe.operators.documents import distinct_shapes
 from twinframe.operators.flatten import flatten
-from twinframe.operators.schemas import Field, extend_schema
+from twinframe.operators.keyed import in_even_blocks, with_running
+from twinframe.operators.schemas import Field, extend_schema, fields_of
 from twinframe.storage import checkpoint
 
 DEFAULT_SAMPLE = 30
 
-# The widest schema that is built. Documents that use ids as keys would give one without end.
-MAX_FIELDS = 10_000
-
 Unsupported = Literal["skip", "keep", "fail"]
 
 
@@ -61,16 +59,18 @@ def infer_schema(
     sample: int | None = DEFAULT_SAMPLE,
     unsupported: Unsupported = "skip",
     reserved: Iterable[str] = (),
+    max_fields: int | None = None,
 ) -> StructType:
     """One schema for the first `sample` documents by `order`, or for all if that is None.
 
-    Without documents there is nothing to infer from, which is an error.
+    Without documents there is nothing to infer from, which is an error. So is a schema wider than
+    `max_fields`, a guard against documents that use ids as keys; by default there is no limit.
     """
     if sample is not None:
         if sample < 1:
             raise ValueError(f"The sample must hold at least 1 record; got {sample}")
         documents = documents.orderBy(*order).limit(sample)
-    census = collect_census(type_census(documents, order, with_root=True))
+    census = collect_census(type_census(documents, order, with_root=True), unsupported, max_fields)
     if not census:
         raise SchemaError("There are no records to infer a schema from")
     return schema_from_census(census, unsupported=unsupported, reserved=reserved)
@@ -83,9 +83,16 @@ def infer_schemas(
     base: StructType | None = None,
     reserved: Iterable[str] = (),
 ) -> dict[str, StructType]:
-    """A schema for each value of the column `by`, from one pass over all documents."""
+    """A schema for each value of the column `by`, from one pass over all documents.
+
+    What lies in a VARIANT column of `base` is kept there, and gets no columns of its own.
+    """
+    census = type_census(documents, order, [by], with_root=True)
+    for field in fields_of(base or StructType()):
+        if field.kind == "variant":
+            census = census.where(~F.concat("path", F.lit("/")).startswith(f"{field.path}/"))
     groups = defaultdict(list)
-    for row in collect_census(type_census(documents, order, [by], with_root=True)):
+    for row in collect_census(census):
         groups[row[by]].append(row)
     return {
         group: schema_from_census(census, base, reserved=reserved)
@@ -93,15 +100,25 @@ def infer_schemas(
     }
 
 
-def collect_census(census: DataFrame, max_fields: int = MAX_FIELDS) -> list[Row]:
-    """The rows of a census in order of first appearance, if they are few enough for a schema."""
-    rows = census.orderBy("first_seen", last_key(), "path").limit(max_fields + 1).collect()
-    if len(rows) > max_fields:
-        raise SchemaError(
-            f"The documents hold more than {max_fields} fields. Look at their type census, and"
-            " declare a schema that reads the wide objects as VARIANT"
-        )
-    return rows
+def collect_census(
+    census: DataFrame, unsupported: Unsupported = "skip", max_fields: int | None = None
+) -> list[Row]:
+    """The rows of a census that shape its schema, in order of first appearance.
+
+    Skipped arrays and nulls matter only if their key looks like the name of a sibling.
+    """
+    is_field = F.col("kind").isin(*FIELD_KINDS)
+    if max_fields is not None:
+        census = checkpoint(census)
+        if census.where(is_field & (F.col("path") != "")).count() > max_fields:
+            raise SchemaError(
+                f"The documents hold more than {max_fields} fields. Look at their type census,"
+                " and declare a schema that reads the wide objects as VARIANT"
+            )
+    if unsupported == "skip":
+        census = census.where(is_field | F.col("path").rlike(r"__[0-9]+\z"))
+    rows = census.withColumn("last_key", last_key()).collect()
+    return sorted(rows, key=lambda row: (row.first_seen, row.last_key, row.path))
 
 
 def schema_from_census(
@@ -199,14 +216,16 @@ def nested_layout(census: DataFrame) -> DataFrame:
         {"parent_path": parent_path(), "field_key": last_key(), "depth": path_depth()}
     )
     children = fields.groupBy(F.col("parent_path").alias("path"), F.lit("object").alias("kind"))
-    place = Window.partitionBy("parent_path").orderBy("first_seen", "field_key")
-    return fields.join(children.count(), ["path", "kind"], "left").select(
+    order = ["first_seen", "field_key"]
+    blocks = in_even_blocks(fields.withColumn("one", F.lit(1)), "parent_path", order)
+    placed = with_running(blocks, "n_before", F.sum, "one", key="parent_path", order=order)
+    return placed.join(children.count(), ["path", "kind"], "left").select(
         "path",
         "kind",
         "parent_path",
         "field_key",
         "depth",
-        (F.row_number().over(place) - 1).alias("ordinal"),
+        F.zeroifnull("n_before").cast("int").alias("ordinal"),
         F.zeroifnull("count").alias("n_children"),
     )
 

@@ -119,8 +119,13 @@ def storable(schema: T.StructType) -> T.StructType:
 
 
 def save_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
-    """Write a schema to a new file, so that later loads need no inference."""
-    Files(spark, path).write_text(path, schema.json())
+    """Write a schema to a file, so that later loads need no inference.
+
+    A file that holds the same schema is left as it is. Any other raises `FileExistsError`.
+    """
+    files = Files(spark, path)
+    if not (files.exists(path) and files.read_text(path) == schema.json()):
+        files.write_text(path, schema.json())
 
 
 def load_schema(spark: SparkSession, path: str) -> T.StructType:
