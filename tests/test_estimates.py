@@ -135,6 +135,17 @@ def test_co2_estimates_withstand_absurd_numbers(spark, odd):
             assert predicted == pytest.approx(430 + 60 * people[record_id], abs=30)
 
 
+def test_co2_estimates_follow_a_large_hall_in_which_co2_levels_off(spark, tmp_path):
+    def reading(n):
+        people = 100 if n % 11 == 0 else n % 4
+        data = {"people": people, "co2": min(430 + 60 * people, 1_500) + n % 7}
+        return n, "a", START, json.dumps({"dt": {"data": data}})
+
+    folder = write_landing(tmp_path, {"reading_records": [reading(n) for n in range(2_000)]})
+    rows = rows_of(estimates.learn_co2_fill(spark, folder))
+    assert len(rows) == 400 and all(abs(co2 - predicted) < 7 for *_, co2, predicted in rows)
+
+
 def test_held_out_rows_teach_nothing(spark, tmp_path):
     twin = json.dumps({"$dtId": "a", "$metadata": {"$model": "m"}})
     reading = json.dumps({"dt": {"data": {"people": 1, "co2": 500}}})

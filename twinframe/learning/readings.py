@@ -1,6 +1,10 @@
-"""Lines fitted to sensor readings. Each fit is an aggregation, combined map-side."""
+"""Curves and lines fitted to sensor readings. Each fit is an aggregation, combined map-side."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from twinframe.functions.times import MICROS_PER_DAY
@@ -10,40 +14,33 @@ from twinframe.operators.keyed import drop_copies
 from twinframe.operators.readings import metric_columns
 from twinframe.storage import checkpoint
 
-# No head count or concentration comes near this. Larger numbers would overflow the sums of a fit.
-_LARGEST_NUMBER = 1e9
-
-# Head counts this many times the typical one of an occupied room are taken for faults.
-_PLAUSIBLE_CROWD = 20
+# Head counts within about 3% share a level, so all doubles together have fewer than 46,000 levels.
+_LEVEL = "rint(32 * signum(people) * log1p(abs(people))) AS level"
 
 
-def estimate_co2(records: DataFrame) -> DataFrame:
+def estimate_co2(records: DataFrame, min_readings: int = 5) -> DataFrame:
     """`predicted_co2` for readings that count people and lack a co2 number or are held out.
 
-    The line runs through the median co2 of each plausible head count, weighted by its readings,
-    so that spikes in either number don't tilt it.
+    The curve runs through the median co2 of every head count, so it may bend or level off, and
+    spikes don't move it. Head counts with under `min_readings` are pooled with their neighbours.
     """
     readings = extract(records.drop("fetched_at"), **metric_columns("people", "co2"))
-    readings = checkpoint(drop_copies(readings.where("people IS NOT NULL")))
-    people, co2 = _bounded_sql("people"), _bounded_sql("co2")
-    levels = (
-        readings.where(trains_sql("co2"))
-        .groupBy(F.expr(people).alias("x"))
-        .agg(F.expr(f"percentile_approx({co2}, 0.5) AS y"), F.count("*").alias("n"))
-    )
-    typical = levels.where("x > 0").selectExpr("exp(sum(n * ln(x)) / sum(n))").scalar()
-    plausible = levels.where(F.col("x") <= _PLAUSIBLE_CROWD * F.zeroifnull(typical))
-    means = [f"sum(n * {term}) / sum(n)" for term in ("x", "y", "x * x", "x * y")]
-    x, y, xx, xy = plausible.selectExpr(*means).first()
-    if y is None:
-        prediction = F.lit(None).cast("double")
-    else:
-        variance = xx - x * x
-        slope = (xy - x * y) / variance if variance > 1e-9 * xx else 0.0
-        prediction = y + slope * (F.expr(people) - x)
-    return readings.where(f"NOT {trains_sql('co2')}").select(
-        "record_id", "twin_id", "co2", prediction.alias("predicted_co2")
+    readings = checkpoint(drop_copies(readings.where("people IS NOT NULL")).selectExpr("*", _LEVEL))
+    trains = trains_sql("co2")
+    summary = readings.groupBy("level").agg(
+        F.expr("percentile_approx(people, 0.5) AS people"),
+        F.expr(f"percentile_approx(co2, 0.5) FILTER (WHERE {trains}) AS co2"),
+        F.expr(f"count_if({trains}) AS n"),
     )
+    levels = sorted(summary.collect())
+    predicted = pa.nulls(len(levels), pa.float64())
+    if knots := list(_knots([level for level in levels if level.n], min_readings)):
+        people, co2 = np.nan_to_num(knots).T
+        predicted = np.nan_to_num(np.interp([level.people for level in levels], people, co2))
+    numbers = pa.array([level.level for level in levels], pa.float64())
+    curve = records.sparkSession.createDataFrame(pa.table([numbers, predicted], ["level", "curve"]))
+    asked = readings.where(f"NOT {trains}").join(F.broadcast(curve), "level")
+    return asked.selectExpr("record_id", "twin_id", "co2", "curve AS predicted_co2")
 
 
 def held_out_error(estimates: DataFrame) -> DataFrame:
@@ -71,5 +68,15 @@ def fit_trends(records: DataFrame, metric: str, min_points: int, min_days: int)
     )
 
 
-def _bounded_sql(column: str) -> str:
-    return f"greatest(least({column}, {_LARGEST_NUMBER}D), 0D)"
+def _knots(levels: list[Row], min_readings: int) -> Iterator[tuple[float, float]]:
+    """Cut the levels into runs of enough readings, and yield the median level of each run."""
+    run, n_later = [], sum(level.n for level in levels)
+    for level in levels:
+        run.append(level)
+        n_later -= level.n
+        if not n_later or min(n_later, sum(member.n for member in run)) >= min_readings:
+            run.sort(key=lambda member: member.co2)
+            counts = np.cumsum([member.n for member in run])
+            median = run[counts.searchsorted(counts[-1] / 2)]
+            yield median.people, median.co2
+            run = []

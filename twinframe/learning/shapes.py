@@ -5,7 +5,7 @@ their twins, which also gives equal shapes equal answers.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ from twinframe.storage import checkpoint, save_step
 # The share of a twin that is added to every count, so that an unseen field rules out no model.
 _SMOOTHING = 0.1
 
-_KEY_SLOTS = 2**14
+# The largest value that Spark takes for a size or a number of iterations.
+_NO_LIMIT = 2**31 - 1
 
 
 def suggest_models(twins: DataFrame) -> DataFrame:
@@ -63,17 +64,20 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
 
 
 def cluster_shapes(twins: DataFrame, n_clusters: int, seed: int = 0) -> DataFrame:
-    """Add a `cluster_id` by k-means over which keys stand in each twin's array `properties`."""
+    """Add a `cluster_id` by k-means over which keys stand in each twin's array `properties`.
+
+    Every key has a dimension of its own, and the iterations go on until the centres stand still.
+    """
     twins = checkpoint(twins)
     shapes = save_step(twins.groupBy("properties").count())
     if min(shapes.count(), n_clusters) < 2:
         return twins.withColumn("cluster_id", F.lit(0))
-    encoder = HashingTF(
-        inputCol="properties", outputCol="features", numFeatures=_KEY_SLOTS, binary=True
+    encoder = CountVectorizer(
+        inputCol="properties", outputCol="features", vocabSize=_NO_LIMIT, binary=True
     )
-    vectors = encoder.transform(shapes)
+    vectors = encoder.fit(shapes).transform(shapes)
     k_means = KMeans(
-        k=n_clusters, weightCol="count", predictionCol="cluster_id", maxIter=10, seed=seed
+        k=n_clusters, weightCol="count", predictionCol="cluster_id", maxIter=_NO_LIMIT, seed=seed
     )
     assigned = k_means.fit(vectors).transform(vectors).select("properties", "cluster_id")
     return lookup(twins, assigned, ["properties"])
