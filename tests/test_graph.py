@@ -2,8 +2,11 @@
 
 import random
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force.documents import grouped
@@ -12,7 +15,7 @@ from tests.compare import assert_same_rows
 from twinframe.graph.components import connected_components, cycle_groups
 from twinframe.graph.reach import closure
 from twinframe.graph.totals import downstream, roll_up
-from twinframe.storage import save_step
+from twinframe.storage import new_folder, save_step
 
 
 def ids(prefix, n):
@@ -50,10 +53,9 @@ def deep(spark):
     return Graph(spark, depth=60, n_tangled=80)
 
 
-@pytest.fixture(params=["deep", "counted as large"])
-def graph_and_limit(request, spark, deep):
-    """A graph with the size from which totals merge cycles and take off several levels."""
-    return (deep, 10_000) if request.param == "deep" else (Graph(spark, depth=4, n_tangled=8), 4)
+@pytest.fixture(params=["deep", "shallow"])
+def graph(request, spark, deep):
+    return deep if request.param == "deep" else Graph(spark, depth=4, n_tangled=8)
 
 
 def test_closure_has_every_shortest_route(deep):
@@ -61,25 +63,45 @@ def test_closure_has_every_shortest_route(deep):
     assert_same_rows(closure(deep.links), routes)
 
 
-def test_roll_up_counts_each_member_once(graph_and_limit):
-    graph, large = graph_and_limit
+def test_roll_up_counts_each_member_once(graph):
     shares = grouped(
         (whole, weight)
         for weight, part in enumerate(graph.ids)
         for whole in {part, *graph.reached[part]}
     )
     expected = [(whole, sum(weights)) for whole, weights in shares.items()]
-    assert_same_rows(roll_up(graph.twins, graph.links, large), expected)
+    assert_same_rows(roll_up(graph.twins, graph.links), expected)
 
 
-def test_downstream_follows_chains_and_cycles_to_their_end(graph_and_limit):
-    graph, large = graph_and_limit
+def test_downstream_follows_chains_and_cycles_to_their_end(graph):
     found = grouped(
         (b, (hops, a)) for a in graph.causes for b, hops in graph.reached[a].items() if a != b
     )
     causes = graph.twins.where(graph.twins.twin_id.isin(graph.causes))
     expected = [(twin_id, len(routes), *min(routes)) for twin_id, routes in found.items()]
-    assert_same_rows(downstream(causes, graph.links, large), expected)
+    assert_same_rows(downstream(causes, graph.links), expected)
+
+
+def test_totals_store_few_rows_for_a_long_ring_a_long_chain_and_wide_hubs(spark):
+    n = 2_000
+    ring, chain, above, below = (ids(prefix, n) for prefix in ("ring", "chain", "above", "below"))
+    edges = [*pairwise([*ring, ring[0]]), *pairwise(chain)]
+    for hub in ("hub", "spare hub"):
+        edges += [(twin_id, hub) for twin_id in above] + [(hub, twin_id) for twin_id in below]
+    links = spark.createDataFrame(pa.table([*map(list, zip(*edges))], ["source_id", "target_id"]))
+    causes = links.selectExpr("explode(array(source_id, target_id)) AS twin_id").distinct()
+    scratch = Path(urlsplit(new_folder(spark, "probe")).path).parent
+    earlier = set(scratch.glob("*/*.parquet"))
+
+    expected = [
+        *((twin_id, n - 1) for twin_id in ring),
+        *((twin_id, place) for place, twin_id in enumerate(chain) if place),
+        *((twin_id, n + 2) for twin_id in below),
+        *[("hub", n), ("spare hub", n)],
+    ]
+    assert_same_rows(downstream(causes, links).select("twin_id", "n_causes"), expected)
+    stored = set(scratch.glob("*/*.parquet")) - earlier
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 30 * len(edges)
 
 
 def test_components_ignore_direction(deep):

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinframe.graph.reach import ENDS
+from twinframe.graph.reach import ENDS, follow_chains
 from twinframe.operators.keyed import lookup
 from twinframe.storage import checkpoint, save_step
 
@@ -60,7 +60,7 @@ def cycle_groups(links: DataFrame) -> DataFrame:
         )
     ]
     edges = links.where("source_id <> target_id")
-    arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
+    arcs = save_step(_layered_arcs(_without_trees(_without_dead_ends(edges))))
     while not arcs.isEmpty():
         labels = _least_ahead_and_behind(arcs, seed=len(found))
         found.append(labels.where("ahead = behind").select("name", "twin_id", "ahead"))
@@ -71,7 +71,7 @@ def cycle_groups(links: DataFrame) -> DataFrame:
         )
         edges = lookup(edges, at_source, ["name", "source_id"])
         edges = lookup(edges, at_target, ["name", "target_id", "ahead", "behind"], "left_semi")
-        arcs = save_step(_layered_arcs(_without_dead_ends(edges)))
+        arcs = save_step(_layered_arcs(_without_trees(_without_dead_ends(edges))))
     members = (
         reduce(DataFrame.union, found)
         .groupBy("name", "twin_id")
@@ -93,6 +93,22 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     return kept
 
 
+def _without_trees(edges: DataFrame) -> DataFrame:
+    """Drop the links of twins whose only way in leads back to a twin without one, however far."""
+    edges = save_step(edges)
+    if edges.isEmpty():
+        return edges
+    ends = edges.selectExpr(
+        "name", "stack(2, target_id, source_id, source_id, NULL) AS (twin_id, feeder)"
+    )
+    ways_in = ends.groupBy("name", "twin_id").agg(
+        F.min("feeder").alias("feeder"), F.count("feeder").alias("n_feeders")
+    )
+    chains = follow_chains(ways_in.where("n_feeders <= 1"), within=["name"])
+    rooted = chains.where("feeder IS NULL").selectExpr("name", "twin_id AS source_id")
+    return lookup(edges, rooted, ["source_id", "name"], "left_anti")
+
+
 def _least_ahead_and_behind(arcs: DataFrame, seed: int) -> DataFrame:
     labels = save_step(_pass_labels(_first_labels(arcs, _LAYERS, seed), arcs, _LAYERS))
     while not labels.where("changed").isEmpty():

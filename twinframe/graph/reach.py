@@ -4,9 +4,10 @@ Edges have `source_id` and `target_id`. Routes have the same columns and `hops`,
 shortest route. Each step of a loop is stored, so a lost executor costs that step alone.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinframe.operators.keyed import lookup, newest
@@ -14,7 +15,7 @@ from twinframe.storage import save_step
 
 ENDS = ["source_id", "target_id"]
 
-# Hops that `routes_from` takes between two stored steps.
+# Joins that a walk takes between two stored steps.
 _STRIDE = 4
 
 # Most searches end within these steps, and leaps would only add work to them.
@@ -47,13 +48,15 @@ def routes_from(starts: DataFrame, links: DataFrame, nearest: int | None = None)
     This is a breadth-first search, whose work follows what the starts reach and not the graph.
     If it goes deep, each twin also gets ever longer leaps along one of the routes that lead to it,
     so that a long chain takes few steps. With `nearest`, the result holds for each twin only the
-    routes from that many starts: the closest, and among those the least ids.
+    routes from that many starts: the closest, and among those the least ids. A link is one hop
+    long, unless `links` have a column `hops`.
     """
-    edges = save_step(simple_edges(links).withColumn("hops", F.lit(1)))
+    measured = links if "hops" in links.columns else links.withColumn("hops", F.lit(1))
+    edges = save_step(_shortest(measured.where("source_id <> target_id")))
     leaps = newest(edges, ["target_id"], ["source_id"])
     routes = starts.selectExpr("source_id", "source_id AS target_id", "0 AS hops", "true AS fresh")
     n_steps = 0
-    while not routes.where("fresh").isEmpty():
+    while not (routes.where("fresh") if n_steps else edges).isEmpty():
         if n_steps >= _STEPS_WITHOUT_LEAPS:
             leaps = save_step(reduce(_extend, [leaps] * _STRIDE))
             edges = edges.unionByName(leaps)
@@ -62,6 +65,35 @@ def routes_from(starts: DataFrame, links: DataFrame, nearest: int | None = None)
     return routes.drop("fresh")
 
 
+def follow_chains(
+    twins: DataFrame, sums: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Move each twin's one `feeder` up its chain, to the first that is not in `twins`, or to null.
+
+    The columns in `sums` are added up along the way. Each step multiplies the length covered. The
+    new column `ended` is false for the twins whose chain runs into a circle.
+    """
+    twins, n_open = twins.withColumn("ended", F.isnull("feeder")), None
+    onward = {
+        "feeder": F.expr("if(up IS NULL, feeder, up.feeder)"),
+        "ended": F.expr("coalesce(up.ended, true)"),
+        **{name: plus(name, f"up.{name}") for name in sums},
+    }
+    while True:
+        above = twins.select(*within, F.expr("twin_id AS feeder"), F.struct(*onward).alias("up"))
+        for _ in range(_STRIDE):
+            twins = lookup(twins, above, ["feeder", *within], "left").withColumns(onward).drop("up")
+        twins = save_step(twins)
+        n_before, n_open = n_open, twins.where("NOT ended").count()
+        if n_open in (0, n_before):
+            return twins
+
+
+def plus(one: str, other: str) -> Column:
+    """The sum of two columns, which like an aggregate is null only if both are."""
+    return F.coalesce(F.col(one) + F.col(other), one, other)
+
+
 def model_family(models: DataFrame, model: str) -> DataFrame:
     """`model` and every model that extends it, each with its `distance` in the catalogue."""
     extensions = models.selectExpr("explode(parents) AS source_id", "model_id AS target_id")

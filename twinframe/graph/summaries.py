@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinframe.graph.links import named
-from twinframe.operators.keyed import lookup
+from twinframe.operators.keyed import lookup, set_digest
 from twinframe.storage import checkpoint
 
 
@@ -51,8 +51,8 @@ def tenant_gateways(links: DataFrame) -> DataFrame:
     """Per tenant, the gateways that serve devices in the rooms it leases, with distinct counts.
 
     A plain three-way join would pair every tenant of a room with every device in it. Instead the
-    devices that stand in one room only are counted per room and gateway first, and join as one
-    batch. A device in several rooms is a batch of its own, so that it still counts once.
+    devices that stand in the same set of rooms are counted per gateway first, and join as one
+    batch, which counts once however many of its rooms a tenant leases.
     """
     hops = named(links, "leases", "locatedIn", "reportsTo").select("name", "source_id", "target_id")
     hops = checkpoint(hops.distinct())
@@ -61,9 +61,7 @@ def tenant_gateways(links: DataFrame) -> DataFrame:
         return named(hops, name).selectExpr(f"source_id AS {source}", f"target_id AS {target}")
 
     placed = hop("locatedIn", "device_id", "room_id")
-    batch_of_device = placed.groupBy("device_id").agg(
-        F.expr("if(count(*) = 1, 'room ' || min(room_id), 'device ' || device_id) AS batch")
-    )
+    batch_of_device = placed.groupBy("device_id").agg(set_digest("room_id").alias("batch"))
     served = lookup(hop("reportsTo", "device_id", "gateway_id"), batch_of_device, ["device_id"])
     devices = lookup(placed, served, ["device_id"])
     batches = devices.groupBy("room_id", "gateway_id", "batch").count()

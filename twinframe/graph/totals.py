@@ -1,93 +1,116 @@
 """Totals over all twins that reach a twin, each counted once however many routes it has.
 
-Listing who reaches whom would pair up everything around a hub or within a cycle. So large cycles
-are first merged into one twin each, and wide trees are taken off leaves first. Routes are only
-listed for the core that remains.
+Listing who reaches whom would pair up everything along a chain, around a hub or within a cycle. So
+every cycle is first merged into one twin. Then all *runs*, paths of twins with at most one link in
+and one out, are cut out and replaced by a link, again and again until none is left. This is tree
+contraction (Miller and Reif, 1985), and dissolves any tree in a logarithmic number of steps. Routes
+are only listed for the core that remains.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinframe.graph.components import cycle_groups
-from twinframe.graph.reach import ENDS, closure, routes_from, simple_edges
-from twinframe.operators.keyed import lookup
+from twinframe.graph.reach import ENDS, follow_chains, plus, routes_from, simple_edges
+from twinframe.operators.keyed import lookup, set_digest
 from twinframe.storage import save_step
 
-# With fewer links or leaves than this, a search for cycles or one more level costs more than it
-# can save.
-_LARGE = 20_000
-
 
-def roll_up(twins: DataFrame, links: DataFrame, large: int = _LARGE) -> DataFrame:
+def roll_up(twins: DataFrame, links: DataFrame) -> DataFrame:
     """Sum every column of `twins` but `twin_id` over each twin and all twins that reach it."""
-    edges, cycles = _edges_and_large_cycles(links, large)
-    if cycles is None:
-        return _sum_upward(twins, edges, large)
+    names = twins.drop("twin_id").columns
+    edges = save_step(simple_edges(links))
+    groups = cycle_groups(edges.withColumn("name", F.lit("")))
+    cycles = save_step(groups.select("twin_id", "group_id"))
+    for end in ENDS:
+        edges = _with_group(edges, cycles, end).drop(end).withColumnRenamed("group_id", end)
     members = _with_group(twins, cycles)
-    merged = members.groupBy(F.col("group_id").alias("twin_id")).agg(*_sums(twins))
-    totals = _sum_upward(merged, _between_groups(edges, cycles), large)
+    totals = _sum_acyclic(members.selectExpr("group_id AS twin_id", *names), edges, names)
     of_group = totals.withColumnRenamed("twin_id", "group_id")
     return lookup(members.select("twin_id", "group_id"), of_group, ["group_id"]).drop("group_id")
 
 
-def downstream(causes: DataFrame, links: DataFrame, large: int = _LARGE) -> DataFrame:
-    """Each twin that another twin in `causes` reaches: `n_causes`, `hops` and `nearest_cause`."""
-    causes = causes.selectExpr("twin_id", "1 AS n_causes")
-    edges, cycles = _edges_and_large_cycles(links, large)
-    if cycles is None:
-        return _trace_downward(causes, edges, large)
+def downstream(causes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each twin that another twin in `causes` reaches: `n_causes`, `hops` and `nearest_cause`.
 
-    # Merged cycles give the counts but not the distances. Those come from a search in which each
-    # twin keeps only its two nearest causes, of which one may be itself.
+    In the search each twin keeps only its two nearest causes, of which one may be itself. The
+    causes are then counted by a roll-up over the twins that were reached.
+    """
+    edges = save_step(simple_edges(links))
     routes = routes_from(causes.selectExpr("twin_id AS source_id"), edges, nearest=2)
-    nearest = _add_up(routes.where("hops > 0").selectExpr("target_id", "0", "hops", "source_id"))
-    merged = _with_group(causes, cycles).groupBy("group_id").count().toDF(*causes.columns)
-    from_outside = _trace_downward(merged, _between_groups(edges, cycles), large)
-    per_group = merged.union(from_outside.select(*causes.columns)).groupBy("twin_id").sum()
-    reached = _with_group(nearest.join(causes.toDF("twin_id", "own"), "twin_id", "left"), cycles)
-    return lookup(reached, per_group.toDF("group_id", "n_all"), ["group_id"]).selectExpr(
-        "twin_id", "n_all - coalesce(own, 0) AS n_causes", "hops", "nearest_cause"
+    reached = save_step(
+        routes.groupBy(F.col("target_id").alias("twin_id")).agg(
+            F.expr("count_if(hops = 0) AS own"),
+            F.expr("min(struct(hops, source_id AS nearest_cause)) FILTER (WHERE hops > 0) AS best"),
+        )
+    )
+    affected = lookup(edges, reached.selectExpr("twin_id AS source_id"), ["source_id"], "left_semi")
+    counts = roll_up(reached.selectExpr("twin_id", "nullif(own, 0) AS n_all"), affected)
+    hit = reached.where("best IS NOT NULL").join(counts, "twin_id")
+    return hit.selectExpr("twin_id", "n_all - own AS n_causes", "best.*")
+
+
+def _sum_acyclic(weights: DataFrame, edges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Contract the graph, total its core, and put the runs back in the reverse order."""
+    cut_out = []
+    while True:
+        edges = save_step(simple_edges(edges))
+        twins = save_step(_with_neighbours(weights, edges, names))
+        weights = twins.where("NOT in_run").select("twin_id", *names)
+        if twins.where("in_run").isEmpty():
+            break
+        # Each twin of a run learns the twin before the run, and the sum from there to itself.
+        runs = follow_chains(twins.where("in_run").drop("in_run"), sums=names)
+        cut_out.append(runs)
+        # The last twin of a run hands its sum to the twin after the run.
+        exits = lookup(runs, weights.selectExpr("twin_id AS fed"), ["fed"], "left_semi")
+        for end in ENDS:
+            edges = lookup(edges, weights.selectExpr(f"twin_id AS {end}"), [end], "left_semi")
+        edges = edges.select(*ENDS).union(exits.select("feeder", "fed"))
+        weights = weights.union(exits.select("fed", *names))
+
+    totals = [save_step(_sum_core(weights, edges, names))]
+    for runs in reversed(cut_out):
+        known = reduce(DataFrame.union, totals)
+        feeders = known.select(F.col("twin_id").alias("feeder"), F.struct(*names).alias("before"))
+        sums = (plus(name, f"before.{name}").alias(name) for name in names)
+        totals.append(save_step(lookup(runs, feeders, ["feeder"], "left").select("twin_id", *sums)))
+    return reduce(DataFrame.union, totals)
+
+
+def _with_neighbours(weights: DataFrame, edges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per twin its summed weights, whether it is `in_run`, and then its `feeder` and the `fed`."""
+    ends = edges.selectExpr(
+        "stack(2, target_id, source_id, NULL, source_id, NULL, target_id) AS (twin_id, feeder, fed)"
+    )
+    return (
+        weights.unionByName(ends, allowMissingColumns=True)
+        .groupBy("twin_id")
+        .agg(
+            *_sums(names),
+            F.expr("greatest(count(feeder), count(fed)) = 1 AS in_run"),
+            F.min("feeder").alias("feeder"),
+            F.min("fed").alias("fed"),
+        )
     )
 
 
-def _sum_upward(twins: DataFrame, edges: DataFrame, large: int) -> DataFrame:
-    """Add each leaf with one parent to that parent, and sum the rest over its closure."""
-    leaves, inner_edges = _split_off_leaves(edges, "source_id")
-    homes = twins.join(leaves.toDF("twin_id", "goes_to"), "twin_id", "left")
-    receiver = F.coalesce("goes_to", "twin_id").alias("twin_id")
-    subtotals = homes.groupBy(receiver).agg(*_sums(twins))
-    if leaves.count() > large:
-        inner = _sum_upward(save_step(subtotals), inner_edges, large)
-    else:
-        routes = closure(inner_edges).toDF("twin_id", "goes_to", "hops")
-        passed_up = lookup(routes, subtotals, ["twin_id"])
-        shares = passed_up.unionByName(subtotals, allowMissingColumns=True)
-        inner = shares.groupBy(receiver).agg(*_sums(twins))
-    return inner.unionByName(homes.where("goes_to IS NOT NULL").drop("goes_to"))
-
-
-def _trace_downward(causes: DataFrame, edges: DataFrame, large: int) -> DataFrame:
-    """Search from the causes among the inner twins; a leaf with one feeder inherits from it."""
-    leaves, inner_edges = _split_off_leaves(edges, "target_id")
-    if leaves.count() > large:
-        inner = save_step(_trace_downward(causes, inner_edges, large))
-    else:
-        starts = causes.withColumnRenamed("twin_id", "source_id")
-        routes = lookup(routes_from(starts, inner_edges).where("hops > 0"), starts, ["source_id"])
-        inner = _add_up(routes.select("target_id", "n_causes", "hops", "source_id"))
-    feeders = _add_up(inner.union(causes.selectExpr("twin_id", "n_causes", "0", "twin_id")))
-    fed = lookup(leaves.toDF("twin_id", "leaf"), feeders, ["twin_id"])
-    return inner.union(fed.selectExpr("leaf", "n_causes", "hops + 1", "nearest_cause"))
-
-
-def _edges_and_large_cycles(links: DataFrame, large: int) -> tuple[DataFrame, DataFrame | None]:
-    """The stored edges, and `twin_id` with `group_id` for the cycles that hold many pairs."""
-    edges = save_step(simple_edges(links))
-    if edges.count() <= large:
-        return edges, None
-    groups = cycle_groups(edges.withColumn("name", F.lit(""))).where(f"group_size > sqrt({large})")
-    cycles = save_step(groups.select("twin_id", "group_id"))
-    return edges, None if cycles.isEmpty() else cycles
+def _sum_core(weights: DataFrame, edges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Send each weight along all routes. Twins with the same targets send theirs together."""
+    if edges.isEmpty():
+        return weights
+    outlets = edges.groupBy("source_id").agg(set_digest("target_id").alias("targets"))
+    senders = save_step(
+        outlets.join(weights.dropna("all", subset=list(names)), F.expr("source_id = twin_id"))
+        .groupBy("targets")
+        .agg(F.min("source_id").alias("source_id"), *_sums(names))
+    )
+    delivered = lookup(routes_from(senders, edges).where("hops > 0"), senders, ["source_id"])
+    shares = weights.union(delivered.select("target_id", *names))
+    return shares.groupBy("twin_id").agg(*_sums(names))
 
 
 def _with_group(rows: DataFrame, cycles: DataFrame, column: str = "twin_id") -> DataFrame:
@@ -96,29 +119,5 @@ def _with_group(rows: DataFrame, cycles: DataFrame, column: str = "twin_id") ->
     return joined.withColumn("group_id", F.coalesce("group_id", column))
 
 
-def _between_groups(edges: DataFrame, cycles: DataFrame) -> DataFrame:
-    for end in ENDS:
-        edges = _with_group(edges, cycles, end).drop(end).withColumnRenamed("group_id", end)
-    return save_step(simple_edges(edges))
-
-
-def _split_off_leaves(edges: DataFrame, end: str) -> tuple[DataFrame, DataFrame]:
-    """The edges whose `end` has no other edge at all, and the remaining edges."""
-    touching = edges.select(F.explode(F.array(*ENDS)).alias(end)).groupBy(end).count()
-    marked = save_step(lookup(edges, touching, [end]))
-    return marked.where("count = 1").select(*ENDS), marked.where("count > 1").select(*ENDS)
-
-
-def _sums(twins: DataFrame) -> list[Column]:
-    return [F.sum(name).alias(name) for name in twins.columns if name != "twin_id"]
-
-
-def _add_up(causes: DataFrame) -> DataFrame:
-    """Combine rows of twin, number of causes, hops and nearest cause into one per twin."""
-    nearest = F.expr("min(struct(hops, nearest_cause)) AS nearest")
-    return (
-        causes.toDF("twin_id", "n_causes", "hops", "nearest_cause")
-        .groupBy("twin_id")
-        .agg(F.sum("n_causes").alias("n_causes"), nearest)
-        .select("twin_id", "n_causes", "nearest.*")
-    )
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
