@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import groupby
 
+from tests.brute_force import documents as plain
 from tests.brute_force.documents import SCALARS, cells, grouped, infer, instant, read, walk
 
 
@@ -12,6 +13,22 @@ def datasets_publish(data):
         yield from ((dataset, *field, len(records), n) for field, n in filled.items())
 
 
+def arrays_publish(data):
+    def inside(value, path=""):
+        kind = plain.kind(value)
+        yield path, kind, *plain.spread(kind, instant(value) if kind == "timestamp" else value)
+        parts = value.items() if kind == "object" else enumerate(value) if kind == "array" else ()
+        for key, part in parts:
+            yield from inside(part, f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}")
+
+    for table in ("twin_records", "relationship_records", "reading_records"):
+        for record in data.readable(table):
+            for path, kind, value in walk(record.json):
+                for pos, element in enumerate(value if kind == "array" else ()):
+                    for row in inside(element):
+                        yield table, record.record_id, path, pos, *row
+
+
 def twins_export_by_model(data):
     for model, twins in grouped((twin.model, twin) for twin in data.twins.values()).items():
         values = [entry for twin in twins for entry in walk(twin.json) if entry[1] in SCALARS]

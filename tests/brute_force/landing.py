@@ -30,7 +30,10 @@ class Landing:
 
     @cached_property
     def fetches(self):
-        fetches = self.distinct("result_pages", "fetch_id")
+        return self.answers("result_pages")
+
+    def answers(self, table):
+        fetches = self.distinct(table, "fetch_id")
         for fetch in fetches:
             value = (fetch.json or {}).get("value")
             fetch.good = fetch.status == 200 and isinstance(value, list)

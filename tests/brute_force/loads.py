@@ -1,7 +1,7 @@
 from collections import Counter
 
 from tests.brute_force.documents import SCALARS, cells, grouped, infer, read, reads, walk
-from tests.brute_force.scans import limit_of
+from tests.brute_force.scans import limit_of, scan_requests_validate, source_paged_scan
 
 
 def read_related_inferred(data):
@@ -37,6 +37,25 @@ def read_sql_view(data):
             yield twin_id, len(records), *reads(records[-1], *columns)
 
 
+def source_typed_load(data):
+    valid = {row[0] for row in scan_requests_validate(data) if row[1] == "ok"}
+    chosen = {scan_id for scan_id in valid if data.requests[scan_id].dataset == "twins"}
+    steps = sorted(step for step in source_paged_scan(data) if step[0] in chosen)
+    records = {fetch.fetch_id: fetch.records for fetch in data.fetches}
+    whole = {step[0] for step in steps if step[5] == "last"}
+    delivered = [record for step in steps if step[0] in whole for record in records[step[3]]]
+    first = [record for step in steps if step[1] == 0 for record in records.get(step[3], [])]
+    columns = [
+        *[(path, "string") for path in ("/$dtId", "/$metadata/$model")],
+        *[("/area", "double"), ("/online", "boolean"), ("/installed", "timestamp")],
+        *[("/serial", "string"), ("/serial", "double"), ("/setpoint/value", "double")],
+    ]
+    for mode, schema in ("declared", dict.fromkeys(columns)), ("inferred", infer(first[:30])):
+        for record in delivered:
+            values = [read(record, *field) if field in schema else None for field in columns]
+            yield mode, *values, len(list(cells(record, schema)))
+
+
 def read_each_request(data):
     for scan_id, request in data.requests.items():
         records = [record for page in data.pages[scan_id] for record in page.records]

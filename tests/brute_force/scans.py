@@ -1,6 +1,6 @@
 import re
 
-from tests.brute_force.documents import grouped, read
+from tests.brute_force.documents import grouped, infer, present, read, walk
 
 
 def source_paged_scan(data):
@@ -56,6 +56,23 @@ def scan_requests_validate(data):
             yield request.scan_id, "ok", None, query, limit_of(request)
 
 
+def source_schema_probe(data):
+    answers = {fetch.scan_id: fetch for fetch in data.fetches if fetch.request_token is None}
+    for scan_id, verdict, _, _, limit in scan_requests_validate(data):
+        answer, sample = answers.get(scan_id), []
+        if verdict != "ok":
+            outcome = "invalid"
+        elif not (answer and answer.good):
+            outcome = "failed" if answer else "unanswered"
+        elif sample := answer.records[:limit]:
+            kinds = {kind for record in sample for _, kind, _ in walk(record)}
+            outcome = "unsupported" if kinds & {"array", "null"} else "inferred"
+        else:
+            outcome = "empty"
+        for field, sibling in (infer(sample) or {(None, None): None}).items():
+            yield scan_id, outcome, *field, sibling
+
+
 def pages_unnest(data):
     for fetch in data.fetches:
         for pos, record in enumerate(fetch.records):
@@ -110,6 +127,24 @@ def scan_resume_points(data):
             yield scan_id, len(run), n_records, token, len(pages) - len(run)
 
 
+def scan_resume_replay(data):
+    answers = {(f.scan_id, f.request_token): f for f in data.answers("resumed_fetches")}
+    for scan_id, n_kept, _, token, _ in scan_resume_points(data):
+        pages, outcome = data.sound_run(scan_id), None
+        while not outcome:
+            answer = answers.get((scan_id, token))
+            if token in [page.request_token for page in pages]:
+                outcome = "loop"
+            elif not (answer and answer.good):
+                outcome = "failed" if answer else "unanswered"
+            else:
+                pages.append(answer)
+                token = answer.next_token
+                outcome = "loaded" if token is None else None
+        ids = [read(record, "/$dtId") for page in pages for record in page.records]
+        yield scan_id, outcome, n_kept, len(pages) - n_kept, len(ids), len({*present(ids)}), token
+
+
 def scan_repeated_twins(data):
     records = data.scan_records("twins", "directory", complete=False)
     seen = grouped(((page.scan_id, read(r, "/$dtId")), page.page_no) for page, _, r in records)

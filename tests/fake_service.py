@@ -37,6 +37,9 @@ def answer(request):
     if "query" not in position:
         return Answer(400, "Bad Request", "Unknown continuation token")
     query, page_no = position["query"], position["page"]
+    if query.startswith("log to "):
+        with open(query.removeprefix("log to "), "a") as log:
+            print(page_no, file=log)
     if query == "nothing":
         return page([])
     if query == "breaks" and page_no == 1:

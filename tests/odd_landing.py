@@ -34,6 +34,15 @@ LAYOUTS = {
         "reason": _TEXT,
         "body": _TEXT,
     },
+    "resumed_fetches": {
+        "fetch_id": _LONG,
+        "scan_id": _LONG,
+        "request_token": _TEXT,
+        "fetched_at": _TIME,
+        "status": _INT,
+        "reason": _TEXT,
+        "body": _TEXT,
+    },
     "twin_records": _EXPORTED,
     "relationship_records": _EXPORTED,
     "reading_records": {"record_id": _LONG, "twin_id": _TEXT, "fetched_at": _TIME, "doc": _TEXT},
@@ -111,7 +120,9 @@ class OddTables:
             self.random.shuffle(rows)
         three_spellings = '{"$dtId": "cased", "name": "a", "Name": 1, "NAME": {"x": 1, "X": 2}}'
         tables["twin_records"].append((9_999, 8, START, three_spellings))
-        return tables | {"scan_requests": self.requests(), **self.catalogue()}
+        tables |= {"scan_requests": self.requests(), **self.catalogue()}
+        second_run = [(*fetch[:2], *fetch[3:]) for fetch in self.pages()]
+        return tables | {"resumed_fetches": second_run + second_run[::9]}
 
     def chance(self, probability):
         return self.random.random() < probability

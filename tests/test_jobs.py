@@ -43,6 +43,13 @@ def test_job_on_the_estate(spark, estate, name):
     assert_same_rows(JOBS[name](spark, estate.folder), run_sql(SQL[name], estate.folder))
 
 
+@pytest.mark.parametrize(
+    "name", ["arrays_publish", "scan_resume_replay", "source_schema_probe", "source_typed_load"]
+)
+def test_job_without_sql_on_the_estate(spark, estate, name):
+    assert_same_rows(JOBS[name](spark, estate.folder), brute_force(name)(estate))
+
+
 def test_only_estimates_lack_an_exact_check():
     unchecked = {JOBS[name].__module__ for name in JOBS if not brute_force(name)}
     assert unchecked == {"twinframe.plans.estimates"}

@@ -1,17 +1,19 @@
 """Stored tables end with the same rows however the input was cut or the job was stopped."""
 
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from tests.brute_force import ingest as expected_tables
 from tests.brute_force import streams as expected_streams
-from tests.compare import assert_same_rows
+from tests.brute_force.documents import SCALARS, walk
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_landing import START, write_landing, write_table
 from twinframe.ingest.datasets import ModelExport
 from twinframe.ingest.readings import EvolvingReadings, ValidatedReadings
 from twinframe.ingest.twins import CurrentTwins
+from twinframe.operators.fields import cells
 from twinframe.operators.schemas import fields_of
 from twinframe.plans import ingest, streams
 from twinframe.sources.landing import read_table
@@ -19,6 +21,10 @@ from twinframe.storage import StoredTable
 from twinframe.storage.files import Files
 
 
+def every_other(n, _):
+    return n % 2 == 0
+
+
 @contextmanager
 def stopping_after_one_write():
     """Stop a job right after its next write to a table, before it can note its progress."""
@@ -65,17 +71,19 @@ def run_interrupted(spark, odd_tables, tmp_path):
     ],
 )
 def test_streams_survive_disorder_and_a_stop(run_interrupted, odd, name, table):
-    result = run_interrupted(getattr(streams, name), table, lambda n, _: n % 2 == 0)
+    result = run_interrupted(getattr(streams, name), table, every_other)
     assert_same_rows(result, getattr(expected_streams, name)(odd))
 
 
 @pytest.mark.parametrize(
     ("name", "table", "comes_first"),
     [
-        ("twins_upsert", "twin_records", lambda _, row: row[0] < 250),
-        ("twins_version_history", "twin_records", lambda _, row: row[0] < 250),
-        ("relationships_mirror", "relationship_records", lambda _, row: row[1] <= 2),
+        ("twins_upsert", "twin_records", every_other),
+        ("twins_version_history", "twin_records", every_other),
+        ("relationships_mirror", "relationship_records", every_other),
+        ("relationships_mirror", "relationship_records", lambda _, row: row[1] != 2),
         ("readings_append_evolving", "reading_records", lambda _, row: row[2].day <= START.day + 1),
+        ("arrays_publish", "twin_records", every_other),
     ],
 )
 def test_batch_jobs_go_on_after_a_stop(run_interrupted, odd, name, table, comes_first):
@@ -83,6 +91,35 @@ def test_batch_jobs_go_on_after_a_stop(run_interrupted, odd, name, table, comes_
     assert_same_rows(result, getattr(expected_tables, name)(odd))
 
 
+def test_late_readings_are_stored_once_and_change_no_column(run_interrupted, spark, odd, tmp_path):
+    stored, layouts = EvolvingReadings(spark, str(tmp_path / "output")), []
+
+    def job(*arguments):
+        result = ingest.readings_append_evolving(*arguments)
+        layouts.append(list(fields_of(stored.schema())))
+        return result
+
+    run_interrupted(job, "reading_records", every_other)
+    assert [field for field in layouts[-1] if field in layouts[0]] == layouts[0] != layouts[-1]
+    readable, table = odd.readable("reading_records"), stored.table.read()
+    assert_same_rows(table.select("record_id"), [(row.record_id,) for row in readable])
+    filled = cells(table, ["record_id", "twin_id", "fetched_at", "fetch_day"])
+    shown = {(row.record_id, *value[:2]) for row in readable for value in walk(row.json)}
+    kept = set(rows_of(filled.select("record_id", "path", "kind")))
+    assert {value for value in shown if value[2] in SCALARS} <= kept
+
+
+def test_column_names_do_not_depend_on_the_days_per_append(spark, tmp_path):
+    docs = ['{"x": 1}', '{"x": "a"}', '{"x__1": true}']
+    rows = [(n, "a", START + timedelta(days=n), doc) for n, doc in enumerate(docs)]
+    folder = write_landing(tmp_path / "data", {"reading_records": rows})
+    tables = {days: EvolvingReadings(spark, f"{tmp_path}/by-{days}") for days in (1, 14)}
+    for days, table in tables.items():
+        table.catch_up(read_table(spark, folder, "reading_records"), days)
+    assert tables[1].schema() == tables[14].schema()
+    assert tables[1].schema().names == ["x", "x__1", "x__1__1"]
+
+
 @pytest.mark.parametrize("name", ["twins_upsert", "twins_version_history"])
 def test_a_restart_may_cut_its_batches_differently(spark, odd, tmp_path, name):
     job = getattr(ingest, name)
@@ -151,9 +188,11 @@ def test_publishing_again_replaces_the_datasets(spark, odd, tmp_path):
     assert_same_rows(StoredTable(spark, str(tmp_path / "left_out")).read(), left_out)
 
 
-def test_one_model_is_read_from_its_own_folder(spark, odd, tmp_path):
+def test_one_model_is_read_from_its_own_folder(spark, settings, odd, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     export = ModelExport(spark, str(tmp_path))
     export.publish(read_table(spark, odd.folder, "twin_records"))
+    assert len(list(tmp_path.glob("*/*/*.parquet"))) == len({t.model for t in odd.twins.values()})
     for model in (None, "", "unlisted/ü;x"):
         twins = export.read_model(model).select("twin_id")
         assert_same_rows(twins, [(t.id,) for t in odd.twins.values() if t.model == model])

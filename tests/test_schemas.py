@@ -9,14 +9,16 @@ from pyspark.sql.types import StructType
 
 from tests.brute_force import documents as plain
 from tests.compare import assert_same_rows
+from tests.odd_landing import START, write_landing
 from twinframe import SchemaError, conform, infer_schema, load_schema, type_census
+from twinframe.graph.links import LINK_KEY
 from twinframe.operators.documents import distinct_documents
 from twinframe.operators.fields import cells
 from twinframe.operators.inference import collect_census, split_conflicts, union_documents
 from twinframe.operators.profiles import loss_report
 from twinframe.operators.schemas import Field, extend_schema, fields_of, storable
 from twinframe.plans import schemas as jobs
-from twinframe.plans.typed import typed_twins
+from twinframe.plans.typed import typed_pairs, typed_twins
 from twinframe.sources.landing import read_table
 
 VARYING = (
@@ -102,6 +104,31 @@ def test_a_census_too_wide_for_a_schema_is_refused(documents):
     keyed_by_id = documents(json.dumps({f"id{n}": n for n in range(20)}))
     with pytest.raises(SchemaError, match="more than 10 fields"):
         collect_census(type_census(keyed_by_id), max_fields=10)
+    assert len(infer_schema(keyed_by_id, max_fields=20)) == 20
+
+
+def test_keys_without_columns_and_declared_variants_do_not_widen_a_schema(spark, tmp_path):
+    nulls = dict.fromkeys(f"key{n}" for n in range(10_001))
+    twin = {"$dtId": "a", **nulls, "by_id": dict.fromkeys(nulls, 1)}
+    link = {"$sourceId": "a", "$relationshipId": "r", "$targetId": "a", "$relationshipName": "is"}
+    tables = {
+        "twin_records": [(1, 1, START, json.dumps(twin))],
+        "relationship_records": [(1, 1, START, json.dumps(link))],
+    }
+    pairs = typed_pairs(spark, write_landing(tmp_path, tables), "is", declared="by_id VARIANT")
+    assert pairs.select("source.*").columns == ["by_id", "$dtId"]
+    assert len(pairs.first().target.by_id.toPython()) == 10_001
+
+
+@pytest.mark.parametrize("alias", ["dt", "room"])
+def test_linked_twins_are_delivered_whole(spark, odd, alias):
+    links = odd.resolved("locatedIn")
+    ends = {link.key: odd.twins[link.source if alias == "dt" else link.target] for link in links}
+    schema = plain.infer(twin.json for twin in sorted(ends.values(), key=lambda t: t.record_id))
+    assert ("/$metadata/name/lastUpdateTime", "timestamp") in schema
+    expected = [(*key, *cell) for key in ends for cell in plain.cells(ends[key].json, schema)]
+    pairs = typed_pairs(spark, odd.folder, "locatedIn", ["dt", "room"])
+    assert_same_rows(cells(pairs.select(*LINK_KEY, f"{alias}.*"), LINK_KEY), expected)
 
 
 def test_models_are_united_before_they_are_typed(documents):

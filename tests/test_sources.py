@@ -5,28 +5,25 @@ import json
 import pytest
 
 from tests.brute_force.landing import Landing
+from tests.brute_force.loads import read_saved_page_files
 from tests.brute_force.scans import source_paged_scan
 from tests.compare import assert_same_rows
 from tests.fake_service import ACCESS_TOKEN, OPTIONS, SECRET, page, token_for
 from tests.odd_landing import START, write_landing, write_table
 from twinframe import OptionsError, SchemaError, load_pages, load_query, read_pages, register_source
+from twinframe.ingest.resume import ResumedScans
 from twinframe.operators.pages import newest_pages, resume_points
+from twinframe.operators.schemas import fields_of
+from twinframe.plans import loads, schemas
 from twinframe.plans import scans as jobs
 from twinframe.sources.landing import read_table
 from twinframe.sources.page_files import read_page_files, write_page_files
-from twinframe.sources.reader import run_scans, scans_to_run
-from twinframe.sources.recording import Recording, write_recording
-from twinframe.sources.replay import replay_scans
-from twinframe.sources.service import SCAN_HEADER, Request
-
-
-def test_a_query_loads_as_a_typed_table(spark):
-    load = load_query(spark, query="all", limit=3, **OPTIONS)
-    assert load.table.columns == ["n", "on_page_0", "query", "on_page_1"]
-    assert load.table.schema == load.schema
-    load.records.createOrReplaceTempView("loaded")
-    rows = spark.sql("SELECT page_no, pos, n FROM loaded")
-    assert_same_rows(rows, [(n // 2, n % 2, float(n)) for n in range(6)])
+from twinframe.sources.probe import probed_schema
+from twinframe.sources.replay import replay_scans, write_recording
+from twinframe.sources.scans import run_scans, scans_to_run
+from twinframe.sources.task_files import resolve
+from twinframe.storage import StoredTable, new_folder
+from twinframe.storage.files import qualify
 
 
 def test_an_empty_result_needs_a_schema(spark):
@@ -86,27 +83,42 @@ def test_unfinished_scans_go_on_from_their_resume_points(spark, tmp_path):
     assert_same_rows(load_pages(begun.union(rest), "n INT").table, [(n,) for n in range(6)])
 
 
-def test_a_recording_finds_answers_whatever_their_file_and_page(spark, settings, tmp_path):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    fetches = spark.range(3000).selectExpr(
-        "id AS fetch_id",
-        "id % 3 - 1 AS scan_id",
-        "string(nullif(id DIV 3, 0)) AS request_token",
-        "int(if(id % 100 = 7, 5, id DIV 3)) AS page_no",
-        "200 AS status",
-        "'OK' AS reason",
-        "string(id) AS body",
-    )
-    write_recording(fetches, str(tmp_path / "recording"), row_group_bytes=1024)
-    recording = Recording(str(tmp_path / "recording"))
+def test_a_recording_stands_in_for_the_service(spark, tmp_path):
+    folder = str(tmp_path / "odd [name] 100%")
+    options = OPTIONS | {"queries": '["a", "b"]'}
+    write_recording(read_pages(spark, **options), folder, answers_per_file=2)
+    offline = options | {"transport": None, "recording": folder}
+    expected = [(query, n) for query in "ab" for n in range(6)]
+    assert_same_rows(load_query(spark, "query STRING, n INT", **offline).table, expected)
+
+
+def test_tasks_take_only_qualified_paths(spark):
+    with pytest.raises(ValueError, match="file system"):
+        resolve("/scratch/pages")
+    assert resolve(qualify(spark, "/scratch/a b%20"))[1] == "/scratch/a b%20"
+    assert new_folder(spark, "any").startswith("file:/")
 
-    def answer(scan_id, token):
-        body = json.dumps({"continuationToken": token})
-        return recording(Request("", {SCAN_HEADER: str(scan_id)}, body, 1)).recorded_id
 
-    found = [answer(n % 3 - 1, str(n // 3) if n > 2 else None) for n in range(3000)]
-    assert found == list(range(3000))
-    assert [answer(-1, ""), answer(0, "0"), answer(9, None)] == [None] * 3
+def test_resumed_scans_are_stored_once_and_then_load(spark, odd, tmp_path):
+    for _ in range(2):
+        report = jobs.scan_resume_replay(spark, odd.folder, str(tmp_path)).collect()
+    stored = ResumedScans(spark, str(tmp_path))
+    assert stored.pages.read().count() == sum(r.n_pages_kept + r.n_pages_added for r in report)
+    loaded = load_pages(stored.pages.read(), "n DOUBLE").records.groupBy("scan_id").count()
+    expected = [(r.scan_id, r.n_records) for r in report if r.outcome == "loaded" and r.n_records]
+    assert_same_rows(loaded, expected)
+    still_open = [(r.scan_id, r.stop_token) for r in report if r.outcome != "loaded"]
+    assert_same_rows(stored.unfinished.read().select("scan_id", "resume_token"), still_open)
+    assert expected and still_open
+
+
+def test_a_probed_schema_serves_a_later_read(spark, odd, tmp_path):
+    rows = jobs.source_schema_probe(spark, odd.folder, str(tmp_path)).dropna().collect()
+    scan_id = max(rows, key=lambda row: row.sibling).scan_id
+    schema = probed_schema(StoredTable(spark, str(tmp_path)).read(), scan_id)
+    fields = [(field.path, field.kind, field.sibling) for field in fields_of(schema)]
+    assert_same_rows(fields, [row[2:] for row in rows if row.scan_id == scan_id])
+    assert load_query(spark, schema, query="all", **OPTIONS).table.schema == schema
 
 
 def test_a_replay_in_legs_equals_one_page_by_page(spark, odd_tables, tmp_path):
@@ -125,7 +137,7 @@ def test_a_replay_in_legs_equals_one_page_by_page(spark, odd_tables, tmp_path):
         *chain(104, 6, "lost", lambda n: n),
     ]
     data = Landing(write_landing(tmp_path, {"result_pages": fetches}))
-    replayed = replay_scans(read_table(spark, data.folder, "result_pages"), pages_per_leg=2)
+    replayed = replay_scans(read_table(spark, data.folder, "result_pages"), answers_per_file=2)
     assert_same_rows(replayed.drop("next_token"), source_paged_scan(data))
 
 
@@ -140,6 +152,13 @@ def test_page_files_hold_their_bodies_unchanged(spark, odd, tmp_path):
         write_page_files(pages, str(folder))
 
 
+def test_jobs_that_write_files_can_run_twice(spark, odd, tmp_path):
+    for _ in range(2):
+        links = loads.read_saved_page_files(spark, odd.folder, str(tmp_path))
+        schemas.schema_sampled(spark, odd.folder, schema_file=f"{tmp_path}/schema.json")
+    assert_same_rows(links, read_saved_page_files(odd))
+
+
 @pytest.mark.parametrize("job", [jobs.pages_unnest, jobs.pages_errors])
 def test_fail_fast_names_the_bad_answer(spark, tmp_path, job):
     fetches = [

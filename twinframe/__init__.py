@@ -8,11 +8,13 @@ from twinframe.operators.schemas import load_schema, save_schema
 from twinframe.session import build_session
 from twinframe.sources.options import OptionsError
 from twinframe.sources.paged import register_source
-from twinframe.sources.reader import load_query, read_pages
+from twinframe.sources.reader import Reader, load_query, read
+from twinframe.sources.scans import read_pages
 
 __all__ = [
     "Load",
     "OptionsError",
+    "Reader",
     "SchemaError",
     "build_session",
     "conform",
@@ -21,6 +23,7 @@ __all__ = [
     "load_query",
     "load_schema",
     "parse_documents",
+    "read",
     "read_pages",
     "register_source",
     "save_schema",

@@ -35,6 +35,11 @@ def text_sql(text: str) -> str:
     return "'" + re.sub(r"[\\'$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"
 
 
+def name_sql(name: str) -> str:
+    """A quoted SQL identifier for any name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def interpreted_sql(sql: str) -> str:
     """The same value with no code generated for it: Spark interprets what is inside a lambda."""
     return f"transform(array(0), _ -> {sql})[0]"
@@ -51,7 +56,7 @@ def cast_sql(document: str, path: str, sql_type: str) -> str:
             source, steps = f"try_element_at({members}, {text_sql(key)})", "$"
     if (steps, sql_type) == ("$", "variant"):
         return source
-    return f"try_variant_get({source}, '{steps}', '{sql_type}')"
+    return f"try_variant_get({source}, '{steps}', {text_sql(sql_type)})"
 
 
 def is_object_sql(document: str, path: str = ROOT) -> str:

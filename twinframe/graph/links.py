@@ -87,10 +87,9 @@ def related_typed(
 
     Each alias gets the schema of the twins that stand at its end of the links, added to the
     `declared` columns, on whose names and types a caller can therefore rely. A twin is typed once
-    per end, however many links it has.
+    per end, however many links it has. `links` are read twice, so they should be stored.
     """
     base = as_schema(declared or StructType())
-    links = checkpoint(links)
     ends = links.selectExpr("explode(map('source_id', source_id, 'target_id', target_id))")
     members = checkpoint(twins.join(ends.toDF("end", "twin_id").distinct(), "twin_id"))
     schemas = infer_schemas(members, "end", ["record_id"], base)

@@ -7,6 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinframe.functions import elements_at, value_at
+from twinframe.functions.pointers import ROOT
+from twinframe.functions.strict import DOCUMENT
 from twinframe.operators.conform import conform
 from twinframe.operators.documents import with_values
 from twinframe.operators.fields import field_totals
@@ -22,10 +25,9 @@ from twinframe.operators.pages import (
     SCAN_ORDER,
     complete_pages,
     incomplete_scans,
-    index_scans,
+    inspect_fetches,
+    page_index,
     scan_position,
-    unnest_bodies,
-    with_bodies,
 )
 from twinframe.operators.schemas import storable
 from twinframe.operators.twins import latest_twin_documents
@@ -45,18 +47,23 @@ def publish_datasets(
     The tables go to `<folder>/datasets`, and the incomplete scans to `<folder>/left_out`.
     """
     spark, scans = fetches.sparkSession, requests.select("scan_id", "dataset")
-    index = checkpoint(index_scans(fetches))
-    StoredTable(spark, f"{folder}/left_out").replace(incomplete_scans(scans, index))
+    inspected = inspect_fetches(fetches.where("status = 200"))
+    parsed = lookup(page_index(inspected, value_at("/value")), scans, ["scan_id"])
+    # Each body is parsed once. Each of the writes below then reads only its own folder.
+    parsed = save_step(parsed.withColumn("folder", F.xxhash64("dataset")), partition_by="folder")
+    StoredTable(spark, f"{folder}/left_out").replace(incomplete_scans(scans, parsed))
 
-    # Sorted by dataset, so that each of the writes below skips the row groups of the others.
-    pages = with_bodies(lookup(complete_pages(index), scans, ["scan_id"]), fetches)
-    pages = save_step(pages.select("dataset", *PAGE_KEY, "body").sortWithinPartitions("dataset"))
-    records = with_values(unnest_bodies(pages), position=scan_position())
+    def records_of(pages: DataFrame) -> DataFrame:
+        elements = F.posexplode(elements_at(ROOT, "content")).alias("pos", DOCUMENT)
+        return complete_pages(pages).select("dataset", *PAGE_KEY, elements)
+
+    records = with_values(records_of(parsed), position=scan_position())
     schemas = infer_schemas(records, "dataset", ["position"], reserved=SCAN_ORDER)
 
     def publish(dataset: str) -> StoredTable:
         table = StoredTable(spark, f"{folder}/datasets/of_{quote(dataset, safe='')}")
-        own_records = unnest_bodies(pages.where(F.col("dataset") == dataset))
+        in_folder = parsed.where(F.col("folder") == F.xxhash64(F.lit(dataset)))
+        own_records = records_of(in_folder.where(F.col("dataset") == dataset))
         table.replace(conform(own_records, storable(schemas[dataset]), keep=SCAN_ORDER))
         return table
 
@@ -76,7 +83,9 @@ class ModelExport:
         twins = checkpoint(latest_twin_documents(records))
         schema = schema_from_census(collect_census(type_census(twins)), reserved=_EXPORT_KEYS)
         placed = twins.withColumn("model_folder", _model_folder(F.col("model")))
-        typed = conform(placed, storable(schema), keep=_EXPORT_KEYS)
+        # A large model is split among tasks, and a small one gets a single file.
+        by_model = placed.hint("rebalance", "model_folder")
+        typed = conform(by_model, storable(schema), keep=_EXPORT_KEYS)
         self.table.replace(typed, partition_by=["model_folder"])
 
     def read_model(self, model: str | None) -> DataFrame:

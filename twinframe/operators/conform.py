@@ -1,26 +1,27 @@
 """Typing documents under a schema."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinframe.functions.pointers import ROOT, child_path
+from twinframe.functions.pointers import ROOT, child_path, keys_of
 from twinframe.functions.strict import (
     DOCUMENT,
     cast_sql,
-    interpreted_sql,
     is_object_sql,
+    name_sql,
     read_at,
     strict_sql,
     text_sql,
 )
-from twinframe.operators.schemas import as_schema, fields_of, kind_of, source_key
+from twinframe.operators.schemas import as_schema, kind_of, source_key
 
-# Reads of more fields than this make generated methods that are slow to compile and too long for
-# the JVM to optimize. They run faster as a tree of expressions.
-_MAX_COMPILED_FIELDS = 12
+# For a path, the SQL of the value that holds it and the path within that value.
+_Locator = Callable[[str], tuple[str, str | None]]
 
 
 def conform(
@@ -36,51 +37,94 @@ def conform(
 
 
 def typed_columns(
-    schema: T.StructType | str, only_if: Mapping[tuple[str, str], str] | None = None
+    schema: T.StructType | str,
+    only_if: Mapping[tuple[str, str], str] | None = None,
+    locate: _Locator = lambda path: (DOCUMENT, path),
 ) -> list[Column]:
     """The columns of `conform`. `only_if` maps a path and kind to a condition for filling it."""
-    schema = as_schema(schema)
-    is_wide = len(list(fields_of(schema))) > _MAX_COMPILED_FIELDS
     columns = []
-    for field in schema:
-        sql = _column_sql(field, ROOT, only_if or {})
-        column = F.expr(interpreted_sql(sql) if is_wide else sql)
+    for field in as_schema(schema):
+        column = F.expr(_column_sql(field, ROOT, only_if or {}, locate))
         if isinstance(field.dataType, T.StructType):
             column = column.cast(field.dataType.toNullable())
         columns.append(column.alias(field.name, metadata=field.metadata))
     return columns
 
 
+class Excerpt:
+    """The part of a document that some columns read, as nested structs of untyped values.
+
+    One cast cuts all records of a page down to it, so that a shuffle carries nothing else.
+    """
+
+    def __init__(self, columns: Iterable[T.StructField]):
+        types = defaultdict(list)
+        for column in columns:
+            if (key := source_key(column)) is not None:
+                types[key].append(column.dataType)
+        # A key that is also read as something other than an object is kept whole.
+        self._parts = {
+            key: Excerpt(chain(*own)) if all(isinstance(t, T.StructType) for t in own) else None
+            for key, own in types.items()
+        }
+        self._names = {key: f"_{number}" for number, key in enumerate(types)}
+
+    def of_elements(self, path: str) -> Column:
+        """The excerpts of all elements of the array at `path`."""
+        cut = cast_sql(DOCUMENT, path, f"array<{self._type_sql(by_key=True)}>")
+        return F.expr(f"CAST({cut} AS array<{self._type_sql(by_key=False)}>)")
+
+    def locate(self, excerpt: str, path: str) -> tuple[str, str | None]:
+        """Where `path` lies in the column `excerpt`: in a value at a path, or as a struct."""
+        if path == ROOT:
+            return excerpt, None
+        key = keys_of(path)[0]
+        member, rest = f"{excerpt}.{self._names[key]}", path[len(child_path(ROOT, key)) :]
+        return self._parts[key].locate(member, rest) if self._parts[key] else (member, rest)
+
+    def _type_sql(self, by_key: bool) -> str:
+        members = []
+        for key, part in self._parts.items():
+            name = name_sql(key) if by_key else self._names[key]
+            members.append(f"{name}: {part._type_sql(by_key) if part else 'variant'}")
+        return f"struct<{', '.join(members)}>"
+
+
 def picked_columns(picks: Mapping[str, tuple[str, str]]) -> dict[str, Column]:
     """Flat strict reads by alias, from `{"town": ("/address/town", "string"), ...}`."""
     return {alias: read_at(path, kind) for alias, (path, kind) in picks.items()}
 
 
-def _column_sql(column: T.StructField, parent: str, only_if: Mapping[tuple[str, str], str]) -> str:
+def _column_sql(
+    column: T.StructField, parent: str, only_if: Mapping[tuple[str, str], str], locate: _Locator
+) -> str:
     key, kind, data_type = source_key(column), kind_of(column), column.dataType
     if key is None:
         return f"CAST(NULL AS {data_type.simpleString()})"
     path = child_path(parent, key)
+    source, within = locate(path)
     if kind == "object":
         members = ", ".join(
-            f"{text_sql(member.name)}, {_column_sql(member, path, only_if)}" for member in data_type
+            f"{text_sql(member.name)}, {_column_sql(member, path, only_if, locate)}"
+            for member in data_type
         )
-        value = f"CASE WHEN {is_object_sql(DOCUMENT, path)} THEN named_struct({members}) END"
+        is_object = f"{source} IS NOT NULL" if within is None else is_object_sql(source, within)
+        value = f"CASE WHEN {is_object} THEN named_struct({members}) END"
     elif kind == "variant":
-        value = cast_sql(DOCUMENT, path, kind)
+        value = cast_sql(source, within, kind)
     elif kind == "double":
-        value = _number_sql(path, data_type)
+        value = _number_sql(source, within, data_type)
     else:
-        value = strict_sql(DOCUMENT, path, kind)
+        value = strict_sql(source, within, kind)
     condition = only_if.get((path, kind))
     return f"CASE WHEN {condition} THEN {value} END" if condition else value
 
 
-def _number_sql(path: str, data_type: T.DataType) -> str:
+def _number_sql(source: str, path: str, data_type: T.DataType) -> str:
     """A JSON number in any numeric type. Integer types take whole numbers only."""
-    double = strict_sql(DOCUMENT, path, "double")
+    double = strict_sql(source, path, "double")
     if isinstance(data_type, T.DoubleType):
         return double
     fits = "% 1 = 0" if isinstance(data_type, T.IntegralType) else "IS NOT NULL"
-    exact = cast_sql(DOCUMENT, path, data_type.simpleString())
+    exact = cast_sql(source, path, data_type.simpleString())
     return f"CASE WHEN {double} {fits} THEN {exact} END"

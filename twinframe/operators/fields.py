@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinframe.functions.strict import SCALAR_KINDS, VALUE_COLUMNS, interpreted_sql, text_sql
+from twinframe.functions.strict import (
+    SCALAR_KINDS,
+    VALUE_COLUMNS,
+    interpreted_sql,
+    name_sql,
+    text_sql,
+)
 from twinframe.operators.documents import with_values
 from twinframe.operators.schemas import Field, fields_of
 
@@ -55,6 +61,22 @@ def field_totals(
     return per_field.selectExpr(*by, "path", "kind", "sibling", "n_rows", *picked, *notes)
 
 
+def field_value(schema: StructType, path: str, kind: str) -> Column:
+    """The field of a typed table with this path and scalar kind, or null if its schema has none."""
+    own = (_column(field) for field in fields_of(schema) if field[:2] == (path, kind))
+    return next(own, F.lit(None).cast(kind))
+
+
+def count_filled(schema: StructType) -> Column:
+    """How many scalar fields of a typed row, at any depth, are not null."""
+    empty = [_column(field).isNull() for field in fields_of(schema) if field.kind in SCALAR_KINDS]
+    return F.size(F.array_remove(F.array(F.lit(True), *empty), True))
+
+
+def _column(field: Field) -> Column:
+    return F.col(".".join(map(name_sql, field.names)))
+
+
 def _scalar_fields(table: DataFrame, skip: Sequence[str]) -> tuple[DataFrame, dict[str, Field]]:
     """The table with plain names for its typed columns, and its fields by the SQL for them."""
     names, fields = [], {}

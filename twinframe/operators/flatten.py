@@ -1,6 +1,6 @@
 """One row per key of a document, at any depth, with the kind of its value."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,9 @@ _LOOP_LENGTH = 32
 
 _NO_ENTRIES = "CAST(array() AS ARRAY<STRUCT<path: STRING, value: VARIANT>>)"
 
+# Gives the SQL for the keys and values that a value is opened into.
+_Parts = Callable[[str], str]
+
 
 def flatten(
     documents: DataFrame,
@@ -30,15 +33,22 @@ def flatten(
     and all below them. `with_root` adds a row with an empty path for the document itself, so that
     documents can be counted in the same pass. There is no shuffle, and streams work too.
     """
-    rows = documents.selectExpr(*keep, "'' AS path", f"{DOCUMENT} AS value", "true AS _unopened")
-    rows = _open_level(rows, keep)
-    if properties_only:
-        rows = rows.where("NOT startswith(path, '/$')")
-    if not with_root:
-        rows = rows.where("_unopened")
-    for _ in range(_COMPILED_LEVELS - 1):
-        rows = _open_level(rows, keep)
-    return describe_values(_open_remaining_levels(rows, keep))
+    return describe_values(_values(documents, keep, _members_sql, properties_only, with_root))
+
+
+def flatten_arrays(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What `flatten` leaves out: each element of an array, and every value nested in one.
+
+    After the columns in `keep` come `array_path`, the element's `pos`, the value's `inner_path`
+    from the element, which enters inner arrays by index, and the columns of `describe_values`.
+    """
+    elements = _values(documents, keep, _members_sql).selectExpr(
+        *keep,
+        "path AS array_path",
+        f"posexplode(try_cast(value AS ARRAY<VARIANT>)) AS (pos, {DOCUMENT})",
+    )
+    inner = _values(elements, [*keep, "array_path", "pos"], _children_sql, with_root=True)
+    return describe_values(inner.withColumnRenamed("path", "inner_path"))
 
 
 def describe_values(rows: DataFrame) -> DataFrame:
@@ -65,13 +75,37 @@ def describe_values(rows: DataFrame) -> DataFrame:
     )
 
 
+def _values(
+    documents: DataFrame,
+    keep: Sequence[str],
+    parts_of: _Parts,
+    properties_only: bool = False,
+    with_root: bool = False,
+) -> DataFrame:
+    rows = documents.selectExpr(*keep, "'' AS path", f"{DOCUMENT} AS value", "true AS _unopened")
+    rows = _open_level(rows, keep, parts_of)
+    if properties_only:
+        rows = rows.where("NOT startswith(path, '/$')")
+    if not with_root:
+        rows = rows.where("_unopened")
+    for _ in range(_COMPILED_LEVELS - 1):
+        rows = _open_level(rows, keep, parts_of)
+    return _open_remaining_levels(rows, keep, parts_of)
+
+
 def _members_sql(value: str) -> str:
     return f"map_entries(try_cast({value} AS MAP<STRING, VARIANT>))"
 
 
-def _open_level(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _children_sql(value: str) -> str:
+    indexed = "(element, index) -> named_struct('key', string(index), 'value', element)"
+    elements = f"transform(try_cast({value} AS ARRAY<VARIANT>), {indexed})"
+    return f"coalesce({_members_sql(value)}, {elements})"
+
+
+def _open_level(rows: DataFrame, keep: Sequence[str], parts_of: _Parts) -> DataFrame:
     """Add a row for each member of each unopened object. A null member is the row itself."""
-    members = f"CASE WHEN _unopened THEN array_append({_members_sql('value')}, NULL) END"
+    members = f"CASE WHEN _unopened THEN array_append({parts_of('value')}, NULL) END"
     return rows.selectExpr("*", f"explode_outer({members}) AS _member").selectExpr(
         *keep,
         f"if(_member IS NULL, path, {child_path_sql('path', '_member.key')}) AS path",
@@ -80,10 +114,10 @@ def _open_level(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _open_remaining_levels(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _open_remaining_levels(rows: DataFrame, keep: Sequence[str], parts_of: _Parts) -> DataFrame:
     """Replace each unopened object by itself and everything in it, found level by level."""
     child = f"named_struct('path', {child_path_sql('parent.path', 'm.key')}, 'value', m.value)"
-    children = f"coalesce(transform({_members_sql('parent.value')}, m -> {child}), {_NO_ENTRIES})"
+    children = f"coalesce(transform({parts_of('parent.value')}, m -> {child}), {_NO_ENTRIES})"
     next_level = f"""
         (walk, step) -> if(array_size(walk.level) = 0, walk, named_struct(
             'found', concat(walk.found, walk.level),
@@ -95,7 +129,7 @@ def _open_remaining_levels(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
             (so_far, lap) -> if(array_size(so_far.level) = 0, so_far,
                                 aggregate(sequence(1, {_LOOP_LENGTH}), so_far, {next_level})),
             done -> done.found)"""
-    entries = f"CASE WHEN _unopened AND {is_object_sql('value')} THEN {subtree} END"
+    entries = f"CASE WHEN _unopened AND {parts_of('value')} IS NOT NULL THEN {subtree} END"
     return rows.selectExpr("*", f"explode_outer({entries}) AS _entry").selectExpr(
         *keep, "coalesce(_entry.path, path) AS path", "coalesce(_entry.value, value) AS value"
     )

@@ -1,29 +1,30 @@
 """Loads: from the raw answers of scans to one typed table."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinframe.functions.strict import FIELD_KINDS, SCALAR_KINDS, UNSUPPORTED_KINDS
-from twinframe.operators.conform import conform
+from twinframe.operators.conform import Excerpt, typed_columns
 from twinframe.operators.documents import with_values
 from twinframe.operators.flatten import flatten
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported, infer_schema, type_census
-from twinframe.operators.keyed import lookup
+from twinframe.operators.keyed import in_even_blocks, lookup, sifted, with_running
 from twinframe.operators.pages import (
-    FETCH_KEY,
     PAGE_KEY,
     SCAN_ORDER,
     complete_pages,
     incomplete_scans,
     index_scans,
+    inspect_fetches,
     of_scans,
+    page_index,
     page_records,
     scan_position,
     scan_totals,
-    unnest_bodies,
     with_record_offsets,
 )
 from twinframe.operators.requests import sample_size
@@ -33,9 +34,6 @@ from twinframe.storage import checkpoint
 # The kinds of field that a value fills: a date-time string fills a string field as well.
 _FITTING_KINDS = "if(kind = 'timestamp', array('timestamp', 'string'), array(kind))"
 
-# Spark applies a limit on a rank of up to this size in every task, before it shuffles.
-_MAX_RANK_LIMIT = 1000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -47,7 +45,7 @@ class Load:
     records: DataFrame
     """The same rows with `scan_id`, `page_no` and `pos` in front."""
     left_out: DataFrame
-    """The `scan_id` of every scan that is broken, unfinished or was never answered."""
+    """A row with the `scan_id` of every scan that is broken, unfinished or was never answered."""
 
 
 def load_pages(
@@ -60,25 +58,35 @@ def load_pages(
 ) -> Load:
     """Type the records of the complete scans in `fetches`, or of those listed in `scans`.
 
-    Without a `schema`, one is inferred from the first `sample` records in scan order, or from all
-    if that is None. Keys and kinds that the sample lacks are dropped from later records.
+    Under a `schema` nothing runs until rows are asked for. Each body is then parsed once, and only
+    the schema's keys are shuffled. Without one, the schema is inferred from the first `sample`
+    records in scan order, or from all if that is None. Keys and kinds that the sample lacks are
+    dropped from later records.
     """
     if scans is None:
         scans = fetches.select("scan_id").distinct()
     else:
-        fetches = checkpoint(of_scans(fetches, scans))
-    index = checkpoint(index_scans(fetches))
-    pages = complete_pages(index)
+        fetches = of_scans(fetches, scans)
     if schema is None:
-        sampled = _first_pages(pages, fetches, sample)
+        sampled = _first_records(fetches, scans, sample)
         schema = infer_schema(sampled, ["position"], sample, unsupported, reserved=SCAN_ORDER)
-    schema, documents = as_schema(schema), page_records(pages, fetches)
-    return Load(
-        schema=schema,
-        table=conform(documents, schema),
-        records=conform(documents, schema, keep=SCAN_ORDER),
-        left_out=incomplete_scans(scans.select("scan_id"), index),
-    )
+    schema = as_schema(schema)
+    answered = fetches.where("status = 200 AND scan_id IS NOT NULL")
+    pages = complete_pages(page_index(inspect_fetches(answered), page_content(schema)))
+    left_out = incomplete_scans(scans.select("scan_id"), index_scans(fetches))
+    return load_contents(pages, schema, left_out)
+
+
+def page_content(schema: StructType) -> Column:
+    """From a parsed body, its records cut down to what `schema` reads."""
+    return Excerpt(schema).of_elements("/value")
+
+
+def load_contents(pages: DataFrame, schema: StructType, left_out: DataFrame) -> Load:
+    """Type the records of pages whose column `content` is their `page_content`."""
+    rows = pages.select(*PAGE_KEY, F.posexplode("content").alias("pos", "record"))
+    columns = typed_columns(schema, locate=partial(Excerpt(schema).locate, "record"))
+    return Load(schema, rows.select(*columns), rows.select(*SCAN_ORDER, *columns), left_out)
 
 
 def assess_loads(fetches: DataFrame, requests: DataFrame) -> DataFrame:
@@ -129,15 +137,14 @@ def sample_losses(fetches: DataFrame, requests: DataFrame, sample: int) -> DataF
 
     The `cause` is `wrong_type` if the sample has the path with other kinds, else `unknown_key`.
     """
-    if not 1 <= sample <= _MAX_RANK_LIMIT:
-        raise ValueError(f"The sample must hold 1 to {_MAX_RANK_LIMIT} records; got {sample}")
+    if sample < 1:
+        raise ValueError(f"The sample must hold at least 1 record; got {sample}")
     complete = complete_pages(checkpoint(index_scans(fetches))).where("n_records > 0")
-    pages = checkpoint(lookup(complete, requests.select("scan_id", "dataset"), ["scan_id"]))
-    in_order = "OVER (PARTITION BY dataset ORDER BY scan_id, page_no)"
+    pages = lookup(complete, requests.select("scan_id", "dataset"), ["scan_id"])
+    pages = in_even_blocks(pages, "dataset", PAGE_KEY)
     sample_ends = (
-        pages.selectExpr("*", f"row_number() {in_order} AS place")
-        .where(f"place <= {sample}")
-        .selectExpr("*", f"{sample} - 1 - (sum(n_records) {in_order} - n_records) AS pos")
+        with_running(pages, "n_before", F.sum, "n_records", key="dataset", order=PAGE_KEY)
+        .selectExpr("*", f"least({sample} - coalesce(n_before, 0), n_records) - 1 AS pos")
         .where("pos >= 0")
         .groupBy("dataset")
         .agg(F.max(scan_position()).alias("sample_end"))
@@ -159,13 +166,24 @@ def sample_losses(fetches: DataFrame, requests: DataFrame, sample: int) -> DataF
     )
 
 
-def _first_pages(pages: DataFrame, fetches: DataFrame, n_records: int | None) -> DataFrame:
+def _first_records(fetches: DataFrame, scans: DataFrame, n_records: int | None) -> DataFrame:
     """The records of just enough pages to hold the first `n_records`, with their `position`."""
-    if n_records is not None:
-        pages = pages.where("n_records > 0").orderBy(*PAGE_KEY).limit(max(n_records, 0))
-        # No more rows than the sample has records, and no other body is shuffled or parsed.
-        fetches = fetches.join(F.broadcast(pages), FETCH_KEY, "left_semi")
-        records = unnest_bodies(fetches.select(*FETCH_KEY, "body").distinct())
+    if n_records is None:
+        pages = complete_pages(checkpoint(index_scans(fetches)))
     else:
-        records = page_records(pages, fetches)
-    return with_values(records, position=scan_position())
+        pages = _first_pages(fetches, scans, max(n_records, 1))
+        fetches = sifted(fetches, pages, "fetch_id")
+    return with_values(page_records(pages, fetches), position=scan_position())
+
+
+def _first_pages(fetches: DataFrame, scans: DataFrame, n_records: int) -> DataFrame:
+    """Index ever more of the first scans, until the complete ones among them hold enough."""
+    n_scans = n_records
+    while True:
+        first_scans = scans.select("scan_id").orderBy("scan_id").limit(n_scans)
+        n_found, last_scan = first_scans.agg(F.count("*"), F.max("scan_id")).first()
+        pages = complete_pages(index_scans(fetches.where(F.col("scan_id") <= last_scan)))
+        pages = checkpoint(pages.where("n_records > 0").orderBy(*PAGE_KEY).limit(n_records))
+        if n_found < n_scans or (pages.agg(F.sum("n_records")).first()[0] or 0) >= n_records:
+            return pages
+        n_scans *= 16

@@ -4,8 +4,8 @@ A *fetch* is one request with its answer. It is *good* if it has status 200 and
 an array under `value`. A *page* is the newest good fetch for a scan and page number. A scan is
 *complete* if its pages chain by token from page 0 to a page without a next token.
 
-Decisions about scans are made on a narrow index of pages, which is then joined to the bodies by
-fetch. No step needs a whole scan in one task, so a very long one is spread like any other.
+Decisions about scans are made on an index of pages, which carries along only what the caller needs
+of each body. No step needs a whole scan in one task, so a very long one is spread like any other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -96,29 +96,27 @@ def newest_pages(fetches: DataFrame, *columns: Column | str) -> DataFrame:
     return newest(good.select(*FETCH_KEY, *columns), PAGE_KEY, ["fetch_id"])
 
 
-def page_index(inspected: DataFrame) -> DataFrame:
-    """One narrow row per page: `fetch_id`, `n_records`, `next_token` and `chain_state`.
+def page_index(inspected: DataFrame, content: Column | None = None) -> DataFrame:
+    """One row per page: `fetch_id`, `n_records`, `next_token`, `chain_state` and any `content`.
 
     The state is `ok` if the page was asked for with the token of the page before it (page 0: with
     none), `gap` if that page is missing, else `mismatch`. Each fetch is sent to its own page and
     to the next, so one aggregation finds both the newest fetch and its predecessor.
     """
-    sent = inspected.where("n_records IS NOT NULL").selectExpr(
-        "scan_id",
-        "page_no",
-        "struct(fetch_id, n_records, request_token, next_token) AS answer",
-        "explode(array(0L, 1L)) AS ahead",
-    )
+    good, carried = inspected.where("n_records IS NOT NULL"), []
+    if content is not None:
+        good, carried = good.withColumn("content", content), ["content"]
+    links = ["n_records", "request_token", "next_token"]
+    sent = good.selectExpr(*FETCH_KEY, *links, *carried, "explode(array(0L, 1L)) AS ahead")
+    answer = f"struct({', '.join(['fetch_id', *links, *carried])})"
     paired = sent.groupBy("scan_id", F.expr("page_no + ahead AS page_no")).agg(
-        F.expr("max(answer) FILTER (WHERE ahead = 0) AS own"),
-        F.expr("max(answer) FILTER (WHERE ahead = 1) AS previous"),
+        F.expr(f"max_by({answer}, fetch_id) FILTER (WHERE ahead = 0) AS own"),
+        F.expr("max(struct(fetch_id, next_token)) FILTER (WHERE ahead = 1) AS previous"),
     )
     return paired.where("own IS NOT NULL").selectExpr(
         "scan_id",
         "int(page_no) AS page_no",
-        "own.fetch_id",
-        "own.n_records",
-        "own.next_token",
+        *(f"own.{name}" for name in ("fetch_id", "n_records", "next_token", *carried)),
         """CASE WHEN page_no = 0 THEN if(own.request_token IS NULL, 'ok', 'mismatch')
                 WHEN previous IS NULL THEN 'gap'
                 WHEN own.request_token = previous.next_token THEN 'ok'
@@ -168,7 +166,9 @@ def scan_progress(summaries: DataFrame) -> DataFrame:
 
 def complete_pages(index: DataFrame) -> DataFrame:
     """The rows of a page index that belong to complete scans."""
-    return lookup(index, _complete_scans(index), ["scan_id"], "left_semi")
+    # With this filter both sides read the same parts of the index, so Spark computes it once.
+    chained = index.where("chain_state = 'ok'")
+    return lookup(chained, _complete_scans(index), ["scan_id"], "left_semi")
 
 
 def incomplete_scans(scans: DataFrame, index: DataFrame) -> DataFrame:
@@ -240,12 +240,17 @@ def resume_points(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def record_ids() -> Column:
+    """From a parsed body, the twin id of each record, or null where it has none."""
+    records = cast_sql(DOCUMENT, "/value", "array<struct<`$dtId`: binary>>")
+    return F.expr(f"CAST({records}.`$dtId` AS ARRAY<STRING>)")
+
+
 def repeated_twins(fetches: DataFrame) -> DataFrame:
     """The twins that the pages of one scan deliver more than once. Only their ids are shuffled."""
-    ids = cast_sql(DOCUMENT, "/value", "array<struct<`$dtId`: binary>>")
     return (
-        newest_pages(fetches, F.expr(f"{ids}.`$dtId`").alias("ids"))
-        .selectExpr(*PAGE_KEY, "explode(CAST(ids AS ARRAY<STRING>)) AS twin_id")
+        newest_pages(fetches, record_ids().alias("ids"))
+        .selectExpr(*PAGE_KEY, "explode(ids) AS twin_id")
         .where("twin_id IS NOT NULL")
         .groupBy("scan_id", "twin_id")
         .agg(

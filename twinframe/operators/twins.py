@@ -15,7 +15,7 @@ from twinframe.functions.times import MICROS_PER_DAY
 from twinframe.operators.conform import picked_columns
 from twinframe.operators.documents import parse_documents, with_values
 from twinframe.operators.flatten import describe_values, flatten
-from twinframe.operators.keyed import newest
+from twinframe.operators.keyed import newest, sifted
 
 # Where every twin document keeps its id, its version tag and its model.
 ID_PATH = "/$dtId"
@@ -59,9 +59,14 @@ def latest_twins(records: DataFrame, **columns: Column) -> DataFrame:
     return newest(identified.drop("doc", DOCUMENT), ["twin_id"], EXPORT_ORDER)
 
 
-def latest_twin_documents(records: DataFrame) -> DataFrame:
-    """The newest record of each twin with its `model` and its whole `document`."""
+def latest_twin_documents(records: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The newest record of each twin with its `model` and its whole `document`.
+
+    Given the `twin_id` of the `wanted` twins, nearly all others are dropped before the shuffle.
+    """
     identified = identify(records, model=string_at(MODEL_PATH)).where("twin_id IS NOT NULL")
+    if wanted is not None:
+        identified = sifted(identified, wanted, "twin_id")
     return newest(identified.drop("doc"), ["twin_id"], EXPORT_ORDER)
 
 

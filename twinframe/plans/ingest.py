@@ -10,11 +10,15 @@ from twinframe.ingest.datasets import ModelExport, publish_datasets
 from twinframe.ingest.readings import EvolvingReadings, ValidatedReadings
 from twinframe.ingest.relationships import RelationshipMirror
 from twinframe.ingest.twins import CurrentTwins, VersionHistory
+from twinframe.operators.documents import readable
 from twinframe.operators.fields import field_totals
+from twinframe.operators.flatten import flatten_arrays
+from twinframe.operators.keyed import drop_copies
 from twinframe.operators.pages import SCAN_ORDER
 from twinframe.sources.landing import read_table
-from twinframe.storage import new_folder
+from twinframe.storage import StoredTable, new_folder
 
+_RECORD_TABLES = ("twin_records", "relationship_records", "reading_records")
 _DATASET_FIELDS = (
     "dataset STRING, path STRING, kind STRING, sibling INT, n_rows BIGINT, n_filled BIGINT"
 )
@@ -42,6 +46,24 @@ def datasets_publish(
     return reduce(DataFrame.union, counts).drop("newest_time")
 
 
+def arrays_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the contents of all arrays, for which typed tables have no columns, as child rows.
+
+    A row is one element, or one value inside an element, and joins back to its record by
+    `source_table` and `record_id`. Each run replaces the table.
+    """
+
+    def with_arrays(name: str) -> DataFrame:
+        # Only a text with a bracket can hold an array, so no other is shuffled or parsed.
+        records = read_table(spark, data_dir, name).where("contains(doc, '[')")
+        return drop_copies(records.select(F.lit(name).alias("source_table"), "record_id", "doc"))
+
+    records = reduce(DataFrame.union, map(with_arrays, _RECORD_TABLES))
+    table = StoredTable(spark, output_dir or new_folder(spark, "array-contents"))
+    table.replace(flatten_arrays(readable(records), ["source_table", "record_id"]))
+    return table.read()
+
+
 def twins_export_by_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,11 +112,11 @@ def relationships_mirror(
     """Bring a stored copy of the links up to each new export, and return the log of changes.
 
     The service doesn't announce deletions, so they are found by comparing exports. A row per export
-    and changed link says `insert`, `update` or `delete`.
+    and changed link says `insert`, `update` or `delete`. Late rows correct the log.
     """
     mirror = RelationshipMirror(spark, output_dir or new_folder(spark, "link-mirror"))
     mirror.catch_up(read_table(spark, data_dir, "relationship_records"), last_export)
-    return mirror.log.read()
+    return mirror.log()
 
 
 def readings_ingest_quarantine(
@@ -119,7 +141,7 @@ def readings_append_evolving(
     days_per_append: int = 14,
     last_day: str = "9999-12-31",
 ) -> DataFrame:
-    """Add new days of readings to a stored table that gains columns but never alters one.
+    """Add newly landed readings to a stored table that gains columns but never alters one.
 
     Queries on the table thus survive new firmware. The result has a row per field with the day that
     added it and the rows that fill it.

@@ -1,17 +1,21 @@
 """Jobs that load query results and report on them in flat, fixed columns."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinframe.operators.conform import conform
-from twinframe.operators.fields import cells
+from twinframe.operators.fields import cells, count_filled, field_value
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
-from twinframe.operators.loads import assess_loads, sample_losses
+from twinframe.operators.loads import Load, assess_loads, sample_losses
 from twinframe.operators.pages import SCAN_ORDER, newest_pages, of_scans, unnest_bodies
-from twinframe.operators.requests import of_datasets
+from twinframe.operators.requests import of_datasets, validate_requests
 from twinframe.plans.typed import typed_dataset, typed_parts
 from twinframe.sources.landing import read_table
 from twinframe.sources.page_files import read_page_files, write_page_files
-from twinframe.storage import new_folder
+from twinframe.sources.reader import read
+from twinframe.storage import StoredTable, new_folder
 
 PLACEMENT_SCHEMA = """
     `$dtId` STRING,
@@ -30,6 +34,22 @@ LINK_SCHEMA = """
     share DOUBLE
 """
 
+TWIN_SCHEMA = """
+    `$dtId` STRING, `$metadata` STRUCT<`$model` STRING>, area DOUBLE, online BOOLEAN,
+    installed TIMESTAMP, serial STRING, serial__1 DOUBLE, setpoint STRUCT<value DOUBLE>
+"""
+
+_TWIN_FIELDS = {
+    "twin_id": ("/$dtId", "string"),
+    "model": ("/$metadata/$model", "string"),
+    "area": ("/area", "double"),
+    "online": ("/online", "boolean"),
+    "installed": ("/installed", "timestamp"),
+    "serial_text": ("/serial", "string"),
+    "serial_number": ("/serial", "double"),
+    "setpoint_value": ("/setpoint/value", "double"),
+}
+
 _NEWEST_DIRECTORY_ENTRIES = """
     SELECT twin_id, n_records, entry.*
     FROM (
@@ -65,23 +85,29 @@ def read_inferred(
     dataset: str = "readings",
     sample: int = DEFAULT_SAMPLE,
     unsupported: Unsupported = "skip",
+    left_out_dir: str | None = None,
 ) -> DataFrame:
     """Load a dataset for which nobody has written a schema, trusting its first records.
 
     The result lists the table of `typed_dataset` with one row per record and filled field. Fields
-    that first occur after the sample are absent; `read_sample_losses` counts them.
+    that first occur after the sample are absent; `read_sample_losses` counts them. The incomplete
+    scans are listed in `left_out_dir`.
     """
-    table = typed_dataset(spark, data_dir, dataset, sample=sample, unsupported=unsupported)
+    table = typed_dataset(spark, data_dir, dataset, None, sample, unsupported, left_out_dir)
     return cells(table, SCAN_ORDER)
 
 
-def read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_with_schema(
+    spark: SparkSession, data_dir: str, left_out_dir: str | None = None
+) -> DataFrame:
     """Type the placements, each a twin beside its parent, under `PLACEMENT_SCHEMA`.
 
     A declared schema gives stable columns and needs no sample, so an empty dataset is no error.
-    Every record of a complete scan is one row, with the nested fields pulled up.
+    Every record of a complete scan is one row, with the nested fields pulled up. The incomplete
+    scans are listed in `left_out_dir`.
     """
-    return typed_dataset(spark, data_dir, "placements", PLACEMENT_SCHEMA).selectExpr(
+    rows = typed_dataset(spark, data_dir, "placements", PLACEMENT_SCHEMA, left_out_dir=left_out_dir)
+    return rows.selectExpr(
         *SCAN_ORDER,
         "`$dtId` AS twin_id",
         "dt.name",
@@ -102,10 +128,35 @@ def read_sql_view(spark: SparkSession, data_dir: str, view: str = "twin_director
     The entry is the twin's last record in scan order, beside the number of its records. The view
     stays in the session for further queries.
     """
-    typed_dataset(spark, data_dir, "directory", DIRECTORY_SCHEMA).createOrReplaceTempView(view)
+    directory = read(spark).landed(data_dir, "directory").schema(DIRECTORY_SCHEMA)
+    directory.option("positions", True).create_view(view)
     return spark.sql(_NEWEST_DIRECTORY_ENTRIES, args={"view": view})
 
 
+def source_typed_load(
+    spark: SparkSession, data_dir: str, left_out_dir: str | None = None, fail_fast: bool = False
+) -> DataFrame:
+    """Load the valid requests for twins through the typed reader, with a schema and without one.
+
+    Recorded answers stand in for the service. Each record of a scan that reaches its last page is a
+    row for both values of `schema_mode`, so that `TWIN_SCHEMA` can be compared with what inference
+    finds. `n_filled` counts its non-null fields. Other scans go to `left_out_dir` with their cause.
+    """
+    requests = of_datasets(read_table(spark, data_dir, "scan_requests"), "twins")
+    valid = validate_requests(requests).where("verdict = 'ok'")
+    reader = read(spark).replaying(read_table(spark, data_dir, "result_pages"), valid)
+    declared = reader.option("failFast", fail_fast).schema(TWIN_SCHEMA).open()
+    inferred = reader.schema(None).open()
+    StoredTable(spark, left_out_dir or new_folder(spark, "left-out")).replace(declared.left_out)
+
+    def report(mode: str, load: Load) -> DataFrame:
+        picks = (field_value(load.schema, *at).alias(name) for name, at in _TWIN_FIELDS.items())
+        filled = count_filled(load.schema).alias("n_filled")
+        return load.table.select(F.lit(mode).alias("schema_mode"), *picks, filled)
+
+    return report("declared", declared).union(report("inferred", inferred))
+
+
 def read_each_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict what each request would give if it were loaded alone, with its own sample size.
 
@@ -134,9 +185,11 @@ def read_saved_page_files(
     """Archive the pages of the relationship scans as JSON files, and load links from the archive.
 
     The folder alone is enough to load from, so it can be handed on or kept as evidence. Every
-    record in it is one row, whether or not its scan is complete.
+    record in it is one row, whether or not its scan is complete. Each run makes an archive of its
+    own under `output_dir`, named after the time.
     """
-    folder = output_dir or new_folder(spark, "page-files")
+    archives = output_dir or new_folder(spark, "page-files")
+    folder = f"{archives}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
     scans = of_datasets(read_table(spark, data_dir, "scan_requests"), "relationships")
     fetches = of_scans(read_table(spark, data_dir, "result_pages"), scans)
     write_page_files(newest_pages(fetches, "body"), folder)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from twinframe.functions import members_at, string_at
 from twinframe.functions.pointers import ROOT
 from twinframe.functions.strict import DOCUMENT
+from twinframe.ingest.resume import ResumedScans
 from twinframe.operators import pages
 from twinframe.operators.requests import of_datasets, validate_requests
 from twinframe.operators.twins import ID_PATH
 from twinframe.sources.landing import read_table
+from twinframe.sources.probe import probe_schemas
 from twinframe.sources.replay import replay_scans
 from twinframe.storage import StoredTable, new_folder
 
@@ -26,6 +28,20 @@ def source_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_schema_probe(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find each request's schema at the cost of a single answer, or the reason why it has none.
+
+    A row is a request with one field of its sample, or with none. The rows are stored in
+    `output_dir`, from which `probed_schema` gives a schema to declare in a later read.
+    """
+    requests = read_table(spark, data_dir, "scan_requests")
+    table = StoredTable(spark, output_dir or new_folder(spark, "schema-probes"))
+    table.replace(probe_schemas(requests, read_table(spark, data_dir, "result_pages")))
+    return table.read().drop("first_seen")
+
+
 def scan_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which load requests would be refused, before they cost a call to the service.
 
@@ -84,6 +100,19 @@ def scan_resume_points(
     return table.read()
 
 
+def scan_resume_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry unfinished scans on with the answers of a second run, and tell which then load.
+
+    A scan ends `loaded`, `failed`, `unanswered` or in a `loop`. Its old and new pages are stored in
+    `output_dir`, beside new resume points for the scans that are still unfinished.
+    """
+    tables = ("scan_requests", "result_pages", "resumed_fetches")
+    resumed = ResumedScans(spark, output_dir or new_folder(spark, "resumed-scans"))
+    return resumed.run(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def scan_repeated_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report twins that stand more than once in a single scan of twins or of the directory.
 

@@ -1,6 +1,5 @@
 """Jobs that return a typed table as it is. Its columns follow from the data or a given schema."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,10 @@ from twinframe.graph.links import LINK_KEY, latest_links, named, related_typed,
 from twinframe.operators.conform import conform
 from twinframe.operators.documents import parse_documents
 from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported, infer_schema
-from twinframe.operators.loads import load_pages
-from twinframe.operators.requests import of_datasets
 from twinframe.operators.twins import latest_twin_documents, twins_with_ids
 from twinframe.sources.landing import read_table
-from twinframe.storage import checkpoint
-
-_log = logging.getLogger(__name__)
+from twinframe.sources.reader import read
+from twinframe.storage import StoredTable, checkpoint
 
 
 def typed_dataset(
@@ -27,14 +23,13 @@ def typed_dataset(
     schema: StructType | str | None = None,
     sample: int | None = DEFAULT_SAMPLE,
     unsupported: Unsupported = "skip",
+    left_out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the records of a dataset's complete scans, and log how many scans were left out."""
-    fetches = read_table(spark, data_dir, "result_pages")
-    scans = of_datasets(read_table(spark, data_dir, "scan_requests"), dataset)
-    load = load_pages(fetches, schema, scans=scans, sample=sample, unsupported=unsupported)
-    n_left_out, example = load.left_out.agg(F.count("*"), F.min("scan_id")).first()
-    if n_left_out:
-        _log.warning("Left out %d incomplete scans of %s, such as %d", n_left_out, dataset, example)
+    """Load the records of a dataset's complete scans, and store the others' ids if asked to."""
+    reader = read(spark).landed(data_dir, dataset).schema(schema)
+    load = reader.options(limit="all" if sample is None else sample, unsupported=unsupported).open()
+    if left_out_dir:
+        StoredTable(spark, left_out_dir).replace(load.left_out)
     return load.records
 
 
@@ -63,8 +58,9 @@ def typed_parts(
     records = read_table(spark, data_dir, "twin_records")
     links = _links_named(spark, data_dir, relationship)
     target_is_known = not twins_with_ids(records, [target_id]).isEmpty()
-    to_target = links.where((F.col("target_id") == target_id) & target_is_known)
-    return typed_sources(latest_twin_documents(records), to_target)
+    to_target = checkpoint(links.where((F.col("target_id") == target_id) & target_is_known))
+    sources = to_target.selectExpr("source_id AS twin_id")
+    return typed_sources(latest_twin_documents(records, sources), to_target)
 
 
 def typed_pairs(
@@ -75,8 +71,10 @@ def typed_pairs(
     declared: StructType | str | None = None,
 ) -> DataFrame:
     """Return both twins of each link whole, as two typed structs named by their aliases."""
-    twins = latest_twin_documents(read_table(spark, data_dir, "twin_records"))
-    return related_typed(twins, _links_named(spark, data_dir, relationship), aliases, declared)
+    links = checkpoint(_links_named(spark, data_dir, relationship))
+    linked = links.selectExpr("explode(array(source_id, target_id)) AS twin_id")
+    twins = latest_twin_documents(read_table(spark, data_dir, "twin_records"), linked)
+    return related_typed(twins, links, aliases, declared)
 
 
 def _links_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinframe.storage.files import Files, escape_glob
+from twinframe.storage.files import escape_glob
 
 _EXPORTED_RECORDS = "record_id BIGINT, export_no INT, fetched_at TIMESTAMP, doc STRING"
 
@@ -15,6 +15,10 @@ SCHEMAS = {
         "fetch_id BIGINT, scan_id BIGINT, page_no INT, request_token STRING,"
         " fetched_at TIMESTAMP, status INT, reason STRING, body STRING"
     ),
+    "resumed_fetches": (
+        "fetch_id BIGINT, scan_id BIGINT, request_token STRING,"
+        " fetched_at TIMESTAMP, status INT, reason STRING, body STRING"
+    ),
     "twin_records": _EXPORTED_RECORDS,
     "relationship_records": _EXPORTED_RECORDS,
     "reading_records": "record_id BIGINT, twin_id STRING, fetched_at TIMESTAMP, doc STRING",
@@ -22,34 +26,17 @@ SCHEMAS = {
     "model_fields": "model_id STRING, path STRING, kind STRING",
 }
 
-_JSON_TABLES = ("result_pages", "twin_records", "relationship_records", "reading_records")
-
-# Tables of this size on disk are worth parsing on every core, but have too few row groups for it.
-_BYTES_TO_SPREAD = range(256 * 1024, 1024**3)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the `SCHEMAS`, from the file or folder `<folder>/<name>.parquet`."""
-    path = f"{folder}/{name}.parquet"
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(escape_glob(path)), path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{folder}/{name}.parquet"))
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 256 * 1024**3
 ) -> DataFrame:
     """The same table as a stream of the files that land in it."""
-    path = f"{folder}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name])
     # The file source wants a folder or a pattern, and this pattern matches a single file as well.
     pattern = f"{escape_glob(folder)}/{{{name}.parquet}}"
-    rows = reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
-    return _spread(rows, path, name)
-
-
-def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Share a small table of JSON among all cores. A large one is parsed where it is read."""
-    spark = rows.sparkSession
-    if name in _JSON_TABLES and Files(spark, path).size(path) in _BYTES_TO_SPREAD:
-        # Unlike an id, a row's place in its file is spread evenly even if most rows are copies.
-        return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-    return rows
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)

@@ -33,8 +33,8 @@ class SourceOptions:
     resource: str
     queries: tuple[str, ...]
     scans: str | None
-    sample: int | None
     max_pages: int | None
+    whole_scans: bool
     fail_fast: bool
     retries: int
     timeout: int
@@ -44,7 +44,7 @@ class SourceOptions:
     @classmethod
     def parse(cls, options: Mapping[str, object]) -> "SourceOptions":
         """Check options as a reader takes them, with names in any case."""
-        given = {name.lower(): str(value) for name, value in options.items() if value is not None}
+        given = _by_lower_name(options)
         work = [name for name in _WORK_OPTIONS if name in given]
         present = {*given, "query"} if work else set(given)
         missing = [name for name in (*REQUIRED_OPTIONS, "tokenUrl") if name.lower() not in present]
@@ -62,8 +62,8 @@ class SourceOptions:
             resource=given.get("resource", urljoin(endpoint, "/")),
             queries=_queries(given),
             scans=given.get("scans"),
-            sample=_whole_number(given, "limit", default=None, least=1),
             max_pages=_whole_number(given, "maxPages", default=None, least=1),
+            whole_scans=_flag(given, "wholeScans", default=False),
             fail_fast=_flag(given, "failFast", default=True),
             retries=_whole_number(given, "retries", default=4, least=0),
             timeout=_whole_number(given, "timeout", default=60, least=1),
@@ -72,6 +72,36 @@ class SourceOptions:
         )
 
 
+@dataclass(frozen=True)
+class TypingOptions:
+    """The checked options of a typed load. A `sample` of None stands for all records."""
+
+    sample: int | None
+    unsupported: str
+    positions: bool
+    snapshot: bool
+    fail_fast: bool
+
+    @classmethod
+    def parse(cls, options: Mapping[str, object], default_sample: int) -> "TypingOptions":
+        """Check options with names in any case, and ignore those that only the source uses."""
+        given = _by_lower_name(options)
+        everything = given.get("limit") == "all"
+        if given.setdefault("unsupported", "skip") not in ("skip", "keep", "fail"):
+            raise OptionsError("Option unsupported must be skip, keep or fail")
+        return cls(
+            sample=None if everything else _whole_number(given, "limit", default_sample, least=1),
+            unsupported=given["unsupported"],
+            positions=_flag(given, "positions", default=False),
+            snapshot=_flag(given, "snapshot", default=False),
+            fail_fast=_flag(given, "failFast", default=True),
+        )
+
+
+def _by_lower_name(options: Mapping[str, object]) -> dict[str, str]:
+    return {name.lower(): str(value) for name, value in options.items() if value is not None}
+
+
 def _whole_number(
     given: Mapping[str, str], name: str, default: int | None, least: int
 ) -> int | None:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 import twinframe.sources
 from twinframe.sources.options import OptionsError, SourceOptions
 from twinframe.sources.recording import Recording
-from twinframe.sources.service import Answer, Connection, Transport, post
+from twinframe.sources.service import Answer, Connection, ServiceError, Transport, post
 from twinframe.sources.task_files import ParquetFolder
 
 FORMAT_NAME = "twinquery"
@@ -50,12 +50,17 @@ _TASK_BITS = 20
 
 
 class Scan(NamedTuple):
-    """A query to run, from its start or from where an earlier run left off."""
+    """A query to run, from its start or from where an earlier run left off.
+
+    A leg of a replay is answered by what one file of the recording holds for a recorded scan.
+    """
 
     scan_id: int
     query: str | None = None
     resume_token: str | None = None
     n_pages_kept: int | None = None
+    recorded_scan: int | None = None
+    recorded_file: str | None = None
 
 
 class TwinQuerySource(DataSource):
@@ -78,7 +83,7 @@ class TwinQuerySource(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         if schema.names != _COLUMNS.names:
-            raise OptionsError(f"{FORMAT_NAME} yields raw pages; pass your schema to load_query")
+            raise OptionsError(f"{FORMAT_NAME} yields raw pages; twinframe.read takes a schema")
         return PageReader(self._checked)
 
 
@@ -96,10 +101,13 @@ class PageReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         task_no, work = partition.value
-        connection, fetch_ids = Connection(self._options, self._transport()), _fetch_ids(task_no)
+        scans, transport = self._scans(task_no, work), self._transport()
+        if isinstance(transport, Recording):
+            scans = _cued(scans, transport)
+        connection, fetch_ids = Connection(self._options, transport), _fetch_ids(task_no)
         rows = (
             row
-            for scan in self._scans(task_no, work)
+            for scan in scans
             for row in islice(self._follow(scan, connection, fetch_ids), self._options.max_pages)
         )
         while batch := list(islice(rows, _PAGES_PER_BATCH)):
@@ -114,15 +122,15 @@ class PageReader(DataSourceReader):
         if self._options.queries:
             yield Scan(task_no, work)
             return
-        with ParquetFolder(self._options.scans).open(work) as file:
-            columns = [name for name in Scan._fields if name in file.schema_arrow.names]
-            for batch in file.iter_batches(columns=columns):
-                yield from (Scan(**row) for row in batch.to_pylist())
+        file = ParquetFolder(self._options.scans).open(work)
+        columns = [name for name in Scan._fields if name in file.schema.names]
+        for batch in file.to_batches(columns=columns):
+            yield from (Scan(**row) for row in batch.to_pylist())
 
     def _follow(
         self, scan: Scan, connection: Connection, fetch_ids: Iterator[int]
     ) -> Iterator[dict]:
-        token, sent = scan.resume_token, set()
+        token, sent, last_page = scan.resume_token, set(), self._options.max_pages
         for page_no in count(scan.n_pages_kept or 0):
             sent.add(_digest(token))
             answer = connection.ask(scan.scan_id, scan.query, token)
@@ -136,6 +144,8 @@ class PageReader(DataSourceReader):
                 outcome = "loop" if _digest(next_token) in sent else "more"
             if self._options.fail_fast and outcome not in ("more", "last"):
                 raise connection.error(f"Scan {scan.scan_id}, page {page_no}: {outcome}", answer)
+            if self._options.whole_scans and (outcome, len(sent)) == ("more", last_page):
+                raise ServiceError(f"Scan {scan.scan_id} was cut short after {last_page} pages")
             yield {
                 "fetch_id": answer.recorded_id if self._options.recording else next(fetch_ids),
                 "scan_id": scan.scan_id,
@@ -161,8 +171,17 @@ def register_source(spark: SparkSession) -> None:
     spark.dataSource.register(TwinQuerySource)
 
 
+def _cued(scans: Iterator[Scan], recording: Recording) -> Iterator[Scan]:
+    for scan in scans:
+        is_leg = scan.recorded_scan is not None
+        recording.cue(scan.recorded_scan if is_leg else scan.scan_id, scan.recorded_file)
+        yield scan
+
+
 def _read_page(answer: Answer) -> tuple[int | None, str | None]:
     """The number of records and the next token of a good answer; nulls for any other."""
+    if answer.recorded_page:
+        return answer.recorded_page
     if answer.status != 200 or answer.body is None:
         return None, None
     try:

@@ -1,67 +1,146 @@
-"""Reader helpers around the `twinquery` format."""
+"""The typed reader: from options and an optional schema to a table of records."""
 
-from urllib.parse import urlsplit
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinframe.operators.inference import DEFAULT_SAMPLE, Unsupported
-from twinframe.operators.loads import Load, load_pages
-from twinframe.operators.requests import option_value, validate_requests
-from twinframe.sources.options import SourceOptions
-from twinframe.sources.paged import FORMAT_NAME, register_source
-from twinframe.sources.recording import scan_order
-from twinframe.storage import new_folder, save_step
+from twinframe.operators.documents import parse_documents, with_values
+from twinframe.operators.inference import DEFAULT_SAMPLE, infer_schema
+from twinframe.operators.loads import Load, load_contents, load_pages, page_content
+from twinframe.operators.pages import PAGE_KEY, SCAN_ORDER, of_scans, scan_position, unnest_bodies
+from twinframe.operators.requests import of_datasets
+from twinframe.operators.schemas import as_schema
+from twinframe.sources.landing import read_table
+from twinframe.sources.options import TypingOptions
+from twinframe.sources.replay import replay_scans, with_answers
+from twinframe.sources.scans import read_pages
+from twinframe.sources.service import ServiceError
+from twinframe.storage import save_step
 
 
-def read_pages(spark: SparkSession, **options: object) -> DataFrame:
-    """The raw answers to the queries in `options`. Every action on the result fetches anew."""
-    SourceOptions.parse(options)
-    register_source(spark)
-    return spark.read.format(FORMAT_NAME).options(**options).load()
+class Reader:
+    """Like Spark's own reader, but the rows are typed records instead of pages of text.
 
+    It asks the service that its options name, unless `replaying` or `landed` says otherwise. In
+    every case only whole scans deliver records, and the JVM types them.
+    """
 
-def load_query(
-    spark: SparkSession,
-    schema: StructType | str | None = None,
-    *,
-    unsupported: Unsupported = "skip",
-    **options: object,
-) -> Load:
-    """Run queries and type their records, under `schema` or one inferred from `limit` records.
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._options: dict[str, object] = {}
+        self._schema: StructType | str | None = None
+        self._open = self._from_service
 
-    The answers are fetched once and kept, so the sample and the table see the same state.
-    """
-    sample = SourceOptions.parse(options).sample or DEFAULT_SAMPLE
-    fetches = save_step(read_pages(spark, **options))
-    return load_pages(fetches, schema, sample=sample, unsupported=unsupported)
+    def option(self, name: str, value: object) -> Self:
+        """Set one option. Names ignore case."""
+        self._options[name.lower()] = value
+        return self
 
+    def options(self, **options: object) -> Self:
+        """Set several options."""
+        for name, value in options.items():
+            self.option(name, value)
+        return self
 
-def run_scans(scans: DataFrame, tasks: int | None = None, **options: object) -> DataFrame:
-    """The raw answers to a table of scans of any size, fetched by `tasks` tasks side by side.
+    def schema(self, schema: StructType | str | None) -> Self:
+        """Declare the columns. The service then gets no request until rows are asked for."""
+        self._schema = schema
+        return self
 
-    `scans` has `scan_id` and `query`. With `resume_token` and `n_pages_kept` as well, each scan
-    goes on from there.
-    """
-    spark = scans.sparkSession
-    folder = new_folder(spark, "scans")
-    shares = scans.repartitionByRange(tasks or spark.sparkContext.defaultParallelism, scan_order())
-    shares.sortWithinPartitions(scan_order()).write.parquet(folder)
-    return read_pages(spark, scans=folder, **options)
+    def replaying(self, fetches: DataFrame, scans: DataFrame) -> Self:
+        """Run the `scans` against recorded `fetches` in place of the service."""
+        self._fetches, self._scans = of_scans(fetches, scans), scans.select("scan_id")
+        self._requests: DataFrame | None = None
+        self._open = self._from_recording
+        return self
 
+    def landed(self, data_dir: str, dataset: str) -> Self:
+        """Take the pages that a landing folder holds for a dataset, and send no request at all."""
+        self._fetches = read_table(self._spark, data_dir, "result_pages")
+        self._scans = of_datasets(read_table(self._spark, data_dir, "scan_requests"), dataset)
+        self._open = self._from_pages
+        return self
 
-def scans_to_run(
-    requests: DataFrame, endpoint: str, resume_points: DataFrame | None = None
-) -> DataFrame:
-    """The valid requests to one service as input for `run_scans`.
+    def open(self) -> Load:
+        """The table together with its schema, its records' positions and the scans left out."""
+        return self._open(self._typing())
 
-    With `resume_points`, only the unfinished ones remain, each set to go on where it broke off.
-    """
-    host = F.try_parse_url(option_value("endpoint"), F.lit("AUTHORITY"))
-    requests = requests.where(F.lower(host) == urlsplit(endpoint).netloc.lower())
-    valid = validate_requests(requests).where("verdict = 'ok'").select("scan_id")
-    scans = requests.select("scan_id", option_value("query").alias("query")).join(valid, "scan_id")
-    if resume_points is None:
-        return scans
-    return scans.join(resume_points.select("scan_id", "resume_token", "n_pages_kept"), "scan_id")
+    def load(self) -> DataFrame:
+        """The typed table."""
+        load = self.open()
+        return load.records if self._typing().positions else load.table
+
+    def create_view(self, name: str) -> None:
+        """Make the typed table a temporary view for SQL."""
+        self.load().createOrReplaceTempView(name)
+
+    def _typing(self) -> TypingOptions:
+        return TypingOptions.parse(self._options, DEFAULT_SAMPLE)
+
+    def _from_service(self, typing: TypingOptions) -> Load:
+        answers = read_pages(self._spark, **(self._options | {"wholescans": typing.fail_fast}))
+        if typing.snapshot:
+            first_answers = answers = save_step(answers)
+        else:
+            first_answers = read_pages(self._spark, **(self._options | {"maxpages": 1}))
+        schema = self._schema_for(answers, first_answers, typing)
+        pages = _with_content(answers, schema)
+        if not typing.fail_fast:
+            # Unlike a join, a window asks the service once. It gathers what one task has fetched.
+            is_whole = "some(outcome = 'last') OVER (PARTITION BY scan_id) AS is_whole"
+            pages = pages.selectExpr("*", is_whole).where("is_whole")
+        return load_contents(pages, schema, _left_out(answers))
+
+    def _from_recording(self, typing: TypingOptions) -> Load:
+        if self._requests is None:
+            self._requests = save_step(replay_scans(self._fetches, self._scans))
+        requests, left_out = self._requests, _left_out(self._requests)
+        if typing.fail_fast and (broken := left_out.first()):
+            raise ServiceError(f"Scan {broken.scan_id} was cut short: {broken.cause}")
+        whole = of_scans(requests, requests.where("outcome = 'last'"))
+        answers = with_answers(whole, self._fetches)
+        first_answers = with_answers(requests, self._fetches.where("request_token IS NULL"))
+        schema = self._schema_for(answers, first_answers, typing)
+        return load_contents(_with_content(answers, schema), schema, left_out)
+
+    def _from_pages(self, typing: TypingOptions) -> Load:
+        sampling = {"sample": typing.sample, "unsupported": typing.unsupported}
+        return load_pages(self._fetches, self._schema, scans=self._scans, **sampling)
+
+    def _schema_for(
+        self, answers: DataFrame, first_answers: DataFrame, typing: TypingOptions
+    ) -> StructType:
+        """The declared schema, or that of the records which come before any token is followed."""
+        if self._schema is not None:
+            return as_schema(self._schema)
+        if typing.sample is not None:
+            filled = first_answers.where("page_no = 0 AND n_records > 0")
+            answers = filled.orderBy("scan_id").limit(typing.sample)
+        records = unnest_bodies(answers.where("n_records > 0").select(*PAGE_KEY, "body"))
+        placed = with_values(records, position=scan_position())
+        return infer_schema(placed, ["position"], typing.sample, typing.unsupported, SCAN_ORDER)
+
+
+def read(spark: SparkSession) -> Reader:
+    """Start a typed load."""
+    return Reader(spark)
+
+
+def load_query(
+    spark: SparkSession, schema: StructType | str | None = None, **options: object
+) -> Load:
+    """Run queries and type their records, under `schema` or one inferred from their first pages."""
+    return read(spark).options(**options).schema(schema).open()
+
+
+def _with_content(answers: DataFrame, schema: StructType) -> DataFrame:
+    parsed = parse_documents(answers.where("n_records IS NOT NULL"), "body")
+    return with_values(parsed, content=page_content(schema)).select(*PAGE_KEY, "outcome", "content")
+
+
+def _left_out(requests: DataFrame) -> DataFrame:
+    """The scans that did not reach their last page, with the outcome that ended them as `cause`."""
+    ends = requests.groupBy("scan_id").agg(F.max_by("outcome", "page_no").alias("cause"))
+    return ends.where("cause <> 'last'").replace("more", "cut_short", "cause")

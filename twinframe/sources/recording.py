@@ -1,101 +1,54 @@
-"""Recorded answers in place of the live service, to rerun or audit scans without a network.
+"""Recorded answers in place of the live service, to rerun or audit scans without a network."""
 
-Spark sorts the answers by scan and page across many files. A task finds an answer by binary search
-over file footers, and holds only a few row groups at a time however long its scans are.
-"""
-
-import hashlib
 import json
-from bisect import bisect_left
-from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.dataset as ds
 
-from twinframe.operators.keyed import newest
 from twinframe.sources.service import SCAN_HEADER, Answer, Request
 from twinframe.sources.task_files import ParquetFolder
 
-# Scan, page and digest of the token. Python and Spark fill this in alike.
-_KEY = "%016x:%08x:%s"
-
-# In place of a page number, this marks a row that only tells on which page a token was answered.
-_SIGNPOST = 0xFFFFFFFF
-
-_KEPT_OPEN = 8
+# The file of a request that no file of the recording answers.
+NO_FILE = ""
 
 # A recording checks no credentials, and grants this to every sign-in.
 _GRANT = '{"access_token": "recorded-access-token", "expires_in": 3600}'
 
 
-def scan_order() -> Column:
-    """The order of scans in a recording. Scans that run in this order read it front to back."""
-    return F.format_string("%016x", "scan_id")
-
-
-def write_recording(fetches: DataFrame, folder: str, row_group_bytes: int = 4 * 1024**2) -> None:
-    """Store the newest answer to every request of every scan."""
-    answers = fetches.selectExpr(
-        "scan_id",
-        "coalesce(sha2(request_token, 256), '') AS digest",
-        "fetch_id",
-        "greatest(page_no, 0) AS page_no",
-        "struct(status, reason, body, fetch_id AS recorded_id) AS answer",
-    )
-    entries = (
-        newest(answers, ["scan_id", "digest"], ["fetch_id"])
-        .selectExpr("*", f"explode(array(page_no, {_SIGNPOST})) AS place")
-        .selectExpr(
-            f"format_string('{_KEY}', scan_id, place, digest) AS key",
-            "page_no",
-            "if(place = page_no, answer, NULL) AS answer",
-        )
-    )
-    entries.orderBy("key").write.option("parquet.block.size", row_group_bytes).parquet(folder)
-
-
 class Recording:
-    """A transport that answers from a folder made by `write_recording`.
-
-    Scan and token alone decide the answer. It is looked for on the page after the last answer
-    first, where it nearly always is, so that a long scan is read in sequence.
-    """
+    """A transport that answers by scan and token from a folder made by `write_recording`."""
 
     def __init__(self, folder: str):
-        files = ParquetFolder(folder)
-        self._names = files.names()
-        self._file = lru_cache(_KEPT_OPEN)(files.open)
-        self._last_keys = lru_cache(1024)(self._read_last_keys)
-        self._entries = lru_cache(_KEPT_OPEN)(self._read_entries)
-        self._next_page = 0
+        self._folder = ParquetFolder(folder)
+        self._scan_id = self._file = None
+        self._answers: dict[tuple[int, str | None], Answer] = {}
+
+    def cue(self, scan_id: int, file: str | None = None) -> None:
+        """Answer the coming requests as that scan: from one file, or else from all its answers."""
+        if file is None:
+            own = self._folder.open().to_table(filter=ds.field("scan_id") == scan_id)
+            self._answers = _by_request(own)
+        elif file == NO_FILE:
+            self._answers = {}
+        elif file != self._file:
+            self._answers = _by_request(self._folder.open(file).to_table())
+        self._scan_id, self._file = scan_id, file
 
     def __call__(self, request: Request) -> Answer:
         if SCAN_HEADER not in request.headers:
             return Answer(200, "OK", _GRANT)
-        scan, digest = int(request.headers[SCAN_HEADER]) % 2**64, ""
         token = json.loads(request.body).get("continuationToken")
-        if token is None:
-            self._next_page = 0
-        else:
-            digest = hashlib.sha256(token.encode(errors="replace")).hexdigest()
-        entry = self._find(_KEY % (scan, self._next_page, digest))
-        if not entry and (signpost := self._find(_KEY % (scan, _SIGNPOST, digest))):
-            entry = self._find(_KEY % (scan, signpost["page_no"], digest))
-        if not entry:
-            return Answer()
-        self._next_page = entry["page_no"] + 1
-        return Answer(**entry["answer"])
+        return self._answers.get((self._scan_id, token), Answer())
 
-    def _find(self, key: str) -> dict | None:
-        file_no = bisect_left(self._names, key, key=lambda n: max(self._last_keys(n), default=""))
-        if file_no == len(self._names):
-            return None
-        name = self._names[file_no]
-        return self._entries(name, bisect_left(self._last_keys(name), key)).get(key)
 
-    def _read_last_keys(self, name: str) -> list[str]:
-        footer = self._file(name).metadata
-        return [footer.row_group(n).column(0).statistics.max for n in range(footer.num_row_groups)]
-
-    def _read_entries(self, name: str, row_group: int) -> dict[str, dict]:
-        return {row["key"]: row for row in self._file(name).read_row_group(row_group).to_pylist()}
+def _by_request(rows: pa.Table) -> dict[tuple[int, str | None], Answer]:
+    return {
+        (row["scan_id"], row["request_token"]): Answer(
+            row["status"],
+            row["reason"],
+            row.get("body"),
+            recorded_id=row["fetch_id"],
+            recorded_page=(row["n_records"], row["next_token"]),
+        )
+        for row in rows.to_pylist()
+    }

@@ -1,19 +1,20 @@
 """Running scans through the paged source again, against their recorded answers.
 
-A live scan can only be followed page by page. A recording already shows the tokens ahead, so a long
-scan is replayed as *legs* that run side by side and are then checked to join up.
+A live scan can only be followed page by page. A recording already shows the tokens ahead, so scans
+are replayed as *legs* that run side by side and are then joined up. A leg starts where a scan
+starts or where a token leads into another file of the recording, and runs as far as its file does.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinframe.graph.reach import routes_from
 from twinframe.operators.keyed import lookup, newest
-from twinframe.operators.pages import FETCH_KEY, PAGE_KEY
-from twinframe.sources.reader import run_scans
-from twinframe.sources.recording import write_recording
-from twinframe.storage import checkpoint, new_folder
+from twinframe.operators.pages import PAGE_KEY, inspect_fetches
+from twinframe.sources.recording import NO_FILE
+from twinframe.sources.scans import read_pages
+from twinframe.storage import new_folder, save_step
+from twinframe.storage.files import escape_glob
 
 # A recording checks no credentials and opens no connection, so these only fill the required places.
 _OPTIONS = {
@@ -26,54 +27,120 @@ _OPTIONS = {
     "failFast": False,
 }
 
-_COLUMNS = [*PAGE_KEY, "request_token", "fetch_id", "n_records", "next_token", "outcome"]
+# A task holds the answers of one file at a time.
+_ANSWERS_PER_FILE = 20_000
+
+_ANSWERED = ["request_token", "fetch_id", "n_records", "next_token", "outcome"]
 
 
-def replay_scans(fetches: DataFrame, pages_per_leg: int = 5_000) -> DataFrame:
-    """One row per request that the scans in `fetches` send, with the fetch that answers it.
+def write_recording(
+    fetches: DataFrame, folder: str, bodies: bool = True, answers_per_file: int = _ANSWERS_PER_FILE
+) -> DataFrame:
+    """Store the newest answer to every request, and return the stored rows with their `file`.
 
-    A request is answered by the newest fetch of its scan with its token. `page_no` counts the
-    requests of the replay; the recorded page numbers are only a hint of where legs may start.
+    Answers stand in the order in which their scan fetched them, so a scan seldom changes files.
     """
-    recording = new_folder(fetches.sparkSession, "recording")
-    write_recording(fetches, recording)
+    kept = ["scan_id", "request_token", "fetch_id", "status", "reason", "n_records"]
+    good_token = "if(n_records IS NULL, NULL, next_token) AS next_token"
+    summaries = inspect_fetches(fetches).selectExpr(*kept, good_token, *["body"] * bodies)
+    answers = newest(summaries, ["scan_id", "request_token"], ["fetch_id"])
+    in_order = answers.orderBy("scan_id", "fetch_id")
+    in_order.write.option("maxRecordsPerFile", answers_per_file).parquet(folder)
+    return _read_back(answers, folder).withColumn("file", F.col("_metadata.file_name"))
 
-    def run(scans: DataFrame, **options: object) -> DataFrame:
-        return run_scans(scans, recording=recording, **_OPTIONS, **options).select(*_COLUMNS)
 
-    starts = fetches.select("scan_id").distinct()
-    at_boundary = fetches.select(*FETCH_KEY, "request_token").where(
-        f"page_no > 0 AND page_no % {pages_per_leg} = 0 AND request_token IS NOT NULL"
-    )
-    if at_boundary.isEmpty():
-        return run(starts)
-    later_starts = newest(at_boundary, PAGE_KEY, ["fetch_id"]).selectExpr(
-        "scan_id", "request_token AS resume_token", "page_no AS n_pages_kept"
+def replay_scans(
+    fetches: DataFrame, scans: DataFrame | None = None, answers_per_file: int = _ANSWERS_PER_FILE
+) -> DataFrame:
+    """One row per request that the `scans` send, with the fetch that answers it but not its body.
+
+    A request is answered by the newest fetch of its scan with its token; recorded page numbers play
+    no role. By default all scans in `fetches` run. With `resume_token` and `n_pages_kept` in
+    `scans`, each goes on from there.
+    """
+    scans = fetches.select("scan_id").distinct() if scans is None else scans
+    return _end_at_loops(save_step(_joined_up(*_run_legs(fetches, scans, answers_per_file))))
+
+
+def replay_first_requests(fetches: DataFrame, scans: DataFrame) -> DataFrame:
+    """Like `replay_scans`, but each scan sends its query alone and follows no token."""
+    first_answers = fetches.where("request_token IS NULL")
+    legs, sent = _run_legs(first_answers, scans.select("scan_id"), _ANSWERS_PER_FILE, maxPages=1)
+    return sent.join(legs, "leg").selectExpr("recorded_scan AS scan_id", "page_no", *_ANSWERED)
+
+
+def with_answers(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The answered `requests`, with the time, status, reason and body of their fetches."""
+    answers = fetches.select("fetch_id", "fetched_at", "status", "reason", "body")
+    # Without the hint Spark may broadcast the bodies, judging by their compressed size.
+    return answers.dropDuplicates(["fetch_id"]).join(requests.hint("merge"), "fetch_id")
+
+
+def _run_legs(
+    fetches: DataFrame, scans: DataFrame, answers_per_file: int, **options: object
+) -> tuple[DataFrame, DataFrame]:
+    """The legs, and the requests that each of them sends through the source."""
+    spark = fetches.sparkSession
+    if "resume_token" not in scans.columns:
+        scans = scans.selectExpr("scan_id", "string(NULL) AS resume_token", "0 AS n_pages_kept")
+    recording, work = new_folder(spark, "recording"), new_folder(spark, "legs")
+    legs = _legs(scans, write_recording(fetches, recording, False, answers_per_file))
+    legs.write.parquet(work)
+    sent = read_pages(spark, scans=work, recording=recording, **_OPTIONS, **options)
+    return (
+        _read_back(legs, work).withColumnRenamed("scan_id", "leg"),
+        save_step(sent.selectExpr("scan_id AS leg", "page_no", *_ANSWERED)),
     )
-    return _end_at_loops(_run_in_legs(run, starts, later_starts, pages_per_leg))
 
 
-def _run_in_legs(
-    run: Callable[..., DataFrame], starts: DataFrame, later_starts: DataFrame, length: int
-) -> DataFrame:
-    """Keep each scan's legs as long as one hands over to the next, and run the rest in one go."""
-    legs = checkpoint(run(starts, maxPages=length).union(run(later_starts, maxPages=length)))
-    ends = legs.where(f"outcome <> 'more' OR (page_no + 1) % {length} = 0").selectExpr(
-        "scan_id",
-        "if(outcome = 'more', next_token, NULL) AS resume_token",
-        "page_no + 1 AS n_pages_kept",
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _request(scan: str, token: str) -> str:
+    """A request as one value, in which a null token equals a null token."""
+    return f"struct({scan} AS scan_id, {token} AS token) AS request"
+
+
+def _legs(scans: DataFrame, answers: DataFrame) -> DataFrame:
+    """Work for the source, grouped by file. The leg that opens a scan has its `first_page`."""
+    asked = scans.selectExpr(_request("scan_id", "resume_token"), "n_pages_kept AS first_page")
+    handed_out = answers.where("next_token IS NOT NULL").selectExpr(
+        _request("scan_id", "next_token"), "file AS from_file"
     )
-    stops = checkpoint(
-        ends.join(later_starts, ends.columns, "left_anti")
-        .groupBy("scan_id")
-        .agg(
-            F.min_by("resume_token", "n_pages_kept").alias("resume_token"),
-            F.min("n_pages_kept").alias("n_pages_kept"),
+    files = answers.selectExpr(_request("scan_id", "request_token"), "file")
+    return (
+        lookup(asked.unionByName(handed_out, allowMissingColumns=True), files, ["request"], "left")
+        .where("from_file IS NULL OR from_file <> file")
+        .groupBy("request", F.coalesce("file", F.lit(NO_FILE)).alias("recorded_file"))
+        .agg(F.max("first_page").alias("first_page"))
+        .orderBy("recorded_file", "request")
+        .selectExpr(
+            "monotonically_increasing_id() AS scan_id",
+            "request.token AS resume_token",
+            "request.scan_id AS recorded_scan",
+            "recorded_file",
+            "first_page",
         )
     )
-    kept = lookup(legs, stops, ["scan_id"]).where("page_no < n_pages_kept").select(*_COLUMNS)
-    unfinished = stops.where("resume_token IS NOT NULL")
-    return kept if unfinished.isEmpty() else kept.union(checkpoint(run(unfinished)))
+
+
+def _joined_up(legs: DataFrame, sent: DataFrame) -> DataFrame:
+    """Number the requests along each scan. A request that a leg left open may start the next."""
+    starts = legs.selectExpr("recorded_scan", "resume_token AS request_token", "leg AS target_id")
+    open_ends = sent.where("outcome = 'unanswered' AND page_no > 0").join(legs, "leg")
+    handovers = lookup(open_ends, starts, ["recorded_scan", "request_token"])
+    handovers = save_step(handovers.selectExpr("leg AS source_id", "target_id", "page_no AS hops"))
+    openers = legs.where("first_page IS NOT NULL").withColumnRenamed("leg", "source_id")
+    offsets = lookup(routes_from(openers, handovers), openers, ["source_id"]).selectExpr(
+        "target_id AS leg", "recorded_scan AS scan_id", "first_page + hops AS offset"
+    )
+    passed_on = handovers.selectExpr("source_id AS leg", "hops AS page_no")
+    return (
+        sent.join(passed_on, passed_on.columns, "left_anti")
+        .join(offsets, "leg")
+        .selectExpr("scan_id", "int(offset + page_no) AS page_no", *_ANSWERED)
+    )
 
 
 def _end_at_loops(requests: DataFrame) -> DataFrame:
@@ -91,5 +158,5 @@ def _end_at_loops(requests: DataFrame) -> DataFrame:
         lookup(requests, loops, ["scan_id"], "left")
         .where("loops_at IS NULL OR page_no <= loops_at")
         .withColumn("outcome", F.expr("if(page_no = loops_at, 'loop', outcome)"))
-        .select(*_COLUMNS)
+        .select(*PAGE_KEY, *_ANSWERED)
     )

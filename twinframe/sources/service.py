@@ -35,13 +35,17 @@ class Request(NamedTuple):
 
 
 class Answer(NamedTuple):
-    """What came back. A request that got no answer has no status."""
+    """What came back. A request that got no answer has no status.
+
+    A recording also tells the fetch's id, and its number of records and next token.
+    """
 
     status: int | None = None
     reason: str | None = None
     body: str | None = None
     retry_after: int | None = None
     recorded_id: int | None = None
+    recorded_page: tuple[int | None, str | None] | None = None
 
 
 Transport = Callable[[Request], Answer]

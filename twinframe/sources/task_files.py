@@ -3,7 +3,7 @@
 import re
 from urllib.parse import quote
 
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
 from pyarrow import fs
 
 _QUALIFIED = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(/.*)", re.DOTALL)
@@ -35,6 +35,6 @@ class ParquetFolder:
         names = filter(_DATA_FILE.fullmatch, (file.base_name for file in listing))
         return sorted(names, key=lambda name: (len(name), name))
 
-    def open(self, name: str) -> pq.ParquetFile:
-        """One of the files, with only its footer read."""
-        return pq.ParquetFile(f"{self._path}/{name}", filesystem=self._system)
+    def open(self, name: str | None = None) -> ds.Dataset:
+        """One of the files, or all of them, to be read in batches or through a filter."""
+        return ds.dataset(f"{self._path}/{name}" if name else self._path, filesystem=self._system)
