@@ -43,9 +43,17 @@ def odd(odd_tables, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def estate():
+def data_dir():
+    """The folder of the realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def estate(data_dir):
     """Four weeks of a realistic estate."""
-    return Landing(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Landing(data_dir)
 
 
 @pytest.fixture(scope="session")

@@ -6,34 +6,37 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from twinframe import plans
 from twinframe.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the modules in `twinframe.plans`, by name."""
+
+def jobs(*modules: ModuleType) -> Jobs:
+    """The public functions over a folder in `modules`, by default those of `twinframe.plans`."""
     names = [found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {
         name: function
-        for module in map(import_module, names)
+        for module in modules or map(import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
         if "data_dir" in inspect.signature(function).parameters
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: Jobs | None = None) -> None:
+    """Run the command line over the `known` jobs."""
+    known = known or jobs()
     parser = argparse.ArgumentParser(prog="twinframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every job and its parameters")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=known, metavar="JOB")
-    run.add_argument("data_dir", metavar="DATA_DIR", help="the landing folder")
+    run.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE")
     run.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     given = parser.parse_args(arguments)

@@ -22,17 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not (named or context.master.startswith("local")):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="twinframe-"))
+        context.setCheckpointDir(named or _own_folder(spark, f"file:{tempfile.gettempdir()}"))
     return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused, qualified path in the shared folder, kept until the application ends."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        files = Files(spark, shared)
-        _own_folders[shared] = files.temporary_folder(files.qualify(shared), "twinframe")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -59,3 +55,10 @@ def save_step(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    if parent not in _own_folders:
+        files = Files(spark, parent)
+        _own_folders[parent] = files.temporary_folder(files.qualify(parent), "twinframe")
+    return _own_folders[parent]
