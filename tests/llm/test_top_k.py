@@ -28,13 +28,19 @@ def test_agrees_with_all_scores(spark, largest, k):
     values = np.random.default_rng(k).integers(-largest, largest + 1, (300, 10))
     vectors = dict(enumerate(values.tolist()))
     vectors |= dict.fromkeys(range(300, 400), vectors[5]) | {400: [], 401: [3], 405: [0] * 12}
-    absent = [(None, [1]), (500, None), (505, [1, None]), (510, [2**40])]
+    absent = [(None, [1]), (500, None), (505, [1, None])]
     rows = table(spark, [*vectors.items(), (5, vectors[5]), *absent], INTEGERS, "shard rank score")
     found = top_k_search(rows.where("vec_id % 5 = 0"), rows, k, shard_size=150, block_size=30)
     query_ids = [vec_id for vec_id in vectors if vec_id % 5 == 0]
     assert tuples(found, *RESULT) == by_brute_force(vectors, query_ids, k)
 
 
+def test_scores_beyond_64_bits_stop_at_the_limit(spark):
+    rows = table(spark, [(1, [-(2**63)]), (2, [-(2**40)]), (3, [2])], INTEGERS)
+    found = top_k_search(rows.where("vec_id = 2"), rows)
+    assert tuples(found, *RESULT) == [(2, 1, 1, 2**63 - 1), (2, 2, 3, -(2**41))]
+
+
 def test_a_clear_winner_ends_the_reading_early():
     candidates = np.random.default_rng(1).integers(-1_000, 1_000, (4_000, 8))
     candidates[77] = 50_000

@@ -49,9 +49,9 @@ def top_k_search(
     Both tables have `vec_id` and an `embedding` of integers; other columns are ignored. The score
     is the inner product, ties go to the smaller id, and a query never finds its own id.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is 2^31 or
-    longer, as its scores might not fit 64 bits. Missing dimensions count as 0. An id counts once;
-    of several vectors under it the greatest is used.
+    A row takes no part if its id, its vector or a component is null. Missing dimensions count as
+    0, and a score beyond 64 bits stops at their limit. An id counts once; of several vectors under
+    it the greatest is used.
     """
     if min(k, shard_size, block_size) < 1:
         raise ValueError("k, the shard size and the block size must be positive")
@@ -77,10 +77,9 @@ def top_k_search(
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
-    squared_length = "aggregate(embedding, 0D, (total, x) -> total + pow(x, 2))"
     return save_step(
         rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<BIGINT>) AS embedding")
-        .where(f"vec_id IS NOT NULL AND {squared_length} < pow(2, 62)")
+        .where("vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
     )
@@ -99,12 +98,12 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.Table
     n_dims = candidates.shape[1]
     all_queries = as_matrix(block["embedding"], np.int64, n_dims)[:, :n_dims]
     all_query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    lists = SortedLists(candidates, int(np.abs(all_queries).sum(axis=1).max()))
+    lists = SortedLists(candidates, np.abs(all_queries, dtype=float).sum(axis=1).max())
     for start in range(0, len(block), _QUERIES_AT_ONCE):
         queries = all_queries[start : start + _QUERIES_AT_ONCE]
         # One more than k, since a query may find itself.
         winners, _ = lists.winners(queries, min(k + 1, len(ids)))
-        scores = np.einsum("qd,qkd->qk", queries, candidates[winners])
+        scores = lists.resolve(queries, winners)
         query_ids = all_query_ids[start : start + len(queries)].repeat(winners.shape[1])
         found = ids[winners.ravel()]
         yield pa.table([query_ids, found, scores.ravel()], schema=_HITS).filter(query_ids != found)
@@ -113,12 +112,13 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.Table
 class SortedLists:
     """The lists over the rows of `candidates`, for queries whose magnitudes sum to `max_weight`."""
 
-    def __init__(self, candidates: np.ndarray, max_weight: int):
+    def __init__(self, candidates: np.ndarray, max_weight: float):
         self._size = len(candidates)
         # Bounds are kept as score * size - row, so that ties are decided like any other order.
-        largest = (max_weight + 1) * (int(np.abs(candidates).max(initial=0)) + 1) * self._size
-        self._exact = np.float64 if largest < 2**53 else object
-        self._stretches = list(self._cut(candidates.T))
+        largest = (max_weight + 1) * np.abs(candidates, dtype=float).max(initial=1) * self._size
+        self._exact = np.float64 if largest < 2**52 else object
+        self._candidates = candidates.astype(self._exact)
+        self._stretches = list(self._cut(self._candidates.T))
 
     def winners(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the rows of its `k` best candidates, and how many stretches it read."""
@@ -138,10 +138,15 @@ class SortedLists:
             reading, weights, known = reading[~settled], weights[~settled], known[~settled]
         return winners, n_read
 
+    def resolve(self, queries: np.ndarray, winners: np.ndarray) -> np.ndarray:
+        """The exact scores of each query's winners."""
+        scores = (queries.astype(self._exact)[:, None] * self._candidates[winners]).sum(axis=2)
+        return scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
+
     def _cut(self, by_dim: np.ndarray) -> Iterator[_Stretch]:
         """Stretches that each cover three quarters of what is unread, until only zeros are."""
         order = np.argsort(-np.abs(by_dim), axis=1)
-        lists = np.take_along_axis(by_dim, order, axis=1).astype(self._exact)
+        lists = np.take_along_axis(by_dim, order, axis=1)
         unread, start = np.ones(by_dim.shape, self._exact), 0
         while True:
             end = self._size - (self._size - start) // 4
