@@ -14,6 +14,15 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
+def phrase_places(words):
+    return [
+        (start, label)
+        for start in range(len(words))
+        for phrase, label in PHRASES.items()
+        if words[start : start + len(phrase.split())] == phrase.split()
+    ]
+
+
 @pytest.fixture(scope="module")
 def rows():
     """Made-up texts with notices from which words were dropped at random."""
@@ -48,12 +57,7 @@ def test_phrases(spark, rows):
     assert len(results) == len(rows) + 5
     for row in results:
         words = words_of(row.text)
-        places = [
-            (start, label)
-            for start in range(len(words))
-            for phrase, label in PHRASES.items()
-            if words[start : start + len(phrase.split())] == phrase.split()
-        ]
+        places = phrase_places(words)
         assert (row.n_words, row.phrases) == (len(words), places)
         assert row.key == row.words == "extra"
         assert {label for _, label in places} <= set(row.licenses)

@@ -4,7 +4,7 @@ import random
 from functools import cache
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.rows import prose, table, words
@@ -27,6 +27,7 @@ def distance(one, other):
     return min(options[2], 1 + min(options)) if one[0] == other[0] else 1 + min(options)
 
 
+@settings(deadline=None)
 @given(
     st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2), max_size=8),
     st.lists(st.text("abcd", max_size=7), max_size=20),

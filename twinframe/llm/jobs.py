@@ -1,51 +1,32 @@
 """Ready-made reports over a corpus folder, one for each operator.
 
-The folder holds Parquet tables called `<table>.parquet`: `documents` (doc_id, text, lang, source,
-n_chars), `labels` (doc_id, toxic), `embeddings` (vec_id, embedding, label) and `pages` (page_id,
-url, html). Reports carry digests in place of bulky values, so that runs are cheap to compare.
+They carry digests in place of bulky values, so that runs are cheap to compare.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinframe.llm.bpe import compile_lexicon, decode_tokens, encode_texts
+from twinframe.llm.corpus import (
+    MIX_TARGETS,
+    TOXIC_FROM,
+    default_vocabulary,
+    is_held_out,
+    read_corpus,
+    toxicity_model,
+)
 from twinframe.llm.embedding_dedup import link_similar_vectors
 from twinframe.llm.jaccard import link_similar_texts
 from twinframe.llm.licenses import scan_licenses
 from twinframe.llm.line_dedup import remove_repeated_lines
-from twinframe.llm.mixing import Tempered, mix_to_targets
+from twinframe.llm.mixing import mix_to_targets
 from twinframe.llm.secret_scan import LEARNED, RULES, harvest_examples, learn_formats, scan_secrets
 from twinframe.llm.top_k import quantize, top_k_search
 from twinframe.llm.topics import tag_topics
-from twinframe.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from twinframe.llm.vocabulary import Vocabulary
+from twinframe.llm.toxicity import score_toxicity
 from twinframe.llm.warc import assemble_captures, read_warc, write_warc
 from twinframe.operators.keyed import lookup
 from twinframe.storage import new_folder, save_step
-from twinframe.storage.files import escape_glob
-
-TOXIC_FROM = 0.5
-
-# Sources are evened out most, and topics least.
-MIX_TARGETS = {"topic": Tempered(0.9), "lang": Tempered(0.7), "source": Tempered(0.5)}
-
-
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One table of the corpus folder."""
-    return spark.read.parquet(escape_glob(f"{data_dir}/{table}.parquet"))
-
-
-def default_vocabulary() -> Vocabulary:
-    """The 50k byte-level vocabulary in the folder that `TOKENIZER_DIR` names."""
-    return Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model fitted on four fifths of the labels. The rest is held out to measure it."""
-    labels = read_corpus(spark, data_dir, "labels").where(~_held_out())
-    return fit_toxicity(read_corpus(spark, data_dir), labels)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +67,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(read_corpus(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select(
         "doc_id",
-        _held_out().alias("held_out"),
+        is_held_out().alias("held_out"),
         scored.toxicity.alias("score"),
         (scored.toxicity >= TOXIC_FROM).cast("int").alias("predicted"),
         F.size("toxic_terms").alias("n_terms"),
@@ -165,7 +146,3 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class of near copies, its number of links, and whether it stays."""
     linked = link_similar_texts(read_corpus(spark, data_dir))
     return linked.select("doc_id", "class_id", "n_links", "kept")
-
-
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
