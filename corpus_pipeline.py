@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinframe import llm
-from twinframe.llm import jobs
+from twinframe.llm import corpus
 from twinframe.storage import save_step
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on the folder's labels finds toxic. Null and empty texts stay."""
-    scored = llm.score_toxicity(_beside_row(docs, "text"), jobs.toxicity_model(spark, sf_dir))
-    return scored.where(scored.toxicity < jobs.TOXIC_FROM).select("row.*")
+    scored = llm.score_toxicity(_beside_row(docs, "text"), corpus.toxicity_model(spark, sf_dir))
+    return scored.where(scored.toxicity < corpus.TOXIC_FROM).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, evening out sources, languages and topics. Null is a value too."""
     tagged = llm.tag_topics(_beside_row(docs, "doc_id", "text", "source", "lang"))
-    return llm.mix_to_targets(tagged, jobs.MIX_TARGETS).where("sampled").select("row.*")
+    return llm.mix_to_targets(tagged, corpus.MIX_TARGETS).where("sampled").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and tell if they decode to it. Null counts as empty."""
-    vocabulary = jobs.default_vocabulary()
+    vocabulary = corpus.default_vocabulary()
     encoded = llm.encode_texts(docs, vocabulary, llm.compile_lexicon(docs, vocabulary))
     checks = {
         "n_tokens": F.size("token_ids").cast("bigint"),
@@ -69,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored and read again."""
-    docs = jobs.read_corpus(spark, sf_dir)
+    docs = corpus.read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = save_step(stage(spark, docs, sf_dir))
     return docs
