@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from twinframe.operators.keyed import lookup
 
-# In lower-cased text: a run of digits, letters a to z and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In lower-cased text: a run of digits, letters a to z and characters beyond ASCII. The JVM matches
+# this several times faster than the same class written as a negation.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def lower_words() -> Column:
