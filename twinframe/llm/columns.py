@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinframe.operators.keyed import lookup
+from twinframe.operators.keyed import lookup, sift
 
 # In lower-cased text: a run of digits, letters a to z and characters beyond ASCII. The JVM matches
 # this several times faster than the same class written as a negation.
@@ -34,12 +34,19 @@ def is_finite_vector(vector: Column) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
-def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Give each row the columns of the finding with its `key`, or nulls. A key may be hot."""
-    added = findings.drop("key").columns
+def attach(rows: DataFrame, key: Column, findings: DataFrame, sparse: bool = False) -> DataFrame:
+    """Give each row the columns of the finding with its `key`, or nulls. A key may be hot.
+
+    If findings are `sparse`, the rows are read twice, and most of them then bypass the join.
+    """
     name = f"key_{uuid.uuid4().hex}"
-    keyed = rows.withColumn(name, key).drop(*added)
-    return lookup(keyed, findings.withColumnRenamed("key", name), [name], "left").drop(name)
+    keyed = rows.withColumn(name, key).drop(*findings.drop("key").columns)
+    findings = findings.withColumnRenamed("key", name)
+    if not sparse:
+        return lookup(keyed, findings, [name], "left").drop(name)
+    candidates, others = sift(keyed, findings, name)
+    joined = lookup(candidates, findings, [name], "left")
+    return joined.unionByName(others, allowMissingColumns=True).drop(name)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -21,7 +21,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     `last_line` from 0. A null text stays null and has no lines, and a text with fewer lines than a
     window is never changed. Rows equal in id and text are one document, and get the same result.
 
-    Only digests are shuffled to find the repeats, and a frequent window is reduced map-side.
+    Only digests are shuffled to find the repeats, and a frequent window is reduced map-side. Texts
+    that lose nothing mostly stay where they were read.
     """
     if window < 1:
         raise ValueError("A window has at least one line")
@@ -33,7 +34,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .where("n_places > 1")
     )
     later = lookup(windows, repeated, ["digest"]).where(f"{place} <> first_place")
-    marked = attach(docs, document_key(), save_step(_merged_spans(later, window)))
+    marked = attach(docs, document_key(), save_step(_merged_spans(later, window)), sparse=True)
     spans = F.coalesce("removed", F.array().cast(_SPANS))
     return with_fields(marked, let(F.split("text", "\n"), lambda lines: _without(spans, lines)))
 
