@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import VECTORS, groups_by_brute_force, table, tuples
-from twinframe.llm import link_similar_vectors
+from twinframe.llm import embedding_dedup, link_similar_vectors
 
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
 
@@ -14,6 +14,7 @@ def rows():
     centres = rng.standard_normal((25, 20))
     members = [0] * 120 + [*rng.integers(25, size=200)]
     vectors = [centres[centre] + 0.14 * rng.standard_normal(20) for centre in members]
+    vectors += [centres[0] + 0.08 * rng.standard_normal(20) for _ in range(80)]
     vectors += [np.cos(step / 6) * centres[1] + np.sin(step / 6) * centres[2] for step in range(15)]
     vectors += [vectors[3]] * 6 + [vectors[4] * 1e30, np.ones(3), np.ones(3), np.ones(3) * 2]
     vectors = [vector.astype(np.float32).tolist() for vector in vectors]
@@ -50,5 +51,17 @@ def test_agrees_with_all_pairs(spark, rows, threshold, block_dims, room_size):
     assert set(tuples(linked, "key", "id", "scope")) == {("extra",) * 3}
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_it(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("No tile should be needed")
+
+    monkeypatch.setattr(embedding_dedup, "_cosines", refuse)
+    vectors = spark.range(10_000).selectExpr(
+        "id AS vec_id", "array(3D, 1D, 1 + id / 1e9, 2D) AS embedding", "0 AS label"
+    )
+    groups = link_similar_vectors(vectors).groupBy("n_links", "component_id").count()
+    assert tuples(groups, "*") == [(9_999, 0, 10_000)]
+
+
 def test_empty_table(spark):
     assert tuples(link_similar_vectors(table(spark, [], VECTORS)), *RESULT) == []

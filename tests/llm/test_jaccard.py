@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tests.llm.rows import groups_by_brute_force, prose, table, tuples, words
-from twinframe.llm import link_similar_texts
+from twinframe.llm import jaccard, link_similar_texts
 from twinframe.llm.forest import Forest, shared_nodes
 
 RESULT = ["doc_id", "n_links", "class_id", "kept"]
@@ -52,6 +52,18 @@ def test_agrees_with_all_pairs(spark, rows, threshold, room_size):
     assert set(tuples(result, "key", "document", "size")) == {("extra",) * 3}
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_it(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("No tile should be needed")
+
+    monkeypatch.setattr(jaccard, "_similar", refuse)
+    page = prose(random.Random(2), 100)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{page} ' || id || ' {page}' AS text")
+    assert tuples(link_similar_texts(docs).groupBy("n_links", "class_id").count(), "*") == [
+        (19_999, 0, 20_000)
+    ]
+
+
 def test_prefixes_are_as_long_as_the_recall_allows():
     forest = Forest(threshold=0.8, recall=0.9999)
     longest, *_, shortest = forest.depths()

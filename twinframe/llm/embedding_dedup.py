@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from twinframe.llm.columns import attach, is_finite_vector
 from twinframe.llm.tasks import Batches, as_matrix, map_batches, slices
-from twinframe.llm.tiles import compare_in_tiles, linked_groups
+from twinframe.llm.tiles import compare_in_tiles, linked_groups, witnesses
 from twinframe.operators.keyed import lookup
 from twinframe.storage import save_step
 
@@ -72,10 +72,13 @@ def link_similar_vectors(
     sized = lookup(items, save_step(items.groupBy("scope").agg(halvings)), ["scope"])
     columns = to_arrow_schema(sized.schema).append(_POINT).append(_CELLS)
     placed = save_step(map_batches(sized, join.place, columns))
-    members = placed.select("*", F.inline("cells")).drop("cells")
-    reports = compare_in_tiles(_visits(members, room_size), _CELL, join.compare)
+    sizes = placed.select("scope", F.inline("cells")).groupBy(*_CELL).count()
+    crowded = save_step(sizes.where(F.col("count") > 2 * room_size))
+    cliques = save_step(_cliques(placed, crowded, threshold))
+    members = _in_cells(placed.join(cliques.select("key", "clique"), "key", "left"))
+    reports = compare_in_tiles(_housed(members, crowded, room_size), _CELL, join.compare)
 
-    groups = linked_groups(items, reports).withColumnRenamed("group_id", "component_id")
+    groups = linked_groups(items, reports, cliques).withColumnRenamed("group_id", "component_id")
     component = F.coalesce("component_id", "vec_id")
     return attach(vectors, F.when(usable, key), save_step(groups)).withColumns(
         {
@@ -86,18 +89,48 @@ def link_similar_vectors(
     )
 
 
-def _visits(members: DataFrame, room_size: int) -> DataFrame:
-    """Cut crowded cells into rooms, and send each member to meet every room of its cell."""
-    n_rooms = F.expr(f"ceil(count(*) / {room_size}) AS n_rooms")
-    crowded = save_step(members.groupBy(*_CELL).agg(n_rooms).where("n_rooms > 1"))
-    return (
-        lookup(members, crowded, _CELL, "left")
-        .fillna(1, ["n_rooms"])
-        .selectExpr(
-            "* EXCEPT (n_rooms)",
-            "pmod(xxhash64(key), n_rooms) AS room",
-            "explode(sequence(0L, n_rooms - 1)) AS other_room",
-        )
+def _in_cells(placed: DataFrame) -> DataFrame:
+    return placed.select("*", F.inline("cells")).drop("cells")
+
+
+def _cliques(placed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The items within half the linking distance of the median point of their most crowded cell."""
+    fullest = (
+        lookup(_in_cells(placed.select("key", "scope", "cells")), crowded, _CELL)
+        .groupBy("key")
+        .agg(F.xxhash64(F.max(F.struct("count", *_CELL))).alias("clique"))
+    )
+    crowds = save_step(placed.select("key", "id", "copies", "point").join(fullest, "key"))
+    median = "array_sort(transform(points, point -> point[dim]))[size(points) DIV 2]"
+    centres = (
+        witnesses(crowds, ["clique"])
+        .groupBy("clique")
+        .agg(F.collect_list("point").alias("points"))
+        .selectExpr("clique", f"transform(points[0], (_, dim) -> int({median})) AS centre")
+    )
+    squares = "zip_with(point, centre, (own, central) -> pow(own - central, 2))"
+    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
+    # Rounding moves two points together by at most 1 in each dimension.
+    sure_reach = _UNIT * math.sqrt(2 - 2 * threshold) - F.sqrt(F.size("point")) - 1
+    close = lookup(crowds, centres, ["clique"]).where(2 * distance <= sure_reach)
+    return close.select("key", "id", "copies", "clique")
+
+
+def _housed(members: DataFrame, crowded: DataFrame, room_size: int) -> DataFrame:
+    """A crowded cell has a house for each clique and one for the rest. Any other is one room."""
+    number = F.coalesce("clique", F.lit(0))
+    house = F.struct("number", F.ceil(F.col("count") / room_size).alias("n_rooms"))
+    layouts = save_step(
+        lookup(members, crowded, _CELL, "left_semi")
+        .groupBy(*_CELL, number.alias("number"))
+        .count()
+        .groupBy(*_CELL)
+        .agg(F.collect_list(house).alias("houses"))
+    )
+    one_room = F.expr("struct(0L AS number, 1L AS n_rooms)")
+    own_house = F.get(F.filter("houses", lambda house: house.number == number), 0)
+    return lookup(members, layouts, _CELL, "left").withColumns(
+        {"house": F.nvl(own_house, one_room), "houses": F.nvl("houses", F.array(one_room))}
     )
 
 

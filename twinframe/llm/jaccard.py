@@ -1,7 +1,7 @@
 """Joins documents whose sets of word shingles are similar, and groups them.
 
-An LSH forest names the documents that may be similar. Each of them then moves into one *room*, with
-the others that follow the same leader, and rooms that share a node of the forest meet in a tile. A
+An LSH forest names the documents that may be similar. Each of them then moves into one house, with
+the others that follow the same leader, and houses that share a node of the forest meet in tiles. A
 pair thus meets at most once, however many trees propose it, and a text travels once per room that
 it visits rather than once per partner. Within a tile, Jaccard similarity is computed exactly.
 """
@@ -9,6 +9,7 @@ it visits rather than once per partner. Within a tile, Jaccard similarity is com
 import re
 from collections.abc import Callable
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from twinframe.llm.columns import WORD, attach, document_key
 from twinframe.llm.forest import Forest, shared_nodes, signature
-from twinframe.llm.tasks import map_texts, text_slices
-from twinframe.llm.tiles import compare_in_tiles, linked_groups
+from twinframe.llm.tasks import Batches, map_batches, map_texts, ship_code, text_slices
+from twinframe.llm.tiles import compare_in_tiles, linked_groups, witnesses
 from twinframe.operators.keyed import lookup, sifted
 from twinframe.storage import save_step
 
 _SKETCH = pa.struct({"key": pa.binary(), "size": pa.int32(), "signature": pa.binary()})
+_ITEM = {"key": pa.binary(), "id": pa.int64(), "copies": pa.int64()}
+_MEMBER = pa.schema(_ITEM | {"clique": pa.int64()})
 
 # Turns the bytes of UTF-8 that belong to no word into spaces.
 _BLANK_OUT = bytes(byte if re.match(WORD, chr(byte)) else ord(" ") for byte in range(256))
@@ -63,19 +66,28 @@ def link_similar_texts(
         .withColumn("id", F.col("document.doc_id").cast("bigint"))
     )
 
-    plans = _rooms_to_visit(save_step(shared_nodes(forest, items)), room_size)
-    visitors = save_step(plans.join(items.select("key", "id", "copies", "document"), "key"))
-    visits = (
-        lookup(sifted(texts, visitors, "document"), visitors, ["document"])
+    members = save_step(shared_nodes(forest, items))
+    homes = members.groupBy("key").agg(F.xxhash64(F.min("leader")).alias("home"))
+    wanted = save_step(homes.join(items.drop("signature"), "key"))
+    candidates = save_step(
+        lookup(sifted(texts, wanted, "document"), wanted, ["document"])
         .dropDuplicates(["key"])
-        .select("key", "id", "copies", "text", "room", F.explode("rooms").alias("other_room"))
+        .withColumn("space", F.expr(f"greatest(size / {_SHINGLES_PER_PLACE}, 1) / {room_size}"))
     )
-    reports = compare_in_tiles(visits, [], partial(_similar, forest.threshold, shingle_words))
+    cliques = save_step(_cliques(candidates, forest.threshold, shingle_words))
+    visitors = candidates.select(*_ITEM, "text").join(_houses(members, candidates, cliques), "key")
+    reports = compare_in_tiles(visitors, [], partial(_similar, forest.threshold, shingle_words))
 
-    classes = lookup(sketches.select("key", "document"), linked_groups(items, reports), ["key"])
+    groups = linked_groups(items, reports, cliques).where("n_links > 0")
+    classes = lookup(sketches.select("key", "document"), groups, ["key"])
     findings = classes.selectExpr("document AS key", "group_id AS class_id", "n_links").distinct()
-    return attach(docs, document_key(), save_step(findings)).withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "kept": F.expr("class_id <=> doc_id")}
+    class_id = F.coalesce("class_id", "doc_id")
+    return attach(docs, document_key(), save_step(findings), sparse=True).withColumns(
+        {
+            "class_id": class_id,
+            "n_links": F.zeroifnull("n_links"),
+            "kept": class_id.eqNullSafe(F.col("doc_id")),
+        }
     )
 
 
@@ -98,19 +110,52 @@ def _sketcher(multipliers: np.ndarray, n_words: int) -> Callable[[str], tuple]:
     return sketch
 
 
-def _rooms_to_visit(members: DataFrame, room_size: int) -> DataFrame:
-    """Each item's own `room`, and the `rooms` of all items that share a node with it."""
-    homes = members.groupBy("key", "size").agg(F.xxhash64(F.min("leader")).alias("home"))
-    places = f"sum(greatest(size / {_SHINGLES_PER_PLACE}, 1))"
-    sizes = homes.groupBy("home").agg(F.expr(f"ceil({places} / {room_size}) AS n_rooms"))
-    room = F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_rooms")).alias("room")
-    rooms = lookup(homes, sizes, ["home"]).select("key", room)
-    housed = save_step(members.select("key", "node").join(rooms, "key"))
-    per_node = housed.groupBy("node").agg(F.collect_set("room").alias("rooms"))
+def _cliques(candidates: DataFrame, threshold: float, n_words: int) -> DataFrame:
+    """In each home that outgrows a room, the texts that must all link with each other.
+
+    The centre C has the shingles of most witnesses. If two sets lack a1 and a2 of them and have b1
+    and b2 others, their similarity is at least (|C| - a1 - a2) / (|C| + b1 + b2). That reaches the
+    threshold t if a + t * b is at most (1 - t) * |C| / 2 for both.
+    """
+
+    def centre_of(home: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(_Postings(home["text"], n_words).shingles, return_counts=True)
+        centre = shingles[2 * counts > len(home)].tobytes()
+        return pa.table({"home": home["home"][:1], "centre": [centre]})
+
+    def is_close(text: str, centre: pa.Scalar) -> bool:
+        own, central = shingle_hashes(text, n_words), np.frombuffer(centre.as_py(), np.uint64)
+        n_shared = len(np.intersect1d(own, central, assume_unique=True))
+        straying = len(central) - n_shared + threshold * (len(own) - n_shared)
+        return straying + 1e-6 < (1 - threshold) * len(central) / 2
+
+    def keep_close(batches: Batches) -> Batches:
+        for batch in batches:
+            texts = chain.from_iterable(text_slices(batch["text"]))
+            yield batch.select(_MEMBER.names).filter(list(map(is_close, texts, batch["centre"])))
+
+    ship_code()
+    spaces = candidates.groupBy("home").agg(F.sum("space").alias("space"))
+    crowds = lookup(candidates, save_step(spaces.where("space > 1")), ["home"], "left_semi")
+    by_home = witnesses(crowds, ["home"]).select("home", "text").groupBy("home")
+    centres = save_step(by_home.applyInArrow(centre_of, "home BIGINT, centre BINARY"))
+    measured = lookup(crowds, centres, ["home"]).withColumn("clique", F.xxhash64("home"))
+    return map_batches(measured.select(*_MEMBER.names, "text", "centre"), keep_close, _MEMBER)
+
+
+def _houses(members: DataFrame, candidates: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each item's `clique` and `house`, and the `houses` of all items that share a node with it."""
+    numbered = candidates.join(cliques.select("key", "clique"), "key", "left").selectExpr(
+        "key", "clique", "space", "coalesce(clique, home) AS number"
+    )
+    house = F.expr("struct(number, ceil(sum(space)) AS n_rooms) AS house")
+    residents = lookup(numbered, save_step(numbered.groupBy("number").agg(house)), ["number"])
+    housed = save_step(members.select("key", "node").join(residents.drop("number", "space"), "key"))
+    per_node = housed.groupBy("node").agg(F.collect_set("house").alias("houses"))
     return (
         lookup(housed, per_node, ["node"])
-        .groupBy("key", "room")
-        .agg(F.array_distinct(F.flatten(F.collect_set("rooms"))).alias("rooms"))
+        .groupBy("key", "clique", "house")
+        .agg(F.array_distinct(F.flatten(F.collect_set("houses"))).alias("houses"))
     )
 
 

@@ -1,10 +1,13 @@
 """The last steps of a similarity join: compare items tile by tile, and group the linked ones.
 
 An *item* stands for all rows with the same content. It has a unique `key`, the least `id` of those
-rows and their number of `copies`. A *tile* holds two bounded *rooms* of items, or one room that is
-compared with itself. Its links never leave the task as pairs: each linked item reports how many
-rows it links to and the least id that it reaches within the tile, which is all that counts and
-groups need. A group of n near copies therefore never becomes n² rows.
+rows and their number of `copies`. Items that are likely to link live in one *house*, which is cut
+into *rooms* of bounded size. A *tile* holds two rooms, or one that is compared with itself. Its
+links never leave the task as pairs: each linked item reports how many rows it links to and the
+least id that it reaches within the tile, which is all that counts and groups need.
+
+A *clique* is a set of items so close to one centre that any two of them must link. Its members are
+counted and never compared with each other, so even a huge group of close copies takes linear time.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +15,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,15 +28,25 @@ _REPORT = pa.schema(
     {"key": pa.binary(), "id": pa.int64(), "n_links": pa.int64(), "root": pa.int64()}
 )
 
+# The centre only decides how much work is saved, so a few items are enough to find it.
+_N_WITNESSES = 25
+
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
-def compare_in_tiles(visits: DataFrame, within: Sequence[str], compare: Comparison) -> DataFrame:
+def witnesses(items: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A few items of each `group`, chosen by hash, from which to estimate the group's centre."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+    return items.withColumn("place", place).where(F.col("place") <= _N_WITNESSES).drop("place")
+
+
+def compare_in_tiles(items: DataFrame, within: Sequence[str], compare: Comparison) -> DataFrame:
     """Run `compare` on each tile, and return the reports of the linked items.
 
-    `visits` has a row for each item and each `other_room` that its own `room` is to meet. Rooms are
-    numbered `within` the given columns. `compare` gets the two rooms, or the same object twice, and
-    returns the Boolean matrix of their links.
+    `items` have their `clique` or null, their own `house`, and the `houses` to meet. A house is a
+    `number`, which holds `within` the given columns, and `n_rooms`. One that has the number of a
+    clique holds only its members. `compare` gets two rooms, or the same object twice, and returns
+    the Boolean matrix of their links.
     """
 
     def report(tile: pa.Table) -> pa.Table:
@@ -41,10 +54,20 @@ def compare_in_tiles(visits: DataFrame, within: Sequence[str], compare: Comparis
             return _report(tile, *np.nonzero(np.triu(compare(tile, tile), 1)))
         is_low = pc.equal(tile["room"], tile["low_room"])
         low, high = tile.filter(is_low), tile.filter(pc.invert(is_low))
+        if not (len(low) and len(high)):
+            return _REPORT.empty_table()
         ones, others = np.nonzero(compare(low, high))
         return _report(pa.concat_tables([low, high]), ones, others + len(low))
 
     ship_code()
+    visits = items.selectExpr(
+        "* EXCEPT (house, houses)",
+        "xxhash64(house.number, pmod(xxhash64(key), house.n_rooms)) AS room",
+        """explode(flatten(transform(
+               filter(houses, other -> other.number IS DISTINCT FROM clique),
+               other -> transform(sequence(0L, other.n_rooms - 1), n -> xxhash64(other.number, n))
+           ))) AS other_room""",
+    )
     rooms = ["room", "other_room"]
     tiles = visits.withColumns({"low_room": F.least(*rooms), "high_room": F.greatest(*rooms)})
     return (
@@ -54,9 +77,14 @@ def compare_in_tiles(visits: DataFrame, within: Sequence[str], compare: Comparis
     )
 
 
-def linked_groups(items: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per `key`: `n_links`, the other rows that one of its rows links to, and its `group_id`."""
-    reports = save_step(reports)
+def linked_groups(items: DataFrame, reports: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Per `key`: `n_links`, the other rows that one of its rows links to, and its `group_id`.
+
+    `cliques` are the items that are in one, with its number in `clique`.
+    """
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("n"), F.min("id").alias("root"))
+    implied = lookup(cliques, totals, ["clique"]).selectExpr("key", "id", "n - copies", "root")
+    reports = save_step(reports.union(implied))
     components = connected_components(
         reports.selectExpr("id AS twin_id").distinct(),
         reports.selectExpr("id AS source_id", "root AS target_id"),
@@ -74,6 +102,9 @@ def linked_groups(items: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _report(items: pa.Table, ones: np.ndarray, others: np.ndarray) -> pa.Table:
     ids, copies = items["id"].to_numpy(), items["copies"].to_numpy()
+    clique = items["clique"].fill_null(0).to_numpy()
+    is_new = items["clique"].is_null().to_numpy()[ones] | (clique[ones] != clique[others])
+    ones, others = ones[is_new], others[is_new]
     n_links = np.zeros(len(ids), np.int64)
     np.add.at(n_links, ones, copies[others])
     np.add.at(n_links, others, copies[ones])
