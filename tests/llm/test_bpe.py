@@ -2,7 +2,7 @@ import os
 import random
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -11,6 +11,7 @@ from twinframe.llm import compile_lexicon, decode_tokens, encode_texts
 from twinframe.llm.jobs import default_vocabulary
 from twinframe.llm.transducer import Transducer, compile_transducer
 from twinframe.llm.vocabulary import Vocabulary
+from twinframe.llm.word_splitter import WordSplitter
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,7 @@ def compiled(tmp_path_factory):
 _WORDS = st.text("ab\0", max_size=5).map(str.encode)
 
 
+@settings(deadline=None)
 @given(st.dictionaries(_WORDS, st.lists(st.integers(0, 2), max_size=4)), st.lists(_WORDS))
 def test_transducer_is_a_dictionary(compiled, entries, others):
     asked = [*entries, *others]
@@ -48,16 +50,23 @@ def test_transducer_shares_endings(compiled):
     assert compiled(entries).n_arcs == len("w t alk jump ed ing $".replace(" ", ""))
 
 
-@given(st.text() | st.text(" \n\t\x1c\x85'sa1!é"))
-def test_merging_agrees_with_the_tokenizer(vocabulary, tokenizer, text):
-    ids = [number for word in vocabulary.split(text) for number in vocabulary.merge(word)]
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+_PIECES = [*" \n\t\x1c\x85\xa0'sa1!é", "'ll", "re", "<|endoftext|>"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text() | st.lists(st.sampled_from(_PIECES), max_size=30).map("".join)))
+def test_splitting_and_merging_agree_with_the_tokenizer(vocabulary, tokenizer, texts):
+    for text, words in zip(texts, WordSplitter(["<|endoftext|>"]).split(texts), strict=True):
+        merged = vocabulary.merge_all(words.values)
+        assert merged.to_pylist() == [vocabulary.merge(word) for word in words.as_py()]
+        assert merged.flatten().to_pylist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("lexicon_size", [0, 300])
 def test_round_trip_agrees_with_the_tokenizer(spark, vocabulary, tokenizer, lexicon_size):
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(1, 200)) for _ in range(50)]
+    texts += ["".join(rng.choices(_PIECES, k=rng.randrange(12))) for _ in range(3_000)]
     texts += [None, "", "", "it's  \n\n <|endoftext|> <|endoftext|>x", "日本語 😀\0", "a" * 50_000]
     texts += [prose(rng, 250_000), "a".join(map(chr, [0x558, 0x1C89, 0xA7CE, 0x105C0]))]
     docs = table(spark, enumerate(texts), clashing="token_ids decoded count")

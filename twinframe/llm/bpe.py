@@ -6,9 +6,8 @@ and never the ids, which are those of the tokenizers library.
 """
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +16,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinframe.llm.tasks import Batches, map_batches, map_column, map_texts, slices, text_slices
+from twinframe.llm.columns import with_fields
+from twinframe.llm.tasks import Batches, map_batches, map_column, slices, text_slices
 from twinframe.llm.transducer import Transducer, compile_transducer
-from twinframe.llm.vocabulary import Vocabulary
+from twinframe.llm.vocabulary import IDS, Vocabulary
+from twinframe.llm.word_splitter import WordSplitter
 from twinframe.storage import new_folder
 from twinframe.storage.files import Files
 
-_IDS = pa.list_(pa.int32())
-_COUNTS = pa.schema({"text": pa.string(), "count": pa.int64()})
+_COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
 
-# Distinct words that a task counts before it passes its counts on.
-_WORDS_HELD = 250_000
+# Slices of texts whose counts a task adds up before it passes them on.
+_SLICES_HELD = 16
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 100_000) -> str:
@@ -38,45 +38,50 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 100_000
     """
 
     def count_words(batches: Batches) -> Batches:
-        counts = Counter()
-        for texts in chain.from_iterable(text_slices(batch["text"]) for batch in batches):
-            counts.update(chain.from_iterable(map(vocabulary.split, texts)))
-            if len(counts) > _WORDS_HELD:
-                yield pa.record_batch([list(counts), list(counts.values())], schema=_COUNTS)
-                counts.clear()
-        yield pa.record_batch([list(counts), list(counts.values())], schema=_COUNTS)
+        splitter = _splitter(vocabulary)
+        all_slices = chain.from_iterable(text_slices(batch["text"]) for batch in batches)
+        counted = (splitter.split(texts).values.value_counts() for texts in all_slices)
+        for held in batched(counted, _SLICES_HELD):
+            counts = pa.Table.from_struct_array(pa.chunked_array(held))
+            totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            yield from totals.rename_columns(_COUNTS.names).cast(_COUNTS).to_batches()
 
     frequent = (
         map_batches(docs.select("text"), count_words, _COUNTS)
-        .where("octet_length(text) <= 64")
-        .groupBy("text")
+        .where("length(word) <= 64")
+        .groupBy("word")
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "text")
+        .orderBy(F.desc("count"), "word")
         .limit(size)
-        .select(F.col("text").cast("binary"), map_texts(lambda: vocabulary.merge, _IDS))
-        .toArrow()
     )
-    compiled = compile_transducer(zip(*(column.to_pylist() for column in frequent.columns)))
+    words = frequent.toArrow()["word"].combine_chunks()
+    compiled = compile_transducer(zip(words.to_pylist(), vocabulary.merge_all(words).to_pylist()))
     path = f"{new_folder(docs.sparkSession, 'lexicon')}/{uuid.uuid4().hex}.fst"
     Files(docs.sparkSession, path).write_bytes(path, compiled)
     return path
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon: str) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, lexicon: str, and_decode: bool = False
+) -> DataFrame:
     """Add `token_ids` for each whole `text`, without a shuffle. A null or empty text has none.
 
     No token is added around the text, but an added token that stands in it gets its own id. Spark
-    copies the `lexicon` file to every executor, also to those that join later.
+    copies the `lexicon` file to every executor, also to those that join later. `and_decode` does
+    the work of `decode_tokens` too, without the second Python process per task that it would take.
     """
     docs.sparkSession.sparkContext.addFile(lexicon)
     file_name = lexicon.rpartition("/")[2]
+    result = pa.struct({"token_ids": IDS} | ({"decoded": pa.string()} if and_decode else {}))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = Transducer(SparkFiles.get(file_name))
+        splitter, transducer = _splitter(vocabulary), Transducer(SparkFiles.get(file_name))
         for texts in chain.from_iterable(map(text_slices, batches)):
-            yield _encode(texts, vocabulary, transducer)
+            ids = _encode(splitter.split(texts), vocabulary, transducer)
+            columns = [ids, vocabulary.decode(ids)] if and_decode else [ids]
+            yield pa.StructArray.from_arrays(columns, fields=result)
 
-    return docs.withColumn("token_ids", map_column("text", encode, _IDS))
+    return with_fields(docs, map_column("text", encode, result))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -84,34 +89,26 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids are skipped, a null list is empty, and broken UTF-8 becomes U+FFFD.
     """
-    tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for id_lists in slices(batch, pc.list_value_length(batch)):
-                yield _decode(id_lists, tokens)
+                yield vocabulary.decode(id_lists)
 
     return rows.withColumn("decoded", map_column("token_ids", decode, pa.string()))
 
 
-def _encode(texts: list[str], vocabulary: Vocabulary, transducer: Transducer) -> pa.ListArray:
-    words = pa.array(map(vocabulary.split, texts), pa.list_(pa.string()))
+def _splitter(vocabulary: Vocabulary) -> WordSplitter:
+    return WordSplitter([token.decode() for token in vocabulary.added])
+
+
+def _encode(words: pa.ListArray, vocabulary: Vocabulary, transducer: Transducer) -> pa.ListArray:
     numbered = words.values.dictionary_encode()
     distinct = numbered.dictionary
-    found = transducer.lookup(distinct.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    found = transducer.lookup(distinct.to_numpy(zero_copy_only=False))
     unseen = np.flatnonzero(found.is_null())
-    merged = map(vocabulary.merge, distinct.take(unseen).to_numpy(zero_copy_only=False))
-    encodings = pa.concat_arrays([found, pa.array(merged, _IDS)])
+    encodings = pa.concat_arrays([found, vocabulary.merge_all(distinct.take(unseen))])
     encoding_of = np.arange(len(distinct))
     encoding_of[unseen] = len(distinct) + np.arange(len(unseen))
     per_word = encodings.take(encoding_of[numbered.indices.to_numpy()])
     return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
-
-
-def _decode(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    nothing = len(tokens) - 1
-    ids = id_lists.flatten().fill_null(nothing).to_numpy()
-    pieces = tokens.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
-    borders = np.cumsum([0, *pc.list_value_length(id_lists).fill_null(0).to_numpy()])
-    joined = pc.binary_join(pa.LargeListArray.from_arrays(borders, pieces), tokens[nothing])
-    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())

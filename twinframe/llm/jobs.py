@@ -6,7 +6,7 @@ They carry digests in place of bulky values, so that runs are cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinframe.llm.bpe import compile_lexicon, decode_tokens, encode_texts
+from twinframe.llm.bpe import compile_lexicon, encode_texts
 from twinframe.llm.corpus import (
     MIX_TARGETS,
     TOXIC_FROM,
@@ -119,8 +119,8 @@ def warc_captures(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text they decode to."""
     docs, vocabulary = read_corpus(spark, data_dir), default_vocabulary()
-    encoded = encode_texts(docs, vocabulary, compile_lexicon(docs, vocabulary))
-    return decode_tokens(encoded, vocabulary).selectExpr(
+    lexicon = compile_lexicon(docs, vocabulary)
+    return encode_texts(docs, vocabulary, lexicon, and_decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",

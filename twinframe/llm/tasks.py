@@ -64,6 +64,7 @@ def slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
     for start, end in pairwise([*starts, len(values)]):
         yield values[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:

@@ -2,20 +2,12 @@
 
 import heapq
 import json
-import re
-import unicodedata
 from dataclasses import dataclass
+from functools import cached_property
 
-import regex
-from tokenizers.pre_tokenizers import ByteLevel
-
-# How byte-level vocabularies cut text into words.
-_WORD = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-
-# Up to here, Unicode has gained no letter or digit for many versions.
-_BEYOND_CYRILLIC = re.compile(r"[^\x00-\u052F]")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The bytes that a vocabulary file writes as themselves. The others are numbered on from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -24,16 +16,22 @@ _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
 # Two ids are packed into one number, each in so many bits.
 _ID_BITS = 24
 _ID_MASK = 2**_ID_BITS - 1
+_NO_MERGE = 2 ** (2 * _ID_BITS)
+
+# Merging in a matrix takes time with the square of a word's bytes, so longer words use the heap.
+_WIDEST_MATRIX = 64
 
+IDS = pa.list_(pa.int32())
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, repr=False)
 class Vocabulary:
     """The bytes of each id, the id of each byte, the merges, and tokens that are never split."""
 
     tokens: list[bytes]
     byte_ids: list[int]
     merges: dict[int, int]
-    added: dict[str, int]
+    added: dict[bytes, int]
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -42,9 +40,9 @@ class Vocabulary:
             stored = json.load(file)
         _check_supported(stored)
         ids = stored["model"]["vocab"]
-        added = {token["content"]: token["id"] for token in stored["added_tokens"]}
+        added = {token["content"].encode(): token["id"] for token in stored["added_tokens"]}
         to_bytes = dict(enumerate(_UNPRINTABLE, 0x100))
-        by_id = {number: token.encode() for token, number in added.items()}
+        by_id = {number: token for token, number in added.items()}
         for token, number in ids.items():
             if number not in by_id:
                 by_id[number] = token.translate(to_bytes).encode("latin-1")
@@ -57,15 +55,7 @@ class Vocabulary:
         tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
         return cls(tokens, byte_ids, merges, added)
 
-    def split(self, text: str) -> list[str]:
-        """The words that are encoded one by one. An added token is a word of its own."""
-        present = sorted((token for token in self.added if token in text), key=len, reverse=True)
-        if not present:
-            return _words(text)
-        parts = re.split(f"({'|'.join(map(re.escape, present))})", text)
-        return [word for part in parts for word in ([part] if part in present else _words(part))]
-
-    def merge(self, word: str) -> list[int]:
+    def merge(self, word: bytes) -> list[int]:
         """The ids of a word: the best ranked pair is merged, leftmost first, until none is left.
 
         A heap over a linked list keeps this at n log n, even for a word of a million bytes.
@@ -74,7 +64,7 @@ class Vocabulary:
             return [self.added[word]]
         merges = self.merges
         # The last id pairs with nothing and marks both ends. So does the id of a merged-away token.
-        ids = [*map(self.byte_ids.__getitem__, word.encode()), _ID_MASK]
+        ids = [*map(self.byte_ids.__getitem__, word), _ID_MASK]
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
         heap = [
             (merge, left)
@@ -94,14 +84,68 @@ class Vocabulary:
                     heapq.heappush(heap, (merge, first))
         return [number for number in ids if number != _ID_MASK]
 
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """The ids that `merge` gives for each of many words.
 
-def _words(text: str) -> list[str]:
-    rare = set(_BEYOND_CYRILLIC.findall(text))
-    if all(unicodedata.category(character) != "Cn" for character in rare):
-        return _WORD.findall(text)
-    # Libraries disagree on whether the newest characters are letters, so the tokenizer's decides.
-    pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-    return [text[start:end] for _, (start, end) in pieces]
+        Words with equally many tokens are the rows of a matrix. Each step merges one pair in every
+        row, after which the rows join the words that were one token shorter from the start.
+        """
+        lengths = pc.binary_length(words).to_numpy()
+        is_added = pc.is_in(words, pa.array(self.added, words.type)).to_numpy(False)
+        alone = (lengths > _WIDEST_MATRIX) | is_added
+        finished = [np.flatnonzero(alone)]
+        results = [pa.array(map(self.merge, words.filter(alone).to_pylist()), IDS)]
+
+        widest, byte_ids = lengths[~alone].max(initial=0), np.array(self.byte_ids)
+        rows, ids = np.empty(0, np.int64), np.empty((0, widest + 2), np.int64)
+        merges = ids[:, 1:]
+        for width in range(widest, 0, -1):
+            joining = np.flatnonzero((lengths == width) & ~alone)
+            data = words.take(joining).cast(pa.binary(width)).buffers()[1]
+            new = np.full((len(joining), width + 2), _ID_MASK)
+            new[:, 1:-1].flat = byte_ids[np.frombuffer(data, np.uint8, len(joining) * width)]
+            rows, ids = np.r_[rows, joining], np.r_[ids, new]
+            merges = np.r_[merges, self._merges_of(new[:, :-1], new[:, 1:])]
+
+            left = merges.argmin(axis=1)
+            done = merges[np.arange(len(rows)), left] == _NO_MERGE
+            finished.append(rows[done])
+            results.append(pa.FixedSizeListArray.from_arrays(ids[done, 1:-1].ravel(), width))
+            rows, (ids, merges) = rows[~done], self._step(ids[~done], merges[~done], left[~done])
+        merged = pa.concat_arrays([result.cast(IDS) for result in results])
+        return merged.take(np.concatenate(finished).argsort())
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        tokens, nothing = self._token_array, len(self.tokens)
+        ids = id_lists.flatten().fill_null(nothing).to_numpy()
+        pieces = tokens.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
+        borders = np.cumsum([0, *pc.list_value_length(id_lists).fill_null(0).to_numpy()])
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(borders, pieces), tokens[nothing])
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    def _step(self, ids: np.ndarray, merges: np.ndarray, left: np.ndarray) -> list[np.ndarray]:
+        """Merge the pair at `left` in each row, and close the gap."""
+        row = np.arange(len(ids))
+        ids[row, left] = merges[row, left] & _ID_MASK
+        merges[row, left - 1] = self._merges_of(ids[row, left - 1], ids[row, left])
+        merges[row, left] = self._merges_of(ids[row, left], ids[row, left + 2])
+        stays, width = np.arange(ids.shape[1]) != left[:, None] + 1, ids.shape[1] - 1
+        return [ids[stays].reshape(-1, width), merges[stays[:, :-1]].reshape(-1, width - 1)]
+
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, merges = self._sorted_merges
+        wanted = left << _ID_BITS | right
+        places = pairs.searchsorted(wanted)
+        return np.where(pairs[places] == wanted, merges[places], _NO_MERGE)
+
+    @cached_property
+    def _token_array(self) -> pa.Array:
+        return pa.array([*self.tokens, b""], pa.large_binary())
+
+    @cached_property
+    def _sorted_merges(self) -> np.ndarray:
+        return np.array([*sorted(self.merges.items()), (_NO_MERGE, _NO_MERGE)]).T.copy()
 
 
 def _check_supported(stored: dict) -> None:
