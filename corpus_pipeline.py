@@ -50,12 +50,13 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and tell if they decode to it. Null counts as empty."""
     vocabulary = corpus.default_vocabulary()
-    encoded = llm.encode_texts(docs, vocabulary, llm.compile_lexicon(docs, vocabulary))
+    lexicon = llm.compile_lexicon(docs, vocabulary)
+    encoded = llm.encode_texts(docs, vocabulary, lexicon, and_decode=True)
     checks = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "round_trips": F.expr("decoded = coalesce(text, '')"),
     }
-    return llm.decode_tokens(encoded, vocabulary).withColumns(checks).drop("text", "decoded")
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
