@@ -15,6 +15,9 @@ _END = ""
 _PRIOR_COUNT = 0.05
 _ALPHABET_SIZE = 70
 
+# A tree has so many states with fewer examples that some would fail any test by chance.
+_MIN_TESTED = 10
+
 
 @dataclass(eq=False)
 class _State:
@@ -28,12 +31,14 @@ class Automaton:
 
     moves: list[dict[str, tuple[float, int]]]
     unseen: list[float]
+    busiest: int
 
     def log_likelihood(self, text: str) -> float:
-        """The log probability of `text`. A symbol never seen in a state leaves it in that state."""
+        """The log probability of `text`. A symbol never seen in a state leads to the busiest."""
         total, state = 0.0, 0
         for symbol in (*text, _END):
-            log_probability, state = self.moves[state].get(symbol, (self.unseen[state], state))
+            surprise = self.unseen[state], self.busiest
+            log_probability, state = self.moves[state].get(symbol, surprise)
             total += log_probability
         return total
 
@@ -51,7 +56,7 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
         parent, symbol = max(frontier, key=lambda move: move[0].counts[move[1]])
         state = parent.successors[symbol]
         # A state with few examples fits anywhere, so the best attested one is tried first.
-        ranked = sorted(settled, key=lambda other: -other.counts.total())
+        ranked = sorted(reversed(settled), key=lambda other: -other.counts.total())
         match = next((other for other in ranked if _compatible(other, state, margin)), None)
         if match is None:
             settled[state] = len(settled)
@@ -80,14 +85,14 @@ def _compatible(settled: _State, subtree: _State, margin: float) -> bool:
     while pairs:
         one, other = pairs.pop()
         n_one, n_other = one.counts.total(), other.counts.total()
+        if n_other < _MIN_TESTED:
+            continue
         bound = margin * (n_one**-0.5 + n_other**-0.5)
         for symbol in one.counts.keys() | other.counts.keys():
             if abs(one.counts[symbol] / n_one - other.counts[symbol] / n_other) > bound:
                 return False
-        # Below a state with this few examples, no frequency can break the bound.
-        if n_other > margin**2:
-            shared = one.successors.keys() & other.successors.keys()
-            pairs.extend((one.successors[symbol], other.successors[symbol]) for symbol in shared)
+        shared = one.successors.keys() & other.successors.keys()
+        pairs.extend((one.successors[symbol], other.successors[symbol]) for symbol in shared)
     return True
 
 
@@ -110,4 +115,4 @@ def _normalized(numbers: dict[_State, int]) -> Automaton:
         for symbol, count in state.counts.items():
             successor = numbers[state.successors.get(symbol, state)]
             moves[-1][symbol] = math.log((count + _PRIOR_COUNT) / total), successor
-    return Automaton(moves, unseen)
+    return Automaton(moves, unseen, unseen.index(min(unseen)))
