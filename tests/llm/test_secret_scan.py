@@ -10,6 +10,7 @@ import pytest
 from tests.llm.rows import prose, table
 from twinframe.llm import harvest_examples, learn_formats, scan_secrets
 from twinframe.llm.grammar import infer_automaton
+from twinframe.llm.token_formats import specimens
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -53,6 +54,16 @@ def test_a_format_seen_behind_key_names_is_found_bare(spark):
         assert [span[:4] for span in row.secrets if span.score >= 0.5] == expected
 
 
+def test_well_known_formats_need_no_examples(spark):
+    unusable = table(spark, [(None, "x"), ("a", None)], "label STRING, example STRING")
+    formats = learn_formats(unusable)
+    held_out = list(specimens(50, seed=1))
+    scored = [formats.score(token) for _, token in held_out]
+    assert [label for label, _ in scored] == [label for label, _ in held_out]
+    assert min(score for _, score in scored) >= 0.5
+    assert max(formats.score(token[::-1])[1] for _, token in held_out) < 0.5
+
+
 def test_merging_recovers_the_automaton_that_made_the_examples():
     rng = random.Random(3)
 
@@ -72,6 +83,6 @@ def test_merging_recovers_the_automaton_that_made_the_examples():
 
 def test_empty_table(spark):
     docs = table(spark, [])
-    formats = learn_formats(harvest_examples(docs))
+    formats = learn_formats(harvest_examples(docs), well_known=False)
     assert formats.score("f" * 40) == (None, 0)
     assert scan_secrets(docs, formats).count() == 0

@@ -1,7 +1,8 @@
 """Finds credentials in texts: by fixed rules, and by formats learned from labelled credentials.
 
 The rules need a key name in front, or one of two fixed shapes. What they find in the corpus serves
-as labelled examples, so a format that is often assigned to a key is also caught standing bare.
+as labelled examples beside those of well-known tokens, so a format that is often assigned to a key
+is also caught standing bare.
 """
 
 import math
@@ -9,14 +10,16 @@ import re
 import string
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinframe.llm.grammar import Automaton, infer_automaton
 from twinframe.llm.tasks import map_texts
+from twinframe.llm.token_formats import specimens
 
 
 class Rule(NamedTuple):
@@ -103,24 +106,25 @@ def harvest_examples(docs: DataFrame) -> DataFrame:
 
 
 def learn_formats(
-    examples: DataFrame, max_examples: int = 1_000, max_length: int = 256
+    examples: DataFrame, max_examples: int = 1_024, max_length: int = 256, well_known: bool = True
 ) -> SecretFormats:
     """Infer one automaton per `label` from its `example` strings; `harmless` marks counterexamples.
 
-    Each is fitted on at most `max_examples` distinct examples of up to `max_length` characters,
-    chosen by hash. Rows with a null or empty example or a null label are ignored.
+    Each is fitted on at most `max_examples` distinct examples of up to `max_length` characters:
+    they are hashed into that many slots, of which each keeps one. Rows with a null or empty example
+    or a null label are ignored. `well_known` adds specimens of widely used tokens.
     """
     usable = examples.select("label", "example").dropna()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("example")))
+    slot = F.pmod(F.hash("example"), F.lit(max_examples))
     sample = (
         usable.where(F.length("example").between(1, max_length))
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= max_examples)
+        .groupBy("label", slot)
+        .agg(F.min_by("example", F.xxhash64("example")).alias("example"))
+        .select("label", "example")
     )
     by_label = defaultdict(list)
-    for row in sample.collect():
-        by_label[row.label].append(row.example)
+    for label, example in chain(sample.collect(), specimens() if well_known else ()):
+        by_label[label].append(example)
     harmless = infer_automaton(by_label.pop(HARMLESS, []))
     formats = {
         label: (infer_automaton(own), range(min(map(len, own)), max(map(len, own)) + 1))
