@@ -47,7 +47,7 @@ def test_a_very_late_row_makes_the_ledger_read_only_its_own_blocks(spark, tmp_pa
     def ids(*values):
         return spark.sql(f"SELECT bigint(col) AS record_id FROM explode(array{values})")
 
-    ledger, block = Ledger(spark, str(tmp_path)), 2**20
+    ledger, block = Ledger(spark, str(tmp_path)), 2**26
     ledger.hold()
     for number in range(50):
         ledger.add(ids(number * block, number * block + 63), number)
@@ -55,6 +55,7 @@ def test_a_very_late_row_makes_the_ledger_read_only_its_own_blocks(spark, tmp_pa
 
     batch = ids(-1, 0, 1, 49 * block + 63, 49 * block + 64)
     assert_same_rows(ledger.unseen(batch), [(-1,), (1,), (49 * block + 64,)])
+    assert ledger.unseen(batch.where("false")).isEmpty()
     files = ledger.blocks_of(batch).inputFiles()
     assert sorted(file.split("/")[-2] for file in files) == ["block=0", "block=49"]
 

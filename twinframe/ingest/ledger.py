@@ -11,8 +11,8 @@ from twinframe.storage.files import escape_glob
 _WORD = "shiftright(record_id, 6) AS word"
 _BIT = "shiftleft(1L, int(record_id & 63))"
 
-# A million consecutive ids share a block. Blocks repeat, so scattered ids cannot make too many.
-_BLOCK = "int(pmod(shiftright(word, 14), 256)) AS block"
+# 2^26 consecutive ids share a block. Blocks repeat, so that scattered ids cannot make too many.
+_BLOCK = "int(pmod(shiftright(word, 20), 1024)) AS block"
 
 
 class Ledger(MergedTable):
