@@ -75,7 +75,9 @@ def link_similar_texts(
         .withColumn("space", F.expr(f"greatest(size / {_SHINGLES_PER_PLACE}, 1) / {room_size}"))
     )
     cliques = save_step(_cliques(candidates, forest.threshold, shingle_words))
-    visitors = candidates.select(*_ITEM, "text").join(_houses(members, candidates, cliques), "key")
+    # Without the hint Spark may broadcast the texts, judging by their compressed size.
+    houses = _houses(members, candidates, cliques).hint("shuffle_hash")
+    visitors = candidates.select(*_ITEM, "text").join(houses, "key")
     reports = compare_in_tiles(visitors, [], partial(_similar, forest.threshold, shingle_words))
 
     groups = linked_groups(items, reports, cliques).where("n_links > 0")
