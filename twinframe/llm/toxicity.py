@@ -117,11 +117,15 @@ def fit_toxicity(
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The sampled texts. Copies and most near copies count once, or their words would stand out."""
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning first keeps the task that applies the limit from hearing of every label.
+    share = 2 * max_examples / (usable.agg(F.approx_count_distinct("doc_id")).first()[0] or 1)
     chosen = (
-        labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+        usable.where(draw <= share)
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(draw, "doc_id")
         .limit(max_examples)
     )
     return (
