@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinframe.llm.columns import with_fields
@@ -21,7 +21,7 @@ from twinframe.llm.tasks import Batches, map_batches, map_column, slices, text_s
 from twinframe.llm.transducer import Transducer, compile_transducer
 from twinframe.llm.vocabulary import IDS, Vocabulary
 from twinframe.llm.word_splitter import WordSplitter
-from twinframe.storage import new_folder
+from twinframe.storage import new_folder, save_step
 from twinframe.storage.files import Files
 
 _COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
@@ -31,7 +31,7 @@ _SLICES_HELD = 16
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 100_000) -> str:
-    """Compile the `size` most frequent words of all texts, and return the path of the file.
+    """Compile the most frequent words of all texts, at most `size`, and return the file's path.
 
     The file lies in the shared folder until the application ends. A copy of it serves any corpus
     under the same vocabulary. Words of over 64 bytes are left to be merged when they are met.
@@ -46,15 +46,17 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 100_000
             totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
             yield from totals.rename_columns(_COUNTS.names).cast(_COUNTS).to_batches()
 
-    frequent = (
+    totals = save_step(
         map_batches(docs.select("text"), count_words, _COUNTS)
         .where("length(word) <= 64")
         .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
+        .agg(F.sum("count").alias("frequency"))
     )
-    words = frequent.toArrow()["word"].combine_chunks()
+    # A corpus of n words has at most sqrt(2n) different frequencies.
+    at_least = F.sum("count").over(Window.orderBy(F.desc("frequency")))
+    ranked = totals.groupBy("frequency").count().withColumn("n_words", at_least)
+    too_rare = ranked.where(ranked.n_words > size).agg(F.max("frequency")).first()[0] or 0
+    words = totals.where(totals.frequency > too_rare).toArrow()["word"].combine_chunks()
     compiled = compile_transducer(zip(words.to_pylist(), vocabulary.merge_all(words).to_pylist()))
     path = f"{new_folder(docs.sparkSession, 'lexicon')}/{uuid.uuid4().hex}.fst"
     Files(docs.sparkSession, path).write_bytes(path, compiled)
