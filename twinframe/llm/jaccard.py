@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from twinframe.llm.columns import WORD, attach, document_key
 from twinframe.llm.forest import Forest, shared_nodes, signature
-from twinframe.llm.tasks import Batches, map_batches, map_texts, ship_code, text_slices
+from twinframe.llm.tasks import Batches, map_batches, map_texts, prepare_tasks, text_slices
 from twinframe.llm.tiles import compare_in_tiles, linked_groups, witnesses
 from twinframe.operators.keyed import lookup, sifted
 from twinframe.storage import save_step
@@ -136,7 +136,7 @@ def _cliques(candidates: DataFrame, threshold: float, n_words: int) -> DataFrame
             texts = chain.from_iterable(text_slices(batch["text"]))
             yield batch.select(_MEMBER.names).filter(list(map(is_close, texts, batch["centre"])))
 
-    ship_code()
+    prepare_tasks()
     spaces = candidates.groupBy("home").agg(F.sum("space").alias("space"))
     crowds = lookup(candidates, save_step(spaces.where("space > 1")), ["home"], "left_semi")
     by_home = witnesses(crowds, ["home"]).select("home", "text").groupBy("home")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -17,11 +17,19 @@ import twinframe.sources
 # Bytes of text, or elements of lists, that a task unpacks at a time.
 _SLICE_SIZE = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_code() -> None:
-    """Let this package's code travel with the job, so that executors need no copy of it."""
+def prepare_tasks() -> None:
+    """Let this package's code travel with the job, and its input arrive in small batches.
+
+    Spark's default batches of long texts take hundreds of megabytes outside the heap per executor.
+    A batch size that the session already sets is kept.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, str(4 * _SLICE_SIZE)))
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     cloudpickle.register_pickle_by_value(twinframe.sources)
 
@@ -30,7 +38,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], result: pa.Schema
 ) -> DataFrame:
     """Stream each partition of `rows` through `work`."""
-    ship_code()
+    prepare_tasks()
     return rows.mapInArrow(work, from_arrow_schema(result))
 
 
@@ -42,7 +50,7 @@ def map_column(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return work(batches)
 
-    ship_code()
+    prepare_tasks()
     return F.arrow_udf(apply, from_arrow_type(result))(column)
 
 

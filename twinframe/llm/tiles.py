@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from twinframe.graph.components import connected_components
-from twinframe.llm.tasks import ship_code
+from twinframe.llm.tasks import prepare_tasks
 from twinframe.operators.keyed import lookup
 from twinframe.storage import save_step
 
@@ -59,7 +59,7 @@ def compare_in_tiles(items: DataFrame, within: Sequence[str], compare: Compariso
         ones, others = np.nonzero(compare(low, high))
         return _report(pa.concat_tables([low, high]), ones, others + len(low))
 
-    ship_code()
+    prepare_tasks()
     visits = items.selectExpr(
         "* EXCEPT (house, houses)",
         "xxhash64(house.number, pmod(xxhash64(key), house.n_rooms)) AS room",

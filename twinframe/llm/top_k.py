@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from twinframe.llm.columns import is_finite_vector
-from twinframe.llm.tasks import as_matrix, ship_code
+from twinframe.llm.tasks import as_matrix, prepare_tasks
 from twinframe.storage import save_step
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -61,7 +61,7 @@ def top_k_search(
             return _HITS.empty_table()
         return pa.concat_tables(_search_shard(block, shard.sort_by("vec_id"), k))
 
-    ship_code()
+    prepare_tasks()
     queries, candidates = _searchable(queries), _searchable(candidates)
     n_blocks = math.ceil(queries.count() / block_size) or 1
     n_shards = math.ceil(candidates.count() / shard_size) or 1
