@@ -25,6 +25,7 @@ from twinframe.storage import new_folder, save_step
 from twinframe.storage.files import Files
 
 _COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
+_FILE = pa.schema({"content": pa.binary()})
 
 # Slices of texts whose counts a task adds up before it passes them on.
 _SLICES_HELD = 16
@@ -46,6 +47,11 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 100_000
             totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
             yield from totals.rename_columns(_COUNTS.names).cast(_COUNTS).to_batches()
 
+    def compile_words(batches: Batches) -> Batches:
+        words = [word for batch in batches for word in batch["word"].to_pylist()]
+        entries = zip(words, vocabulary.merge_all(pa.array(words, pa.binary())).to_pylist())
+        yield pa.record_batch([[compile_transducer(entries)]], schema=_FILE)
+
     totals = save_step(
         map_batches(docs.select("text"), count_words, _COUNTS)
         .where("length(word) <= 64")
@@ -56,10 +62,11 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 100_000
     at_least = F.sum("count").over(Window.orderBy(F.desc("frequency")))
     ranked = totals.groupBy("frequency").count().withColumn("n_words", at_least)
     too_rare = ranked.where(ranked.n_words > size).agg(F.max("frequency")).first()[0] or 0
-    words = totals.where(totals.frequency > too_rare).toArrow()["word"].combine_chunks()
-    compiled = compile_transducer(zip(words.to_pylist(), vocabulary.merge_all(words).to_pylist()))
+    frequent = totals.where(totals.frequency > too_rare).repartition(1)
+    compiled = map_batches(frequent, compile_words, _FILE).first()
     path = f"{new_folder(docs.sparkSession, 'lexicon')}/{uuid.uuid4().hex}.fst"
-    Files(docs.sparkSession, path).write_bytes(path, compiled)
+    content = compiled.content if compiled else compile_transducer([])
+    Files(docs.sparkSession, path).write_bytes(path, content)
     return path
 
 

@@ -89,13 +89,13 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_terms: int = 2_000,
-    max_ordinary: int = 100_000,
+    max_ordinary: int = 20_000,
 ) -> ToxicityModel:
     """Learn a model from the `text` of the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     It is fitted on at most `max_examples` of them, chosen by a hash of the id. The lexicon has the
-    `max_terms` best attested terms, and the `max_ordinary` commonest words of clean texts are kept
-    from matching them. Null labels are ignored, and of contrary labels the toxic one holds. Without
+    `max_terms` best attested terms, and exempts up to `max_ordinary` words of clean texts that
+    resemble them. Null labels are ignored, and of contrary labels the toxic one holds. Without
     examples of both kinds the lexicon is empty, and nothing is toxic.
     """
     examples = save_step(_examples(docs, labels, max_examples))
@@ -173,10 +173,16 @@ def _best_terms(counts: DataFrame, toxic_share: float, limit: int) -> dict[str,
 
 
 def _ordinary_words(counts: DataFrame, terms: Collection[str], limit: int) -> frozenset[str]:
-    """The common words of clean texts that would pass for misspelled terms."""
+    """The commonest words of clean texts that would pass for misspelled terms."""
+
+    def start() -> Callable[[str], bool]:
+        finder = TermFinder(terms)
+        return lambda word: bool(finder.matches(word))
+
     words = counts.where(~counts.term.endswith(ANY_ENDING)).where("2 * n_toxic < n_texts")
-    common = words.orderBy(F.desc("n_texts"), "term").limit(limit).select("term").toArrow()
-    return frozenset(filter(TermFinder(terms).matches, common["term"].to_pylist()))
+    lookalikes = words.withColumnRenamed("term", "text").where(map_texts(start, pa.bool_()))
+    common = lookalikes.orderBy(F.desc("n_texts"), "text").limit(limit)
+    return frozenset(row.text for row in common.collect())
 
 
 def _featurizer(model: ToxicityModel) -> Callable[[str], list[float]]:
