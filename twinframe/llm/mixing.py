@@ -74,8 +74,8 @@ def rake(
     for _ in range(max_sweeps):
         cells = cells.withColumn("before", probability)
         for axis, goal in enumerate(goals):
-            cells = _fit_margin(cells, axis, goal)
-        cells = save_step(cells)
+            # A fit reads the cells twice, so unstored fits would double the plan with each axis.
+            cells = save_step(_fit_margin(cells, axis, goal))
         moved = cells.agg(F.sum(F.abs(probability - cells.before) * cells.tokens)).first()[0]
         if (moved or 0.0) <= tolerance * budget:
             break
@@ -108,9 +108,10 @@ def _goals(cells: DataFrame, axis: int, target: Target, budget: float) -> DataFr
 def _fit_margin(cells: DataFrame, axis: int, goals: DataFrame) -> DataFrame:
     """Scale the weights of each value's cells by its goal over the tokens they now yield."""
     cells = cells.withColumn("value", _value(axis))
-    reached = cells.groupBy("value").agg(F.expr("sum(tokens * least(weight, 1)) AS reached"))
-    factors = reached.join(goals, "value", "left").selectExpr(
-        "value", "coalesce(try_divide(goal, reached), 0) AS factor"
+    factors = (
+        cells.unionByName(goals, allowMissingColumns=True)
+        .groupBy("value")
+        .agg(F.expr("coalesce(try_divide(max(goal), sum(tokens * least(weight, 1))), 0) AS factor"))
     )
     scaled = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
     return lookup(cells, factors, ["value"]).withColumn("weight", scaled).drop("value", "factor")
