@@ -88,6 +88,21 @@ def test_learned_model_catches_misspellings_and_spares_quotations(spark):
     assert all(0 <= row.toxicity <= 1 for row in scored)
 
 
+def test_rare_forms_teach_their_stem_but_one_word_does_not(spark):
+    rng = random.Random(2)
+    forms = [f"grumblewort{ending}" for ending in "a ed ing s ish y ly ous".split()]
+    insults = [" ".join(forms[n : n + 2]) for n in range(0, len(forms), 2)] + ["pathetic"] * 20
+    texts = [f"{prose(rng, 60)} {word}" for word in insults + ["grumblewor"] * 300]
+    labels = [(n, int(n < len(insults))) for n in range(len(texts))]
+    model = fit_toxicity(table(spark, enumerate(texts)), table(spark, labels, LABELS))
+    assert model.weights.keys() == {"grumblewor~", "pathetic"}
+
+    unseen = ["grumblewortful grumbleworten", "pathetik pathetic", "path pathway", "grumblewor"]
+    docs = table(spark, [(n, f"{prose(rng, 60)} {text}") for n, text in enumerate(unseen)])
+    scored = score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert [row.toxicity >= 0.5 for row in scored] == [True, True, False, False]
+
+
 def test_a_model_written_by_hand(spark):
     docs = table(spark, [(1, "you nitwitt"), (2, "The word nitwit is rude.")])
     scored = score_toxicity(docs, ToxicityModel({"nitwit": 1.0})).orderBy("doc_id").collect()

@@ -63,7 +63,7 @@ def tolerated_edits(term: str) -> int:
 
 
 class TermFinder:
-    """Finds `terms` in texts. An `ordinary` word is never taken for a misspelled term."""
+    """Finds `terms` in texts. An `ordinary` word is never taken for another word's variant."""
 
     def __init__(self, terms: Collection[str], ordinary: Collection[str] = ()):
         self._lexicon = FuzzyLexicon({term: tolerated_edits(term) for term in terms})
@@ -88,7 +88,7 @@ class TermFinder:
     def _matches(self, word: str) -> tuple[tuple[str, int], ...]:
         near = self._lexicon.matches(word)
         if word in self._ordinary:
-            return tuple((term, edits) for term, edits in near if not edits)
+            return tuple((term, edits) for term, edits in near if term == word)
         if word.isalpha() or word.isdigit():
             return near
         return near + self._lexicon.matches(word.translate(_LOOKALIKES))

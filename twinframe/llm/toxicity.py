@@ -1,8 +1,10 @@
 """Scores texts for toxicity with a learned lexicon that sees through misspelling and quotation.
 
-Labelled examples give the lexicon: words and stems that stand in toxic texts far more often than
-chance allows. A text's *abuse* is the weight of its hits, each lowered for edits and for quoted or
-reported use. A logistic curve over abuse and length turns it into a probability.
+Labelled examples give the lexicon. Each distinct word of an example *votes* for itself and for its
+stems, and the terms are those whose votes come from toxic texts far more often than chance allows.
+Rare forms of one insult thus pool their evidence. A text's *abuse* is the weight of its hits, each
+lowered for edits and for quoted or reported use. A logistic curve over abuse and length turns it
+into a probability.
 """
 
 import math
@@ -11,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,13 @@ from twinframe.llm.levenshtein import ANY_ENDING
 from twinframe.llm.tasks import Batches, map_batches, map_texts, text_slices
 from twinframe.storage import save_step
 
-_STEM_LENGTHS = range(4, 8)
+_STEM_LENGTHS = range(3, 11)
+
+# The votes that one text can give a stem, so that a list of related words does not decide alone.
+_MAX_VOTES = 3
+
+# A stem is needless if one longer term has this share of its toxic votes.
+_EXPLAINED_SHARE = 0.9
 
 # A term needs this log-likelihood ratio against chance, and this share of toxic texts.
 _MIN_EVIDENCE = 7.0
@@ -36,7 +45,9 @@ _EVIDENCE_SCALE = 8.0
 _PRIOR_CURVE = (-2.0, 6.0, -0.8)
 _PRIOR_STRENGTH = 0.5
 
-_COUNTS = pa.schema({"term": pa.string(), "toxic": pa.int32(), "n_texts": pa.int64()})
+_COUNTS = pa.schema(
+    {"term": pa.string(), "toxic": pa.int32(), "n_texts": pa.int64(), "votes": pa.int64()}
+)
 _HIT = pa.struct(
     {
         "start": pa.int32(),
@@ -105,7 +116,12 @@ def fit_toxicity(
     counts = save_step(
         map_batches(examples, _count_terms, _COUNTS)
         .groupBy("term")
-        .agg(F.expr("sum(toxic * n_texts) AS n_toxic"), F.sum("n_texts").alias("n_texts"))
+        .agg(
+            F.expr("sum(n_texts) AS n_texts"),
+            F.expr("sum(toxic * n_texts) AS n_toxic"),
+            F.expr("sum(toxic * votes) AS pro"),
+            F.expr("sum((1 - toxic) * votes) AS contra"),
+        )
         .where("n_texts > 1")
     )
     weights = _best_terms(counts, toxic_share, max_terms)
@@ -144,36 +160,58 @@ def _least_shingle(text: str) -> int:
     return min(map(zlib.crc32, shingles), default=zlib.crc32(text.encode()))
 
 
-def _terms_of(text: str) -> set[str]:
+def _votes_of(text: str) -> Counter[str]:
     words = set(words_of(text))
-    stems = {word[:length] for word in words for length in _STEM_LENGTHS if length <= len(word)}
-    return words | {stem + ANY_ENDING for stem in stems}
+    votes = Counter(chain(words, *map(_stems_of, words)))
+    return Counter({term: min(n, _MAX_VOTES) for term, n in votes.items()})
+
+
+def _stems_of(word: str) -> list[str]:
+    """The beginnings of a word that leave it an ending."""
+    return [word[:length] + ANY_ENDING for length in _STEM_LENGTHS if length < len(word)]
 
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
         for toxic in (0, 1):
             for texts in text_slices(batch["text"].filter(batch["toxic"].to_numpy() == toxic)):
-                counts = Counter(term for text in texts for term in _terms_of(text))
-                columns = [list(counts), [toxic] * len(counts), list(counts.values())]
-                yield pa.record_batch(columns, schema=_COUNTS)
+                n_texts, votes = Counter(), Counter()
+                for own in map(_votes_of, texts):
+                    n_texts.update(own.keys())
+                    votes.update(own.elements())
+                terms = list(n_texts)
+                counts = ([counter[term] for term in terms] for counter in (n_texts, votes))
+                yield pa.record_batch([terms, [toxic] * len(terms), *counts], schema=_COUNTS)
 
 
 def _best_terms(counts: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
-    """The terms that mark toxic texts. A weight is the toxic share, and less for a rare term."""
+    """The terms that mark toxic texts. A weight is the toxic share, and less for a rare term.
+
+    A stem that only ever begins one term is left out, or "pathetic" would make "path" toxic.
+    """
+    precision = "(pro / (pro + contra))"
     evidence = F.expr(
-        f"""n_toxic * ln(n_toxic / n_texts / {toxic_share}D)
-            + coalesce((n_texts - n_toxic) * ln((1 - n_toxic / n_texts) / {1 - toxic_share}D), 0)"""
+        f"""pro * ln({precision} / {toxic_share}D)
+            + coalesce(contra * ln((1 - {precision}) / {1 - toxic_share}D), 0)"""
     )
     needed_share = toxic_share + _MIN_PRECISION * (1 - toxic_share)
-    marking = counts.where(counts.n_toxic >= needed_share * counts.n_texts)
-    best = marking.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(limit)
+    marking = counts.where(f"n_toxic > 1 AND {precision} >= {needed_share}D")
+    ranked = marking.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term")
     trust = 1 - F.exp((_MIN_EVIDENCE - 1 - evidence) / _EVIDENCE_SCALE)
-    return dict(best.select("term", trust * best.n_toxic / best.n_texts).collect())
+    best = ranked.limit(limit).select("term", "pro", trust * F.expr(precision)).collect()
+    strongest_longer = Counter()
+    for term, pro, _ in best:
+        for stem in _stems_of(term.removesuffix(ANY_ENDING)):
+            strongest_longer[stem] = max(strongest_longer[stem], pro)
+    return {
+        term: weight
+        for term, pro, weight in best
+        if strongest_longer[term] < _EXPLAINED_SHARE * pro
+    }
 
 
 def _ordinary_words(counts: DataFrame, terms: Collection[str], limit: int) -> frozenset[str]:
-    """The commonest words of clean texts that would pass for misspelled terms."""
+    """The commonest words of clean texts that would pass for forms or misspellings of terms."""
 
     def start() -> Callable[[str], bool]:
         finder = TermFinder(terms)
