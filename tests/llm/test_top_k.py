@@ -47,9 +47,19 @@ def test_a_clear_winner_ends_the_reading_early():
     candidates[[5, 9], 0] = -60_000
     candidates[[5, 9], 1] = 1, 2
     queries = np.array([[1] * 8, [-1, 1] + [0] * 6])
-    winners, n_read = SortedLists(candidates, 8).winners(queries, 1)
+    winners, depths = SortedLists(candidates, 8).winners(queries, 1)
     assert winners.tolist() == [[77], [9]]
-    assert n_read[0] == 1 < n_read[1]
+    assert depths[0] < len(candidates) / 50 < depths[1]
+
+
+def test_sparse_vectors_leave_most_of_the_lists_unread():
+    rng = np.random.default_rng(2)
+    candidates = rng.integers(-60, 60, (2_000, 40)) * (rng.random((2_000, 40)) < 0.03)
+    queries = rng.integers(-60, 60, (200, 40))
+    winners, depths = SortedLists(candidates, 60 * 40).winners(queries, 5)
+    best = np.argsort(-queries @ candidates.T, axis=1, kind="stable")[:, :5]
+    assert winners.tolist() == np.sort(best).tolist()
+    assert depths.max() <= len(candidates) / 16
 
 
 def test_quantize_floors_and_refuses_what_is_not_finite(spark):

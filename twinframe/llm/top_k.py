@@ -11,6 +11,7 @@ Candidates are cut into shards and queries into blocks, so a task's memory does
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,11 @@ from twinframe.storage import save_step
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
-# Queries that read the lists together.
+# Queries whose bounds are held together.
 _QUERIES_AT_ONCE = 64
 
-# The values read from a stretch of the lists, which values are still unread, and their bounds.
-_Stretch = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The first depths at which queries may stop, as shares of a list.
+_EARLY_STOPS = (1 / 64, 1 / 16, 1 / 4)
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -96,17 +97,19 @@ def _each_of(n: int) -> Column:
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.Table]:
     candidates = as_matrix(shard["embedding"], np.int64)
     n_dims = candidates.shape[1]
-    all_queries = as_matrix(block["embedding"], np.int64, n_dims)[:, :n_dims]
-    all_query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    lists = SortedLists(candidates, np.abs(all_queries, dtype=float).sum(axis=1).max())
-    for start in range(0, len(block), _QUERIES_AT_ONCE):
-        queries = all_queries[start : start + _QUERIES_AT_ONCE]
-        # One more than k, since a query may find itself.
-        winners, _ = lists.winners(queries, min(k + 1, len(ids)))
-        scores = lists.resolve(queries, winners)
-        query_ids = all_query_ids[start : start + len(queries)].repeat(winners.shape[1])
-        found = ids[winners.ravel()]
-        yield pa.table([query_ids, found, scores.ravel()], schema=_HITS).filter(query_ids != found)
+    queries = as_matrix(block["embedding"], np.int64, n_dims)[:, :n_dims]
+    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+    lists = SortedLists(candidates, np.abs(queries, dtype=float).sum(axis=1).max())
+    # One more than k, since a query may find itself.
+    winners, _ = lists.winners(queries, min(k + 1, len(ids)))
+    for group in _groups(np.arange(len(queries))):
+        scores = lists.resolve(queries[group], winners[group])
+        asking, found = query_ids[group].repeat(winners.shape[1]), ids[winners[group].ravel()]
+        yield pa.table([asking, found, scores.ravel()], schema=_HITS).filter(asking != found)
+
+
+def _groups(queries: np.ndarray) -> list[np.ndarray]:
+    return np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE))
 
 
 class SortedLists:
@@ -118,43 +121,50 @@ class SortedLists:
         largest = (max_weight + 1) * np.abs(candidates, dtype=float).max(initial=1) * self._size
         self._exact = np.float64 if largest < 2**52 else object
         self._candidates = candidates.astype(self._exact)
-        self._stretches = list(self._cut(self._candidates.T))
+        self._rows = np.argsort(-np.abs(self._candidates.T), axis=1)
+        self._values = np.take_along_axis(self._candidates.T, self._rows, axis=1)
 
     def winners(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the rows of its `k` best candidates, and how many stretches it read."""
-        winners, n_read = np.empty((len(queries), k), np.intp), np.zeros(len(queries), int)
-        reading, weights = np.arange(len(queries)), queries.astype(self._exact) * self._size
-        known = -np.arange(self._size).astype(self._exact)
-        for values, unread, frontier in self._stretches:
-            n_read[reading] += 1
-            known = known + weights @ values
-            slack = (np.abs(weights) * frontier) @ unread
-            kth_lower = np.partition(known - slack, -k, axis=1)[:, -k, None]
-            contends = known + slack >= kth_lower
-            settled = np.count_nonzero(contends, axis=1) == k
-            winners[reading[settled]] = np.nonzero(contends[settled])[1].reshape(-1, k)
-            if settled.all():
+        """For each query the rows of its `k` best candidates, and how deep it read the lists.
+
+        Testing the bounds costs more than reading on. So once a whole group of queries fails the
+        test at some depth, the groups after it wait for the next depth.
+        """
+        winners, depths = np.empty((len(queries), k), np.intp), np.zeros(len(queries), int)
+        weights = queries.astype(self._exact) * self._size
+        tie_breaks = np.arange(self._size).astype(self._exact)
+        for depth, seen, unseen_bounds in self._read():
+            for group in _groups(np.flatnonzero(depths == 0)):
+                known = weights[group] @ seen - tie_breaks
+                slack = np.abs(weights[group]) @ unseen_bounds
+                kth_lower = np.partition(known - slack, -k, axis=1)[:, -k, None]
+                contends = known + slack >= kth_lower
+                settled = np.count_nonzero(contends, axis=1) == k
+                if not settled.any():
+                    break
+                winners[group[settled]] = np.nonzero(contends[settled])[1].reshape(-1, k)
+                depths[group[settled]] = depth
+            if depths.all():
                 break
-            reading, weights, known = reading[~settled], weights[~settled], known[~settled]
-        return winners, n_read
+        return winners, depths
 
     def resolve(self, queries: np.ndarray, winners: np.ndarray) -> np.ndarray:
         """The exact scores of each query's winners."""
         scores = (queries.astype(self._exact)[:, None] * self._candidates[winners]).sum(axis=2)
         return scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
 
-    def _cut(self, by_dim: np.ndarray) -> Iterator[_Stretch]:
-        """Stretches that each cover three quarters of what is unread, until only zeros are."""
-        order = np.argsort(-np.abs(by_dim), axis=1)
-        lists = np.take_along_axis(by_dim, order, axis=1)
-        unread, start = np.ones(by_dim.shape, self._exact), 0
-        while True:
-            end = self._size - (self._size - start) // 4
-            values, unread = np.zeros_like(unread), unread.copy()
-            np.put_along_axis(values, order[:, start:end], lists[:, start:end], axis=1)
-            np.put_along_axis(unread, order[:, start:end], 0, axis=1)
-            frontier = np.abs(lists[:, end : end + 1]).sum(axis=1)
-            yield values, unread, frontier
-            if not frontier.any():
-                return
-            start = end
+    def _read(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """After each stretch: the depth, the values seen so far, and a bound on each unseen one."""
+        seen, is_unseen = np.zeros(self._rows.shape, self._exact), np.ones(self._rows.shape, bool)
+        for start, end in pairwise(self._stops()):
+            np.put_along_axis(seen, self._rows[:, start:end], self._values[:, start:end], axis=1)
+            np.put_along_axis(is_unseen, self._rows[:, start:end], False, axis=1)
+            frontier = np.abs(self._values[:, end : end + 1]).sum(axis=1, keepdims=True)
+            yield end, seen, is_unseen * frontier
+
+    def _stops(self) -> list[int]:
+        """Depths from 0 to the end. Each late stretch covers three quarters of what is unread."""
+        stops = sorted({math.ceil(share * self._size) for share in (0, *_EARLY_STOPS)})
+        while stops[-1] < self._size:
+            stops.append(self._size - (self._size - stops[-1]) // 4)
+        return stops
