@@ -64,6 +64,19 @@ def test_well_known_formats_need_no_examples(spark):
     assert max(formats.score(token[::-1])[1] for _, token in held_out) < 0.5
 
 
+def test_tokens_are_found_inside_addresses_and_file_names(spark):
+    # The specimens are random, and made up for the test.
+    tokens = [token for _, token in specimens(3, seed=2)]
+    frames = ["https://host.example/hooks/{}/run", "backup.{}.json"]
+    planted = [(frame.format(token), [token]) for frame in frames for token in tokens]
+    harmless = [(frame.format(token[::-1]), []) for frame in frames for token in tokens]
+    texts, expected = zip(*planted, *harmless)
+    docs = table(spark, enumerate(texts))
+    scanned = scan_secrets(docs, learn_formats(harvest_examples(docs))).orderBy("doc_id").collect()
+    found = [[row.text[span.start : span.end] for span in row.secrets] for row in scanned]
+    assert found == list(expected)
+
+
 def test_merging_recovers_the_automaton_that_made_the_examples():
     rng = random.Random(3)
 

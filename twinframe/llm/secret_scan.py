@@ -9,6 +9,7 @@ import math
 import re
 import string
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -48,6 +49,7 @@ HARMLESS = "harmless"
 
 _LONG_WORDS = Rule(HARMLESS, r"(?<![\w+/-])[A-Za-z][a-z]{15,}+(?![\w+/-])", group=0, min_length=16)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}")
+_SEGMENT = re.compile(r"[^/.]{16,}")
 _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_.=-")
 
 # The log odds that a long token is a credential before looking at it.
@@ -138,10 +140,16 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_score: float = 0.5
 
     Offsets count code points, ends are exclusive, and spans are ordered by start and then as in
     `RULES`. Every match of a rule is reported, whatever its score. Any other token of 16 or more
-    characters is added with the kind `grammar` if it scores `min_score`. A null text is empty, and
-    each row is scanned on its own, without a shuffle.
+    characters is added with the kind `grammar` if it scores `min_score`. Failing that, so are its
+    segments between slashes and dots, which finds credentials inside addresses and file names. A
+    null text is empty, and each row is scanned on its own, without a shuffle.
     """
 
+    def learned(tokens: Iterable[re.Match], ruled: bytearray) -> list[tuple]:
+        new = (token for token in tokens if not all(ruled[token.start() : token.end()]))
+        scored = ((LEARNED, *token.span(), *formats.score(token[0])) for token in new)
+        return [span for span in scored if span[-1] >= min_score]
+
     def scan(text: str) -> list[tuple]:
         spans, ruled = [], bytearray(len(text))
         for rule in RULES:
@@ -149,11 +157,10 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_score: float = 0.5
                 if len(match[rule.group]) >= rule.min_length:
                     spans.append((rule.kind, *match.span(), *formats.score(match[rule.group])))
                     ruled[match.start() : match.end()] = b"\1" * len(match[0])
-        for match in _CANDIDATE.finditer(text):
-            if not all(ruled[match.start() : match.end()]):
-                label, score = formats.score(match[0])
-                if score >= min_score:
-                    spans.append((LEARNED, *match.span(), label, score))
+        for token in _CANDIDATE.finditer(text):
+            parts = _SEGMENT.finditer(text, *token.span())
+            segments = (part for part in parts if part.span() != token.span())
+            spans += learned([token], ruled) or learned(segments, ruled)
         return sorted(spans, key=lambda span: span[1])
 
     return docs.withColumn("secrets", map_texts(lambda: scan, pa.list_(_SPAN)))
