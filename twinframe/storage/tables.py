@@ -9,6 +9,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +129,8 @@ class MergedTable(StoredTable):
         super().__init__(spark, path)
         self._merge = merge
         self._compact_after = compact_after
+        # A written folder never changes, so a stream need not measure it again for every batch.
+        self._size_of = cache(self._files.size)
 
     def upsert(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
         """Merge a batch into the table."""
@@ -144,7 +147,7 @@ class MergedTable(StoredTable):
         return self._merge(rows) if len(folders) > 1 else rows
 
     def _outweigh_oldest(self, folders: list[str]) -> bool:
-        oldest, *later = map(self._files.size, folders)
+        oldest, *later = map(self._size_of, folders)
         return sum(later) >= oldest
 
 
