@@ -54,6 +54,30 @@ def test_a_format_seen_behind_key_names_is_found_bare(spark):
         assert [span[:4] for span in row.secrets if span.score >= 0.5] == expected
 
 
+def test_a_known_format_is_found_bare_at_other_lengths(spark):
+    rng = random.Random(4)
+    # The keys are random, and made up for the test.
+    alphabet = string.ascii_letters + string.digits
+    keys = ["sk_live_" + "".join(rng.choices(alphabet, k=n)) for n in (10, 25, 99, 300, 5_000)]
+    docs = table(spark, enumerate(keys + [key[::-1] for key in keys]))
+    scanned = scan_secrets(docs, learn_formats(harvest_examples(docs))).orderBy("doc_id").collect()
+    expected = [[("grammar", 0, len(key), "stripe")] for key in keys] + [[]] * len(keys)
+    assert [[span[:4] for span in row.secrets] for row in scanned] == expected
+
+
+def test_a_long_format_seen_behind_key_names_is_found_bare(spark):
+    rng = random.Random(5)
+    # The tokens are random, and made up for the test.
+    alphabet = string.ascii_letters + string.digits
+    tokens = ["long_demo_" + "".join(rng.choices(alphabet, k=290)) for _ in range(220)]
+    bare, assigned = tokens[:20], tokens[20:] + [made_up_key(rng) for _ in range(200)]
+    examples = harvest_examples(table(spark, enumerate(f"token = {one}" for one in assigned)))
+    docs = table(spark, enumerate(bare + [token[::-1] for token in bare]))
+    scanned = scan_secrets(docs, learn_formats(examples)).orderBy("doc_id").collect()
+    expected = [[("grammar", 0, 300, "assign")]] * len(bare) + [[]] * len(bare)
+    assert [[span[:4] for span in row.secrets] for row in scanned] == expected
+
+
 def test_well_known_formats_need_no_examples(spark):
     unusable = table(spark, [(None, "x"), ("a", None)], "label STRING, example STRING")
     formats = learn_formats(unusable)
@@ -67,7 +91,7 @@ def test_well_known_formats_need_no_examples(spark):
 def test_tokens_are_found_inside_addresses_and_file_names(spark):
     # The specimens are random, and made up for the test.
     tokens = [token for _, token in specimens(3, seed=2)]
-    frames = ["https://host.example/hooks/{}/run", "backup.{}.json"]
+    frames = ["https://host.example/hooks/{}/run", "backup.{}.json", "{}.json", "{}/run"]
     planted = [(frame.format(token), [token]) for frame in frames for token in tokens]
     harmless = [(frame.format(token[::-1]), []) for frame in frames for token in tokens]
     texts, expected = zip(*planted, *harmless)

@@ -7,7 +7,9 @@ the first settled state whose future is statistically the same, and is settled i
 import math
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 _END = ""
 
@@ -21,8 +23,28 @@ _MIN_TESTED = 10
 
 @dataclass(eq=False)
 class _State:
-    counts: Counter = field(default_factory=Counter)
-    successors: dict[str, "_State"] = field(default_factory=dict)
+    """The sorted examples that share `depth` symbols.
+
+    The tree below a state unfolds only as it is visited, so long examples stay plain strings.
+    """
+
+    examples: list[str]
+    depth: int = 0
+
+    @cached_property
+    def counts(self) -> Counter:
+        return Counter(map(self._next_symbol, self.examples))
+
+    @cached_property
+    def successors(self) -> dict[str, "_State"]:
+        return {
+            symbol: _State(list(group), self.depth + 1)
+            for symbol, group in groupby(self.examples, self._next_symbol)
+            if symbol != _END
+        }
+
+    def _next_symbol(self, example: str) -> str:
+        return example[self.depth] if self.depth < len(example) else _END
 
 
 @dataclass(frozen=True)
@@ -46,7 +68,7 @@ class Automaton:
 def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Automaton:
     """Generalise `examples`. A smaller `significance` merges more states."""
     margin = math.sqrt(math.log(2 / significance) / 2)
-    settled = {_prefix_tree(examples): 0}
+    settled = {_State(sorted(examples)): 0}
     while frontier := [
         (parent, symbol)
         for parent in settled
@@ -66,19 +88,6 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
     return _normalized(settled)
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in sorted(examples):
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            if symbol not in state.successors:
-                state.successors[symbol] = _State()
-            state = state.successors[symbol]
-        state.counts[_END] += 1
-    return root
-
-
 def _compatible(settled: _State, subtree: _State, margin: float) -> bool:
     """Whether all frequencies below both states agree within Hoeffding's bound."""
     pairs = [(settled, subtree)]
@@ -104,6 +113,7 @@ def _fold(subtree: _State, into: _State) -> None:
         for symbol, child in source.successors.items():
             if target.successors.setdefault(symbol, child) is not child:
                 pairs.append((child, target.successors[symbol]))
+        source.successors.clear()
 
 
 def _normalized(numbers: dict[_State, int]) -> Automaton:

@@ -55,6 +55,9 @@ _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_upperc
 # The log odds that a long token is a credential before looking at it.
 _PRIOR_LOG_ODDS = -5.0
 
+# The lead in log odds that a segment needs over its token, so that no credential is cut by noise.
+_SEGMENT_LEAD = 5.0
+
 _SPAN = pa.struct(
     {
         "kind": pa.string(),
@@ -66,32 +69,60 @@ _SPAN = pa.struct(
 )
 
 
+@dataclass(frozen=True)
+class Format:
+    """The automaton of one label, with the number of its examples and their extreme lengths."""
+
+    automaton: Automaton
+    n_examples: int
+    shortest: int
+    longest: int
+
+    def log_likelihood(self, token: str, chance_per_symbol: float) -> float:
+        """The automaton's log likelihood, lowered for a length outside those of the examples.
+
+        The weight of a length falls with its distance from them, but only to about the chance that
+        one more example would be the shortest or longest. What the symbols past the longest example
+        gain or lose against chance is averaged over the token, or slight biases would add up until
+        they outweigh any prefix. So length alone neither rules a token out nor in.
+        """
+        likelihood = self.automaton.log_likelihood(token)
+        if (extra := len(token) - self.longest) > 0:
+            neutral = self.automaton.log_likelihood(token[:-extra]) + extra * chance_per_symbol
+            likelihood = neutral + (likelihood - neutral) * self.longest / len(token)
+        distance = max(self.shortest - len(token), extra, 0)
+        floor = 2 / (self.n_examples + 2)
+        return likelihood + math.log(floor + (1 - floor) / (1 + distance) ** 2)
+
+
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton and the lengths seen for each label, and an automaton for harmless tokens."""
+    """A format for each label, and an automaton for harmless tokens."""
 
-    formats: dict[str, tuple[Automaton, range]]
+    formats: dict[str, Format]
     harmless: Automaton
 
     def score(self, token: str) -> tuple[str | None, float]:
-        """The likeliest format of `token`, and the probability that it is such a credential.
+        """The likeliest format of `token`, and the probability that it is such a credential."""
+        label, log_odds = self.log_odds(token)
+        return label, (1 + math.tanh(log_odds / 2)) / 2
+
+    def log_odds(self, token: str) -> tuple[str | None, float]:
+        """The likeliest format of `token`, and the log odds that it is such a credential.
 
         The format has to explain the token better than harmless tokens do, and better than chance
         does with the classes of characters that it uses.
         """
-        fitting = [
-            (automaton.log_likelihood(token), label)
-            for label, (automaton, lengths) in self.formats.items()
-            if len(token) in lengths
-        ]
-        if not fitting:
-            return None, 0.0
-        likelihood, label = max(fitting)
+        if not self.formats:
+            return None, -math.inf
         used = set(token)
         n_symbols = sum(len(symbols) for symbols in _CHARACTER_CLASSES if used & set(symbols))
-        by_chance = -len(token) * math.log(max(n_symbols, len(used)))
-        rival = max(by_chance, self.harmless.log_likelihood(token))
-        return label, (1 + math.tanh((likelihood - rival + _PRIOR_LOG_ODDS) / 2)) / 2
+        chance = -math.log(max(n_symbols, len(used), 1))
+        likelihood, label = max(
+            (known.log_likelihood(token, chance), label) for label, known in self.formats.items()
+        )
+        rival = max(len(token) * chance, self.harmless.log_likelihood(token))
+        return label, likelihood - rival + _PRIOR_LOG_ODDS
 
 
 def harvest_examples(docs: DataFrame) -> DataFrame:
@@ -108,18 +139,18 @@ def harvest_examples(docs: DataFrame) -> DataFrame:
 
 
 def learn_formats(
-    examples: DataFrame, max_examples: int = 1_024, max_length: int = 256, well_known: bool = True
+    examples: DataFrame, max_examples: int = 1_024, well_known: bool = True
 ) -> SecretFormats:
     """Infer one automaton per `label` from its `example` strings; `harmless` marks counterexamples.
 
-    Each is fitted on at most `max_examples` distinct examples of up to `max_length` characters:
-    they are hashed into that many slots, of which each keeps one. Rows with a null or empty example
-    or a null label are ignored. `well_known` adds specimens of widely used tokens.
+    Each is fitted on at most `max_examples` distinct examples, whole and of any length: they are
+    hashed into that many slots, of which each keeps one. Rows with a null or empty example or a
+    null label are ignored. `well_known` adds specimens of widely used tokens.
     """
     usable = examples.select("label", "example").dropna()
     slot = F.pmod(F.hash("example"), F.lit(max_examples))
     sample = (
-        usable.where(F.length("example").between(1, max_length))
+        usable.where(F.length("example") > 0)
         .groupBy("label", slot)
         .agg(F.min_by("example", F.xxhash64("example")).alias("example"))
         .select("label", "example")
@@ -129,7 +160,7 @@ def learn_formats(
         by_label[label].append(example)
     harmless = infer_automaton(by_label.pop(HARMLESS, []))
     formats = {
-        label: (infer_automaton(own), range(min(map(len, own)), max(map(len, own)) + 1))
+        label: Format(infer_automaton(own), len(own), min(map(len, own)), max(map(len, own)))
         for label, own in by_label.items()
     }
     return SecretFormats(formats, harmless)
@@ -140,9 +171,10 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_score: float = 0.5
 
     Offsets count code points, ends are exclusive, and spans are ordered by start and then as in
     `RULES`. Every match of a rule is reported, whatever its score. Any other token of 16 or more
-    characters is added with the kind `grammar` if it scores `min_score`. Failing that, so are its
-    segments between slashes and dots, which finds credentials inside addresses and file names. A
-    null text is empty, and each row is scanned on its own, without a shuffle.
+    characters is added with the kind `grammar` if it scores `min_score`. Failing that, or if one of
+    them is far likelier, so are its segments between slashes and dots, which finds credentials
+    inside addresses and file names. A null text is empty, and each row is scanned on its own,
+    without a shuffle.
     """
 
     def learned(tokens: Iterable[re.Match], ruled: bytearray) -> list[tuple]:
@@ -150,6 +182,10 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_score: float = 0.5
         scored = ((LEARNED, *token.span(), *formats.score(token[0])) for token in new)
         return [span for span in scored if span[-1] >= min_score]
 
+    def outdone(token: re.Match, segments: list[re.Match]) -> bool:
+        to_beat = formats.log_odds(token[0])[1] + _SEGMENT_LEAD
+        return any(formats.log_odds(segment[0])[1] > to_beat for segment in segments)
+
     def scan(text: str) -> list[tuple]:
         spans, ruled = [], bytearray(len(text))
         for rule in RULES:
@@ -159,8 +195,9 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_score: float = 0.5
                     ruled[match.start() : match.end()] = b"\1" * len(match[0])
         for token in _CANDIDATE.finditer(text):
             parts = _SEGMENT.finditer(text, *token.span())
-            segments = (part for part in parts if part.span() != token.span())
-            spans += learned([token], ruled) or learned(segments, ruled)
+            segments = [part for part in parts if part.span() != token.span()]
+            whole = learned([token], ruled)
+            spans += whole if whole and not outdone(token, segments) else learned(segments, ruled)
         return sorted(spans, key=lambda span: span[1])
 
     return docs.withColumn("secrets", map_texts(lambda: scan, pa.list_(_SPAN)))
