@@ -58,6 +58,22 @@ def test_hits(text, expected):
     assert [hit[:5] for hit in hits] == expected
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        # The misspellings are made up for the test.
+        ("skum sc*m scmu", [("scum", 1, 0.7)] * 3),
+        ("nimnyish ninyhammer", [("ninny~", 1, 0.7)] * 2),
+        ("scum ninnyish", [("scum", 0, 1), ("ninny~", 0, 1)]),
+        ("scam sum tinny tinnyish", []),
+    ],
+)
+def test_short_terms_and_stems_may_be_misspelled(text, expected):
+    weights = {"scum": 1, "ninny~": 1}
+    _, hits = TermFinder(weights, ordinary={"scam", "sum", "tinny"}).find(text, weights)
+    assert [(hit.term, hit.edits, hit.weight) for hit in hits] == expected
+
+
 def test_learned_model_catches_misspellings_and_spares_quotations(spark):
     rng = random.Random(1)
 

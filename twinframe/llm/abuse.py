@@ -58,16 +58,30 @@ def words_of(text: str) -> list[str]:
 
 
 def tolerated_edits(term: str) -> int:
-    """Longer terms may be misspelled more. Stems are loose already, and must be spelled right."""
-    return 0 if term.endswith(ANY_ENDING) else min(len(term) // 5, 2)
+    """One edit from four letters and two from ten. Stems are loose already, and get one from five.
+
+    Anything shorter is one edit away from too many harmless words.
+    """
+    if term.endswith(ANY_ENDING):
+        return int(len(term.removesuffix(ANY_ENDING)) >= 5)
+    return (len(term) >= 4) + (len(term) >= 10)
 
 
 class TermFinder:
-    """Finds `terms` in texts. An `ordinary` word is never taken for another word's variant."""
+    """Finds `terms` in texts. An `ordinary` word is never taken for another word's variant.
+
+    Nor is its beginning taken for a misspelled stem, since no list can hold all of its endings.
+    """
 
     def __init__(self, terms: Collection[str], ordinary: Collection[str] = ()):
         self._lexicon = FuzzyLexicon({term: tolerated_edits(term) for term in terms})
         self._ordinary = ordinary
+        self._ordinary_stems = {
+            (term, self._spelling(term, word))
+            for word in ordinary
+            for term, edits in self._lexicon.matches(word)
+            if edits and term.endswith(ANY_ENDING)
+        }
         self.matches = lru_cache(2**17)(self._matches)
 
     def find(self, text: str, weights: Mapping[str, float]) -> tuple[int, list[Hit]]:
@@ -86,12 +100,26 @@ class TermFinder:
         return len(matches), hits
 
     def _matches(self, word: str) -> tuple[tuple[str, int], ...]:
-        near = self._lexicon.matches(word)
+        near = self._near(word)
         if word in self._ordinary:
             return tuple((term, edits) for term, edits in near if term == word)
         if word.isalpha() or word.isdigit():
             return near
-        return near + self._lexicon.matches(word.translate(_LOOKALIKES))
+        return near + self._near(word.translate(_LOOKALIKES))
+
+    def _near(self, word: str) -> tuple[tuple[str, int], ...]:
+        near = self._lexicon.matches(word)
+        return near and tuple(
+            (term, edits)
+            for term, edits in near
+            if not (edits and term.endswith(ANY_ENDING))
+            or (term, self._spelling(term, word)) not in self._ordinary_stems
+        )
+
+    def _spelling(self, stem: str, word: str) -> str:
+        """The shortest beginning of `word` that passes for `stem`."""
+        beginnings = (word[:length] for length in range(len(word) + 1))
+        return next(one for one in beginnings if stem in dict(self._lexicon.matches(one)))
 
 
 def _lower(text: str) -> str:
