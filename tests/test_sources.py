@@ -19,7 +19,7 @@ from twinframe.plans import scans as jobs
 from twinframe.sources.landing import read_table
 from twinframe.sources.page_files import read_page_files, write_page_files
 from twinframe.sources.probe import probed_schema
-from twinframe.sources.replay import replay_scans, write_recording
+from twinframe.sources.replay import replay_first_requests, replay_scans, write_recording
 from twinframe.sources.scans import run_scans, scans_to_run
 from twinframe.sources.task_files import resolve
 from twinframe.storage import StoredTable, new_folder
@@ -121,6 +121,18 @@ def test_a_probed_schema_serves_a_later_read(spark, odd, tmp_path):
     assert load_query(spark, schema, query="all", **OPTIONS).table.schema == schema
 
 
+def test_first_requests_equal_those_of_a_replay_and_read_only_the_fetches(spark, odd):
+    fetches = read_table(spark, odd.folder, "result_pages")
+    scans = fetches.select("scan_id").union(spark.range(-99, -98))
+    first = replay_first_requests(fetches, scans)
+    assert set(first.inputFiles()) == set(fetches.inputFiles())
+
+    replayed = replay_scans(fetches, scans).where("page_no = 0")
+    assert first.dtypes == replayed.dtypes
+    assert_same_rows(first, replayed)
+    assert {row.outcome for row in first.collect()} == {"unanswered", "failed", "last", "more"}
+
+
 def test_a_replay_in_legs_equals_one_page_by_page(spark, odd_tables, tmp_path):
     def chain(scan_id, length, last_token, page_no):
         for n in range(length):

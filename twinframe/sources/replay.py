@@ -40,10 +40,7 @@ def write_recording(
 
     Answers stand in the order in which their scan fetched them, so a scan seldom changes files.
     """
-    kept = ["scan_id", "request_token", "fetch_id", "status", "reason", "n_records"]
-    good_token = "if(n_records IS NULL, NULL, next_token) AS next_token"
-    summaries = inspect_fetches(fetches).selectExpr(*kept, good_token, *["body"] * bodies)
-    answers = newest(summaries, ["scan_id", "request_token"], ["fetch_id"])
+    answers = _newest_answers(fetches, bodies)
     in_order = answers.orderBy("scan_id", "fetch_id")
     in_order.write.option("maxRecordsPerFile", answers_per_file).parquet(folder)
     return _read_back(answers, folder).withColumn("file", F.col("_metadata.file_name"))
@@ -63,10 +60,16 @@ def replay_scans(
 
 
 def replay_first_requests(fetches: DataFrame, scans: DataFrame) -> DataFrame:
-    """Like `replay_scans`, but each scan sends its query alone and follows no token."""
-    first_answers = fetches.where("request_token IS NULL")
-    legs, sent = _run_legs(first_answers, scans.select("scan_id"), _ANSWERS_PER_FILE, maxPages=1)
-    return sent.join(legs, "leg").selectExpr("recorded_scan AS scan_id", "page_no", *_ANSWERED)
+    """The first row that `replay_scans` gives each scan. With no token to follow, it is a join."""
+    answers = _newest_answers(fetches.where("request_token IS NULL"), bodies=False)
+    outcome = F.expr(
+        """CASE WHEN fetch_id IS NULL THEN 'unanswered'
+                WHEN n_records IS NULL THEN 'failed'
+                WHEN next_token IS NULL THEN 'last'
+                ELSE 'more' END"""
+    )
+    asked = scans.select("scan_id").distinct().join(answers, "scan_id", "left")
+    return asked.withColumn("outcome", outcome).selectExpr("scan_id", "0 AS page_no", *_ANSWERED)
 
 
 def with_answers(requests: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -76,8 +79,15 @@ def with_answers(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     return answers.dropDuplicates(["fetch_id"]).join(requests.hint("merge"), "fetch_id")
 
 
+def _newest_answers(fetches: DataFrame, bodies: bool) -> DataFrame:
+    kept = ["scan_id", "request_token", "fetch_id", "status", "reason", "n_records"]
+    good_token = "if(n_records IS NULL, NULL, next_token) AS next_token"
+    summaries = inspect_fetches(fetches).selectExpr(*kept, good_token, *["body"] * bodies)
+    return newest(summaries, ["scan_id", "request_token"], ["fetch_id"])
+
+
 def _run_legs(
-    fetches: DataFrame, scans: DataFrame, answers_per_file: int, **options: object
+    fetches: DataFrame, scans: DataFrame, answers_per_file: int
 ) -> tuple[DataFrame, DataFrame]:
     """The legs, and the requests that each of them sends through the source."""
     spark = fetches.sparkSession
@@ -86,7 +96,7 @@ def _run_legs(
     recording, work = new_folder(spark, "recording"), new_folder(spark, "legs")
     legs = _legs(scans, write_recording(fetches, recording, False, answers_per_file))
     legs.write.parquet(work)
-    sent = read_pages(spark, scans=work, recording=recording, **_OPTIONS, **options)
+    sent = read_pages(spark, scans=work, recording=recording, **_OPTIONS)
     return (
         _read_back(legs, work).withColumnRenamed("scan_id", "leg"),
         save_step(sent.selectExpr("scan_id AS leg", "page_no", *_ANSWERED)),
