@@ -76,5 +76,27 @@ def test_tells_sister_licenses_apart(spark):
     assert {row.text: row.licenses for row in scanned.collect()} == labels
 
 
+def test_labels_do_not_depend_on_where_a_notice_stands(spark):
+    # The reworded notices are made up for the test.
+    labels = {
+        "Licensed under the terms of the Apache Software License, Version 2.0": ["apache-2"],
+        "Released to one and all, free of any charge, under our plain MIT style License": ["mit"],
+        "Text licensed under CC BY 4.0, maps licensed under CC BY-SA 4.0": ["cc-by", "cc-by-sa"],
+        "Ein Buch mit Bildern. Licensed under the Apache License, Version 2.0": ["apache-2"],
+        "MIT License: released under these terms": ["mit"],
+        "Part 4 is licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        f"All {'la ' * 8} rights {'la ' * 8} reserved": [],
+    }
+    texts = [
+        (number, f"{'la ' * offset}{notice}{' la' * after}")
+        for number, notice in enumerate(labels)
+        for offset in range(33)
+        for after in (0, 40)
+    ]
+    scanned = scan_licenses(table(spark, texts)).select("doc_id", "licenses", "license_score")
+    results = scanned.distinct().orderBy("doc_id").collect()
+    assert [row.licenses for row in results] == list(labels.values())
+
+
 def test_empty_table(spark):
     assert scan_licenses(table(spark, [])).count() == 0

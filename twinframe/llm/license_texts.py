@@ -4,12 +4,17 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice. Sister licenses differ in a word or two, which `requires` and `unless` name."""
+    """A notice. Sister licenses differ in a word or two, which `requires` and `unless` name.
+
+    An `ambiguous` word is common in prose as well, like the German "mit". It opens a notice only
+    if another word of the template follows at once.
+    """
 
     label: str
     text: str
     requires: str = ""
     unless: str = ""
+    ambiguous: str = ""
 
 
 # Words that name a license wherever they stand in a row.
@@ -79,7 +84,7 @@ TEMPLATES = (
         " permission notice appear in all copies.",
         "fee",
     ),
-    Template("mit", "Released under the MIT License.", "mit license"),
+    Template("mit", "Released under the MIT License.", "mit license", ambiguous="mit"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"

@@ -30,7 +30,7 @@ from twinframe.storage import save_step
 _WORDS = "ARRAY<STRING>"
 _INDEX = (
     f"stride INT, token STRING, template_rest INT, template INT, label STRING, needed INT,"
-    f" wanted {_WORDS}, requires {_WORDS}, unless {_WORDS}"
+    f" wanted {_WORDS}, requires {_WORDS}, unless {_WORDS}, ambiguous {_WORDS}"
 )
 
 
@@ -44,12 +44,14 @@ def scan_licenses(
 
     The new columns are `n_words`; `phrases`, with the `start` word and `label` of each place where
     a phrase stands; `licenses`, the distinct and sorted labels of phrases and decisive matches; and
-    `license_score`, their best containment, with 1 for a phrase and 0 for nothing. A null text is
-    empty, and repeated rows get the same result.
+    `license_score`, the best containment of their notices, with 1 for a phrase and 0 for nothing. A
+    null text is empty, and repeated rows get the same result.
     """
-    decisive = _matches(docs, templates, threshold).where("decisive")
-    per_document = decisive.groupBy("key").agg(
-        F.collect_set("label").alias("licenses"), F.max("containment").alias("license_score")
+    matches = _matches(docs, templates, threshold)
+    # A filter on `decisive` would move into the join, and its lambdas keep that from compiling.
+    per_document = matches.groupBy("key").agg(
+        F.collect_set(F.when(matches.decisive, matches.label)).alias("licenses"),
+        F.max(F.when(matches.decisive, matches.score)).alias("license_score"),
     )
     with_phrases = with_fields(docs, let(lower_words(), lambda words: _phrases_in(words, phrases)))
     labels = F.concat(F.col("phrases.label"), F.coalesce("licenses", constant([], _WORDS)))
@@ -66,17 +68,18 @@ def match_templates(
 ) -> DataFrame:
     """One row for every block of a text that holds `threshold` of a template's distinct words.
 
-    A template's blocks start at every `block_stride` words and are twice that long, so a notice
-    lies whole in one of them however its lines are wrapped. The columns are `doc_id`, the block's
-    `start` word, the position of the `template`, its `label`, the `containment`, and `decisive`:
-    whether the block has the words that the template requires and none that rule it out.
+    A template's blocks start at every `block_stride` words and are twice that long, so a notice of
+    up to one stride lies whole in one of them wherever it stands. The columns are `doc_id`, the
+    block's `start` word, the position of the `template`, its `label`, the `containment`, and
+    `decisive`: whether such a notice starts in the block's first half, reaches the threshold by
+    itself, and has the words that the template requires and none that rule it out.
     """
-    return _matches(docs, templates, threshold).selectExpr("key.doc_id", "* EXCEPT (key)")
+    return _matches(docs, templates, threshold).selectExpr("key.doc_id", "* EXCEPT (key, score)")
 
 
 def block_stride(template: Template) -> int:
-    """The least power of two, from 8, that is no shorter than the template in words."""
-    return max(8, 1 << (len(_words_of(template.text)) - 1).bit_length())
+    """The least power of two, from 16, that holds the template and as many inserted words."""
+    return max(16, 1 << (2 * len(_words_of(template.text)) - 1).bit_length())
 
 
 def _words_of(text: str) -> list[str]:
@@ -117,18 +120,46 @@ def _matches(docs: DataFrame, templates: Sequence[Template], threshold: float) -
         .withColumn("shared", F.array_intersect("wanted", "tokens"))
         # A pair may meet on several tokens, and counts at the first.
         .where("size(shared) >= needed AND get(shared, 0) = token")
+        .withColumn("in_notice", _shared_with_best_notice())
         .selectExpr(
             "key",
             "start",
             "template",
             "label",
             "size(shared) / size(wanted) AS containment",
-            "size(array_except(requires, tokens)) = 0 AND NOT arrays_overlap(unless, tokens)"
-            " AS decisive",
+            "in_notice >= needed AS decisive",
+            "in_notice / size(wanted) AS score",
         )
     )
 
 
+def _shared_with_best_notice() -> Column:
+    """The most template words in one notice that starts in the first half of the `block`.
+
+    A notice runs for a stride, so the block's borders play no role. A word that rules the template
+    out ends it early, and takes the word before it along, as "NC" qualifies the "BY" of "CC BY-NC".
+    """
+    block, stride = F.col("block"), F.col("stride")
+
+    def notice(ahead: Column) -> Column:
+        stops = F.transform("unless", lambda word: F.array_position(ahead, word).cast("int"))
+        length = F.least(stride, F.array_min(F.array_remove(stops, 0)) - 2)
+        return F.slice(ahead, 1, F.greatest(length, F.lit(0)))
+
+    def shared(words: Column) -> Column:
+        complete = F.size(F.array_except("requires", words)) == 0
+        return F.when(complete, F.size(F.array_intersect("wanted", words)))
+
+    def opens(i: Column) -> Column:
+        own, word = F.concat("wanted", "requires"), F.get(block, i)
+        clear = ~F.array_contains("ambiguous", word) | F.array_contains(own, F.get(block, i + 1))
+        return F.array_contains(own, word) & clear
+
+    starts = F.filter(F.sequence(F.lit(0), stride - 1), opens)
+    notices = F.transform(F.transform(starts, lambda i: F.slice(block, i + 1, stride + 1)), notice)
+    return F.greatest(F.array_max(F.transform(notices, shared)), F.lit(0))
+
+
 def _rarest_first(docs: DataFrame, templates: Sequence[Template]) -> list[str]:
     """The templates' words by the number of documents with them. No other word can be shared."""
     texts = " ".join(f"{one.text} {one.requires} {one.unless}" for one in templates)
@@ -153,6 +184,7 @@ def _prefix_index(templates: Sequence[Template], order: list[str], threshold: fl
             "wanted": wanted,
             "requires": _words_of(template.requires),
             "unless": _words_of(template.unless),
+            "ambiguous": _words_of(template.ambiguous),
         }
         for position, token in enumerate(wanted[: len(wanted) - needed + 1]):
             index.append({"token": token, "template_rest": len(wanted) - position, **about})
@@ -160,7 +192,7 @@ def _prefix_index(templates: Sequence[Template], order: list[str], threshold: fl
 
 
 def _blocks(docs: DataFrame, index: list[dict], order: list[str]) -> DataFrame:
-    """The blocks around every indexed token, each with its `tokens` in the global order."""
+    """Each `block` of words around an indexed token, with its `tokens` in the global order."""
     words, places = F.col("words"), F.col("places")
 
     def of_stride(stride: int) -> Column:
@@ -173,7 +205,7 @@ def _blocks(docs: DataFrame, index: list[dict], order: list[str]) -> DataFrame:
             lambda start: F.struct(
                 F.lit(stride).alias("stride"),
                 start.alias("start"),
-                F.slice(words, start + 1, 2 * stride).alias("tokens"),
+                F.slice(words, start + 1, 2 * stride).alias("block"),
             ),
         )
 
@@ -182,5 +214,5 @@ def _blocks(docs: DataFrame, index: list[dict], order: list[str]) -> DataFrame:
         docs.select(document_key().alias("key"), lower_words().alias("words"))
         .withColumn("places", places_of({entry["token"] for entry in index}, words))
         .select("key", F.inline(F.concat(*map(of_stride, strides))))
-        .withColumn("tokens", F.array_intersect(constant(order, _WORDS), "tokens"))
+        .withColumn("tokens", F.array_intersect(constant(order, _WORDS), "block"))
     )
