twins_property_changes: shuffle properties, not whole documents

Symptom: twins_property_changes wrote and read 100 MB of shuffle for 30 MB of input.
Evidence: Both shuffles (54 and 46 MB) carried each record's whole JSON text, including $metadata and $etag, which are never compared.
Fix: Cut each document down to its properties in the scan. One that may hold a number beyond a double's range keeps its text, so kinds stay exact. Hot twins still combine before the shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 363 -> 350 s, shuffle 1.02 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 226 -> 151 MB; at 6 GB of input CPU 991 -> 954 s, shuffle 6.28 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 352 -> 470 MB; with hot keys, at 1 GB of input CPU 360 -> 347 s, shuffle 1.02 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 226 -> 151 MB.

@@ -145,12 +145,12 @@ def property_observations(records: DataFrame) -> DataFrame:
 def property_changes(records: DataFrame) -> DataFrame:
     """The property paths `added`, `removed`, `retyped` or `changed` since a twin's last export.
 
-    Most twins have the same text from one export to the next; only the others are taken apart.
+    Documents are cut down to their properties before they are shuffled. Most twins have the same
+    ones from one export to the next; only the others are taken apart.
     """
     identified = identify(records).where("twin_id IS NOT NULL")
-    per_export = newest(
-        identified.select("twin_id", *EXPORT_ORDER, "doc"), ["twin_id", "export_no"], ["record_id"]
-    )
+    versions = _cut_to_properties(identified).select("twin_id", *EXPORT_ORDER, "doc")
+    per_export = newest(versions, ["twin_id", "export_no"], ["record_id"])
     sides = (
         per_export.selectExpr("*", "lag(doc) OVER (PARTITION BY twin_id ORDER BY export_no) AS old")
         .where("doc <> old")
@@ -176,6 +176,18 @@ def property_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def _cut_to_properties(twins: DataFrame) -> DataFrame:
+    """Rewrite `doc` from its `document`, without the top-level keys that start with `$`.
+
+    Spark writes a number too large for a double as the string "Infinity", which is of another
+    kind. A document in which that may have happened keeps its own text.
+    """
+    properties = F.map_filter(members_at(ROOT), lambda key, _: ~key.startswith("$"))
+    written = with_values(twins, _properties=F.to_json(properties))
+    text = F.expr("if(contains(_properties, 'Infinity'), doc, _properties)")
+    return written.withColumn("doc", text).drop("_properties")
+
+
 def _update_times(twins: DataFrame) -> DataFrame:
     """One row per metadata key and at least one per twin; `property` is null for `$` keys."""
     entries = twins.selectExpr("*", "explode_outer(metadata) AS (key, entry)")
