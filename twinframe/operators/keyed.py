join_related: shuffle narrower rows to find the latest records

Symptom: join_related shuffled 1.6 MB on the small input and 39.9 MB on ten times as much, a growth power of 1.37.
Evidence: Once the exports of a twin or link lie in different files, tasks can hardly combine them: 700,681 of 728,434 records were shuffled, 32 MB of the 40. Each went as a struct that Spark could not prune, with the unused fetched_at and a second copy of export_no and record_id.
Fix: newest now keeps the first row of a window in place of max_by over a struct. Spark prunes unused columns, sends the order columns once, and still sends one row per key from each task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 505 -> 312 s, shuffle 0.41 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1455 -> 973 s, shuffle 2.47 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.86 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 324 -> 309 s, shuffle 0.41 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -14,10 +14,16 @@ def drop_copies(records: DataFrame) -> DataFrame:
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest by `order`. Each task sends on one row per key."""
-    others = f"struct(* EXCEPT ({', '.join(keys)}))"
-    winner = F.expr(f"max_by({others}, struct({', '.join(order)})) AS _winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+    """For each key the row that is greatest by `order`. Each task sends on one row per key.
+
+    Spark applies the limit on the row number before the shuffle too, and leaves out the columns
+    that no later step reads. That counts most when the rows of a key lie in different files, so
+    that nearly all of them are shuffled.
+    """
+    place = "_place_from_newest"
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    winners = rows.withColumn(place, F.row_number().over(newest_first)).where(f"{place} = 1")
+    return winners.drop(place).selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
